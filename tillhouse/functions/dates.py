@@ -45,9 +45,8 @@ def is_time_of_day(text: Column | str) -> Column:
 
 def combine_date_time(day: Column | str, time_of_day: Column | str) -> Column:
     """The instant at which ``day`` reaches ``time_of_day`` in UTC; null unless the time is valid."""
-    parts = F.split(time_of_day, ":").try_cast("array<bigint>")
-    seconds = ((F.unix_date(day).cast("bigint") * 24 + parts[0]) * 60 + parts[1]) * 60 + parts[2]
-    return F.when(is_time_of_day(time_of_day), F.timestamp_seconds(seconds))
+    on_first_day = F.when(is_time_of_day(time_of_day), F.concat(F.lit("1970-01-01 "), time_of_day, F.lit("Z")))
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86400 + F.unix_seconds(on_first_day.cast("timestamp")))
 
 
 def start_of_hour(instant: Column | str) -> Column:

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import HOT_KEY_ROWS, largest_keys, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.scratch import Scratch, stage
 
 
@@ -21,19 +19,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.stage(_simplified(edges))
         merges = []
-        for seed in count():
-            merge = scratch.stage(_merge_targets(edges, seed))
-            merges.append(merge.select("node", "component"))
-            hubs = [node for node, degree in largest_keys(merge, "node", "degree") if degree >= HOT_KEY_ROWS]
-            for end in ("a", "b"):
-                edges = _relabelled(edges, end, merges[-1], hubs)
-            edges = scratch.stage(_simplified(edges))
-            if edges.isEmpty():
-                break
+        while not merges or not edges.isEmpty():
+            merge = scratch.stage(_merge_targets(edges, seed=len(merges)))
+            edges = scratch.stage(_simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge)))
+            merges.append(merge)
         labels = merges.pop()
-        for merge in reversed(merges):
-            labels = _relabelled(merge, "component", labels, hubs=[])
-        return stage(labels)
+        while len(merges) > 1:
+            labels = scratch.stage(_relabelled(merges.pop(), "component", labels))
+        return stage(_relabelled(merges[0], "component", labels) if merges else labels)
 
 
 def _simplified(edges: DataFrame) -> DataFrame:
@@ -43,11 +36,9 @@ def _simplified(edges: DataFrame) -> DataFrame:
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     winner = F.when(F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
-    return offers.groupBy("node").agg(
-        F.min_by("winner", F.xxhash64("winner", F.lit(seed))).alias("component"), F.count("*").alias("degree")
-    )
+    return offers.groupBy("node").agg(F.min_by("winner", F.xxhash64("winner", F.lit(seed))).alias("component"))
 
 
-def _relabelled(rows: DataFrame, column: str, labels: DataFrame, hubs: list[int]) -> DataFrame:
-    joined = lookup(rows, labels.toDF(column, "_label"), [column], hot=hubs)
+def _relabelled(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
+    joined = lookup(rows, labels.toDF(column, "_label"), [column])
     return joined.withColumn(column, F.coalesce("_label", column)).drop("_label")

@@ -9,26 +9,45 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import union_all
 from tillhouse.scratch import Scratch
 
+# Up to this many frequent items are listed in a filter that trims the baskets. Trimming only saves work.
+MAX_LISTED_ITEMS = 20_000
+
 
 def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Every set of up to ``max_size`` items that ``min_baskets`` baskets contain, as ``members``, ``basket_count``.
 
-    ``baskets`` has ``items``, a sorted array without repeats, and ``weight``, the number of baskets alike.
+    ``baskets`` has ``items``, a sorted array without nulls or repeats.
     """
     kept = Scratch(baskets.sparkSession)
-    nothing = F.array().cast(baskets.schema["items"].dataType)
-    growing = baskets.select(nothing.alias("members"), "items", "weight")
-    levels = []
-    for _ in range(max_size):
-        grown = growing.select("*", F.posexplode("items")).select(
-            F.array_append("members", F.col("col")).alias("members"),
-            F.slice("items", F.col("pos") + 2, F.size("items")).alias("items"),
-            "weight",
-        )
-        counts = grown.groupBy("members").agg(F.sum("weight").alias("basket_count"))
-        levels.append(kept.stage(counts.where(F.col("basket_count") >= min_baskets)))
-        growing = grown.join(levels[-1], "members", "left_semi")
+
+    def frequent(holdings: DataFrame) -> DataFrame:
+        counts = holdings.groupBy("members").agg(F.sum("weight").alias("basket_count"))
+        return kept.stage(counts.where(F.col("basket_count") >= min_baskets))
+
+    levels = [frequent(baskets.select(F.explode("items")).selectExpr("array(col) AS members", "1 AS weight"))]
+    alike = _trimmed(baskets, levels[0]).groupBy("items").agg(F.count("*").alias("weight"))
+    holdings = _grown(kept.stage(alike).withColumn("members", F.slice("items", 1, 0)))
+    while len(levels) < max_size:
+        holdings = _grown(lookup(holdings, levels[-1], ["members"], "left_semi", hot=[]))
+        levels.append(frequent(holdings))
     return union_all(levels)
+
+
+def _trimmed(baskets: DataFrame, singles: DataFrame) -> DataFrame:
+    items = [row.members[0] for row in singles.limit(MAX_LISTED_ITEMS + 1).collect()]
+    if len(items) > MAX_LISTED_ITEMS:
+        return baskets
+    return baskets.withColumn("items", F.filter("items", lambda item: item.isin(items)))
+
+
+def _grown(holdings: DataFrame) -> DataFrame:
+    """Extend each set of ``members`` by each of its basket's later ``items``."""
+    return holdings.select("*", F.posexplode("items")).select(
+        F.concat("members", F.array("col")).alias("members"),
+        F.slice("items", F.col("pos") + 2, F.size("items")).alias("items"),
+        "weight",
+    )

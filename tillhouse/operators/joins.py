@@ -15,15 +15,17 @@ MIN_SALTS = 64
 PROBE_FRACTION = 0.01
 
 
-def largest_keys(counts: DataFrame, key: str, count: str) -> list[tuple[object, int]]:
-    """The ``MAX_SALTED_KEYS`` keys with the highest counts, each with its count."""
-    return [tuple(row) for row in counts.select(key, count).orderBy(F.desc(count)).limit(MAX_SALTED_KEYS).collect()]
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that are worth salting. An estimate is enough, as it only decides where rows go."""
+    """The commonest values of ``key``, if they are worth salting. An estimate will do: it only decides where rows go."""
     probe = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0).groupBy(key).count()
-    return [value for value, count in largest_keys(probe, key, "count") if count >= HOT_KEY_ROWS * PROBE_FRACTION]
+    common = probe.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
+    return [row[key] for row in common.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()]
 
 
 def lookup(
@@ -36,26 +38,34 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``facts`` to a ``dimension`` that has few rows per key.
 
-    Facts whose first key is hot or null are spread over many tasks by a salt, and the dimension's rows for
-    the hot keys are repeated for every salt. ``hot`` lists those keys; by default ``facts`` is probed for
-    them, which reads its key column once more. The salt depends only on a row's values and its source task,
-    so a retried task sends every row to the same place.
+    A dimension within the broadcast threshold is left for Spark to broadcast. Beyond it the join is salted:
+    facts whose first key is hot or null are spread over many tasks, and the dimension's rows for the hot
+    keys are repeated for each. ``hot`` lists those keys; by default the key column of ``facts`` is probed.
+    """
+    keys = list(on)
+    if not fits_broadcast(dimension):
+        facts, dimension = _salted(facts, dimension, keys[0], hot_keys(facts, keys[0]) if hot is None else list(hot))
+        keys.append("_salt")
+    renamed = {name: f"_right_{name}" for name in keys}
+    terms = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    joined = facts.join(dimension.withColumnsRenamed(renamed), terms if condition is None else [*terms, condition], how)
+    return joined.drop("_salt", *renamed.values())
+
 
-    Nothing is broadcast unless Spark finds the dimension small. Because the salt is part of the join key,
-    an aggregated dimension is shuffled afresh, which also lets adaptive execution split any remaining skew.
+def _salted(facts: DataFrame, dimension: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFrame]:
+    """Add ``_salt`` to both sides. It depends on a row's values and source task only, so a retry repeats it.
+
+    With the salt in the join key an aggregated dimension is shuffled afresh. Adaptive execution needs that
+    to split a partition that is still too large.
     """
-    hot = hot_keys(facts, on[0]) if hot is None else list(hot)
     salts = max(MIN_SALTS, shuffle_partitions(facts.sparkSession))
-    is_hot = F.col(on[0]).isin(hot)
+    is_hot = F.col(key).isin(hot)
     spread = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
-    left = facts.withColumn("_salt", F.when(is_hot | F.isnull(on[0]), spread).otherwise(0))
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    right = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-
-    renamed = {name: f"_right_{name}" for name in (*on, "_salt")}
-    terms = [F.col(name) == F.col(other) for name, other in renamed.items()]
-    joined = left.join(right.withColumnsRenamed(renamed), terms if condition is None else [*terms, condition], how)
-    return joined.drop("_salt", *renamed.values())
+    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    return (
+        facts.withColumn("_salt", F.when(is_hot | F.isnull(key), spread).otherwise(0)),
+        dimension.withColumn("_salt", F.explode(every_salt)),
+    )
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, fact_date: str, version_date: str) -> DataFrame:

@@ -18,9 +18,9 @@ def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str] = ()) -> D
     gap = F.col("_gap")
     shortened = F.concat(F.substring(text, 1, gap), F.substr(text, gap + 2))
     forms = texts.select(*within, text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("_gap")).select(
-        *within, text, F.xxhash64(shortened).alias("_form")
+        *within, text, F.xxhash64(shortened, *within).alias("_form")
     )
     left, right = (forms.withColumnRenamed(text, name) for name in ("text_a", "text_b"))
     # Spark estimates the forms at the size of the texts, and might broadcast many times that.
-    candidates = left.join(right.hint("merge"), [*within, "_form"]).where("text_a < text_b")
+    candidates = left.join(right.hint("merge"), ["_form", *within]).where("text_a < text_b")
     return candidates.where(F.levenshtein("text_a", "text_b", 1) == 1).drop("_form").distinct()

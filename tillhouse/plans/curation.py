@@ -186,6 +186,7 @@ def curate(
             curated.table(step.target).delete_where(_loaded_at(clock))
         step.write(curated)
         log.record("finished", [step.target.name])
+        logger.info("Stored %s", step.target.name)
 
     finished = log.subjects("finished")
     run_together(curated.spark, *(partial(run, step) for step in steps if step.target.name not in finished))
@@ -195,7 +196,7 @@ def curate(
 def land_and_curate(warehouse: Warehouse, locations: Mapping[Feed, Paths], clock: datetime) -> None:
     """Land the feeds and, once all of them are stored, curate the raw tables."""
     land_feeds(warehouse.raw, locations, clock)
-    curate(warehouse.curated, lambda feed: warehouse.raw.table(feed.name).read(), clock)
+    curate(warehouse.curated, warehouse.raw_rows, clock)
 
 
 def read_year_tables(curated: Namespace, keep_suffix: Callable[[str], bool] = str.isdigit) -> DataFrame:

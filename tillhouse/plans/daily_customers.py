@@ -21,7 +21,7 @@ from tillhouse.session import local_rows, run_together
 from tillhouse.sources.feeds import DAILY_CUSTOMERS
 from tillhouse.sources.files import CheckedFiles, Paths, read_files
 from tillhouse.sources.layout import ACCEPTED
-from tillhouse.tables.namespace import Namespace
+from tillhouse.tables.namespace import Namespace, Warehouse
 from tillhouse.tables.runlog import RunLog
 from tillhouse.tables.table import TableSpec
 
@@ -52,7 +52,7 @@ class Extracts:
 
 def dated_rows(checked: CheckedFiles, *carried: str) -> DataFrame:
     """The curated rows of accepted customer files, each under the date in its file's name."""
-    rows = checked.records().select("uri", "record.*", file_business_date("uri").alias("datadt"))
+    rows = checked.records(datadt=file_business_date("uri")).select("uri", "record.*", "datadt")
     return curated_extract(rows, *carried)
 
 
@@ -141,13 +141,11 @@ def load_extracts(curated: Namespace, extracts: Extracts, again: bool = False, m
     merge_current(curated, Extracts(curated.table(HISTORY).read(due), due), again)
 
 
-def load_customer_files(
-    raw: Namespace, curated: Namespace, paths: Paths, clock: datetime, again: bool = False
-) -> DataFrame:
+def load_customer_files(warehouse: Warehouse, paths: Paths, clock: datetime, again: bool = False) -> DataFrame:
     """Run the daily load on the files at ``paths`` and return ``rows_per_date``."""
-    with extracts_from_files(raw, paths, clock) as extracts:
-        load_extracts(curated, extracts, again)
-    return rows_per_date(curated)
+    with extracts_from_files(warehouse.raw, paths, clock) as extracts:
+        load_extracts(warehouse.curated, extracts, again)
+    return rows_per_date(warehouse.curated)
 
 
 def rows_per_date(curated: Namespace) -> DataFrame:

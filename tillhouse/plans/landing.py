@@ -6,6 +6,7 @@ every malformed line, both under the clock of the run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
 from datetime import datetime
 from functools import partial
@@ -23,6 +24,8 @@ from tillhouse.sources.layout import ACCEPTED, Feed
 from tillhouse.tables.namespace import Namespace
 from tillhouse.tables.table import Table, TableSpec
 
+logger = logging.getLogger(__name__)
+
 LANDED_FEEDS = (feeds.SALES, feeds.ORDERS, feeds.CONSUMERS, feeds.EVENTS)
 
 # Raw tables that are declared beforehand and keep their definition. The others take the schema of each load.
@@ -56,6 +59,7 @@ def land_feed(raw: Namespace, feed: Feed, paths: Paths, clock: datetime) -> Tabl
     with Scratch(raw.spark) as scratch:
         checked = read_files(raw.spark, paths, feed, scratch)
         run_together(raw.spark, lambda: store(checked.rows()), lambda: record_check(raw, checked, clock))
+    logger.info("Landed %s", feed.name)
     return table
 
 

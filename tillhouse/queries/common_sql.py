@@ -8,6 +8,8 @@ TIME_OF_DAY = "([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]"
 MASTER_ORDER = "age DESC NULLS LAST, firstname NULLS LAST, lastname NULLS LAST, profession NULLS LAST"
 DETAILS = "firstname || ',' || lastname AS name, age, coalesce(profession, 'na') AS profession"
 AMOUNT = "coalesce(sum(amt) FILTER (isfinite(amt)), 0)"
+OUTCOME = f"""CASE WHEN invalid THEN 'rejected' WHEN dt IS NULL THEN 'no_date' WHEN dt > {TODAY} THEN 'clamped'
+            WHEN year(dt) < 2021 THEN 'too_old' ELSE 'routed' END"""
 
 
 def sales(source: str = "trans_pos") -> str:

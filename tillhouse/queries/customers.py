@@ -17,16 +17,16 @@ from tillhouse.reports import customers as reports
 from tillhouse.scratch import Scratch, stage
 from tillhouse.sources.dataset import Dataset
 from tillhouse.sources.feeds import DAILY_CUSTOMERS
-from tillhouse.tables.namespace import Namespace
+from tillhouse.tables.namespace import Namespace, Warehouse
 
 ROLLBACK_TO = date(2023, 9, 5)
 
 
 def daily_customer_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load all dated customer files into the history and the current table, and count their rows per date."""
-    data, namespace = sandbox(spark, data_dir)
     with Scratch(spark) as scratch:
-        return daily.load_customer_files(namespace, namespace, inbox(data, DAILY_CUSTOMERS, scratch), CLOCK)
+        folder = inbox(Dataset(spark, data_dir), DAILY_CUSTOMERS, scratch)
+        return daily.load_customer_files(Warehouse.sandbox(spark), folder, CLOCK)
 
 
 def customer_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """What the queries of ``quality`` return, in DuckDB's SQL."""
 
-from tillhouse.queries.common_sql import AMOUNT, TODAY, events, sales
+from tillhouse.queries.common_sql import AMOUNT, OUTCOME, TODAY, events, sales
 
 _FLAT_COLUMNS = {
     "trans_pos": "txnno txndt custno amt category product city state spendby arrived",
@@ -43,8 +43,7 @@ WHERE custno IS NOT NULL GROUP BY custno"""
 
 ROUTING_AUDIT = f"""
 WITH {events()}
-SELECT CASE WHEN invalid THEN 'rejected' WHEN dt IS NULL THEN 'no_date' WHEN dt > {TODAY} THEN 'clamped'
-            WHEN year(dt) < 2021 THEN 'too_old' ELSE 'routed' END AS outcome,
+SELECT {OUTCOME} AS outcome,
        year(dt)::INT AS source_year, count(*) AS row_count, min(dt) AS first_dt, max(dt) AS last_dt
 FROM events GROUP BY ALL"""
 

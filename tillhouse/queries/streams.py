@@ -67,7 +67,7 @@ def stream_online_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mobile_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the year tables that a stream of app events has been routed into."""
     data, curated = sandbox(spark, data_dir)
-    replay_tables(partial(events.route_events, curated, TODAY), data.events)
+    replay_tables(partial(events.route_events, curated, today=TODAY), data.events)
     year = F.col("table_suffix").cast("int").alias("table_year")
     routed = curated.wildcard_scan(events.YEAR_TABLE_PREFIX)
     return routed.select(year, "txnno", "dt", "ts", "geo_coordinate.*", "provider", "activity", "loaddt")
@@ -76,5 +76,5 @@ def stream_mobile_routing(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_mobile_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """App events per hour and provider, counted from a stream whose late events revise past hours."""
     data, curated = sandbox(spark, data_dir)
-    replay_tables(partial(events.count_hourly_activity, curated, TODAY), data.events)
+    replay_tables(partial(events.count_hourly_activity, curated, today=TODAY), data.events)
     return curated.table(events.HOURLY).read().drop("event_year")

@@ -9,7 +9,6 @@ from tillhouse.cleansing.orders import curated_items, order_items
 from tillhouse.functions.numbers import exact_sum
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.ranking import commonest, top_rows
-from tillhouse.scratch import Scratch
 
 
 def product_dimension(orders: DataFrame) -> DataFrame:
@@ -66,11 +65,10 @@ def top_products(orders: DataFrame, count: int = 10) -> DataFrame:
 
 def frequent_product_sets(orders: DataFrame, max_size: int = 4, min_baskets: int = 5, one_in: int = 500) -> DataFrame:
     """Sets of product ids that at least ``min_baskets`` orders, and one in ``one_in`` non-empty orders, contain."""
-    items = F.sort_array(F.array_distinct(F.array_compact("products.productid"))).alias("items")
-    with Scratch(orders.sparkSession) as scratch:
-        baskets = scratch.stage(orders.groupBy(items).agg(F.count("*").alias("weight"))).where("size(items) > 0")
-        total = baskets.agg(F.sum("weight")).first()[0] or 0
-        found = frequent_sets(baskets, max(min_baskets, -(-total // one_in)), max_size)
+    ids = F.array_compact("products.productid")
+    total = orders.where(F.size(ids) > 0).count()
+    baskets = orders.select(F.sort_array(F.array_distinct(ids)).alias("items"))
+    found = frequent_sets(baskets, max(min_baskets, -(-total // one_in)), max_size)
     return found.select(
         *(F.get("members", place).alias(f"item_{place + 1}") for place in range(max_size)),
         F.size("members").alias("set_size"),

@@ -15,6 +15,7 @@ from tillhouse.functions.numbers import finite_sum
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import union_all, with_column_once
+from tillhouse.scratch import stage
 from tillhouse.session import local_rows
 
 
@@ -122,7 +123,7 @@ def load_reconciliation(sales: DataFrame) -> DataFrame:
     up before the shuffle that brings equal fields together.
     """
     spans = sales.groupBy("txnno").agg(F.min("arrived").alias("first_arrived"), F.max("arrived").alias("last_arrived"))
-    revisited = spans.where("first_arrived < last_arrived").drop("last_arrived")
+    revisited = stage(spans.where("first_arrived < last_arrived").drop("last_arrived"))
     dated = with_column_once(lookup(sales, revisited, ["txnno"]), "day", sale_rules.sale_date())
     settled = (
         F.when(F.isnotnull("txndt") & F.isnull("day"), "rejected")

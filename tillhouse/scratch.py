@@ -16,6 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let several tasks share one working file.
+PARQUET_OPTIONS = {"parquet.block.size": str(4 * 2**20)}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -63,7 +66,7 @@ class Scratch:
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, once, and return a scan of the stored result."""
         path = self.new_path("stage")
-        rows.write.parquet(path)
+        rows.write.options(**PARQUET_OPTIONS).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _remove_at_exit(self) -> None:

@@ -38,19 +38,20 @@ class CheckedFiles:
     def bad_lines(self) -> DataFrame:
         """``uri``, ``line_no``, ``reason`` and ``line`` of every bad line, also those of accepted files."""
         line_no = F.col("line_shift") + F.col("seq")
-        bad = self._data_lines().where("fault IS NOT NULL")
+        bad = self._data_lines(self._splits).where("fault IS NOT NULL")
         return bad.select("uri", line_no.alias("line_no"), F.col("fault").alias("reason"), "line")
 
-    def records(self) -> DataFrame:
-        """``uri`` and ``record`` of the good lines of accepted files."""
-        return self._data_lines().where(f"fault IS NULL AND status = '{ACCEPTED}'").select("uri", "record")
+    def records(self, **from_uri: Column) -> DataFrame:
+        """``uri`` and ``record`` of the good lines of accepted files, with columns that are computed once per file."""
+        accepted = self._splits.where(F.col("status") == ACCEPTED).withColumns(from_uri)
+        return self._data_lines(accepted).where("fault IS NULL").select("uri", "record", *from_uri)
 
     def rows(self) -> DataFrame:
         """The rows to load."""
         return self.feed.layout.to_rows(self.records())
 
-    def _data_lines(self) -> DataFrame:
-        return self._lines.where("filled").join(self._splits, SPLIT).where("NOT seq <=> header_seq")
+    def _data_lines(self, splits: DataFrame) -> DataFrame:
+        return self._lines.where("filled").join(splits, SPLIT).where("NOT seq <=> header_seq")
 
 
 def read_files(spark: SparkSession, paths: Paths, feed: Feed, scratch: Scratch) -> CheckedFiles:
@@ -59,6 +60,11 @@ def read_files(spark: SparkSession, paths: Paths, feed: Feed, scratch: Scratch)
     return check_lines(located_lines(text), feed, scratch, text.inputFiles())
 
 
+def register_files(spark: SparkSession, name: str, paths: Paths, feed: Feed) -> None:
+    """Create or replace the temporary view ``name`` over the accepted rows that the files at ``paths`` hold now."""
+    read_files(spark, paths, feed, Scratch(spark)).rows().createOrReplaceTempView(name)
+
+
 def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of the files that appear in ``folder``, as a stream whose batches suit ``check_lines``."""
     return located_lines(spark.readStream.text(folder, recursiveFileLookup=True))

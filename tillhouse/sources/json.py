@@ -58,7 +58,7 @@ def has_type(value: Column, wanted: DataType) -> Column:
         fits = reduce(and_, members, value.try_cast("struct<>").isNotNull())
     else:
         fits = F.schema_of_variant(value) == wanted.simpleString().upper()
-    return value.isNull() | F.is_variant_null(value) | fits.eqNullSafe(True)
+    return fits.eqNullSafe(True) | value.isNull() | F.is_variant_null(value)
 
 
 class JsonLines(Layout):

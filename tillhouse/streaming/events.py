@@ -27,7 +27,7 @@ HOURLY = TableSpec(
 )
 
 
-def route_events(curated: Namespace, today: date, events: DataFrame) -> DataStreamWriter:
+def route_events(curated: Namespace, events: DataFrame, today: date) -> DataStreamWriter:
     """Append each event once: to the table of its year, with dates after ``today`` corrected, or to a side table."""
 
     def routes(rows: DataFrame) -> dict[str, DataFrame]:
@@ -44,7 +44,7 @@ def route_events(curated: Namespace, today: date, events: DataFrame) -> DataStre
     return events.writeStream.foreachBatch(store)
 
 
-def count_hourly_activity(curated: Namespace, today: date, events: DataFrame) -> DataStreamWriter:
+def count_hourly_activity(curated: Namespace, events: DataFrame, today: date) -> DataStreamWriter:
     """Keep a table of events, and late events, per hour of event time and provider.
 
     There is no watermark, so any past hour can be revised. The state is one pair of counters per hour and

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import date
 from functools import partial
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import file_business_date
 from tillhouse.operators.reshape import distinct_dates
-from tillhouse.scratch import Scratch
+from tillhouse.scratch import PARQUET_OPTIONS, Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.archive import restore_files
 from tillhouse.sources.files import stream_lines
@@ -25,37 +25,40 @@ def drain(writer: DataStreamWriter, checkpoint: str) -> None:
     writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
 
-def in_waves(rows: DataFrame, day: Column, dates: list[date], waves: int) -> list[DataFrame]:
-    """Split all ``rows`` into consecutive ranges of the ascending ``dates``. Rows without a date go first."""
-    starts = [dates[len(dates) * wave // waves] if dates else date.max for wave in range(1, waves)]
+def in_waves(rows: DataFrame, position: Column, marks: Sequence, waves: int) -> list[DataFrame]:
+    """Split all ``rows`` into consecutive ranges of ``position``, each with equally many of the ascending ``marks``."""
     parts = []
-    for start in starts:
-        parts.append(rows.where(day.isNull() | (day < start)))
-        rows = rows.where(day >= start)
+    for wave in range(1, waves):
+        earlier = position < marks[len(marks) * wave // waves] if marks else F.lit(False)
+        parts.append(rows.where(earlier))
+        rows = rows.where(~earlier)
     return [*parts, rows]
 
 
 def replay_tables(job: Callable[..., DataStreamWriter], *tables: DataFrame, waves: int = WAVES) -> None:
     """Feed ``tables`` to ``job`` as one stream each, in order of arrival, restarting it for every wave."""
     spark = tables[0].sparkSession
+
+    def deliver(rows: DataFrame, inbox: str) -> None:
+        rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(inbox)
+
     with Scratch(spark) as scratch:
         checkpoint = scratch.new_path("checkpoint")
         inboxes = [scratch.new_folder("inbox") for _ in tables]
-        streams = [spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(tables, inboxes)]
-        writer = job(*streams)
+        writer = job(*(spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(tables, inboxes)))
         split = [in_waves(rows, F.col("arrived"), distinct_dates(rows, "arrived"), waves) for rows in tables]
         for wave in zip(*split):
-            run_together(spark, *(partial(rows.write.parquet, inbox, "append") for rows, inbox in zip(wave, inboxes)))
+            run_together(spark, *(partial(deliver, rows, inbox) for rows, inbox in zip(wave, inboxes)))
             drain(writer, checkpoint)
 
 
 def replay_files(job: Callable[[DataFrame], DataStreamWriter], archive: DataFrame, waves: int = WAVES) -> None:
-    """Let the files of ``archive`` appear in a folder that ``job`` watches, restarting it for every wave."""
+    """Let the dated files of ``archive`` appear in a folder that ``job`` watches, restarting it for every wave."""
     spark = archive.sparkSession
-    day = file_business_date("uri")
+    dates = distinct_dates(archive.select("uri").distinct(), file_business_date("uri"))
     with Scratch(spark) as scratch:
         checkpoint, inbox = scratch.new_path("checkpoint"), scratch.new_folder("inbox")
         writer = job(stream_lines(spark, inbox))
-        for wave in in_waves(archive, day, distinct_dates(archive.select("uri").distinct(), day), waves):
+        for wave in in_waves(archive, F.right("uri", F.lit(8)), [f"{day:%Y%m%d}" for day in dates], waves):
             restore_files(wave, inbox)
             drain(writer, checkpoint)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.reshape import union_all
 from tillhouse.scratch import Scratch
+from tillhouse.sources.layout import Feed
 from tillhouse.tables.table import Table, TableSpec, quote_name, quote_text
 
 
@@ -74,3 +75,7 @@ class Warehouse:
     def sandbox(cls, spark: SparkSession) -> Warehouse:
         """A new, empty warehouse for a trial run."""
         return cls(Namespace.sandbox(spark, "raw"), Namespace.sandbox(spark, "curated"))
+
+    def raw_rows(self, feed: Feed) -> DataFrame:
+        """The raw table of a feed."""
+        return self.raw.table(feed.name).read()

@@ -48,7 +48,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
 
 
 def _plain(row: Sequence) -> tuple:
-    return tuple(as_utc(value) if isinstance(value, datetime) else value for value in row)
+    """``row`` with instants in UTC and the fields of structs in line."""
+    values = [field for value in row for field in (value.values() if isinstance(value, dict) else [value])]
+    return tuple(as_utc(value) if isinstance(value, datetime) else value for value in values)
 
 
 def _order(row: tuple) -> tuple:

@@ -21,8 +21,12 @@ from tillhouse.queries import (
     quality_sql,
     sales,
     sales_sql,
+    storage,
+    storage_sql,
     streams,
     streams_sql,
+    transforms,
+    transforms_sql,
 )
 
 EXACT = {
@@ -89,9 +93,37 @@ EXACT = {
     streams.stream_pos_mobile_match: streams_sql.SALE_EVENT_PAIRS,
     streams.stream_mobile_routing: streams_sql.ROUTED_EVENTS,
     streams.stream_mobile_hourly_activity: streams_sql.HOURLY_ACTIVITY,
+    transforms.unnest_records: transforms_sql.ITEMS,
+    transforms.filter_equals: transforms_sql.FURNITURE_ITEMS,
+    transforms.extract_digits: transforms_sql.ID_NUMBERS,
+    transforms.extract_letters: transforms_sql.ID_LETTERS,
+    transforms.dedup_top_row: transforms_sql.WINNING_MASTER_ROWS,
+    transforms.full_name: transforms_sql.NAMES,
+    transforms.year_of_birth: transforms_sql.YEARS_OF_BIRTH,
+    transforms.audit_columns: transforms_sql.STAMPED_CONSUMERS,
+    transforms.fill_default: transforms_sql.PRODUCTS_WITH_DEFAULT,
+    transforms.parse_date: transforms_sql.SALE_DATES,
+    transforms.select_except: transforms_sql.SALES_DATE_FIRST,
+    transforms.cast_columns: transforms_sql.WIDENED_SALES,
+    transforms.filter_year: transforms_sql.EVENTS_OF_2022,
+    transforms.case_when: transforms_sql.EVENT_OUTCOMES,
+    transforms.clamp_future_date: transforms_sql.CORRECTED_DATES,
+    transforms.combine_date_time: transforms_sql.EVENT_INSTANTS,
+    transforms.geo_point: transforms_sql.EVENT_POINTS,
+    transforms.partition_counts: transforms_sql.ROWS_PER_BUSINESS_DATE,
+    transforms.limit_rows: transforms_sql.EARLIEST_BUSINESS_DATES,
+    storage.external_csv: storage_sql.WAITING_CUSTOMERS,
+    storage.csv_bad_record_budget: storage_sql.FILE_VERDICTS,
+    storage.file_business_date: storage_sql.FILE_DATES,
+    storage.ensure_table: storage_sql.ALL_CONSUMERS,
+    storage.table_scan: storage_sql.ALL_EXTRACTS,
+    storage.full_refresh: storage_sql.ALL_CONSUMERS,
+    storage.truncate_reload: storage_sql.ALL_EXTRACTS,
+    storage.reload_partition: storage_sql.ALL_EVENTS,
 }
 
 KEYED = {
+    transforms.surrogate_key: transforms_sql.ITEMS,
     curation.curate_online: curation_sql.CURATED_ITEMS,
     curation.refresh_furniture_subset: curation_sql.FURNITURE_ITEMS,
     curation.online_stable_keys: curation_sql.NUMBERED_ITEMS,

@@ -56,7 +56,8 @@ def test_land_and_curate_at_once(run, locations):
 
 def test_load_customers(run, tmp_path):
     (tmp_path / "customers_20230910").write_text(FILES["consumers"])
-    assert_same_rows(run("load-customers", str(tmp_path / "customers_*")), [("history", TODAY, 2), ("current", TODAY, 2)])
+    report = run("load-customers", str(tmp_path / "customers_*"))
+    assert_same_rows(report, [("history", TODAY, 2), ("current", TODAY, 2)])
 
 
 def test_queries_are_listed_and_run_by_name(spark, mixed_dir, capsys):

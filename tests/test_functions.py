@@ -57,8 +57,8 @@ def test_instants_are_in_utc_in_any_session_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
     day, schema = date(2022, 5, 1), "day date, hour string"
     instant = dates.combine_date_time("day", "hour")
-    cases = {(day, "7:8:9"): utc(2022, 5, 1, 7, 8, 9), (day, "24:00:00"): None, (day, None): None, (None, "1:2:3"): None}
-    check(spark, schema, instant, cases)
+    incomplete = dict.fromkeys([(day, "24:00:00"), (day, None), (None, "1:2:3")])
+    check(spark, schema, instant, {(day, "7:8:9"): utc(2022, 5, 1, 7, 8, 9)} | incomplete)
     check(spark, schema, dates.start_of_hour(instant), {(day, "23:59:59"): utc(2022, 5, 1, 23)})
     check(spark, schema, dates.utc_date(instant), {(day, "23:59:59"): day})
 

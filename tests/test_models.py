@@ -72,7 +72,8 @@ def test_every_product_gets_its_label_and_a_prediction(spark, mixed_dir):
 
 
 def test_held_out_labels_teach_nothing(spark):
-    rows = [("red", "train", ["a"]), ("blue", "train", ["b"]), *[("green", "test", ["a"])] * 9, (None, "unlabelled", ["b"])]
+    rows = [("red", "train", ["a"]), ("blue", "train", ["b"]), (None, "unlabelled", ["b"])]
+    rows += [("green", "test", ["a"])] * 9
     examples = local_rows(spark, rows, "label string, split string, tokens array<string>")
     found = classify(examples, features=1024).select("label", "predicted").distinct()
     assert_same_rows(found, [("red", "red"), ("blue", "blue"), ("green", "red"), (None, "blue")])
@@ -111,18 +112,18 @@ def test_recommendations_equal_scoring_every_product(spark, mixed_dir):
         if is_past:
             owned[customer].add(product)
             votes[product].update([category] if category else [])
-    shelf = {product: min(counts, key=lambda one: (-counts[one], one), default=None) for product, counts in votes.items()}
+    shelf = {product: max(sorted(counts), key=counts.get, default=None) for product, counts in votes.items()}
     buyers = Counter(product for products in owned.values() for product in products)
     shelf_buyers = Counter(shelf[product] for product in buyers.elements())
 
     expected = []
     for customer, products in owned.items():
         taste, prior = Counter(map(shelf.get, products)), PRIOR_PURCHASES / buyers.total()
-        scores = {new: buyers[new] * (taste[shelf[new]] / shelf_buyers[shelf[new]] + prior) for new in buyers.keys() - products}
-        best = sorted(scores, key=lambda new: (-scores[new], new))[:5]
-        expected += [(customer, place, new, scores[new]) for place, new in enumerate(best, 1)]
+        weight = {category: taste[category] / total + prior for category, total in shelf_buyers.items()}
+        scores = sorted((buyers[new] * weight[shelf[new]] for new in buyers.keys() - products), reverse=True)
+        expected += [(customer, place, score) for place, score in enumerate(scores[:5], 1)]
     found = rows_of(models.online_recommendations(spark, mixed_dir))
-    assert_same_rows([(row[0], row[1], row[3]) for row in found], [(row[0], row[1], row[3]) for row in expected])
+    assert_same_rows([(row[0], row[1], row[3]) for row in found], expected)
     assert len({(row[0], row[2]) for row in found if row[2] not in owned[row[0]]}) == len(found)
 
 
@@ -158,10 +159,11 @@ def test_linkage_recovers_planted_identities(spark):
         }
         master.append(variants.get(custno % 10, (custno, first, last, age, job)))
         truth[master[-1]] = custno
-    strangers = [(custno, rng.choice(first_names), word(), rng.randrange(20, 80), jobs[0]) for custno in range(5000, 5060)]
+    strangers = [(custno, rng.choice(first_names), word(), custno - 5000, jobs[0]) for custno in range(5020, 5080)]
 
     consumers = local_rows(spark, master + strangers + CONSUMERS, LANDED_SCHEMAS[feeds.CONSUMERS])
-    found = rows_of(link_customers(consumers, local_rows(spark, daily + EXTRACTS, LANDED_SCHEMAS[feeds.DAILY_CUSTOMERS]), TODAY))
+    extracts = local_rows(spark, daily + EXTRACTS, LANDED_SCHEMAS[feeds.DAILY_CUSTOMERS])
+    found = rows_of(link_customers(consumers, extracts, TODAY))
     assert_same_rows([row[:5] for row in found], set(master + strangers + CONSUMERS))
     assert all(0 <= row[6] <= 1 for row in found)
     links = {row[:5]: row[5] for row in found if row[7]}
@@ -184,9 +186,9 @@ def test_planted_anomalies_are_flagged_and_nothing_else(spark):
 
 
 def test_every_delivery_is_scored(spark, mixed_dir):
+    dated_by = dict.fromkeys(["trans_pos", "trans_online", "trans_mobile_channel"], "arrived") | {"cust_ext": "datadt"}
     sql = " UNION ALL ".join(
-        f"SELECT '{feed.name}', {day}, arrived, count(*)::DOUBLE FROM {feed.name} GROUP BY ALL"
-        for feed, day in ((feeds.SALES, "arrived"), (feeds.ORDERS, "arrived"), (feeds.EVENTS, "arrived"), (feeds.DAILY_CUSTOMERS, "datadt"))
+        f"SELECT '{name}', {day}, arrived, count(*)::DOUBLE FROM {name} GROUP BY ALL" for name, day in dated_by.items()
     )
     volumes = models.delivery_anomaly_detection(spark, mixed_dir).where("measure = 'volume'")
     assert_same_rows(volumes.select("feed", "datadt", "arrived", "observed"), run_sql(sql, mixed_dir)[1])

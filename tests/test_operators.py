@@ -52,7 +52,10 @@ def test_as_of_join_takes_the_latest_version_not_after_the_fact(spark):
     versions = {(rng.randrange(5), day(rng.randrange(20))) for _ in range(15)}
     facts = [(rng.choice([None, *range(6)]), day(rng.randrange(-2, 22))) for _ in range(200)]
     frames = local_rows(spark, facts, "key int, day date"), local_rows(spark, versions, "key int, since date")
-    expected = [(key, on, max((since for k, since in versions if k == key and since <= on), default=None)) for key, on in facts]
+    expected = [
+        (key, on, max((since for owner, since in versions if owner == key and since <= on), default=None))
+        for key, on in facts
+    ]
     assert_same_rows(as_of_join(*frames, "key", "day", "since"), expected)
 
 
@@ -124,7 +127,8 @@ def test_frequent_sets_equal_counting_all_subsets(spark, monkeypatch, listed_ite
 
 
 def test_sample_is_the_lowest_tickets_of_each_stratum(spark):
-    rows = spark.range(30_000).selectExpr("id", "CASE WHEN id = 0 THEN 'single' WHEN id <= 200 THEN 'even' END AS stratum")
+    strata = "CASE WHEN id = 0 THEN 'single' WHEN id <= 200 THEN 'even' END AS stratum"
+    rows = spark.range(30_000).selectExpr("id", strata)
     tickets = sorted(rows_of(rows.select(F.xxhash64(F.lit(7), "id"), "id", "stratum")))
     expected = []
     for stratum, size, quota in (("single", 1, 1), ("even", 200, 2), (None, 29_799, 298)):

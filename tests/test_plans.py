@@ -55,8 +55,8 @@ def test_year_routing_pushes_its_range_into_the_scan_and_does_not_shuffle(spark,
 
 
 def test_only_the_needed_nested_fields_are_read(spark, mixed_dir):
-    assert "products:array<struct<productprice:bigint>>" in plan_of(customers.customer_channel_summary(spark, mixed_dir))
-    assert "products:array<struct<productid:string>>" in plan_of(quality.raw_rule_violations(spark, mixed_dir))
+    assert "array<struct<productprice:bigint>>" in plan_of(customers.customer_channel_summary(spark, mixed_dir))
+    assert "array<struct<productid:string>>" in plan_of(quality.raw_rule_violations(spark, mixed_dir))
 
 
 def test_customer_lookup_pushes_its_key_into_the_scan(spark, mixed_dir):

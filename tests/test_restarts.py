@@ -14,7 +14,7 @@ from tillhouse.queries.common import CLOCK, past_and_today
 from tillhouse.queries.maintenance import STORED_FEEDS
 from tillhouse.session import local_rows
 from tillhouse.sources import feeds
-from tillhouse.sources.dataset import Dataset
+from tillhouse.sources.dataset import LANDED_SCHEMAS, Dataset
 from tillhouse.streaming import customers, events, orders, sales
 from tillhouse.streaming.replay import drain
 from tillhouse.tables.namespace import Namespace, Warehouse
@@ -30,7 +30,8 @@ class Crash(Exception):
 
 @pytest.fixture(scope="module")
 def data(spark, data_root, tmp_path_factory):
-    return Dataset(spark, odd_rows.write_dataset(tmp_path_factory.mktemp("odd"), data_root / "sf0.001", odd_rows.ODD_ROWS))
+    folder = odd_rows.write_dataset(tmp_path_factory.mktemp("odd"), data_root / "sf0.001", odd_rows.ODD_ROWS)
+    return Dataset(spark, folder)
 
 
 @pytest.fixture
@@ -184,13 +185,13 @@ def test_interrupted_erasure_still_finds_the_events(spark, data, namespace, cras
         (partial(events.count_hourly_activity, today=TODAY), [feeds.EVENTS]),
     ],
 )
-def test_stream_killed_after_a_write_with_the_newest_rows_first(spark, data, namespace, crash_once, tmp_path, job, inputs):
+def test_stream_fed_newest_first_and_killed_after_a_write(spark, data, namespace, crash_once, tmp_path, job, inputs):
     def deliver(part):
         for feed in inputs:
             past_and_today(data.landed(feed))[part].write.mode("append").parquet(str(tmp_path / feed.name))
 
     def resume(curated):
-        streams = [spark.readStream.schema(data.landed(feed).schema).parquet(str(tmp_path / feed.name)) for feed in inputs]
+        streams = [spark.readStream.schema(LANDED_SCHEMAS[feed]).parquet(str(tmp_path / feed.name)) for feed in inputs]
         drain(job(curated, *streams), str(tmp_path / curated.name))
 
     deliver(1)

@@ -115,7 +115,7 @@ def test_random_csv_lines_are_judged_like_a_plain_parser(spark):
     lines.append('1,"' + 'long ""text"", ' * 20_000 + '",2')
     frame = local_rows(spark, enumerate(lines), "number int, line string").repartition(4)
     judged = PositionalCsv("whole bigint, words string, real double").judge(frame)
-    found = judged.selectExpr("number", "fault", "if(fault IS NULL, record, NULL) AS good").select("number", "fault", "good.*")
+    found = judged.selectExpr("*", "if(fault IS NULL, record, NULL) AS good").select("number", "fault", "good.*")
     expected = [(number, *judge_line(line)) for number, line in enumerate(lines)]
     assert {row[1] for row in expected} == {None, "quoting", "field_count", "type"}
     assert_same_rows(found, expected)

@@ -106,11 +106,12 @@ def test_a_replacement_cut_off_before_its_rename_is_finished(spark, namespace, f
     assert_same_rows(namespace.table(PLAIN).read(), STORED)
 
 
-def test_a_table_without_dynamic_overwrite_is_not_overwritten(spark, namespace, frame):
-    table = namespace.table(DATED)
+def test_a_table_made_elsewhere_loses_no_row(namespace, frame):
+    table, rows = namespace.table(DATED), frame(STORED[:1])
     frame(STORED).write.partitionBy("day").saveAsTable(table.name)
-    with pytest.raises(ValueError, match="partitionOverwriteMode"):
-        table.replace_dates(frame(STORED[:1]))
+    for method, arguments in {"replace_dates": [rows], "replace": [rows], "drop_dates": [[ONE]], "drop": []}.items():
+        with pytest.raises(PermissionError):
+            getattr(table, method)(*arguments)
     assert_same_rows(table.read(), STORED)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import year_of_birth
 from tillhouse.functions.text import fill_default, full_name
 from tillhouse.operators.ranking import dedup_top_row
+from tillhouse.session import local_rows
 
 # How the two customer feeds join names, and what they store for a missing profession.
 MASTER_NAME_SEPARATOR, MASTER_NO_PROFESSION = " ", "not provided"
@@ -72,6 +74,12 @@ def newest_rows(extracts: DataFrame) -> DataFrame:
     return dedup_top_row(extracts.where("custno IS NOT NULL"), ["custno"], [F.desc("datadt"), *delivery_order()])
 
 
-def latest_deliveries(extracts: DataFrame) -> DataFrame:
-    """``datadt`` and ``arrived`` of each business date's last delivery."""
-    return extracts.groupBy("datadt").agg(F.max("arrived").alias("arrived"))
+def latest_arrivals(extracts: DataFrame) -> dict[date, date]:
+    """For each business date, the day on which its last delivery arrived."""
+    return dict(extracts.groupBy("datadt").agg(F.max("arrived")).collect())
+
+
+def rows_delivered(extracts: DataFrame, arrivals: Mapping[date, date]) -> DataFrame:
+    """The rows of one delivery per business date, named by the day on which it arrived."""
+    one_per_date = local_rows(extracts.sparkSession, arrivals.items(), "datadt date, arrived date")
+    return extracts.join(F.broadcast(one_per_date), ["datadt", "arrived"], "left_semi")

@@ -15,7 +15,8 @@ from tillhouse.operators.reshape import union_all
 DELIVERY = ("feed", "datadt", "arrived")
 MIX_BUCKETS = 64
 
-# A delivery is judged once it has MIN_HISTORY predecessors. The last RECENT give the level, the last HISTORY the spread.
+# A delivery is judged once it has MIN_HISTORY predecessors.
+# The last RECENT give the level, the last HISTORY the spread.
 MIN_HISTORY, RECENT, HISTORY = 4, 3, 12
 
 # Changes smaller than these are of no interest, however steady the feed has been.
@@ -55,7 +56,8 @@ def score_deliveries(feeds: Mapping[str, tuple[DataFrame, Mapping[str, Column]]]
     """
     counts, mixes = [], []
     for feed, (rows, watched) in feeds.items():
-        delivery = [F.lit(feed).alias("feed"), F.col("datadt" if "datadt" in rows.columns else "arrived").alias("datadt"), "arrived"]
+        business_date = F.col("datadt" if "datadt" in rows.columns else "arrived").alias("datadt")
+        delivery = [F.lit(feed).alias("feed"), business_date, "arrived"]
         given = [part for name in rows.columns if name not in DELIVERY for part in (F.lit(name), F.count(name))]
         counts.append(rows.groupBy(*delivery).agg(F.count("*").alias("rows"), F.create_map(*given).alias("given")))
         buckets = [F.pmod(F.hash(value), F.lit(MIX_BUCKETS)).alias(name) for name, value in watched.items()]

@@ -87,4 +87,5 @@ def classify(examples: DataFrame, features: int) -> DataFrame:
 
 
 def _split(number: Column) -> Column:
-    return F.when(F.isnull("label"), "unlabelled").when(number % HOLD_OUT == 0, "test").otherwise("train").alias("split")
+    held_out = number % HOLD_OUT == 0
+    return F.when(F.isnull("label"), "unlabelled").when(held_out, "test").otherwise("train").alias("split")

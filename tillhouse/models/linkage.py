@@ -61,7 +61,7 @@ def link_customers(consumers: DataFrame, extracts: DataFrame, today: date) -> Da
     master_count, daily_count = master.count(), daily.count()
     pairs, by_chance = run_together(
         spark,
-        lambda: kept.stage(_candidates(master, daily).select("record", "daily.custno", "holders", _pattern())),
+        lambda: kept.stage(_candidates(master, daily, kept).select("record", "daily.custno", "holders", _pattern())),
         lambda: _pattern_counts(_chance_pairs(master, daily, max(daily_count, 1)).select(_pattern())),
     )
     model = fit_model(_pattern_counts(pairs.dropna(subset=["custno"])), by_chance, master_count * daily_count)
@@ -137,24 +137,23 @@ def _pattern() -> Column:
     return F.array(level("custno"), name_level("first"), name_level("last"), birth, level("job")).alias("pattern")
 
 
-def _candidates(master: DataFrame, daily: DataFrame) -> DataFrame:
+def _candidates(master: DataFrame, daily: DataFrame, scratch: Scratch) -> DataFrame:
     """Pairs of ``master`` and ``daily``, with the ``holders`` that the latter stands for. No master record is lost."""
-    number = "custno"
-    same_number = lookup(master.select("*", "master.custno"), daily.select("*", "daily.custno"), [number])
+    same_number = lookup(master.select("*", "master.custno"), daily.select("*", "daily.custno"), ["custno"])
 
     named_master = master.withColumn("name", full_name("master.first", "master.last", " "))
     named_daily = daily.withColumn("name", full_name("daily.first", "daily.last", " "))
     names = named_master.select("name").union(named_daily.select("name")).dropna().distinct()
-    respellings = one_edit_pairs(names, "name").selectExpr("stack(2, text_a, text_b, text_b, text_a) AS (name, other)")
-    respelt = lookup(named_master, respellings, ["name"], "inner").select("record", "master", F.col("other").alias("name"))
+    both_ways = one_edit_pairs(names, "name").selectExpr("stack(2, text_a, text_b, text_b, text_a) AS (name, other)")
+    respelt = lookup(named_master, scratch.stage(both_ways), ["name"], "inner")
+    probes = _with_blocks(named_master.unionByName(respelt.selectExpr("record", "master", "other AS name")), "master")
 
-    probes = _with_blocks(named_master.unionByName(respelt), "master")
     holders = _with_blocks(named_daily, "daily").groupBy("block", "daily.born", "daily.custno")
     alike = holders.agg(F.min("daily").alias("daily")).groupBy("block", "born")
     index = alike.agg(F.min("daily").alias("daily"), F.count("*").alias("holders")).drop("born")
     fitting_age = F.expr(f"coalesce(master.born - daily.born BETWEEN -1 AND {STALE_YEARS}, true)")
-    similar = lookup(probes, index, ["block"], "inner", fitting_age, hot=[]).drop("block")
-    return similar.unionByName(same_number.drop(number).withColumn("holders", F.lit(1)))
+    similar = lookup(probes, index, ["block"], "inner", fitting_age).drop("block")
+    return similar.unionByName(same_number.drop("custno").withColumn("holders", F.lit(1)))
 
 
 def _with_blocks(records: DataFrame, side: str) -> DataFrame:

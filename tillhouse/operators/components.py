@@ -8,19 +8,23 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import Scratch, stage
 
+# A fresh random order guarantees progress. Keeping one for a few passes lets a star collapse in two.
+PASSES_PER_ORDER = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge ``(a, b)`` of bigints joins to another.
 
-    A component is named after one of its nodes. In each pass every node merges into the neighbour, or
-    itself, with the lowest hash. That shrinks any graph by a constant factor on average, so even one long
-    chain takes a logarithmic number of passes, each cheaper than the last.
+    A component is named after one of its nodes. In each pass every node picks the neighbour, or itself, with
+    the lowest hash, and merges into that node's own pick. That shrinks any graph by a constant factor on
+    average, so even one long chain takes a logarithmic number of passes, each cheaper than the last.
     """
     with Scratch(edges.sparkSession) as scratch:
         edges = scratch.stage(_simplified(edges))
         merges = []
         while not merges or not edges.isEmpty():
-            merge = scratch.stage(_merge_targets(edges, seed=len(merges)))
+            picks = scratch.stage(_picks(edges, seed=len(merges) // PASSES_PER_ORDER))
+            merge = scratch.stage(_relabelled(picks, "component", picks))
             edges = scratch.stage(_simplified(_relabelled(_relabelled(edges, "a", merge), "b", merge)))
             merges.append(merge)
         labels = merges.pop()
@@ -33,7 +37,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return edges.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
+def _picks(edges: DataFrame, seed: int) -> DataFrame:
     winner = F.when(F.xxhash64("a", F.lit(seed)) < F.xxhash64("b", F.lit(seed)), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), winner.alias("winner"))
     return offers.groupBy("node").agg(F.min_by("winner", F.xxhash64("winner", F.lit(seed))).alias("component"))

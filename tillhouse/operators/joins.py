@@ -13,16 +13,26 @@ HOT_KEY_ROWS = 10_000
 MAX_SALTED_KEYS = 100
 MIN_SALTS = 64
 PROBE_FRACTION = 0.01
+SUMMARY_ALLOWANCE = 10
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether Spark's estimate of the size of ``rows`` is within the session's broadcast threshold."""
+def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
+    """Whether Spark's estimate of the size of ``rows`` is within ``allowance`` times its broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= threshold
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= allowance * threshold
+
+
+def broadcast_summary(summary: DataFrame) -> DataFrame:
+    """Mark a staged table of one row per file or split for broadcast, if its size allows.
+
+    The alternative is to shuffle every line of a feed, so it may be larger than Spark would broadcast unasked.
+    """
+    needs_hint = not fits_broadcast(summary) and fits_broadcast(summary, SUMMARY_ALLOWANCE)
+    return F.broadcast(summary) if needs_hint else summary
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The commonest values of ``key``, if they are worth salting. An estimate will do: it only decides where rows go."""
+    """The values of ``key`` that are worth salting. An estimate will do, as it only decides where rows go."""
     probe = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0).groupBy(key).count()
     common = probe.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
     return [row[key] for row in common.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()]

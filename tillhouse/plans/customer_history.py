@@ -7,10 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.cleansing.customers import DETAILS, curated_extract, daily_rows, latest_deliveries, newest_rows
+from tillhouse.cleansing.customers import (
+    DETAILS,
+    curated_extract,
+    daily_rows,
+    latest_arrivals,
+    newest_rows,
+    rows_delivered,
+)
 from tillhouse.operators.reshape import distinct_dates
 from tillhouse.scratch import Scratch
-from tillhouse.session import local_rows, run_together
+from tillhouse.session import run_together
 from tillhouse.sources.feeds import CUSTOMER_FIELDS
 from tillhouse.tables.merge import merge_rows
 from tillhouse.tables.namespace import Namespace
@@ -39,12 +46,10 @@ VERSIONS = TableSpec(
 def store_deliveries(curated: Namespace, extracts: DataFrame) -> None:
     """Let each business date's last delivery replace that date, unless the stored one arrived later."""
     table = curated.table(DELIVERIES).ensure()
-    offered = dict(latest_deliveries(extracts).collect())
-    known = offered.keys() & table.dates()
-    stored = dict(latest_deliveries(table.read(known)).collect()) if known else {}
-    newer = [(day, arrived) for day, arrived in offered.items() if arrived >= stored.get(day, arrived)]
-    one_per_date = local_rows(curated.spark, newer, "datadt date, arrived date")
-    table.replace_dates(curated_extract(extracts.join(one_per_date, ["datadt", "arrived"], "left_semi"), "arrived"))
+    offered = latest_arrivals(extracts)
+    stored = latest_arrivals(table.read(offered))
+    newer = {day: arrived for day, arrived in offered.items() if arrived >= stored.get(day, arrived)}
+    table.replace_dates(curated_extract(rows_delivered(extracts, newer), "arrived"))
 
 
 def merge_newest(curated: Namespace, extracts: DataFrame) -> None:

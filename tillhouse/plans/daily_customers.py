@@ -10,14 +10,13 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleansing.customers import curated_extract, latest_deliveries
+from tillhouse.cleansing.customers import curated_extract, latest_arrivals, rows_delivered
 from tillhouse.functions.dates import file_business_date
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import distinct_dates, partition_counts, union_all
 from tillhouse.operators.upsert import ambiguous_rows, apply_upsert, plan_upsert, written_keys
 from tillhouse.plans.landing import record_check
 from tillhouse.scratch import Scratch
-from tillhouse.session import local_rows, run_together
+from tillhouse.session import run_together
 from tillhouse.sources.feeds import DAILY_CUSTOMERS
 from tillhouse.sources.files import CheckedFiles, Paths, read_files
 from tillhouse.sources.layout import ACCEPTED
@@ -72,10 +71,8 @@ def extracts_from_files(raw: Namespace, paths: Paths, clock: datetime) -> Iterat
 
 def extracts_from_archive(extracts: DataFrame) -> Extracts:
     """The last delivery of each business date among landed extracts."""
-    deliveries = latest_deliveries(extracts).collect()
-    one_per_date = local_rows(extracts.sparkSession, deliveries, "datadt date, arrived date")
-    rows = extracts.join(one_per_date, ["datadt", "arrived"], "left_semi")
-    return Extracts(curated_extract(rows), sorted(delivery.datadt for delivery in deliveries))
+    arrivals = latest_arrivals(extracts)
+    return Extracts(curated_extract(rows_delivered(extracts, arrivals)), sorted(arrivals))
 
 
 def store_snapshots(curated: Namespace, extracts: Extracts) -> None:
@@ -108,10 +105,7 @@ def _apply_planned_merge(curated: Namespace, log: RunLog) -> None:
     plan = curated.table(MERGE_PLAN).read()
 
     def write_current() -> None:
-        touched = set(dates)
-        if current.partitions():
-            holders = lookup(current.read().select("custno", "datadt"), written_keys(plan, "custno"), ["custno"], "semi")
-            touched.update(distinct_dates(holders, "datadt"))
+        touched = {*dates, *current.dates_holding(written_keys(plan, "custno"))}
         from_earlier_attempt = F.isnull("custno") & F.col("datadt").isin(dates)
         merged = apply_upsert(current.read(touched).where(~from_earlier_attempt), plan, "custno")
         current.replace_dates(current.gathered(merged), touched)

@@ -69,7 +69,7 @@ def land_feeds(raw: Namespace, locations: Mapping[Feed, Paths], clock: datetime)
 
 
 def landing_report(raw: Namespace, landed: Iterable[Feed], clock: datetime) -> DataFrame:
-    """Per raw table: the files loaded and refused and the bad lines of the run at ``clock``, and the rows now stored."""
+    """Per raw table: the loaded and refused files and bad lines of the run at ``clock``, and the rows stored."""
     parts = []
     for feed in landed:
         name = F.lit(feed.name).alias("table_name")

@@ -16,7 +16,6 @@ from tillhouse.plans import curation
 from tillhouse.plans.curation import run_steps
 from tillhouse.queries.common import CLOCK, past_and_today, sandbox
 from tillhouse.scratch import stage
-from tillhouse.session import run_together
 from tillhouse.sources.dataset import Dataset
 from tillhouse.tables.table import TableSpec
 
@@ -102,14 +101,15 @@ def online_stable_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Web items with content-based keys, checked for repeats. The last delivery is keyed again, alone, and compared."""
     orders = Dataset(spark, data_dir).orders
     items = order_items(orders, "arrived")
-    keyed, dates = run_together(spark, lambda: stage(with_stable_keys(items)), lambda: distinct_dates(orders, "arrived"))
+    keyed = stage(with_stable_keys(items))
     require_unique(keyed, "transsk")
 
-    is_last = F.col("arrived").isin(dates[-1:])
+    is_last = F.col("arrived").isin(distinct_dates(orders, "arrived")[-1:])
     again = with_stable_keys(items.where(is_last)).withColumnRenamed("transsk", "second_key")
     identity = [*items.columns, "occurrence"]
     compared = null_safe_join(keyed.where(is_last), again, identity, "left")
-    rows = union_all([compared.withColumn("same_on_rerun", F.equal_null("transsk", "second_key")), keyed.where(~is_last)])
+    compared = compared.withColumn("same_on_rerun", F.equal_null("transsk", "second_key"))
+    rows = union_all([compared, keyed.where(~is_last)])
     return rows.select(*identity, extract_digits("productid").alias("productidint"), "transsk", "same_on_rerun")
 
 

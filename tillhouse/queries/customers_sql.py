@@ -16,7 +16,8 @@ SELECT custno, {DETAILS}, datadt, arrived FROM cust_ext QUALIFY arrived = max(ar
 _MERGED = """
 firsts AS (SELECT * FROM history QUALIFY custno IS NULL OR datadt = min(datadt) OVER (PARTITION BY custno)),
 updates AS (
-    SELECT * FROM (SELECT * FROM history WHERE custno IS NOT NULL QUALIFY count(*) OVER (PARTITION BY custno, datadt) = 1)
+    SELECT * FROM (
+        SELECT * FROM history WHERE custno IS NOT NULL QUALIFY count(*) OVER (PARTITION BY custno, datadt) = 1)
     QUALIFY datadt = max(datadt) OVER (PARTITION BY custno)),
 merged AS (
     SELECT updates.* FROM firsts JOIN updates USING (custno)
@@ -39,7 +40,8 @@ VERSIONS = f"""
 WITH {DAILY},
 starts AS (
     SELECT * FROM (SELECT custno, {DETAILS}, datadt FROM daily)
-    QUALIFY (name, age, profession) IS DISTINCT FROM lag((name, age, profession)) OVER (PARTITION BY custno ORDER BY datadt))
+    QUALIFY (name, age, profession)
+            IS DISTINCT FROM lag((name, age, profession)) OVER (PARTITION BY custno ORDER BY datadt))
 SELECT custno, (row_number() OVER w)::INT AS version_no, name, age, profession, datadt AS valid_from,
        lead(datadt) OVER w AS valid_to, lead(datadt) OVER w IS NULL AS is_current
 FROM starts WINDOW w AS (PARTITION BY custno ORDER BY datadt)"""
@@ -53,9 +55,12 @@ FROM (SELECT custno, {DETAILS}, datadt FROM known) r JOIN ({NEWEST_DETAILS}) n U
 
 CHANGE_FEED = f"""
 WITH {DAILY},
-calendar AS (SELECT datadt, lead(datadt) OVER (ORDER BY datadt) AS next_date FROM (SELECT DISTINCT datadt FROM cust_ext)),
+calendar AS (
+    SELECT datadt, lead(datadt) OVER (ORDER BY datadt) AS next_date FROM (SELECT DISTINCT datadt FROM cust_ext)),
 n AS (SELECT custno, {DETAILS}, datadt FROM daily),
-o AS (SELECT custno, name, age, profession, next_date AS datadt FROM n JOIN calendar USING (datadt) WHERE next_date NOTNULL)
+o AS (
+    SELECT custno, name, age, profession, next_date AS datadt
+    FROM n JOIN calendar USING (datadt) WHERE next_date IS NOT NULL)
 SELECT custno, datadt,
        CASE WHEN o.custno IS NULL THEN 'insert' WHEN n.custno IS NULL THEN 'delete' ELSE 'update' END AS change_type,
        o.name AS old_name, o.age AS old_age, o.profession AS old_profession,
@@ -66,8 +71,10 @@ WHERE (o.name, o.age, o.profession) IS DISTINCT FROM (n.name, n.age, n.professio
 MASTER_DISAGREEMENTS = f"""
 WITH {DAILY}, {MASTER}
 SELECT custno,
-       CASE WHEN d.custno IS NULL THEN 'master_only' WHEN m.custno IS NULL THEN 'daily_only' ELSE 'different' END AS status,
-       if(m.custno = d.custno, (m.firstname, m.lastname) IS DISTINCT FROM (d.firstname, d.lastname), NULL) AS name_differs,
+       CASE WHEN d.custno IS NULL THEN 'master_only' WHEN m.custno IS NULL THEN 'daily_only'
+            ELSE 'different' END AS status,
+       if(m.custno = d.custno, (m.firstname, m.lastname) IS DISTINCT FROM (d.firstname, d.lastname), NULL)
+           AS name_differs,
        if(m.custno = d.custno, m.age IS DISTINCT FROM d.age, NULL) AS age_differs,
        if(m.custno = d.custno, m.profession IS DISTINCT FROM d.profession, NULL) AS profession_differs
 FROM (SELECT * FROM master WHERE custno IS NOT NULL) m FULL JOIN newest d USING (custno)

@@ -44,7 +44,8 @@ def _verdicts(archive: str, limit: int = 0, misnamed: str = "false") -> str:
 {archive}_files AS (
     SELECT uri, count(line_no) - count(reason) AS good_lines, count(reason) AS bad_lines,
            min(line_no) FILTER (reason IS NOT NULL) AS first_bad_line,
-           CASE WHEN {misnamed} THEN 'bad_name' WHEN count(reason) > {limit} THEN 'refused' ELSE 'accepted' END AS status
+           CASE WHEN {misnamed} THEN 'bad_name' WHEN count(reason) > {limit} THEN 'refused'
+                ELSE 'accepted' END AS status
     FROM (SELECT DISTINCT uri FROM {archive}) LEFT JOIN {archive}_judged USING (uri) GROUP BY uri),
 {archive}_rows AS (
     SELECT * FROM {archive}_judged
@@ -53,11 +54,10 @@ def _verdicts(archive: str, limit: int = 0, misnamed: str = "false") -> str:
 
 def _csv(archive: str, schema: str, header: bool, by_name: bool = False) -> str:
     types = dict(column.split() for column in schema.split(", "))
-    texts = {
-        name: f"fields[len(header) + 1 - list_position(list_reverse(header), '{name}')]" if by_name else f"fields[{place}]"
-        for place, name in enumerate(types, 1)
-    }
-    misfits = [f"({texts[name]} <> '' AND NOT {fits(texts[name], kind)})" for name, kind in types.items() if kind in SHAPES]
+    named = {name: f"len(header) + 1 - list_position(list_reverse(header), '{name}')" for name in types}
+    texts = {name: f"fields[{named[name] if by_name else place}]" for place, name in enumerate(types, 1)}
+    typed = [name for name in types if types[name] in SHAPES]
+    misfits = [f"({texts[name]} <> '' AND NOT {fits(texts[name], types[name])})" for name in typed]
     values = [f"TRY_CAST({texts[name]} AS {kind}) AS {name}" for name, kind in types.items()]
     return f"""{split_lines(archive)},
 {archive}_judged AS (
@@ -104,5 +104,6 @@ online_lines_judged AS (
                                AND {_is_json_text("(p->'productname')")} AND {_is_json_text("(p->'productcategory')")}
                                AND {_is_json_integer("(p->'productprice')")} AND {_is_json_text("(p->'productid')")}
                                FOR p IN json_extract(doc, '$.products[*]')] THEN 'type' END AS reason
-    FROM (SELECT *, CASE WHEN json_valid(line) THEN line END::JSON AS doc FROM online_lines WHERE trim(line, ' ') <> '')),
+    FROM (SELECT *, CASE WHEN json_valid(line) THEN line END::JSON AS doc
+          FROM online_lines WHERE trim(line, ' ') <> '')),
 {_verdicts("online_lines")}"""

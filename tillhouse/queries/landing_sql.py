@@ -37,7 +37,8 @@ WITH {ONLINE_LINES}
 SELECT customerid, product_count::INT AS product_count, item_no::INT AS item_no,
        p.productname, p.productcategory, p.productprice, p.productid
 FROM (
-    SELECT customerid, len(products) AS product_count, generate_subscripts(products, 1) AS item_no, unnest(products) AS p
+    SELECT customerid, len(products) AS product_count, generate_subscripts(products, 1) AS item_no,
+           unnest(products) AS p
     FROM online_lines_rows
     UNION ALL
     SELECT customerid, len(products), NULL, NULL FROM online_lines_rows WHERE coalesce(len(products), 0) = 0)"""
@@ -86,7 +87,8 @@ SELECT uri, column_no::INT AS column_no, nullif(name, '') AS column_name,
 FROM (
     SELECT *, NOT is_first AND coalesce(text, '') <> '' AS given
     FROM (
-        SELECT uri, is_first, generate_subscripts(header, 1) AS column_no, unnest(header) AS name, unnest(fields) AS text
+        SELECT uri, is_first, generate_subscripts(header, 1) AS column_no, unnest(header) AS name,
+               unnest(fields) AS text
         FROM mobile_lines_split WHERE len(fields) = len(header)))
 GROUP BY uri, column_no, name"""
 

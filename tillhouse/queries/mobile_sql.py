@@ -28,7 +28,8 @@ FROM (SELECT dt, unnest([{TODAY}, DATE '2024-01-15']) AS loaddt FROM routed) GRO
 MAP_GRID = f"""
 WITH {events()},
 placed AS (
-    SELECT zoom AS cells_per_degree, floor(wrapped * zoom)::INT AS cell_x, floor(lat * zoom)::INT AS cell_y, txnno, activity
+    SELECT zoom AS cells_per_degree, floor(wrapped * zoom)::INT AS cell_x, floor(lat * zoom)::INT AS cell_y,
+           txnno, activity
     FROM (SELECT *, unnest([1, 8, 64]) AS zoom FROM events WHERE good_place))
 SELECT cells_per_degree, cell_x, cell_y, count(*) AS row_count, count(DISTINCT txnno) AS txn_count,
        first(activity ORDER BY votes DESC, activity) AS top_activity

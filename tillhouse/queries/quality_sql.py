@@ -37,7 +37,8 @@ SELECT rule_name, arrived, count(*) AS checked, count(*) FILTER (broken) AS viol
 ORPHAN_KEYS = """
 SELECT custno, count(*) FILTER (at_till) AS pos_rows, count(*) FILTER (NOT at_till) AS online_orders,
        min(arrived) AS first_arrived, max(arrived) AS last_arrived
-FROM (SELECT custno, arrived, true AS at_till FROM trans_pos UNION ALL SELECT customerid, arrived, false FROM trans_online)
+FROM (SELECT custno, arrived, true AS at_till FROM trans_pos
+      UNION ALL SELECT customerid, arrived, false FROM trans_online)
 ANTI JOIN consumer USING (custno)
 WHERE custno IS NOT NULL GROUP BY custno"""
 
@@ -61,5 +62,6 @@ DUPLICATE_REPORT = """
 SELECT custno, sum(n)::BIGINT AS row_count, count(*) AS distinct_rows, max(age) AS top_age,
        count(*) FILTER (age IS NOT DISTINCT FROM highest) AS candidates,
        CASE WHEN distinct_rows = 1 THEN 'copies' WHEN candidates > 1 THEN 'ambiguous' ELSE 'decided' END AS kind
-FROM (SELECT *, max(age) OVER (PARTITION BY custno) AS highest FROM (SELECT *, count(*) AS n FROM consumer GROUP BY ALL))
+FROM (SELECT *, max(age) OVER (PARTITION BY custno) AS highest
+      FROM (SELECT *, count(*) AS n FROM consumer GROUP BY ALL))
 GROUP BY custno HAVING sum(n) > 1"""

@@ -9,7 +9,8 @@ SELECT * FROM (
            city, state, spendby, arrived
     FROM sales WHERE txnno IS NOT NULL AND NOT invalid)
 QUALIFY row_number() OVER (
-    PARTITION BY txnno ORDER BY arrived DESC, amount DESC, txndt, custno, category, product, city, state, spendby) = 1"""
+    PARTITION BY txnno
+    ORDER BY arrived DESC, amount DESC, txndt, custno, category, product, city, state, spendby) = 1"""
 
 DAILY_TOTALS = f"""
 WITH {sales()},

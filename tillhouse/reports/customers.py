@@ -32,7 +32,7 @@ def change_feed(extracts: DataFrame) -> DataFrame:
     was_present = F.lag("next_date").over(in_order) == F.col("datadt")
     neighbours = (
         curated_extract(daily_rows(extracts))
-        .join(calendar, "datadt")
+        .join(F.broadcast(calendar), "datadt")
         .select(
             "custno",
             "datadt",
@@ -136,5 +136,7 @@ def identity_groups(consumers: DataFrame) -> DataFrame:
     grouped = lookup(members, groups, ["component"]).withColumnRenamed("node", "custno")
     numbers = consumers.select("custno").dropna().distinct()
     return numbers.join(grouped, "custno", "left").select(
-        "custno", F.coalesce("group_id", "custno").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size")
+        "custno",
+        F.coalesce("group_id", "custno").alias("group_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
     )

@@ -38,23 +38,30 @@ def hotspots(events: DataFrame, cells_per_degree: int = 64, min_rows: int = 5) -
 
     The cells of a two-by-two block all touch, so the graph is built on blocks and has a quarter of the nodes.
     """
-    lon, lat, x, y = map(F.col, ("long", "lat", "cell_x", "cell_y"))
     around = 360 * cells_per_degree
+    x, y = F.col("cell_x"), F.col("cell_y")
     block = F.shiftright(x, 1).cast("bigint") * around + F.shiftright(y, 1)
-    counts = events.where(on_globe(lon, lat)).groupBy(*grid_cell(lon, lat, cells_per_degree)).count()
-    dense = stage(counts.where(F.col("count") >= min_rows).select(x, y, F.col("count").alias("row_count"), block.alias("node")))
+    cells = events.where(on_globe("long", "lat")).groupBy(*grid_cell(F.col("long"), F.col("lat"), cells_per_degree))
+    counts = cells.agg(F.count("*").alias("row_count"))
+    dense = stage(counts.where(F.col("row_count") >= min_rows).withColumn("node", block))
 
-    def neighbour(east: int, north: int) -> Column:
-        wrapped = F.pmod(x + east + around // 2, F.lit(around)) - around // 2
-        return F.struct(wrapped.alias("cell_x"), (y + north).alias("cell_y"))
-
-    reach = dense.select(F.col("node").alias("a"), F.inline(F.array(*(neighbour(*step) for step in FORWARD_NEIGHBOURS))))
-    touching = reach.join(dense, ["cell_x", "cell_y"]).select("a", F.col("node").alias("b"))
-    labelled = dense.join(connected_components(touching), "node", "left")
-    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    components = connected_components(_touching_blocks(dense, around))
+    labelled = stage(dense.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
     spots = labelled.groupBy("component").agg(
         F.min(F.struct(x.alias("hotspot_x"), y.alias("hotspot_y"))).alias("corner"),
         F.count("*").alias("hotspot_cells"),
         F.sum("row_count").alias("hotspot_rows"),
     )
     return lookup(labelled, spots, ["component"]).select(x, y, "row_count", "corner.*", "hotspot_cells", "hotspot_rows")
+
+
+def _touching_blocks(dense: DataFrame, around: int) -> DataFrame:
+    """The blocks ``a`` and ``b`` of neighbouring cells, on a grid that closes after ``around`` columns."""
+
+    def neighbour(east: int, north: int) -> Column:
+        wrapped = F.pmod(F.col("cell_x") + (east + around // 2), F.lit(around)) - around // 2
+        return F.struct(wrapped.alias("cell_x"), (F.col("cell_y") + north).alias("cell_y"))
+
+    neighbours = F.array(*(neighbour(*step) for step in FORWARD_NEIGHBOURS))
+    reach = dense.select(F.col("node").alias("a"), F.inline(neighbours))
+    return reach.join(dense, ["cell_x", "cell_y"]).select("a", F.col("node").alias("b"))

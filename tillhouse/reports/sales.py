@@ -75,7 +75,11 @@ def sales_rollup(sales: DataFrame) -> DataFrame:
 
 def _over_customers() -> list[Column]:
     """Aggregates over one row per customer, which make the distinct count a plain one."""
-    return [F.sum("row_count").alias("row_count"), F.count("custno").alias("customer_count"), F.sum("amount").alias("amount")]
+    return [
+        F.sum("row_count").alias("row_count"),
+        F.count("custno").alias("customer_count"),
+        F.sum("amount").alias("amount"),
+    ]
 
 
 def audit_sample(stored_sales: DataFrame, one_in: int = 100, seed: int = 0) -> DataFrame:

@@ -29,13 +29,14 @@ def reach_sketches(sales: DataFrame, orders: DataFrame) -> DataFrame:
     visits = sales.select(F.lit("pos").alias("channel"), "arrived", "custno").union(
         orders.select(F.lit("online"), "arrived", "customerid")
     )
-    return visits.dropna().groupBy("channel", "arrived").agg(F.hll_sketch_agg("custno", REACH_PRECISION).alias("sketch"))
+    sketch = F.hll_sketch_agg("custno", REACH_PRECISION).alias("sketch")
+    return visits.dropna().groupBy("channel", "arrived").agg(sketch)
 
 
 def customer_reach(sketches: DataFrame) -> DataFrame:
     """Distinct customers per channel and delivery, for channel ``all``, and, with null ``arrived``, for all time."""
-    merged = sketches.cube("channel", "arrived").agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
-    return merged.fillna("all", ["channel"])
+    customers = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers")
+    return sketches.cube("channel", "arrived").agg(customers).fillna("all", ["channel"])
 
 
 def amount_quantiles(sales: DataFrame, percentiles: Sequence[int] = (1, 25, 50, 75, 99)) -> DataFrame:

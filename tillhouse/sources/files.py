@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_blank
+from tillhouse.operators.joins import broadcast_summary
 from tillhouse.scratch import Scratch
 from tillhouse.session import local_rows
 from tillhouse.sources.layout import ACCEPTED, Feed
@@ -51,7 +52,7 @@ class CheckedFiles:
         return self.feed.layout.to_rows(self.records())
 
     def _data_lines(self, splits: DataFrame) -> DataFrame:
-        return self._lines.where("filled").join(splits, SPLIT).where("NOT seq <=> header_seq")
+        return self._lines.where("filled").join(broadcast_summary(splits), SPLIT).where("NOT seq <=> header_seq")
 
 
 def read_files(spark: SparkSession, paths: Paths, feed: Feed, scratch: Scratch) -> CheckedFiles:
@@ -80,7 +81,8 @@ def check_lines(lines: DataFrame, feed: Feed, scratch: Scratch, listed: Sequence
     lines = lines.withColumns({"seq": F.monotonically_increasing_id(), "filled": ~is_blank("line")})
     header = feed.layout.read_header(F.col("line"))
     if header is not None:
-        lines = lines.join(scratch.stage(_first_lines(lines).select("path", header.alias("header"))), "path", "left")
+        headers = scratch.stage(_first_lines(lines).select("path", header.alias("header")))
+        lines = lines.join(broadcast_summary(headers), "path", "left")
     judged = feed.layout.judge(lines).withColumn("fault", F.when(F.col("filled"), F.col("fault")))
     bad_text = F.when(F.isnotnull("fault"), F.col("line")).alias("line")
     staged = scratch.stage(judged.select(*SPLIT, "seq", "filled", "fault", "record", bad_text))

@@ -33,10 +33,11 @@ VARIANT_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true", "spark.sql.v
 
 
 def parse_objects(lines: DataFrame, name: str) -> DataFrame:
-    """Add ``name``, the variant of each ``line`` that is exactly one JSON object, else null. Applies ``VARIANT_SETTINGS``.
+    """Add ``name``, the variant of each ``line`` that is exactly one JSON object, else null.
 
     The parser stops after one value, so each line is put in an array before its own hash: the hash comes
-    out as the second and last element only if nothing else followed the object.
+    out as the second and last element only if nothing else followed the object. Applies
+    ``VARIANT_SETTINGS`` to the session.
     """
     for setting, value in VARIANT_SETTINGS.items():
         lines.sparkSession.conf.set(setting, value)

@@ -62,4 +62,5 @@ def count_hourly_activity(curated: Namespace, events: DataFrame, today: date) ->
     )
     table, keys = curated.table(HOURLY).ensure(), ["event_year", "window_start", "provider"]
     highest = partial(dedup_top_row, keys=keys, order=[F.desc("event_count")])
-    return counts.writeStream.outputMode("update").foreachBatch(lambda batch, _: merge_rows(table, batch, keys, highest))
+    changes = counts.writeStream.outputMode("update")
+    return changes.foreachBatch(lambda batch, _: merge_rows(table, batch, keys, highest))

@@ -11,7 +11,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import null_safe_join
+from tillhouse.operators.joins import fits_broadcast, null_safe_join
 from tillhouse.operators.reshape import distinct_dates
 from tillhouse.scratch import Scratch
 from tillhouse.tables.table import Table
@@ -46,6 +46,10 @@ def merge_rows(
         if before_write:
             before_write(dates)
         stored = table.read(dates)
-        contested = null_safe_join(stored, incoming_keys, keys, "left_semi").unionByName(incoming)
-        merged = null_safe_join(stored, incoming_keys, keys, "left_anti").unionByName(resolve(contested))
-        table.replace_dates(table.gathered(merged), dates)
+        untouched = null_safe_join(stored, incoming_keys, keys, "left_anti")
+        resolved = resolve(null_safe_join(stored, incoming_keys, keys, "left_semi").unionByName(incoming))
+        if fits_broadcast(incoming_keys):
+            # The untouched rows then pass from file to file without a shuffle.
+            table.replace_dates(untouched.unionByName(table.gathered(resolved)), dates)
+        else:
+            table.replace_dates(table.gathered(untouched.unionByName(resolved)), dates)

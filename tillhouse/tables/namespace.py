@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import uuid
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,8 +30,16 @@ class Namespace:
 
     @classmethod
     def sandbox(cls, spark: SparkSession, label: str = "sandbox") -> Namespace:
-        """A new, empty database in the shared scratch folder, whose files last until the process exits."""
-        return cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", Scratch(spark).new_path(label))
+        """A new, empty database in the shared scratch folder, which lasts until the process exits."""
+        namespace = cls(spark, f"{label}_{uuid.uuid4().hex[:12]}", Scratch(spark).new_path(label))
+
+        @atexit.register
+        def drop_sandbox() -> None:
+            with contextlib.suppress(Py4JError, PySparkException, ConnectionError):
+                if SparkSession.getActiveSession():
+                    spark.sql(f"DROP DATABASE IF EXISTS {quote_name(namespace.name)} CASCADE")
+
+        return namespace
 
     def table(self, spec: TableSpec | str) -> Table:
         """A handle on one table. A bare name stands for a table without partitions or a declared schema."""

@@ -3,6 +3,8 @@
 No write removes old rows before the new ones are complete. A partitioned table relies on Spark's dynamic
 partition overwrite, which touches the table only when the job commits. A whole table is replaced by filling
 a second table and giving it the first one's name. Each table is expected to have one writer at a time.
+
+Rows are removed only through the catalog, and only from tables that this class has created.
 """
 
 from __future__ import annotations
@@ -15,13 +17,12 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import fits_broadcast, lookup
 from tillhouse.operators.reshape import distinct_dates
 from tillhouse.tables.binding import bind_columns
 
-DYNAMIC_OVERWRITE = "partitionOverwriteMode"
+OWNER_PROPERTY = "tillhouse.owned"
 
 
 @dataclass(frozen=True)
@@ -58,7 +59,7 @@ class Table:
         self.spec = spec
         self.name = f"{quote_name(database)}.{quote_name(spec.name)}"
         self._incoming = f"{quote_name(database)}.{quote_name('incoming__' + spec.name)}"
-        self._definition_checked = False
+        self._known_as_own = False
 
     @property
     def date_column(self) -> str:
@@ -78,13 +79,15 @@ class Table:
         """Create the table, empty, unless it exists. Without a declared schema it is shaped ``like`` a query."""
         if not self.exists():
             self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {self._definition(like)}")
-            self._definition_checked = True
+            self._known_as_own = True
         return self
 
     def drop(self) -> None:
         """Drop the definition and the rows. An absent table is no error."""
-        for name in (self._incoming, self.name):
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if self.exists():
+            self._require_own()
+            for name in (self._incoming, self.name):
+                self.spark.sql(f"DROP TABLE IF EXISTS {name}")
 
     def read(self, dates: Collection[date] | None = None) -> DataFrame:
         """The stored rows, or only those of the given partition dates."""
@@ -110,7 +113,9 @@ class Table:
         For rows that a shuffle has scattered, which would otherwise leave one small file per task and date.
         Rows that come delivery by delivery, or from the table's own files, are better written as they are.
         """
-        return rows if self.spec.cluster_by else rows.hint("rebalance", *self.spec.partition_by)
+        if self.spec.cluster_by or not self.spec.partition_by:
+            return rows
+        return rows.hint("rebalance", *self.spec.partition_by)
 
     def append(self, rows: DataFrame, by_name: bool = True) -> None:
         """Add rows, binding columns by name or by position. Stored files are not touched."""
@@ -136,7 +141,7 @@ class Table:
 
         ``rows`` may be read from this table. Other partitions keep their files.
         """
-        self.ensure(rows)._check_definition()
+        self.ensure(rows)._require_own()
         old_files = self._files(dates)
         self._insert(self.name, rows, overwrite=True)
         if old_files:
@@ -146,6 +151,7 @@ class Table:
         """Delete whole dates with their data, reading no row. Absent dates are no error."""
         present = sorted(set(dates).intersection(self.dates())) if dates else []
         if present:
+            self._require_own()
             clauses = ", ".join(f"PARTITION ({quote_name(self.date_column)} = '{day}')" for day in present)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses} PURGE")
 
@@ -155,53 +161,60 @@ class Table:
         self.drop_dates(expired)
         return expired
 
+    def dates_holding(self, keys: DataFrame) -> list[date]:
+        """The dates with a row that equals one of the distinct ``keys``. Only the key columns are read."""
+        if not self.partitions():
+            return []
+        stored = self.read().select(*dict.fromkeys([*keys.columns, self.date_column]))
+        return distinct_dates(lookup(stored, keys, keys.columns, "left_semi"), self.date_column)
+
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which ``condition`` is true, rewriting only the dates that hold one."""
-        self._delete(lambda rows: rows.where(condition), lambda rows: rows.where(~condition.eqNullSafe(True)))
+        self._rewrite(
+            lambda rows: rows.where(~condition.eqNullSafe(True)),
+            lambda: distinct_dates(self.read().where(condition), self.date_column),
+        )
 
     def delete_keys(self, keys: DataFrame) -> None:
-        """Delete the rows that equal a row of ``keys`` in all its columns. Null equals nothing."""
-        needed = {*keys.columns, *self.spec.partition_by}
-        self._delete(
-            lambda rows: lookup(rows.select(*needed), keys, keys.columns, "left_semi"),
-            lambda rows: lookup(rows, keys, keys.columns, "left_anti"),
-        )
+        """Delete the rows that equal one of the distinct ``keys`` in all their columns. Null equals nothing."""
+
+        def others(rows: DataFrame) -> DataFrame:
+            kept = lookup(rows, keys, keys.columns, "left_anti")
+            return kept if fits_broadcast(keys) else self.gathered(kept)
+
+        self._rewrite(others, lambda: self.dates_holding(keys))
 
     def compact(self, dates: Collection[date] | None = None) -> None:
         """Rewrite some or all dates into well-sized files, restoring the clustering that appends have worn down."""
         self.replace_dates(self.gathered(self.read(dates)))
 
-    def _delete(self, doomed: Callable[[DataFrame], DataFrame], kept: Callable[[DataFrame], DataFrame]) -> None:
+    def _rewrite(self, kept: Callable[[DataFrame], DataFrame], affected_dates: Callable[[], list[date]]) -> None:
         if not self.exists():
             return
         if not self.spec.partition_by:
-            if not doomed(self.read()).isEmpty():
-                self.reload(kept(self.read()))
-        elif dates := distinct_dates(doomed(self.read()), self.date_column):
+            self.reload(kept(self.read()))
+        elif dates := affected_dates():
             self.replace_dates(kept(self.read(dates)), dates)
 
     def _definition(self, like: DataFrame | None) -> str:
         clauses = [f"({self.spec.schema or like.schema.toNullable().toDDL()}) USING parquet"]
         if self.spec.partition_by:
-            clauses.append(f"OPTIONS ({DYNAMIC_OVERWRITE} 'dynamic')")
+            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, self.spec.partition_by))})")
         if self.spec.comment:
             clauses.append(f"COMMENT {quote_text(self.spec.comment)}")
-        return " ".join(clauses)
+        return " ".join([*clauses, f"TBLPROPERTIES ('{OWNER_PROPERTY}' = 'true')"])
 
-    def _check_definition(self) -> None:
-        """Refuse to overwrite a table made elsewhere, on which the same statements would lose or keep too much."""
-        if self._definition_checked:
+    def _require_own(self) -> None:
+        """Refuse a table made elsewhere: without the overwrite option, replacing one date would replace them all."""
+        if self._known_as_own:
             return
-        details = {row[0]: row[1] for row in self.spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        if details.get("Type") != "MANAGED":
-            raise ValueError(f"{self.name} must be a managed table.")
-        if self.spec.partition_by and f"{DYNAMIC_OVERWRITE}=dynamic" not in details.get("Storage Properties", ""):
-            raise ValueError(f"{self.name} must be created with the option {DYNAMIC_OVERWRITE} 'dynamic'.")
-        self._definition_checked = True
+        if OWNER_PROPERTY not in dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()):
+            raise PermissionError(f"{self.name} was not created by tillhouse, so no row of it is removed.")
+        self._known_as_own = True
 
     def _swap_in(self, rows: DataFrame, definition: str) -> None:
-        self._check_definition()
+        self._require_own()
         self.spark.sql(f"DROP TABLE IF EXISTS {self._incoming}")
         self.spark.sql(f"CREATE TABLE {self._incoming} {definition}")
         try:
@@ -213,7 +226,7 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self._incoming} RENAME TO {self.name}")
 
     def _insert(self, name: str, rows: DataFrame, by_name: bool = True, overwrite: bool = False) -> None:
-        schema: StructType = self.spark.table(name).schema
+        schema = self.spark.table(name).schema
         self._clustered(bind_columns(rows, schema, by_name)).write.insertInto(name, overwrite=overwrite)
         if rows.sparkSession is not self.spark:
             # A stream writes through a session of its own, which leaves this session's file listing stale.

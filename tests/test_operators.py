@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.operators.joins import as_of_join, hot_keys, lookup
+from tillhouse.operators.joins import as_of_join, lookup, many_to_many_join
 from tillhouse.operators.ranking import stratified_sample
 from tillhouse.operators.reshape import repeat_rows, require_unique
 from tillhouse.operators.similarity import one_edit_pairs
+from tillhouse.operators.skew import hot_keys, scatter
 from tillhouse.operators.upsert import ambiguous_rows, apply_upsert, plan_upsert
 from tillhouse.session import local_rows
 
@@ -42,11 +43,26 @@ def test_salted_lookup_equals_a_plain_join(spark, configure, how):
 @pytest.mark.parametrize("hot", ["0", "NULL"])
 def test_lookup_spreads_identical_rows_of_a_hot_key(spark, configure, hot):
     configure(NO_BROADCAST | NO_COALESCING)
-    facts = spark.range(200_000, numPartitions=40).selectExpr(f"if(id % 2 = 0, {hot}, id) AS key")
+    facts = spark.range(200_000, numPartitions=1).selectExpr(f"if(id % 2 = 0, {hot}, id) AS key")
     assert hot_keys(facts, "key") == ([0] if hot == "0" else [])
     assert largest_task_share(lookup(facts, spark.range(1000).toDF("key"), ["key"])) < 0.25
 
 
+def test_many_to_many_join_spreads_the_hot_keys_of_both_sides(spark, configure):
+    configure(NO_BROADCAST | NO_COALESCING)
+    rows = spark.range(100_000)
+    left, right = (rows.selectExpr(f"if(id % 2 = 0, {hot}, id) AS key", f"id AS id_{hot}") for hot in (1, 3))
+    joined = many_to_many_join(left, right, ["key"])
+    assert_same_rows(joined, rows_of(left.join(right, "key")))
+    assert largest_task_share(joined) < 0.2
+
+
+def test_rows_are_scattered_by_position_only_where_a_retry_repeats_it(spark):
+    scanned = spark.range(10).where("id > 2")
+    assert "monotonically_increasing_id" in str(scatter(scanned))
+    assert "monotonically_increasing_id" not in str(scatter(scanned.groupBy("id").count()))
+
+
 def test_as_of_join_takes_the_latest_version_not_after_the_fact(spark):
     rng = random.Random(1)
     versions = {(rng.randrange(5), day(rng.randrange(20))) for _ in range(15)}

@@ -157,7 +157,7 @@ def test_a_merge_that_fails_leaves_the_old_rows(dated, frame):
 def test_clustering_sorts_across_files_and_splits_identical_rows(spark, namespace, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     table = namespace.table(replace(DATED, cluster_by=("id",)))
-    rows = spark.range(8000, numPartitions=8).selectExpr("if(id % 2 = 0, 0, xxhash64(id)) AS id", "'x' AS note")
+    rows = spark.range(8000, numPartitions=1).selectExpr("if(id % 2 = 0, 0, xxhash64(id)) AS id", "'x' AS note")
     table.append(rows.withColumn("day", F.lit(ONE)))
     ids = [pq.ParquetFile(path).read()["id"].to_pylist() for path in files(table)]
     assert all(part == sorted(part) and len(part) < 2000 for part in ids)

@@ -8,10 +8,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import year_of_birth
+from tillhouse.functions.dates import mapped_date, year_of_birth
 from tillhouse.functions.text import fill_default, full_name
 from tillhouse.operators.ranking import dedup_top_row
-from tillhouse.session import local_rows
 
 # How the two customer feeds join names, and what they store for a missing profession.
 MASTER_NAME_SEPARATOR, MASTER_NO_PROFESSION = " ", "not provided"
@@ -81,5 +80,4 @@ def latest_arrivals(extracts: DataFrame) -> dict[date, date]:
 
 def rows_delivered(extracts: DataFrame, arrivals: Mapping[date, date]) -> DataFrame:
     """The rows of one delivery per business date, named by the day on which it arrived."""
-    one_per_date = local_rows(extracts.sparkSession, arrivals.items(), "datadt date, arrived date")
-    return extracts.join(F.broadcast(one_per_date), ["datadt", "arrived"], "left_semi")
+    return extracts.where(F.col("arrived") == mapped_date("datadt", arrivals))

@@ -6,6 +6,7 @@ Instants are computed in UTC whatever the session's time zone is.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
@@ -69,6 +70,12 @@ def in_year(day: Column, year: int) -> Column:
     return day.between(date(year, 1, 1), date(year, 12, 31))
 
 
+def mapped_date(day: Column | str, mapping: Mapping[date, date]) -> Column:
+    """The date that ``mapping`` gives for ``day``, or null. The mapping goes into the plan, so no join is needed."""
+    days, targets = (F.lit(list(side)).cast("array<date>") for side in (mapping, mapping.values()))
+    return F.try_element_at(F.map_from_arrays(days, targets), day)
+
+
 def year_of_birth(age: Column | str, today: date) -> Column:
     """The year ``age`` years before ``today``; null if that overflows."""
     return F.try_subtract(F.lit(today.year).cast("bigint"), age)

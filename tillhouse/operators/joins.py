@@ -1,41 +1,17 @@
-"""Joins of many rows to few that keep a hot key from landing in one task."""
+"""Joins that keep a hot key from landing in one task.
+
+A side within the broadcast threshold is left for Spark to broadcast. Beyond it, hot keys are found by probing
+the first key column, and salted.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.session import shuffle_partitions
-
-HOT_KEY_ROWS = 10_000
-MAX_SALTED_KEYS = 100
-MIN_SALTS = 64
-PROBE_FRACTION = 0.01
-SUMMARY_ALLOWANCE = 10
-
-
-def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
-    """Whether Spark's estimate of the size of ``rows`` is within ``allowance`` times its broadcast threshold."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= allowance * threshold
-
-
-def broadcast_summary(summary: DataFrame) -> DataFrame:
-    """Mark a staged table of one row per file or split for broadcast, if its size allows.
-
-    The alternative is to shuffle every line of a feed, so it may be larger than Spark would broadcast unasked.
-    """
-    needs_hint = not fits_broadcast(summary) and fits_broadcast(summary, SUMMARY_ALLOWANCE)
-    return F.broadcast(summary) if needs_hint else summary
-
-
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that are worth salting. An estimate will do, as it only decides where rows go."""
-    probe = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0).groupBy(key).count()
-    common = probe.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-    return [row[key] for row in common.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()]
+from tillhouse.operators.skew import fits_broadcast, hot_keys, with_salt
 
 
 def lookup(
@@ -48,34 +24,25 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``facts`` to a ``dimension`` that has few rows per key.
 
-    A dimension within the broadcast threshold is left for Spark to broadcast. Beyond it the join is salted:
-    facts whose first key is hot or null are spread over many tasks, and the dimension's rows for the hot
-    keys are repeated for each. ``hot`` lists those keys; by default the key column of ``facts`` is probed.
+    ``hot`` names the hot values of the first key, for a caller who knows them and can save the probe.
     """
-    keys = list(on)
     if not fits_broadcast(dimension):
-        facts, dimension = _salted(facts, dimension, keys[0], hot_keys(facts, keys[0]) if hot is None else list(hot))
-        keys.append("_salt")
-    renamed = {name: f"_right_{name}" for name in keys}
-    terms = [F.col(name) == F.col(other) for name, other in renamed.items()]
-    joined = facts.join(dimension.withColumnsRenamed(renamed), terms if condition is None else [*terms, condition], how)
-    return joined.drop("_salt", *renamed.values())
+        hot = hot_keys(facts, on[0]) if hot is None else hot
+        facts, dimension = with_salt(facts, on[0], spread=hot), with_salt(dimension, on[0], repeated=hot)
+        on = [*on, "_salt"]
+    further = [] if condition is None else [condition]
+    return _join(facts, dimension, on, how, lambda ours, theirs: ours == theirs, further).drop("_salt")
 
 
-def _salted(facts: DataFrame, dimension: DataFrame, key: str, hot: list) -> tuple[DataFrame, DataFrame]:
-    """Add ``_salt`` to both sides. It depends on a row's values and source task only, so a retry repeats it.
-
-    With the salt in the join key an aggregated dimension is shuffled afresh. Adaptive execution needs that
-    to split a partition that is still too large.
-    """
-    salts = max(MIN_SALTS, shuffle_partitions(facts.sparkSession))
-    is_hot = F.col(key).isin(hot)
-    spread = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), F.lit(salts))
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        facts.withColumn("_salt", F.when(is_hot | F.isnull(key), spread).otherwise(0)),
-        dimension.withColumn("_salt", F.explode(every_salt)),
-    )
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join in which either side may have hot keys."""
+    if fits_broadcast(left) or fits_broadcast(right):
+        return left.join(right, list(on))
+    hot_left = hot_keys(left, on[0])
+    hot_right = [key for key in hot_keys(right, on[0]) if key not in hot_left]
+    left = with_salt(left, on[0], spread=hot_left, repeated=hot_right)
+    right = with_salt(right, on[0], spread=hot_right, repeated=hot_left)
+    return left.join(right, [*on, "_salt"]).drop("_salt")
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, fact_date: str, version_date: str) -> DataFrame:
@@ -90,7 +57,19 @@ def as_of_join(facts: DataFrame, versions: DataFrame, key: str, fact_date: str,
 
 
 def null_safe_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner, left, semi or anti join in which null is a key like any other."""
+    """An inner, left, semi or anti join on evenly spread keys, in which null is a key like any other."""
+    return _join(left, right, on, how, F.equal_null)
+
+
+def _join(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    equal: Callable[[Column, Column], Column],
+    further: Sequence[Column] = (),
+) -> DataFrame:
+    """Keep the left side's key columns only. The right side's are renamed, so that self-joins are unambiguous."""
     renamed = {name: f"_right_{name}" for name in on}
-    terms = [F.equal_null(name, other) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), terms, how).drop(*renamed.values())
+    terms = [equal(F.col(name), F.col(other)) for name, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), [*terms, *further], how).drop(*renamed.values())

@@ -2,21 +2,22 @@
 
 from __future__ import annotations
 
-from itertools import zip_longest
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.cleansing.customers import DETAILS, curated_extract, daily_rows, master_rows, newest_rows
 from tillhouse.cleansing.sales import sale_date
+from tillhouse.functions.dates import mapped_date
 from tillhouse.functions.numbers import exact_sum, finite_sum
 from tillhouse.functions.text import full_name, normalized
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, many_to_many_join
 from tillhouse.operators.reshape import distinct_dates, union_all
 from tillhouse.operators.similarity import one_edit_pairs
 from tillhouse.scratch import stage
-from tillhouse.session import local_rows
+from tillhouse.session import shuffle_partitions
 
 
 def change_feed(extracts: DataFrame) -> DataFrame:
@@ -25,14 +26,13 @@ def change_feed(extracts: DataFrame) -> DataFrame:
     Each daily row looks at its customer's previous and next rows. It yields an insert or update for its own
     date, and a delete for the following date if the customer is missing there.
     """
-    dates = distinct_dates(extracts, "datadt")
-    calendar = local_rows(extracts.sparkSession, zip_longest(dates, dates[1:]), "datadt date, next_date date")
+    following = dict(pairwise(distinct_dates(extracts, "datadt")))
     in_order = Window.partitionBy("custno").orderBy("datadt")
     details = F.struct(*DETAILS)
     was_present = F.lag("next_date").over(in_order) == F.col("datadt")
     neighbours = (
         curated_extract(daily_rows(extracts))
-        .join(F.broadcast(calendar), "datadt")
+        .withColumn("next_date", mapped_date("datadt", following))
         .select(
             "custno",
             "datadt",
@@ -106,18 +106,18 @@ def similar_names(consumers: DataFrame) -> DataFrame:
     """Pairs of customer numbers with equal age and full names at most one edit apart, with the least ``distance``.
 
     The search runs on distinct names. Numbers are attached only to names that match, so every joined row
-    is part of the answer.
+    is part of the answer, and the pairs of a much-used name are produced by many tasks.
     """
     people = stage(_people(consumers).select("custno", "age", full_name("firstname", "lastname", " ").alias("name")))
     names = people.groupBy("age", "name").count()
     shared = names.where("count > 1").selectExpr("age", "name AS text_a", "name AS text_b", "0 AS distance")
     mistyped = one_edit_pairs(names, "name", within=["age"]).withColumn("distance", F.lit(1))
-    matches = (
-        shared.unionByName(mistyped)
-        .join(people.toDF("one", "age", "text_a"), ["age", "text_a"])
-        .join(people.toDF("other", "age", "text_b"), ["age", "text_b"])
-        .where("one != other")
-    )
+    matching = stage(shared.unionByName(mistyped))
+
+    firsts = many_to_many_join(matching, people.toDF("one", "age", "text_a"), ["text_a", "age"])
+    firsts = firsts.repartition(shuffle_partitions(consumers.sparkSession), "one")
+    matches = many_to_many_join(firsts, people.toDF("other", "age", "text_b"), ["text_b", "age"])
+    matches = matches.where("one < other OR (one > other AND distance = 1)")
     pair = [F.least("one", "other").alias("custno_a"), F.greatest("one", "other").alias("custno_b")]
     return matches.groupBy(*pair).agg(F.min("distance").alias("distance"))
 

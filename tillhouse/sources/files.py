@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.joins import broadcast_summary
+from tillhouse.operators.skew import broadcast_summary
 from tillhouse.scratch import Scratch
 from tillhouse.session import local_rows
 from tillhouse.sources.layout import ACCEPTED, Feed

@@ -16,6 +16,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillhouse.cleansing.sales import FEED_COLUMNS, dated_sales, sale_date, typed_sales
 from tillhouse.functions.dates import combine_date_time, is_time_of_day
 from tillhouse.functions.text import fill_default
+from tillhouse.operators.joins import many_to_many_join
 from tillhouse.operators.reshape import distinct_dates, union_all
 from tillhouse.session import run_together
 from tillhouse.streaming.sinks import append_batch, batch_table
@@ -88,7 +89,7 @@ def match_sales_with_events(curated: Namespace, sales: DataFrame, events: DataFr
         def pairs(sale_batches: str, event_batches: str) -> DataFrame:
             sold = known.where(f"is_sale AND batch_id {sale_batches} {batch_id}").select(*keys, *sale_fields)
             seen = known.where(f"NOT is_sale AND batch_id {event_batches} {batch_id}").select(*keys, *event_fields)
-            return sold.join(seen, keys)
+            return many_to_many_join(sold, seen, keys)
 
         append_batch(matches, pairs("=", "<=").unionByName(pairs("<", "=")), batch_id)
 

@@ -11,8 +11,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import fits_broadcast, null_safe_join
+from tillhouse.operators.joins import null_safe_join
 from tillhouse.operators.reshape import distinct_dates
+from tillhouse.operators.skew import fits_broadcast
 from tillhouse.scratch import Scratch
 from tillhouse.tables.table import Table
 

@@ -16,10 +16,10 @@ from datetime import date
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import fits_broadcast, lookup
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import distinct_dates
+from tillhouse.operators.skew import fits_broadcast, scatter
 from tillhouse.tables.binding import bind_columns
 
 OWNER_PROPERTY = "tillhouse.owned"
@@ -233,12 +233,12 @@ class Table:
             self.spark.catalog.refreshTable(name)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Sort across files. Ending the range key with the source task lets even identical rows be split."""
+        """Sort across files. The last part of the range key lets even a mass of identical rows be split."""
         if not self.spec.cluster_by:
             return rows
         order = [*self.spec.partition_by, *self.spec.cluster_by]
-        ranged = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*order, "_task")
-        return ranged.drop("_task").sortWithinPartitions(*order)
+        ranged = rows.withColumn("_scatter", scatter(rows)).repartitionByRange(*order, "_scatter")
+        return ranged.drop("_scatter").sortWithinPartitions(*order)
 
     def _among(self, dates: Collection[date]) -> str:
         literals = ", ".join(f"DATE '{day}'" for day in dates)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_rows import CONSUMERS, EXTRACTS, TODAY, sale
 from tillhouse.models.anomalies import score_deliveries
-from tillhouse.models.imputation import classify
+from tillhouse.models.classifiers import decision_list, naive_bayes
 from tillhouse.models.linkage import link_customers
 from tillhouse.models.recommendations import PRIOR_PURCHASES
 from tillhouse.models.segments import segment_customers
@@ -20,6 +20,7 @@ from tillhouse.session import local_rows
 from tillhouse.sources import feeds
 from tillhouse.sources.dataset import LANDED_SCHEMAS
 
+EXAMPLES = "number int, label string, split string, tokens array<string>"
 PURCHASES = f"""
 WITH {common_sql.items()}
 SELECT customerid, productid, nullif(lower(trim(productcategory, ' ')), ''), arrived < DATE '2023-04-01'
@@ -71,14 +72,21 @@ def test_every_product_gets_its_label_and_a_prediction(spark, mixed_dir):
     assert_same_rows(found, run_sql(sql, mixed_dir)[1])
 
 
-def test_held_out_labels_teach_nothing(spark):
-    rows = [("red", "train", ["a"]), ("blue", "train", ["b"]), (None, "unlabelled", ["b"])]
+@pytest.mark.parametrize("classify", [naive_bayes, decision_list])
+def test_held_out_labels_teach_nothing(spark, classify):
+    rows = [("red", "train", ["a"]), *[("blue", "train", ["b"])] * 2, (None, "unlabelled", [])]
     rows += [("green", "test", ["a"])] * 9
-    examples = local_rows(spark, rows, "label string, split string, tokens array<string>")
-    found = classify(examples, features=1024).select("label", "predicted").distinct()
+    examples = local_rows(spark, [(number, *row) for number, row in enumerate(rows)], EXAMPLES)
+    found = classify(examples).select("label", "predicted").distinct()
     assert_same_rows(found, [("red", "red"), ("blue", "blue"), ("green", "red"), (None, "blue")])
-    untrained = classify(examples.where("split != 'train'"), features=1024)
-    assert_same_rows(untrained.select("predicted", "confidence"), [(None, None)] * 10)
+    assert_same_rows(classify(examples.where("split != 'train'")).select("predicted"), [(None,)] * 10)
+
+
+def test_one_telling_word_outweighs_a_long_description(spark):
+    filler = [f"word{number}" for number in range(300)]
+    rows = [*[("red", "train", ["a"])] * 3, ("blue", "train", ["b", *filler]), ("red", "test", [*filler, "a"])]
+    found = decision_list(local_rows(spark, [(number, *row) for number, row in enumerate(rows)], EXAMPLES))
+    assert found.where("predicted = label").count() == len(rows)
 
 
 @pytest.mark.parametrize("size", ["mixed", "sf0.01", "sf0.1"])

@@ -97,8 +97,8 @@ def test_daily_merge_killed_midway_is_applied_once(spark, namespace, crash_once,
 
     crash_once(owner, method, when)
     with pytest.raises(Crash):
-        daily_customers.load_extracts(namespace, extracts)
-    daily_customers.load_extracts(namespace, extracts)
+        daily_customers.load_extracts(namespace, extracts, resume=True)
+    daily_customers.load_extracts(namespace, extracts, resume=True)
     assert_same_rows(namespace.table(daily_customers.CURRENT).read(), [new[0], *new])
     assert namespace.table(daily_customers.AMBIGUOUS).read().isEmpty()
 
@@ -109,7 +109,7 @@ def test_corrected_customer_files_replace_or_clear_their_dates(spark, tmp_path):
     def deliver(*bodies):
         for number, body in enumerate(bodies, 1):
             (tmp_path / f"c_2023090{number}").write_text(f"{CUSTOMER_HEADER}\n{body}")
-        daily_customers.load_customer_files(warehouse, str(tmp_path), CLOCK, again=True)
+        daily_customers.load_customer_files(warehouse, str(tmp_path), CLOCK)
 
     deliver("1,A,B,30,", "2,C,D,40,", "3,E,F,50,")
     deliver("1,A,B,31,", "", "bad\nbad\nbad")

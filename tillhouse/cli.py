@@ -72,7 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     add_command("curate", _curate).add_argument("--run-id", help="name of the run; give it again to resume the run")
     customers = add_command("load-customers", _load_customers)
     customers.add_argument("paths", nargs="+", help="files whose names end in yyyyMMdd, or folders of them")
-    customers.add_argument("--again", action="store_true", help="also load dates that have been loaded before")
+    customers.add_argument("--resume", action="store_true", help="skip the dates that have been loaded before")
     query = add_command("query", _query, on_warehouse=False)
     query.add_argument("name", choices=available_queries(), metavar="name", help="one of those that `list` shows")
     query.add_argument("data_dir", help="folder of Parquet tables")
@@ -103,7 +103,7 @@ def _land_and_curate(spark: SparkSession, options: argparse.Namespace) -> DataFr
 def _load_customers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load dated customer files into the history and the current table."""
     warehouse = _warehouse(spark, options)
-    return daily_customers.load_customer_files(warehouse, options.paths, options.clock, options.again)
+    return daily_customers.load_customer_files(warehouse, options.paths, options.clock, options.resume)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

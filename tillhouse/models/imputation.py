@@ -1,4 +1,4 @@
-"""Suggestions for missing professions and product categories, from multinomial naive Bayes.
+"""Suggestions for missing professions and product categories.
 
 One in ``HOLD_OUT`` labelled rows is kept out of training and marked ``test``, so that the accuracy of the
 suggestions can be read from the result.
@@ -6,23 +6,16 @@ suggestions can be read from the result.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleansing.customers import plausible_age
 from tillhouse.cleansing.orders import order_items
 from tillhouse.functions.text import normalized
+from tillhouse.models.classifiers import decision_list, naive_bayes
 from tillhouse.operators.ranking import commonest
-from tillhouse.scratch import stage
 
 HOLD_OUT = 5
-
-# Labels are free text. The model knows this many of the commonest, which bounds its size on any input.
-MAX_LABELS = 256
-
 CATEGORY_BUCKETS = 1024
 AGE_BAND_YEARS = 5
 
@@ -50,7 +43,7 @@ def suggest_professions(consumers: DataFrame, sales: DataFrame) -> DataFrame:
     age_band = F.concat_ws(" ", F.lit("age"), F.floor(F.col("age") / AGE_BAND_YEARS))
     tokens = F.array_append(F.coalesce("mentions", F.array()), age_band).alias("tokens")
     examples = customers.join(baskets, "custno", "left").select("custno", "label", _split(F.col("custno")), tokens)
-    return classify(examples, features=2**12)
+    return naive_bayes(examples)
 
 
 def suggest_categories(orders: DataFrame) -> DataFrame:
@@ -59,31 +52,9 @@ def suggest_categories(orders: DataFrame) -> DataFrame:
     name, category = normalized("productname").alias("productname"), normalized("productcategory").alias("category")
     votes = spellings.groupBy(name, category).agg(F.sum("count").alias("count")).where("productname IS NOT NULL")
     products = votes.groupBy("productname").agg(commonest(F.col("category"), "count").alias("label"))
-    words = F.array_distinct(F.regexp_extract_all("productname", F.lit(r"[\p{L}\p{N}]+"), 0)).alias("tokens")
+    words = F.regexp_extract_all("productname", F.lit(r"[\p{L}\p{N}]+"), 0).alias("tokens")
     examples = products.select("productname", "label", _split(F.length("productname")), words)
-    return classify(examples, features=2**16).drop("confidence")
-
-
-def classify(examples: DataFrame, features: int) -> DataFrame:
-    """Learn ``label`` from the ``tokens`` of the rows whose ``split`` is train, and predict it for all rows."""
-    examples = stage(examples)
-    kept = [name for name in examples.columns if name != "tokens"]
-    training = examples.where("split = 'train'")
-    ranked = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LABELS)
-    labels = [row.label for row in ranked.collect()]
-    if not labels:
-        return examples.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
-
-    known = F.lit(labels)
-    vectorize = HashingTF(inputCol="tokens", outputCol="features", numFeatures=features).transform
-    numbered = training.withColumn("target", F.array_position(known, F.col("label")) - 1).where("target >= 0")
-    # Most hashed features never occur, so full Laplace smoothing would drown the ones that do.
-    model = NaiveBayes(labelCol="target", smoothing=64 / features).fit(vectorize(numbered))
-    return model.transform(vectorize(examples)).select(
-        *kept,
-        F.get(known, F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
-    )
+    return decision_list(examples)
 
 
 def _split(number: Column) -> Column:

@@ -26,6 +26,7 @@ from tillhouse.tables.table import TableSpec
 
 COLUMNS = "custno bigint, name string, age bigint, profession string, datadt date"
 BY_BUSINESS_DATE = ("datadt",)
+RUN_ID = "daily-customers"
 
 HISTORY = TableSpec("cust_part_curated", COLUMNS, BY_BUSINESS_DATE)
 CURRENT = TableSpec("cust_part_curated_merge", COLUMNS, BY_BUSINESS_DATE)
@@ -44,9 +45,9 @@ class Extracts:
         """The extracts of some of the dates."""
         return self if dates == self.dates else Extracts(self.rows.where(F.col("datadt").isin(dates)), dates)
 
-    def without(self, done: Collection[str]) -> Extracts:
-        """The extracts of the dates that a run log does not list as ``done``."""
-        return self.only([day for day in self.dates if day.isoformat() not in done])
+    def without(self, dates: Collection[date]) -> Extracts:
+        """The extracts of all other dates."""
+        return self.only([day for day in self.dates if day not in dates])
 
 
 def dated_rows(checked: CheckedFiles, *carried: str) -> DataFrame:
@@ -80,25 +81,64 @@ def store_snapshots(curated: Namespace, extracts: Extracts) -> None:
     curated.table(HISTORY).replace_dates(extracts.rows, extracts.dates)
 
 
-def merge_current(curated: Namespace, extracts: Extracts, again: bool = False) -> None:
-    """Merge the dates, ascending, into the current table, and quarantine ambiguous updates.
+def merge_current(curated: Namespace, extracts: Extracts) -> None:
+    """Merge the dates that are not merged yet, ascending, into the current table, and quarantine ambiguous updates.
 
-    Merging a date twice would insert its rows without a number twice, so dates that the run log shows as
-    merged are skipped unless ``again`` is set. The merge is first stored as a plan, and applying a plan can
-    safely be repeated: a run that fails at any point is completed by the next one.
+    The merge is first stored as a plan, and applying a plan can safely be repeated. So a run that fails at any
+    point is completed by the next one, and no row is inserted twice.
     """
-    log = RunLog(curated, CURRENT.name)
+    log = RunLog(curated, RUN_ID)
     current = curated.table(CURRENT).ensure()
     _apply_planned_merge(curated, log)
-    pending = extracts if again else extracts.without(log.subjects("merged"))
+    pending = extracts.without(_logged(log, "merged"))
     if pending.dates:
         curated.table(MERGE_PLAN).replace(plan_upsert(current.read(), pending.rows, "custno", "datadt"))
         log.record("planned", pending.dates)
         _apply_planned_merge(curated, log)
 
 
+def load_extracts(curated: Namespace, extracts: Extracts, resume: bool = False, merge_until: date = date.max) -> None:
+    """Store each date in the history and then merge it.
+
+    A date that was loaded before is loaded anew, as its files may have been corrected. With ``resume`` only
+    what the run log lacks is done, so each date is applied once however often the load is started. Dates
+    after ``merge_until`` stay in the history until a later run merges them.
+    """
+    log = RunLog(curated, RUN_ID)
+    history = curated.table(HISTORY).ensure()
+    if not resume:
+        _apply_planned_merge(curated, log)
+        for event in ("stored", "merged"):
+            log.forget(event, extracts.dates)
+    pending = extracts.without(_logged(log, "stored"))
+    if pending.dates:
+        store_snapshots(curated, pending)
+        log.record("stored", pending.dates)
+    due = [day for day in _logged(log, "stored") if day <= merge_until]
+    merge_current(curated, Extracts(history.read(due), due))
+
+
+def load_customer_files(warehouse: Warehouse, paths: Paths, clock: datetime, resume: bool = False) -> DataFrame:
+    """Run the daily load on the files at ``paths`` and return ``rows_per_date``."""
+    with extracts_from_files(warehouse.raw, paths, clock) as extracts:
+        load_extracts(warehouse.curated, extracts, resume)
+    return rows_per_date(warehouse.curated)
+
+
+def rows_per_date(curated: Namespace) -> DataFrame:
+    """``row_count`` per ``datadt`` of the stored history and current tables."""
+    return union_all(
+        partition_counts(curated.table(spec).read(), "datadt").select(F.lit(label).alias("table_name"), "*")
+        for label, spec in (("history", HISTORY), ("current", CURRENT))
+    )
+
+
+def _logged(log: RunLog, event: str) -> list[date]:
+    return sorted(map(date.fromisoformat, log.subjects(event)))
+
+
 def _apply_planned_merge(curated: Namespace, log: RunLog) -> None:
-    dates = sorted(map(date.fromisoformat, log.subjects("planned")))
+    dates = _logged(log, "planned")
     if not dates:
         return
     current, quarantine = curated.table(CURRENT), curated.table(AMBIGUOUS)
@@ -117,34 +157,3 @@ def _apply_planned_merge(curated: Namespace, log: RunLog) -> None:
     log.record("merged", dates)
     log.forget("planned", dates)
     curated.table(MERGE_PLAN).drop()
-
-
-def load_extracts(curated: Namespace, extracts: Extracts, again: bool = False, merge_until: date = date.max) -> None:
-    """Store each date in the history and then merge it, each exactly once however often the load is started.
-
-    ``again`` loads dates anew that were loaded before, for corrected files. Dates after ``merge_until``
-    are stored in the history only, and wait for a later run to merge them.
-    """
-    log = RunLog(curated, HISTORY.name)
-    pending = extracts if again else extracts.without(log.subjects("stored"))
-    curated.table(HISTORY).ensure()
-    if pending.dates:
-        store_snapshots(curated, pending)
-        log.record("stored", pending.dates)
-    due = [day for day in extracts.dates if day <= merge_until]
-    merge_current(curated, Extracts(curated.table(HISTORY).read(due), due), again)
-
-
-def load_customer_files(warehouse: Warehouse, paths: Paths, clock: datetime, again: bool = False) -> DataFrame:
-    """Run the daily load on the files at ``paths`` and return ``rows_per_date``."""
-    with extracts_from_files(warehouse.raw, paths, clock) as extracts:
-        load_extracts(warehouse.curated, extracts, again)
-    return rows_per_date(warehouse.curated)
-
-
-def rows_per_date(curated: Namespace) -> DataFrame:
-    """``row_count`` per ``datadt`` of the stored history and current tables."""
-    return union_all(
-        partition_counts(curated.table(spec).read(), "datadt").select(F.lit(label).alias("table_name"), "*")
-        for label, spec in (("history", HISTORY), ("current", CURRENT))
-    )

@@ -53,7 +53,7 @@ def daily_customer_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     extracts = daily.extracts_from_archive(data.extracts)
     daily.load_extracts(curated, extracts, merge_until=max(extracts.dates, default=TODAY) - timedelta(days=1))
     for _ in range(2):
-        daily.load_extracts(curated, extracts)
+        daily.load_extracts(curated, extracts, resume=True)
     return curated.table(daily.CURRENT).read()
 
 

@@ -22,6 +22,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
+    VariantType,
 )
 
 from tillhouse.operators.reshape import with_column_once
@@ -55,13 +56,17 @@ def has_type(value: Column, wanted: DataType) -> Column:
         elements = value.try_cast("array<variant>")
         fits = F.forall(elements, lambda element: has_type(element, wanted.elementType))
     elif isinstance(wanted, StructType):
-        members = [has_type(F.try_variant_get(value, f"$.{field.name}", "variant"), field.dataType) for field in wanted]
-        fits = reduce(and_, members, value.try_cast("struct<>").isNotNull())
+        members = value.try_cast(StructType([StructField(name, VariantType()) for name in wanted.names]))
+        fits = F.forall(F.array(members), lambda found: _has_members(found, wanted))
     else:
         fits = F.schema_of_variant(value) == wanted.simpleString().upper()
     return fits.eqNullSafe(True) | value.isNull() | F.is_variant_null(value)
 
 
+def _has_members(found: Column, wanted: StructType) -> Column:
+    return reduce(and_, (has_type(found[field.name], field.dataType) for field in wanted), found.isNotNull())
+
+
 class JsonLines(Layout):
     """JSON objects whose declared members must have their types. Members that a sender adds are stored too."""
 

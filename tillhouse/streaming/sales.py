@@ -83,8 +83,7 @@ def match_sales_with_events(curated: Namespace, sales: DataFrame, events: DataFr
 
     def store(batch: DataFrame, batch_id: int) -> None:
         append_batch(sides, batch, batch_id)
-        written = [found for found in sides.partitions() if found["batch_id"] == str(batch_id)]
-        known = sides.read([date.fromisoformat(found["sale_month"]) for found in written])
+        known = sides.read([date.fromisoformat(found["sale_month"]) for found in sides.partitions(batch_id=batch_id)])
 
         def pairs(sale_batches: str, event_batches: str) -> DataFrame:
             sold = known.where(f"is_sale AND batch_id {sale_batches} {batch_id}").select(*keys, *sale_fields)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from tillhouse.tables.namespace import Namespace
-from tillhouse.tables.table import TableSpec, quote_text
+from tillhouse.tables.table import TableSpec, partition_clause
 
 RUN_LOG = TableSpec(
     "run_log",
@@ -28,8 +28,7 @@ class RunLog:
 
     def subjects(self, event: str) -> set[str]:
         """Everything for which this run has recorded ``event``."""
-        wanted = self._run_id, event
-        return {found["subject"] for found in self._table.partitions() if (found["run_id"], found["event"]) == wanted}
+        return {found["subject"] for found in self._table.partitions(run_id=self._run_id, event=event)}
 
     def record(self, event: str, subjects: Collection[object]) -> None:
         """Record ``event`` for all ``subjects`` at once. Recording it again changes nothing."""
@@ -41,6 +40,6 @@ class RunLog:
 
     def _alter(self, action: str, separator: str, event: str, subjects: Collection[object]) -> None:
         if subjects:
-            run = f"run_id = {quote_text(self._run_id)}, event = {quote_text(event)}"
-            clauses = separator.join(f"PARTITION ({run}, subject = {quote_text(str(one))})" for one in subjects)
+            partitions = [{"run_id": self._run_id, "event": event, "subject": subject} for subject in subjects]
+            clauses = separator.join(map(partition_clause, partitions))
             self._table.spark.sql(f"ALTER TABLE {self._table.name} {action} {clauses}")

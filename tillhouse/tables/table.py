@@ -10,7 +10,7 @@ Rows are removed only through the catalog, and only from tables that this class
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -30,8 +30,8 @@ class TableSpec:
     """The definition of a table.
 
     ``schema`` is DDL; without it the table takes the shape of the first rows written to it. The methods
-    that speak of dates need a date as the first column of ``partition_by``. ``cluster_by`` orders the rows
-    inside each partition, across its files.
+    that speak of dates need a date that is never null as the first column of ``partition_by``.
+    ``cluster_by`` orders the rows inside each partition, across its files.
     """
 
     name: str
@@ -51,6 +51,12 @@ def quote_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def partition_clause(values: Mapping[str, object]) -> str:
+    """The SQL that names the partitions with these column values."""
+    terms = (f"{quote_name(column)} = {quote_text(str(value))}" for column, value in values.items())
+    return f"PARTITION ({', '.join(terms)})"
+
+
 class Table:
     """A handle on a table. Every write creates the table if it is absent."""
 
@@ -94,9 +100,10 @@ class Table:
         rows = self.spark.table(self.name)
         return rows if dates is None else rows.where(self._among(dates))
 
-    def partitions(self) -> list[dict[str, str]]:
-        """The column values of every partition, as text, from the catalog alone."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+    def partitions(self, **having: object) -> list[dict[str, str]]:
+        """The column values, as text, of all partitions or of those ``having`` some values. No file is read."""
+        chosen = partition_clause(having) if having else ""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name} {chosen}").collect()
         return [dict(map(unquote, level.split("=", 1)) for level in row.partition.split("/")) for row in listed]
 
     def dates(self) -> list[date]:
@@ -141,6 +148,8 @@ class Table:
 
         ``rows`` may be read from this table. Other partitions keep their files.
         """
+        if not self.spec.partition_by:
+            raise ValueError(f"{self.name} has no partitions to replace.")
         self.ensure(rows)._require_own()
         old_files = self._files(dates)
         self._insert(self.name, rows, overwrite=True)
@@ -152,7 +161,7 @@ class Table:
         present = sorted(set(dates).intersection(self.dates())) if dates else []
         if present:
             self._require_own()
-            clauses = ", ".join(f"PARTITION ({quote_name(self.date_column)} = '{day}')" for day in present)
+            clauses = ", ".join(partition_clause({self.date_column: day}) for day in present)
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses} PURGE")
 
     def expire_before(self, first_kept: date) -> list[date]:

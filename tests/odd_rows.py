@@ -69,6 +69,7 @@ EVENTS = [
     *(event(dt=day) for day in (date(2020, 12, 31), date(2021, 1, 1), date(2023, 12, 25), date(2025, 1, 1), None)),
     *(event(dt=day, arrived=TODAY) for day in (date(2023, 6, 30), *(date(2023, 7, n) for n in (1, 2, 3)))),
     event(dt=date(1969, 12, 31), hour="23:30:00"),
+    *(event(2, day) for day in (date.min, date.max)),
     *(event(2, hour=text) for text in (None, "", "24:00:00", "23:60:00", "23:59:59", "1:2", "1:2:3\n", "001:2:3")),
     *(event(3, long=value) for value in (180.0, -180.0, 190.0, 540.0, -540.0, -360.0, -0.0, NAN, INF, None)),
     *(event(3, lat=value) for value in (90.0, -90.0, 90.5, NAN, None)),

@@ -5,6 +5,7 @@ import pytest
 from tests.compare import assert_same_rows
 from tests.odd_rows import CUSTOMER_HEADER, TODAY
 from tillhouse import cli
+from tillhouse.errors import DirtyInput
 from tillhouse.tables.namespace import Warehouse
 
 FILES = {
@@ -54,6 +55,13 @@ def test_land_and_curate_at_once(run, locations):
     assert_same_rows(run("land-and-curate", *locations), CURATED_COUNTS.items())
 
 
+def test_strict_runs_fail_on_what_others_set_aside(run, locations, tmp_path):
+    with pytest.raises(DirtyInput, match="hold sales with an invalid date[.]"):
+        run("land-and-curate", *locations, "--strict")
+    with pytest.raises(DirtyInput, match="of cust_ext cannot be loaded"):
+        run("load-customers", str(tmp_path / "consumers"), "--strict")
+
+
 def test_load_customers(run, tmp_path):
     (tmp_path / "customers_20230910").write_text(FILES["consumers"])
     report = run("load-customers", str(tmp_path / "customers_*"))

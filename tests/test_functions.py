@@ -73,6 +73,12 @@ def test_only_future_dates_are_clamped(spark):
     check(spark, "day date", dates.clamp_future_date(F.col("day"), TODAY), cases)
 
 
+def test_far_off_and_missing_dates_share_their_partitions(spark):
+    first, last = dates.PARTITIONED_MONTHS
+    cases = {TODAY: date(2023, 9, 1), date(1923, 9, 10): first, None: first, date.max: last}
+    check(spark, "day date", dates.partition_month("day"), cases)
+
+
 def test_year_of_birth(spark):
     check(spark, "age bigint", dates.year_of_birth("age", TODAY), {45: 1978, -1: 2024, LOWEST: None, None: None})
     check(spark, "age bigint", dates.year_of_birth("age", date(2024, 2, 29)), {1: 2023})

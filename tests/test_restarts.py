@@ -1,4 +1,7 @@
-"""Jobs that are cut off at their worst moments, repeated, or given their input in another order."""
+"""Jobs that are cut off at their worst moments, repeated, or given their input in another order.
+
+The files and their bad lines are made up for the tests.
+"""
 
 from datetime import date, timedelta
 from functools import partial
@@ -8,6 +11,7 @@ import pytest
 from tests import odd_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_rows import CUSTOMER_HEADER, TODAY
+from tillhouse.errors import DirtyInput
 from tillhouse.plans import corrections, curation, customer_history, daily_customers, landing
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.queries.common import CLOCK, past_and_today
@@ -121,11 +125,14 @@ def test_corrected_customer_files_replace_or_clear_their_dates(spark, tmp_path):
     assert_same_rows(log.where("status = 'refused'").select("uri"), [(f"file:{tmp_path}/c_20230903",)])
 
 
-def test_landing_from_a_missing_location_leaves_the_old_rows(namespace, tmp_path):
+def test_a_landing_that_fails_leaves_the_old_rows(namespace, tmp_path):
     (tmp_path / "master").write_text(f"{CUSTOMER_HEADER}\n1,A,B,30,Cook\n")
     table = landing.land_feed(namespace, feeds.CONSUMERS, str(tmp_path), CLOCK)
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         landing.land_feed(namespace, feeds.CONSUMERS, str(tmp_path / "missing"), CLOCK)
+    (tmp_path / "master").write_text(f"{CUSTOMER_HEADER}\nbad\n")
+    with pytest.raises(DirtyInput):
+        landing.land_feed(namespace, feeds.CONSUMERS, str(tmp_path), CLOCK, strict=True)
     assert_same_rows(table.read(), [(1, "A", "B", 30, "Cook")])
 
 

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tillhouse.errors import BatchMismatch, ForeignTable
 from tillhouse.operators.ranking import dedup_top_row
 from tillhouse.reports.storage import file_layout
 from tillhouse.session import local_rows
-from tillhouse.tables.binding import BatchMismatch
 from tillhouse.tables.merge import merge_rows
 from tillhouse.tables.runlog import RunLog
 from tillhouse.tables.table import TableSpec
@@ -110,7 +110,7 @@ def test_a_table_made_elsewhere_loses_no_row(namespace, frame):
     table, rows = namespace.table(DATED), frame(STORED[:1])
     frame(STORED).write.partitionBy("day").saveAsTable(table.name)
     for method, arguments in {"replace_dates": [rows], "replace": [rows], "drop_dates": [[ONE]], "drop": []}.items():
-        with pytest.raises(PermissionError):
+        with pytest.raises(ForeignTable):
             getattr(table, method)(*arguments)
     assert_same_rows(table.read(), STORED)
 

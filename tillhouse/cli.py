@@ -64,6 +64,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("--curated", default="curated", help="database of the curated tables")
             now = datetime.now(timezone.utc)
             command.add_argument("--clock", type=datetime.fromisoformat, default=now, help="load time; default now")
+            command.add_argument("--strict", action="store_true", help="fail on refused files and invalid values")
         return command
 
     for command in (add_command("land", _land), add_command("land-and-curate", _land_and_curate)):
@@ -82,28 +83,28 @@ def _parser() -> argparse.ArgumentParser:
 def _land(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Replace the raw tables with the rows of the delivered files."""
     raw = _warehouse(spark, options).raw
-    landing.land_feeds(raw, _locations(options), options.clock)
+    landing.land_feeds(raw, _locations(options), options.clock, options.strict)
     return landing.landing_report(raw, FEED_OPTIONS.values(), options.clock)
 
 
 def _curate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Curate the raw tables."""
     warehouse = _warehouse(spark, options)
-    clock = curation.curate(warehouse.curated, warehouse.raw_rows, options.clock, options.run_id)
+    clock = curation.curate(warehouse.curated, warehouse.raw_rows, options.clock, options.run_id, strict=options.strict)
     return _curation_report(warehouse, clock)
 
 
 def _land_and_curate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Land the delivered files and curate them."""
     warehouse = _warehouse(spark, options)
-    curation.land_and_curate(warehouse, _locations(options), options.clock)
+    curation.land_and_curate(warehouse, _locations(options), options.clock, options.strict)
     return _curation_report(warehouse, options.clock)
 
 
 def _load_customers(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load dated customer files into the history and the current table."""
     warehouse = _warehouse(spark, options)
-    return daily_customers.load_customer_files(warehouse, options.paths, options.clock, options.resume)
+    return daily_customers.load_customer_files(warehouse, options.paths, options.clock, options.resume, options.strict)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

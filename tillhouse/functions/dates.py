@@ -20,6 +20,8 @@ ISO_DATE = YEAR + "-[0-9]{2}-[0-9]{2}"
 COMPACT_DATE = YEAR + "[0-9]{4}"
 TIME_OF_DAY = "(?:2[0-3]|[01]?[0-9]):[0-5]?[0-9]:[0-5]?[0-9]"
 
+PARTITIONED_MONTHS = (date(2000, 1, 1), date(2100, 1, 1))
+
 
 def parse_month_day_year(text: Column | str) -> Column:
     """The date in ``6-26-2011`` or ``06-26-2011``."""
@@ -70,6 +72,15 @@ def in_year(day: Column, year: int) -> Column:
     return day.between(date(year, 1, 1), date(year, 12, 31))
 
 
+def partition_month(day: Column | str) -> Column:
+    """The first of ``day``'s month, for partitioning by a date that senders type.
+
+    Null and far-off dates share the first or last of ``PARTITIONED_MONTHS``, so they cannot multiply partitions.
+    """
+    first, last = map(F.lit, PARTITIONED_MONTHS)
+    return F.least(F.greatest(F.trunc(day, "month"), first), last)
+
+
 def mapped_date(day: Column | str, mapping: Mapping[date, date]) -> Column:
     """The date that ``mapping`` gives for ``day``, or null. The mapping goes into the plan, so no join is needed."""
     days, targets = (F.lit(list(side)).cast("array<date>") for side in (mapping, mapping.values()))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.cleansing.sales import curated_sales, dated_sales, has_invalid_date
+from tillhouse.functions.dates import partition_month
 from tillhouse.functions.numbers import is_finite
 from tillhouse.operators.ranking import dedup_top_row
 from tillhouse.session import run_together
@@ -57,7 +58,7 @@ def update_daily_totals(curated: Namespace, deliveries: DataFrame) -> None:
     """
     counted, totals = curated.table(COUNTED), curated.table(DAILY_TOTALS).ensure()
     log = RunLog(curated, DAILY_TOTALS.name)
-    month = F.trunc("txndt", "month")
+    month = partition_month("txndt")
     usable = dated_sales(deliveries.where(F.isnotnull("txnno") & is_finite("amt")))
     rows = usable.select("txnno", "txndt", "amt", "arrived", month.alias("sale_month"))
     latest = partial(dedup_top_row, keys=["txnno"], order=[F.desc("arrived"), F.desc("amt"), F.desc("txndt")])

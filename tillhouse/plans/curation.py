@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleansing import sales as sale_rules
 from tillhouse.cleansing.customers import curated_consumers
-from tillhouse.cleansing.events import events_of_year, table_years, unrouted_events
+from tillhouse.cleansing.events import events_of_year, is_rejected, table_years, unrouted_events
 from tillhouse.cleansing.orders import FURNITURE, curated_items, invalid_items, order_items
+from tillhouse.errors import DirtyInput
 from tillhouse.functions.dates import as_utc, audit_columns, load_date
 from tillhouse.functions.keys import key_within_day
 from tillhouse.operators.reshape import select_except, union_all
@@ -158,15 +159,22 @@ def _append_step(target: TableSpec, rows: DataFrame, by_name: bool = True) -> St
 
 
 def curate(
-    curated: Namespace, raw: RawTables, clock: datetime, run_id: str | None = None, stop_before: str | None = None
+    curated: Namespace,
+    raw: RawTables,
+    clock: datetime,
+    run_id: str | None = None,
+    stop_before: str | None = None,
+    strict: bool = False,
 ) -> datetime:
     """Curate the four raw tables, which ``raw`` returns by feed, and return the clock that the rows carry.
 
     Starting a ``run_id`` again resumes it from the stored run log, under the clock of its first attempt.
     Finished steps are skipped. An append that may have got partway is taken back, by its clock, before it
     is repeated, so give every run a clock of its own. ``stop_before`` names a table; the run then pauses
-    without that table's step and all later ones.
+    without that table's step and all later ones. A ``strict`` run writes nothing if any value is invalid.
     """
+    if strict:
+        _require_valid(raw)
     log = RunLog(curated, f"curation-{run_id or uuid.uuid4().hex}")
     earlier_clocks = log.subjects("started")
     clock = datetime.fromisoformat(min(earlier_clocks)) if earlier_clocks else as_utc(clock)
@@ -193,10 +201,12 @@ def curate(
     return clock
 
 
-def land_and_curate(warehouse: Warehouse, locations: Mapping[Feed, Paths], clock: datetime) -> None:
+def land_and_curate(
+    warehouse: Warehouse, locations: Mapping[Feed, Paths], clock: datetime, strict: bool = False
+) -> None:
     """Land the feeds and, once all of them are stored, curate the raw tables."""
-    land_feeds(warehouse.raw, locations, clock)
-    curate(warehouse.curated, warehouse.raw_rows, clock)
+    land_feeds(warehouse.raw, locations, clock, strict)
+    curate(warehouse.curated, warehouse.raw_rows, clock, strict=strict)
 
 
 def read_year_tables(curated: Namespace, keep_suffix: Callable[[str], bool] = str.isdigit) -> DataFrame:
@@ -221,5 +231,15 @@ def control_totals(curated: Namespace, clock: datetime, measures: Callable[[Tabl
     )
 
 
+def _require_valid(raw: RawTables) -> None:
+    invalid = {
+        "sales with an invalid date": raw(feeds.SALES).where(sale_rules.has_invalid_date()),
+        "products with an invalid id": invalid_items(order_items(raw(feeds.ORDERS))),
+        "app events with an invalid time or position": raw(feeds.EVENTS).where(is_rejected()),
+    }
+    if found := [kind for kind, rows in invalid.items() if not rows.isEmpty()]:
+        raise DirtyInput(f"The raw tables hold {' and '.join(found)}.")
+
+
 def _loaded_at(clock: datetime) -> Column:
     return (F.col("loaddt") == load_date(clock)) & (F.col("loadts") == as_utc(clock))

@@ -57,10 +57,15 @@ def dated_rows(checked: CheckedFiles, *carried: str) -> DataFrame:
 
 
 @contextmanager
-def extracts_from_files(raw: Namespace, paths: Paths, clock: datetime) -> Iterator[Extracts]:
-    """Check the customer files at ``paths``, log the refused files and skipped lines, and offer the rest."""
+def extracts_from_files(raw: Namespace, paths: Paths, clock: datetime, strict: bool = False) -> Iterator[Extracts]:
+    """Check the customer files at ``paths``, log the refused files and skipped lines, and offer the rest.
+
+    A ``strict`` check fails if any file is refused.
+    """
     with Scratch(raw.spark) as scratch:
         checked = read_files(raw.spark, paths, DAILY_CUSTOMERS, scratch)
+        if strict:
+            checked.require_accepted()
         accepted = checked.files().where(F.col("status") == ACCEPTED)
         dates, _ = run_together(
             raw.spark,
@@ -118,9 +123,11 @@ def load_extracts(curated: Namespace, extracts: Extracts, resume: bool = False,
     merge_current(curated, Extracts(history.read(due), due))
 
 
-def load_customer_files(warehouse: Warehouse, paths: Paths, clock: datetime, resume: bool = False) -> DataFrame:
+def load_customer_files(
+    warehouse: Warehouse, paths: Paths, clock: datetime, resume: bool = False, strict: bool = False
+) -> DataFrame:
     """Run the daily load on the files at ``paths`` and return ``rows_per_date``."""
-    with extracts_from_files(warehouse.raw, paths, clock) as extracts:
+    with extracts_from_files(warehouse.raw, paths, clock, strict) as extracts:
         load_extracts(warehouse.curated, extracts, resume)
     return rows_per_date(warehouse.curated)
 

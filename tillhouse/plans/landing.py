@@ -52,20 +52,26 @@ def record_check(namespace: Namespace, checked: CheckedFiles, clock: datetime) -
     )
 
 
-def land_feed(raw: Namespace, feed: Feed, paths: Paths, clock: datetime) -> Table:
-    """Replace a feed's raw table with the rows of its accepted files. A load that fails leaves the old rows."""
+def land_feed(raw: Namespace, feed: Feed, paths: Paths, clock: datetime, strict: bool = False) -> Table:
+    """Replace a feed's raw table with the rows of its accepted files. A load that fails leaves the old rows.
+
+    A ``strict`` load fails if any file is refused.
+    """
     table = raw.table(DECLARED_TABLES.get(feed, feed.name))
     store = table.reload if feed in DECLARED_TABLES else table.replace
     with Scratch(raw.spark) as scratch:
         checked = read_files(raw.spark, paths, feed, scratch)
+        if strict:
+            checked.require_accepted()
         run_together(raw.spark, lambda: store(checked.rows()), lambda: record_check(raw, checked, clock))
     logger.info("Landed %s", feed.name)
     return table
 
 
-def land_feeds(raw: Namespace, locations: Mapping[Feed, Paths], clock: datetime) -> None:
+def land_feeds(raw: Namespace, locations: Mapping[Feed, Paths], clock: datetime, strict: bool = False) -> None:
     """Land several feeds side by side, each from its own location."""
-    run_together(raw.spark, *(partial(land_feed, raw, feed, paths, clock) for feed, paths in locations.items()))
+    loads = [partial(land_feed, raw, feed, paths, clock, strict) for feed, paths in locations.items()]
+    run_together(raw.spark, *loads)
 
 
 def landing_report(raw: Namespace, landed: Iterable[Feed], clock: datetime) -> DataFrame:

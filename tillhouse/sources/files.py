@@ -14,6 +14,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillhouse.errors import DirtyInput
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.skew import broadcast_summary
 from tillhouse.scratch import Scratch
@@ -51,6 +52,12 @@ class CheckedFiles:
         """The rows to load."""
         return self.feed.layout.to_rows(self.records())
 
+    def require_accepted(self) -> None:
+        """Raise ``DirtyInput`` unless every file was accepted."""
+        count, first = self.files().where(F.col("status") != ACCEPTED).select(F.count("*"), F.min("uri")).first()
+        if count:
+            raise DirtyInput(f"{count} file(s) of {self.feed.name} cannot be loaded, the first being {first}.")
+
     def _data_lines(self, splits: DataFrame) -> DataFrame:
         return self._lines.where("filled").join(broadcast_summary(splits), SPLIT).where("NOT seq <=> header_seq")
 

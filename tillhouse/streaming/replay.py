@@ -38,26 +38,33 @@ def replay_tables(job: Callable[..., DataStreamWriter], *tables: DataFrame, wave
     """Feed ``tables`` to ``job`` as one stream each, in order of arrival, restarting it for every wave."""
     spark = tables[0].sparkSession
 
-    def deliver(rows: DataFrame, inbox: str) -> None:
-        rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(inbox)
+    def watch(*inboxes: str) -> DataStreamWriter:
+        readers = (spark.readStream.schema(rows.schema).option("recursiveFileLookup", True) for rows in tables)
+        return job(*(reader.parquet(inbox) for reader, inbox in zip(readers, inboxes, strict=True)))
 
-    with Scratch(spark) as scratch:
-        checkpoint = scratch.new_path("checkpoint")
-        inboxes = [scratch.new_folder("inbox") for _ in tables]
-        writer = job(*(spark.readStream.schema(rows.schema).parquet(inbox) for rows, inbox in zip(tables, inboxes)))
-        split = [in_waves(rows, F.col("arrived"), distinct_dates(rows, "arrived"), waves) for rows in tables]
-        for wave in zip(*split):
-            run_together(spark, *(partial(deliver, rows, inbox) for rows, inbox in zip(wave, inboxes)))
-            drain(writer, checkpoint)
+    sources = [in_waves(rows, F.col("arrived"), distinct_dates(rows, "arrived"), waves) for rows in tables]
+    _replay(watch, sources, lambda rows, folder: rows.write.options(**PARQUET_OPTIONS).parquet(folder))
 
 
 def replay_files(job: Callable[[DataFrame], DataStreamWriter], archive: DataFrame, waves: int = WAVES) -> None:
     """Let the dated files of ``archive`` appear in a folder that ``job`` watches, restarting it for every wave."""
-    spark = archive.sparkSession
     dates = distinct_dates(archive.select("uri").distinct(), file_business_date("uri"))
+    source = in_waves(archive, F.right("uri", F.lit(8)), [f"{day:%Y%m%d}" for day in dates], waves)
+    _replay(lambda inbox: job(stream_lines(archive.sparkSession, inbox)), [source], restore_files)
+
+
+def _replay(
+    watch: Callable[..., DataStreamWriter], sources: list[list[DataFrame]], write: Callable[[DataFrame, str], object]
+) -> None:
+    """Write the waves of all sources side by side, then hand them to the job's inboxes one wave at a time."""
+    spark = sources[0][0].sparkSession
     with Scratch(spark) as scratch:
-        checkpoint, inbox = scratch.new_path("checkpoint"), scratch.new_folder("inbox")
-        writer = job(stream_lines(spark, inbox))
-        for wave in in_waves(archive, F.right("uri", F.lit(8)), [f"{day:%Y%m%d}" for day in dates], waves):
-            restore_files(wave, inbox)
+        checkpoint = scratch.new_path("checkpoint")
+        inboxes = [scratch.new_folder("inbox") for _ in sources]
+        waves = [[(rows, scratch.new_path("wave")) for rows in wave] for wave in zip(*sources, strict=True)]
+        run_together(spark, *(partial(write, rows, folder) for wave in waves for rows, folder in wave))
+        writer = watch(*inboxes)
+        for wave in waves:
+            for (_, folder), inbox in zip(wave, inboxes, strict=True):
+                scratch.publish(folder, inbox)
             drain(writer, checkpoint)

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.cleansing.sales import FEED_COLUMNS, dated_sales, sale_date, typed_sales
-from tillhouse.functions.dates import combine_date_time, is_time_of_day
-from tillhouse.functions.text import fill_default
+from tillhouse.functions.dates import combine_date_time, is_time_of_day, partition_month
 from tillhouse.operators.joins import many_to_many_join
 from tillhouse.operators.reshape import distinct_dates, union_all
 from tillhouse.session import run_together
@@ -26,8 +25,6 @@ CURATED, QUARANTINE = "stream_pos", "stream_pos_quarantine"
 DISTINCT = "stream_pos_distinct"
 MATCH_SIDES, MATCHES = "stream_pos_mobile_sides", "stream_pos_mobile_matches"
 
-MONTH_OF_UNDATED = date(1970, 1, 1)
-
 
 def curate_sales(curated: Namespace, sales: DataFrame) -> DataStreamWriter:
     """Append each sale once: to the quarantine if its date is invalid, else to the curated table."""
@@ -48,8 +45,7 @@ def curate_sales(curated: Namespace, sales: DataFrame) -> DataStreamWriter:
 
 def drop_resent_sales(curated: Namespace, sales: DataFrame) -> DataStreamWriter:
     """Append each sale the first time its nine feed fields are seen. A correction differs in one, and passes."""
-    month = fill_default(F.trunc(sale_date(), "month"), MONTH_OF_UNDATED)
-    by_month = sales.select(*FEED_COLUMNS, month.alias("sale_month"))
+    by_month = sales.select(*FEED_COLUMNS, partition_month(sale_date()).alias("sale_month"))
     table = batch_table(curated, DISTINCT, by_month, "sale_month")
 
     def store(batch: DataFrame, batch_id: int) -> None:
@@ -77,7 +73,7 @@ def match_sales_with_events(curated: Namespace, sales: DataFrame, events: DataFr
         "town_name",
     )
     both = union_all([sale_side.withColumn("is_sale", F.lit(True)), event_side.withColumn("is_sale", F.lit(False))])
-    both = both.where("txnno IS NOT NULL").withColumn("sale_month", F.trunc("txndt", "month"))
+    both = both.where("txnno IS NOT NULL").withColumn("sale_month", partition_month("txndt"))
     sides = batch_table(curated, MATCH_SIDES, both, "sale_month")
     matches = batch_table(curated, MATCHES, both.select(*keys, *sale_fields, *event_fields))
 

@@ -6,14 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, NullType, StructType
 
+from tillhouse.errors import BatchMismatch
+
 # Decimal digits of the largest value of each integer type.
 INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 19}
 
 
-class BatchMismatch(ValueError):
-    """A batch's columns do not fit the table it was meant for."""
-
-
 def widens(source: DataType, target: DataType) -> bool:
     """Whether every value of type ``source`` can be stored as ``target`` without loss."""
     if source.simpleString() == target.simpleString() or isinstance(source, NullType):

@@ -17,6 +17,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from tillhouse.errors import ForeignTable
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import distinct_dates
 from tillhouse.operators.skew import fits_broadcast, scatter
@@ -219,7 +220,7 @@ class Table:
         if self._known_as_own:
             return
         if OWNER_PROPERTY not in dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()):
-            raise PermissionError(f"{self.name} was not created by tillhouse, so no row of it is removed.")
+            raise ForeignTable(f"{self.name} was not created by tillhouse, so no row of it is removed.")
         self._known_as_own = True
 
     def _swap_in(self, rows: DataFrame, definition: str) -> None:

@@ -3,6 +3,7 @@
 The files and their bad lines are made up for the tests.
 """
 
+import shutil
 from datetime import date, timedelta
 from functools import partial
 
@@ -78,11 +79,22 @@ def test_curation_killed_between_an_append_and_its_record(spark, data, namespace
     assert_same_tables(namespace, uninterrupted)
 
 
-def test_paused_curation_has_not_written_the_later_tables(data, namespace):
+def test_paused_curation_is_resumed_from_nothing_but_its_files(spark, data, tmp_path):
+    namespace = Namespace.open(spark, "paused", str(tmp_path / "paused"))
     curation.curate(namespace, data.landed, CLOCK, "nightly", stop_before=curation.year_table(2022).name)
     stored = [namespace.table(spec).exists() for spec in curation.curated_tables(CLOCK)]
     assert stored == [True] * 5 + [False] * 2
 
+    # The catalog knows nothing of a copy, just as it would know nothing in a new process.
+    resumed = Namespace.open(spark, "resumed", str(shutil.copytree(tmp_path / "paused", tmp_path / "a copy")))
+    assert curation.curate(resumed, data.landed, CLOCK + timedelta(days=1), "nightly") == CLOCK
+    uninterrupted = Namespace.sandbox(spark)
+    curation.curate(uninterrupted, data.landed, CLOCK, "nightly")
+    assert_same_tables(resumed, uninterrupted)
+
+    resumed.drop_tables(resumed.table_names())
+    assert not any((tmp_path / "a copy").iterdir())
+
 
 @pytest.mark.parametrize(
     ("owner", "method", "when"),

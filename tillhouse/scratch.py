@@ -14,6 +14,8 @@ import uuid
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.filesystem import FileSystem
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 # Small row groups let several tasks share one working file.
@@ -42,8 +44,7 @@ class Scratch:
     def __init__(self, spark: SparkSession):
         self._spark = spark
         self._root = f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._file_system = self._hadoop_path(self._root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._files = FileSystem(spark, self._root)
         atexit.register(self._remove_at_exit)
 
     def __enter__(self) -> Scratch:
@@ -51,7 +52,7 @@ class Scratch:
 
     def __exit__(self, *_failure) -> None:
         atexit.unregister(self._remove_at_exit)
-        self._file_system.delete(self._hadoop_path(self._root), True)
+        self._remove()
 
     def new_path(self, label: str) -> str:
         """A path inside this folder that nothing uses yet."""
@@ -60,15 +61,14 @@ class Scratch:
     def new_folder(self, label: str) -> str:
         """An empty folder inside this one."""
         path = self.new_path(label)
-        self._file_system.mkdirs(self._hadoop_path(path))
+        self._files.make_folder(path)
         return path
 
     def publish(self, folder: str, inbox: str) -> None:
         """Let a finished ``folder`` appear in ``inbox`` all at once. Both must lie inside this scratch folder."""
         if not (folder.startswith(self._root) and inbox.startswith(self._root)):
             raise ValueError(f"{folder} and {inbox} must both lie in {self._root}.")
-        if not self._file_system.rename(self._hadoop_path(folder), self._hadoop_path(f"{inbox}/{uuid.uuid4().hex}")):
-            raise OSError(f"{folder} could not be moved to {inbox}.")
+        self._files.move(folder, f"{inbox}/{uuid.uuid4().hex}")
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, once, and return a scan of the stored result."""
@@ -76,9 +76,12 @@ class Scratch:
         rows.write.options(**PARQUET_OPTIONS).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
+    def _remove(self) -> None:
+        self._files.hadoop.delete(self._files.path(self._root), True)
+
     def _remove_at_exit(self) -> None:
         with contextlib.suppress(Py4JError, ConnectionError):
-            self._file_system.delete(self._hadoop_path(self._root), True)
+            self._remove()
 
 
 def stage(rows: DataFrame) -> DataFrame:

@@ -1,0 +1,61 @@
+"""Finding tables again in a session that has no metastore.
+
+Spark's in-memory catalog forgets its tables when the process ends, while their files stay. Each table's folder
+therefore holds a copy of its definition, from which a later process registers the table anew.
+"""
+
+from __future__ import annotations
+
+from urllib.parse import unquote
+
+from pyspark.sql import SparkSession
+
+from tillhouse.filesystem import FileSystem
+from tillhouse.scratch import Scratch
+from tillhouse.tables.sql import quote_name, quote_text
+
+DEFINITION_FILE = "_definition.sql"
+
+
+def create_table(spark: SparkSession, database: str, table: str, definition: str) -> None:
+    """Create a managed table. ``definition`` is the part of the statement that follows the name."""
+    spark.sql(f"CREATE TABLE {quote_name(database, table)} {definition}")
+    if not _has_metastore(spark):
+        folder = _folder_of(spark, database)
+        FileSystem(spark, folder).write_text(f"{folder}/{table.lower()}/{DEFINITION_FILE}", definition)
+
+
+def register_stored_tables(spark: SparkSession, database: str) -> None:
+    """Register the tables that an earlier process left in the database's folder.
+
+    Spark refuses to create a managed table over existing files. So the database is pointed at an empty
+    folder while the tables are created, and each table is then pointed at its files. No file is touched.
+    """
+    if _has_metastore(spark):
+        return
+    folder = _folder_of(spark, database)
+    files = FileSystem(spark, folder)
+    with Scratch(spark) as scratch:
+        spark.sql(f"ALTER DATABASE {quote_name(database)} SET LOCATION {quote_text(scratch.new_path('empty'))}")
+        try:
+            for path in files.matching(f"{folder}/*/{DEFINITION_FILE}"):
+                table = path.split("/")[-2]
+                _register(spark, quote_name(database, table), files.read_text(path), f"{folder}/{table}")
+        finally:
+            spark.sql(f"ALTER DATABASE {quote_name(database)} SET LOCATION {quote_text(folder)}")
+
+
+def _register(spark: SparkSession, name: str, definition: str, folder: str) -> None:
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} {definition}")
+        spark.sql(f"ALTER TABLE {name} SET LOCATION {quote_text(folder)}")
+        if any(column.isPartition for column in spark.catalog.listColumns(name)):
+            spark.catalog.recoverPartitions(name)
+
+
+def _has_metastore(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
+def _folder_of(spark: SparkSession, database: str) -> str:
+    return unquote(spark.catalog.getDatabase(quote_name(database)).locationUri)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Collection
 
 from tillhouse.tables.namespace import Namespace
-from tillhouse.tables.table import TableSpec, partition_clause
+from tillhouse.tables.sql import partition_clause
+from tillhouse.tables.table import TableSpec
 
 RUN_LOG = TableSpec(
     "run_log",

@@ -10,7 +10,7 @@ Rows are removed only through the catalog, and only from tables that this class
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date
 from urllib.parse import unquote
@@ -22,8 +22,11 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import distinct_dates
 from tillhouse.operators.skew import fits_broadcast, scatter
 from tillhouse.tables.binding import bind_columns
+from tillhouse.tables.definitions import create_table
+from tillhouse.tables.sql import partition_clause, quote_name, quote_text
 
 OWNER_PROPERTY = "tillhouse.owned"
+INCOMING_PREFIX = "incoming__"
 
 
 @dataclass(frozen=True)
@@ -42,30 +45,15 @@ class TableSpec:
     comment: str | None = None
 
 
-def quote_name(name: str) -> str:
-    """``name`` as an SQL identifier."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def quote_text(text: str) -> str:
-    """``text`` as an SQL string literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
-def partition_clause(values: Mapping[str, object]) -> str:
-    """The SQL that names the partitions with these column values."""
-    terms = (f"{quote_name(column)} = {quote_text(str(value))}" for column, value in values.items())
-    return f"PARTITION ({', '.join(terms)})"
-
-
 class Table:
     """A handle on a table. Every write creates the table if it is absent."""
 
     def __init__(self, spark: SparkSession, database: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.name = f"{quote_name(database)}.{quote_name(spec.name)}"
-        self._incoming = f"{quote_name(database)}.{quote_name('incoming__' + spec.name)}"
+        self.database = database
+        self.name = quote_name(database, spec.name)
+        self._incoming = quote_name(database, INCOMING_PREFIX + spec.name)
         self._known_as_own = False
 
     @property
@@ -85,7 +73,7 @@ class Table:
     def ensure(self, like: DataFrame | None = None) -> Table:
         """Create the table, empty, unless it exists. Without a declared schema it is shaped ``like`` a query."""
         if not self.exists():
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {self.name} {self._definition(like)}")
+            create_table(self.spark, self.database, self.spec.name, self._definition(like))
             self._known_as_own = True
         return self
 
@@ -226,7 +214,7 @@ class Table:
     def _swap_in(self, rows: DataFrame, definition: str) -> None:
         self._require_own()
         self.spark.sql(f"DROP TABLE IF EXISTS {self._incoming}")
-        self.spark.sql(f"CREATE TABLE {self._incoming} {definition}")
+        create_table(self.spark, self.database, INCOMING_PREFIX + self.spec.name, definition)
         try:
             self._insert(self._incoming, rows)
         except Exception:

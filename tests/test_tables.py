@@ -1,5 +1,6 @@
 """Write modes: what they change, what they leave alone, and what is left when they fail."""
 
+import shutil
 from dataclasses import replace
 from datetime import date
 from pathlib import Path
@@ -57,6 +58,21 @@ def test_append_widens_and_leaves_stored_files(spark, dated):
     assert before < files(dated)
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(dated, frame):
+    (stored,) = files(dated, [TWO])
+    shutil.copytree(stored.parent, stored.parents[1] / "_temporary/0/task_2023_0001_m_000000" / f"day={ONE}")
+    dated.append(frame([(5, "e", ONE)]))
+    assert_same_rows(dated.read(), [*STORED, (5, "e", ONE)])
+
+
+def test_an_append_that_the_catalog_never_heard_of_is_undone(dated, frame):
+    (stored,) = files(dated, [TWO])
+    shutil.copytree(stored.parent, stored.parents[1] / f"day={FOUR}")
+    dated.undo_append(F.col("day") == FOUR)
+    dated.append(frame([(3, "c", FOUR)]))
+    assert_same_rows(dated.read(), [*STORED, (3, "c", FOUR)])
+
+
 @pytest.mark.parametrize(
     ("schema", "by_name"),
     [

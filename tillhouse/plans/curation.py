@@ -191,7 +191,7 @@ def curate(
 
     def run(step: Step) -> None:
         if step.appends and earlier_clocks:
-            curated.table(step.target).delete_where(_loaded_at(clock))
+            curated.table(step.target).undo_append(_loaded_at(clock))
         step.write(curated)
         log.record("finished", [step.target.name])
         logger.info("Stored %s", step.target.name)

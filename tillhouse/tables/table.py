@@ -9,6 +9,7 @@ Rows are removed only through the catalog, and only from tables that this class
 
 from __future__ import annotations
 
+import secrets
 from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -117,6 +118,12 @@ class Table:
         """Add rows, binding columns by name or by position. Stored files are not touched."""
         self.ensure(rows)._insert(self.name, rows, by_name=by_name)
 
+    def undo_append(self, appended: Column) -> None:
+        """Delete the ``appended`` rows of a write that was cut off, even if the catalog never heard of their date."""
+        if self.exists() and self.spec.partition_by:
+            self.spark.catalog.recoverPartitions(self.name)
+        self.delete_where(appended)
+
     def replace(self, rows: DataFrame) -> None:
         """Full refresh: replace both the definition and the rows."""
         if self.exists():
@@ -224,8 +231,11 @@ class Table:
         self.spark.sql(f"ALTER TABLE {self._incoming} RENAME TO {self.name}")
 
     def _insert(self, name: str, rows: DataFrame, by_name: bool = True, overwrite: bool = False) -> None:
-        schema = self.spark.table(name).schema
-        self._clustered(bind_columns(rows, schema, by_name)).write.insertInto(name, overwrite=overwrite)
+        prepared = self._clustered(bind_columns(rows, self.spark.table(name).schema, by_name))
+        # A commit publishes all finished tasks of its attempt number, even those that a killed write left behind.
+        attempt = f"'mapreduce.job.application.attempt.id' = '{secrets.randbits(31)}'"
+        statement = f"INSERT {'OVERWRITE' if overwrite else 'INTO'} {name} WITH ({attempt}) SELECT * FROM {{rows}}"
+        rows.sparkSession.sql(statement, rows=prepared)
         if rows.sparkSession is not self.spark:
             # A stream writes through a session of its own, which leaves this session's file listing stale.
             self.spark.catalog.refreshTable(name)

@@ -15,6 +15,10 @@ class FileSystem:
         self.path = spark._jvm.org.apache.hadoop.fs.Path
         self.hadoop = self.path(uri).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def qualified(self, path: str) -> str:
+        """``path`` with its scheme and from the root, so that it means the same to every reader."""
+        return self.hadoop.makeQualified(self.path(path)).toString()
+
     def make_folder(self, path: str) -> None:
         """Create a folder and its parents."""
         self.hadoop.mkdirs(self.path(path))

@@ -12,15 +12,22 @@ def one_edit_pairs(texts: DataFrame, text: str, within: Sequence[str] = ()) -> D
     """All pairs ``text_a < text_b`` that agree on ``within`` and differ by one inserted, lost or replaced character.
 
     ``texts`` must be distinct. Two such texts become equal once each loses at most one character, so they
-    are joined on a hash of those shortened forms and then checked. The texts that share a form are bounded
-    by its length times the alphabet, however large the table is and however many texts start alike.
+    are joined on hashes of those shortened forms, and only the pairs found get their texts back to be checked.
+    The texts that share a form are bounded by its length times the alphabet, however many texts start alike.
     """
+    named = texts.select(*within, text, F.xxhash64(text, *within).alias("_id"))
     gap = F.col("_gap")
     shortened = F.concat(F.substring(text, 1, gap), F.substr(text, gap + 2))
-    forms = texts.select(*within, text, F.explode(F.sequence(F.lit(0), F.length(text))).alias("_gap")).select(
-        *within, text, F.xxhash64(shortened, *within).alias("_form")
-    )
-    left, right = (forms.withColumnRenamed(text, name) for name in ("text_a", "text_b"))
+    gaps = named.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.length(text))))
+    forms = gaps.select(F.xxhash64(shortened, *within), "_id")
     # Spark estimates the forms at the size of the texts, and might broadcast many times that.
-    candidates = left.join(right.hint("merge"), ["_form", *within]).where("text_a < text_b")
-    return candidates.where(F.levenshtein("text_a", "text_b", 1) == 1).drop("_form").distinct()
+    sharing = forms.toDF("_form", "_a").join(forms.toDF("_form", "_b").hint("merge"), "_form")
+    candidates = (
+        sharing.where("_a != _b")
+        .select("_a", "_b")
+        .distinct()
+        .join(named.toDF(*within, "text_a", "_a"), "_a")
+        .join(named.select(text, "_id").toDF("text_b", "_b"), "_b")
+    )
+    verified = candidates.where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
+    return verified.select(*within, "text_a", "text_b")

@@ -43,8 +43,9 @@ class Scratch:
 
     def __init__(self, spark: SparkSession):
         self._spark = spark
-        self._root = f"{shared_folder(spark)}/tillhouse-{uuid.uuid4().hex}"
-        self._files = FileSystem(spark, self._root)
+        shared = shared_folder(spark)
+        self._files = FileSystem(spark, shared)
+        self._root = self._files.qualified(f"{shared}/tillhouse-{uuid.uuid4().hex}")
         atexit.register(self._remove_at_exit)
 
     def __enter__(self) -> Scratch:

@@ -17,6 +17,7 @@ from tillhouse.operators.reshape import repeat_rows, require_unique
 from tillhouse.operators.similarity import one_edit_pairs
 from tillhouse.operators.skew import hot_keys, scatter
 from tillhouse.operators.upsert import ambiguous_rows, apply_upsert, plan_upsert
+from tillhouse.scratch import stage
 from tillhouse.session import local_rows
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -48,6 +49,13 @@ def test_lookup_spreads_identical_rows_of_a_hot_key(spark, configure, hot):
     assert largest_task_share(lookup(facts, spark.range(1000).toDF("key"), ["key"])) < 0.25
 
 
+def test_lookup_stays_balanced_when_spark_gives_up_a_planned_broadcast(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1m"} | NO_COALESCING)
+    dimension = stage(spark.range(100_000).toDF("key")).groupBy("key").count()
+    facts = spark.range(200_000).selectExpr("if(id % 2 = 0, 0, id) AS key")
+    assert largest_task_share(lookup(facts, dimension, ["key"], "inner")) < 0.25
+
+
 def test_many_to_many_join_spreads_the_hot_keys_of_both_sides(spark, configure):
     configure(NO_BROADCAST | NO_COALESCING)
     rows = spark.range(100_000)

@@ -16,14 +16,28 @@ MAX_SALTED_KEYS = 100
 MIN_SALTS = 64
 SUMMARY_ALLOWANCE = 10
 
-# Steps that hand a retried task the same rows in the same order.
-ORDERLY_STEPS = {"Relation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
+# Rows in a shuffle can take this many times the space that they take in Parquet.
+SHUFFLE_EXPANSION = 20
+
+# Steps that need no shuffle, and hand a retried task the same rows in the same order.
+SCAN_STEPS = {"Relation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
+
+
+def is_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come straight from storage, with no shuffle on the way."""
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    return SCAN_STEPS.issuperset(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE))
 
 
 def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
-    """Whether Spark's estimate of the size of ``rows`` is within ``allowance`` times its broadcast threshold."""
+    """Whether ``rows`` can be expected to stay within ``allowance`` times Spark's broadcast threshold.
+
+    Spark estimates from the size of the files. Behind a shuffle it judges again by the real, uncompressed
+    size and may give up a broadcast that it had planned, so such rows need room to spare.
+    """
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= allowance * threshold
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return estimate * (1 if is_scan(rows) else SHUFFLE_EXPANSION) <= allowance * threshold
 
 
 def broadcast_summary(summary: DataFrame) -> DataFrame:
@@ -48,8 +62,7 @@ def scatter(rows: DataFrame) -> Column:
     Straight after a scan that is the row's position. After a shuffle positions change from one attempt to
     the next, which would lose or double rows, so the row's values and its task stand in.
     """
-    steps = re.findall(r"^[ :+-]*(\w+)", rows._jdf.queryExecution().optimizedPlan().toString(), re.MULTILINE)
-    if ORDERLY_STEPS.issuperset(steps):
+    if is_scan(rows):
         return F.monotonically_increasing_id()
     return F.xxhash64(*rows.columns, F.spark_partition_id())
 

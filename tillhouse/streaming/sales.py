@@ -73,7 +73,8 @@ def match_sales_with_events(curated: Namespace, sales: DataFrame, events: DataFr
         "town_name",
     )
     both = union_all([sale_side.withColumn("is_sale", F.lit(True)), event_side.withColumn("is_sale", F.lit(False))])
-    both = both.where("txnno IS NOT NULL").withColumn("sale_month", partition_month("txndt"))
+    could_match = "txnno IS NOT NULL AND year(txndt) BETWEEN 1 AND 9999"
+    both = both.where(could_match).withColumn("sale_month", partition_month("txndt"))
     sides = batch_table(curated, MATCH_SIDES, both, "sale_month")
     matches = batch_table(curated, MATCHES, both.select(*keys, *sale_fields, *event_fields))
 

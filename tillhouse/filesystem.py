@@ -34,9 +34,13 @@ class FileSystem:
 
     def write_text(self, path: str, text: str) -> None:
         """Create a small text file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
+        """Create a small file."""
         stream = self.hadoop.create(self.path(path))
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -89,6 +89,25 @@ def test_a_batch_that_does_not_fit_is_refused(spark, namespace, schema, by_name)
         namespace.table(DATED).append(local_rows(spark, [], schema), by_name)
 
 
+def test_a_column_list_binds_by_position_and_leaves_the_rest_null(spark, dated):
+    batch = local_rows(spark, [(FOUR, 5)], "first date, second int")
+    dated.append_into(["day", "id"], batch)
+    for columns in (["day", "nothing"], ["day", "day"], ["day"], ["day", "id", "note"], ["day", "note"]):
+        with pytest.raises(BatchMismatch):
+            dated.append_into(columns, batch)
+    assert_same_rows(dated.read(), [*STORED, (5, None, FOUR)])
+
+
+def test_columns_are_added_once_and_without_rewriting(dated):
+    before = files(dated)
+    for _ in range(2):
+        dated.add_columns("note string, extra boolean")
+    with pytest.raises(BatchMismatch):
+        dated.add_columns("extra int")
+    assert files(dated) == before
+    assert_same_rows(dated.read().select("id", "note", "day", "extra"), [(*row, None) for row in STORED])
+
+
 def test_replacing_dates_is_repeatable_and_clears_empty_ones(dated, frame):
     untouched = files(dated, [THREE])
     for _ in range(2):

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import SparkSession
 
+# The names that Spark's readers skip, as a glob and as a regular expression, and the file that marks a finished write.
+HIDDEN_NAMES, HIDDEN_PATH = "{_*,.*,*._COPYING_}", r"/[_.][^/]*$|\._COPYING_$"
+JOB_MARKER = "_SUCCESS"
+
 
 class FileSystem:
     """The file system that holds ``uri``, as the session is configured to reach it.
@@ -28,13 +34,13 @@ class FileSystem:
         if not self.hadoop.rename(self.path(source), self.path(target)):
             raise OSError(f"{source} could not be moved to {target}.")
 
-    def matching(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern."""
-        return [status.getPath().toString() for status in self.hadoop.globStatus(self.path(pattern))]
-
-    def write_text(self, path: str, text: str) -> None:
-        """Create a small text file."""
-        self.write_bytes(path, text.encode())
+    def hidden_files(self, pattern: str) -> list[str]:
+        """The files at or below a glob pattern that Spark's readers pass over because of their names."""
+        found = [path for path in self._files(pattern) if re.search(HIDDEN_PATH, path)]
+        while self.hadoop.globStatus(self.path(f"{pattern}/*")):
+            found += self._files(f"{pattern}/{HIDDEN_NAMES}")
+            pattern += "/*"
+        return [path for path in found if not path.endswith(f"/{JOB_MARKER}")]
 
     def write_bytes(self, path: str, content: bytes) -> None:
         """Create a small file."""
@@ -44,10 +50,6 @@ class FileSystem:
         finally:
             stream.close()
 
-    def read_text(self, path: str) -> str:
-        """The content of a small text file."""
-        stream = self.hadoop.open(self.path(path))
-        try:
-            return stream.readAllBytes().decode()
-        finally:
-            stream.close()
+    def _files(self, pattern: str) -> list[str]:
+        statuses = self.hadoop.globStatus(self.path(pattern)) or []
+        return [status.getPath().toUri().toString() for status in statuses if status.isFile()]

@@ -13,41 +13,46 @@ from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import union_all
 from tillhouse.scratch import Scratch
 
-# Up to this many frequent items are listed in a filter that trims the baskets. Trimming only saves work.
-MAX_LISTED_ITEMS = 20_000
-
 
 def frequent_sets(baskets: DataFrame, min_baskets: int, max_size: int) -> DataFrame:
     """Every set of up to ``max_size`` items that ``min_baskets`` baskets contain, as ``members``, ``basket_count``.
 
-    ``baskets`` has ``items``, a sorted array without nulls or repeats.
+    ``baskets`` has ``items``, a sorted array without nulls or repeats. A basket offers a set only if two of its
+    frequent sets that differ in their last item make it up. Each level starts from the stored survivors of the last.
     """
-    kept = Scratch(baskets.sparkSession)
-
-    def frequent(holdings: DataFrame) -> DataFrame:
-        counts = holdings.groupBy("members").agg(F.sum("weight").alias("basket_count"))
-        return kept.stage(counts.where(F.col("basket_count") >= min_baskets))
-
-    levels = [frequent(baskets.select(F.explode("items")).selectExpr("array(col) AS members", "1 AS weight"))]
-    alike = _trimmed(baskets, levels[0]).groupBy("items").agg(F.count("*").alias("weight"))
-    holdings = _grown(kept.stage(alike).withColumn("members", F.slice("items", 1, 0)))
-    while len(levels) < max_size:
-        holdings = _grown(lookup(holdings, levels[-1], ["members"], "left_semi", hot=[]))
-        levels.append(frequent(holdings))
-    return union_all(levels)
-
-
-def _trimmed(baskets: DataFrame, singles: DataFrame) -> DataFrame:
-    items = [row.members[0] for row in singles.limit(MAX_LISTED_ITEMS + 1).collect()]
-    if len(items) > MAX_LISTED_ITEMS:
-        return baskets
-    return baskets.withColumn("items", F.filter("items", lambda item: item.isin(items)))
-
-
-def _grown(holdings: DataFrame) -> DataFrame:
-    """Extend each set of ``members`` by each of its basket's later ``items``."""
-    return holdings.select("*", F.posexplode("items")).select(
-        F.concat("members", F.array("col")).alias("members"),
+    spark = baskets.sparkSession
+    kept, levels = Scratch(spark), []
+    with Scratch(spark) as scratch:
+        singles = baskets.select(F.slice("items", 1, 0).alias("stem"), "items", F.lit(1).alias("weight"))
+        offers = _extended(_stored(singles, scratch))
+        while True:
+            counts = offers.groupBy(F.col("stem").alias("members")).agg(F.sum("weight").alias("basket_count"))
+            levels.append(kept.stage(counts.where(F.col("basket_count") >= min_baskets)))
+            if len(levels) == max_size or levels[-1].isEmpty():
+                return union_all(levels)
+            offers = _extended(_extended(_stored(_survivors(offers, levels[-1], len(levels)), scratch)))
+
+
+def _stored(branches: DataFrame, scratch: Scratch) -> DataFrame:
+    """A branch is a ``stem`` of items and the ``items`` that may follow it in ``weight`` baskets."""
+    merged = branches.groupBy("stem", "items").agg(F.sum("weight").alias("weight"))
+    return scratch.stage(merged.withColumn("branch", F.monotonically_increasing_id()))
+
+
+def _extended(branches: DataFrame) -> DataFrame:
+    """Move each of a branch's items in turn to its stem, leaving the later ones to follow."""
+    return branches.select("*", F.posexplode("items")).select(
+        F.concat("stem", F.array("col")).alias("stem"),
         F.slice("items", F.col("pos") + 2, F.size("items")).alias("items"),
         "weight",
+        "branch",
     )
+
+
+def _survivors(offers: DataFrame, frequent: DataFrame, size: int) -> DataFrame:
+    """The branches that the frequent ones of the offered sets form, where they have two items or more to pair."""
+    digest = F.xxhash64("stem").alias("digest")
+    sets = frequent.select(F.col("members").alias("stem")).select(digest, "stem")
+    held = lookup(offers.select(digest, "stem", "weight", "branch"), sets, ["digest", "stem"], "left_semi")
+    by_stem = held.groupBy("branch", "weight", F.slice("stem", 1, size - 1).alias("stem"))
+    return by_stem.agg(F.sort_array(F.collect_list(F.element_at("stem", -1))).alias("items")).where("size(items) > 1")

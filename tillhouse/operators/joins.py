@@ -1,17 +1,31 @@
-"""Joins that keep a hot key from landing in one task.
+"""Joins that keep a hot key from landing in one task, and a long history from being shuffled.
 
-A side within the broadcast threshold is left for Spark to broadcast. Beyond it, hot keys are found by probing
-the first key column, and salted.
+A side that is measured to be within the broadcast threshold is broadcast. Beyond it, hot keys are found by
+probing the first key column, and salted.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import fits_broadcast, hot_keys, with_salt
+from tillhouse.operators.skew import (
+    HOT_KEY_ROWS,
+    fits_broadcast,
+    hot_keys,
+    salt_count,
+    with_every_salt,
+    with_salt,
+    with_scatter,
+)
+from tillhouse.scratch import Scratch
+from tillhouse.session import shuffle_partitions
+
+# A Bloom filter has up to 2^22 words of 64 bits, and a key sets four bits of one word.
+FILTER_WORD_BITS, FILTER_PROBES = 22, 4
 
 
 def lookup(
@@ -24,25 +38,60 @@ def lookup(
 ) -> DataFrame:
     """An inner, left, semi or anti join of ``facts`` to a ``dimension`` that has few rows per key.
 
-    ``hot`` names the hot values of the first key, for a caller who knows them and can save the probe.
+    A caller who knows the ``hot`` values of the first key saves both the measuring and the probe.
     """
-    if not fits_broadcast(dimension):
+    if hot is None and fits_broadcast(dimension):
+        dimension = F.broadcast(dimension)
+    else:
         hot = hot_keys(facts, on[0]) if hot is None else hot
-        facts, dimension = with_salt(facts, on[0], spread=hot), with_salt(dimension, on[0], repeated=hot)
-        on = [*on, "_salt"]
+        facts = with_salt(facts, on[0], hot, spread_nulls=how in ("left", "left_anti"))
+        dimension, on = with_every_salt(dimension, on[0], hot), [*on, "_salt"]
     further = [] if condition is None else [condition]
     return _join(facts, dimension, on, how, lambda ours, theirs: ours == theirs, further).drop("_salt")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join in which either side may have hot keys."""
-    if fits_broadcast(left) or fits_broadcast(right):
+def possible_matches(history: DataFrame, batch: DataFrame, on: Sequence[str]) -> DataFrame:
+    """All rows of ``history`` that equal a row of ``batch`` in ``on``, nulls included, and a few that do not.
+
+    A Bloom filter of the batch's keys thins the history as it is scanned, so that what an exact join shuffles next
+    follows the size of the batch. The filter's size is bounded. Beyond some thirty million keys it lets more and
+    more other rows pass, but it never stops a match.
+    """
+    digest = F.xxhash64(*(F.col(name).cast(history.schema[name].dataType) for name in on))
+    word = F.shiftrightunsigned(digest, 64 - FILTER_WORD_BITS)
+    places = (F.shiftright(digest, 6 * probe).bitwiseAND(63).cast("int") for probe in range(FILTER_PROBES))
+    single_bits = (F.call_function("shiftleft", F.lit(1).cast("long"), place) for place in places)
+    bits = reduce(lambda some, more: some.bitwiseOR(more), single_bits)
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.bitwise_not("_bits").bitwiseAND(bits) == 0)
+    return history.join(F.broadcast(words), passes, "left_semi")
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], scratch: Scratch | None = None) -> DataFrame:
+    """An inner join in which a key may be hot on either side, or on both.
+
+    The pairs of a hot key form a rectangle, which is cut into tiles for different tasks. That is done however small
+    the inputs are, since it is the output that would overload a task. The result can be read as long as ``scratch``.
+    """
+    keys = left.select(*on, F.lit(True).alias("_left")).union(right.select(*on, F.lit(False))).dropna()
+    counts = keys.groupBy(*on).agg(F.count_if("_left").alias("_high"), F.count_if(~F.col("_left")).alias("_wide"))
+    high, wide = (F.greatest(name, F.lit(1.0)) for name in ("_high", "_wide"))
+    tiles = F.lit(salt_count(left.sparkSession))
+    bands = F.least(F.ceil(F.sqrt(tiles * high / wide)), tiles)
+    hot = counts.where(high * wide >= HOT_KEY_ROWS)
+    scratch = scratch or Scratch(left.sparkSession)
+    grids = scratch.stage(hot.select(*on, bands.alias("_band"), F.ceil(tiles / bands).alias("_stripe")))
+    if grids.isEmpty():
         return left.join(right, list(on))
-    hot_left = hot_keys(left, on[0])
-    hot_right = [key for key in hot_keys(right, on[0]) if key not in hot_left]
-    left = with_salt(left, on[0], spread=hot_left, repeated=hot_right)
-    right = with_salt(right, on[0], spread=hot_right, repeated=hot_left)
-    return left.join(right, [*on, "_salt"]).drop("_salt")
+
+    def tiled(rows: DataFrame, dealt: str, copied: str) -> DataFrame:
+        sized = lookup(with_scatter(rows, "_number"), grids, on).fillna(1, [dealt, copied])
+        placed = sized.withColumn(dealt, F.pmod("_number", dealt)).drop("_number")
+        copies = placed.withColumn(copied, F.explode(F.sequence(F.lit(0), F.col(copied) - 1)))
+        return copies.repartition(shuffle_partitions(rows.sparkSession), *on, "_band", "_stripe")
+
+    pairs = tiled(left, "_band", "_stripe").join(tiled(right, "_stripe", "_band"), [*on, "_band", "_stripe"])
+    return pairs.drop("_band", "_stripe")
 
 
 def as_of_join(facts: DataFrame, versions: DataFrame, key: str, fact_date: str, version_date: str) -> DataFrame:

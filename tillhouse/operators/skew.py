@@ -5,39 +5,31 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
 from tillhouse.session import shuffle_partitions
 
 HOT_KEY_ROWS = 10_000
 PROBE_FRACTION = 0.01
-MAX_SALTED_KEYS = 100
 MIN_SALTS = 64
 SUMMARY_ALLOWANCE = 10
 
-# Rows in a shuffle can take this many times the space that they take in Parquet.
-SHUFFLE_EXPANSION = 20
-
-# Steps that need no shuffle, and hand a retried task the same rows in the same order.
-SCAN_STEPS = {"Relation", "LocalRelation", "Range", "Project", "Filter", "Generate", "Union"}
-
-
-def is_scan(rows: DataFrame) -> bool:
-    """Whether ``rows`` come straight from storage, with no shuffle on the way."""
-    plan = rows._jdf.queryExecution().optimizedPlan().toString()
-    return SCAN_STEPS.issuperset(re.findall(r"^[ :+-]*(\w+)", plan, re.MULTILINE))
+# In memory a row has one word for each column and one more. Values of other types than these take their own space.
+WORD_BYTES = 8
+FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
 def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
-    """Whether ``rows`` can be expected to stay within ``allowance`` times Spark's broadcast threshold.
-
-    Spark estimates from the size of the files. Behind a shuffle it judges again by the real, uncompressed
-    size and may give up a broadcast that it had planned, so such rows need room to spare.
-    """
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return estimate * (1 if is_scan(rows) else SHUFFLE_EXPANSION) <= allowance * threshold
+    """Whether ``rows`` take at most ``allowance`` times the session's broadcast threshold. They are measured now."""
+    limit = allowance * _byte_count(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+    if limit < 0:
+        return False
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, FIXED_WIDTH)]
+    lengths = (F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying)
+    size = sum(lengths, F.lit(WORD_BYTES * (len(rows.columns) + 1)))
+    return (rows.select(F.sum(size)).first()[0] or 0) <= limit
 
 
 def broadcast_summary(summary: DataFrame) -> DataFrame:
@@ -45,37 +37,52 @@ def broadcast_summary(summary: DataFrame) -> DataFrame:
 
     The alternative is to shuffle every line of a feed, so it may be larger than Spark would broadcast unasked.
     """
-    needs_hint = not fits_broadcast(summary) and fits_broadcast(summary, SUMMARY_ALLOWANCE)
-    return F.broadcast(summary) if needs_hint else summary
+    return F.broadcast(summary) if fits_broadcast(summary, SUMMARY_ALLOWANCE) else summary
+
+
+def salt_count(spark: SparkSession) -> int:
+    """Into how many parts a hot key is split."""
+    return max(MIN_SALTS, shuffle_partitions(spark))
 
 
 def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of ``key`` that are worth salting. An estimate will do, as it only decides where rows go."""
+    """The values of ``key`` that are worth salting. An estimate will do, as it only decides where rows go.
+
+    No key is worth it if twice as many keys as there are tasks are commoner: it has under half a task's share.
+    """
     probe = rows.select(key).dropna().sample(PROBE_FRACTION, seed=0).groupBy(key).count()
     common = probe.where(F.col("count") >= HOT_KEY_ROWS * PROBE_FRACTION)
-    return [row[key] for row in common.orderBy(F.desc("count")).limit(MAX_SALTED_KEYS).collect()]
+    return [row[key] for row in common.orderBy(F.desc("count")).limit(2 * salt_count(rows.sparkSession)).collect()]
 
 
-def scatter(rows: DataFrame) -> Column:
-    """A number that differs even between identical rows, and that a retried task computes again.
+def with_scatter(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number that differs even between identical rows, and that a retried task gives out in the same way.
 
-    Straight after a scan that is the row's position. After a shuffle positions change from one attempt to
-    the next, which would lose or double rows, so the row's values and its task stand in.
+    After a shuffle a retried task meets its rows in another order, so they are sorted before they are numbered.
     """
-    if is_scan(rows):
-        return F.monotonically_increasing_id()
-    return F.xxhash64(*rows.columns, F.spark_partition_id())
+    values = [F.col(column).cast("string") if re.search("map<|variant", kind) else column for column, kind in rows.dtypes]
+    return rows.sortWithinPartitions(F.xxhash64(*values)).withColumn(name, F.monotonically_increasing_id())
 
 
-def with_salt(rows: DataFrame, key: str, spread: Sequence = (), repeated: Sequence = ()) -> DataFrame:
-    """Add ``_salt`` for a join on ``key``. What one side spreads, the other must repeat.
+def with_salt(rows: DataFrame, key: str, hot: Sequence, spread_nulls: bool) -> DataFrame:
+    """Add ``_salt`` for a join on ``key``: one of many for the rows of a ``hot`` key, and else zero.
 
-    Rows of a ``spread`` key, or without a key, get one of many salts. Rows of a ``repeated`` key are copied
-    for every salt. With the salt in the join key an aggregated side is shuffled afresh, which adaptive
-    execution needs in order to split any partition that is still too large.
+    With the salt in the join key an aggregated side is shuffled afresh, which adaptive execution needs in order
+    to split any partition that is still too large.
     """
-    salts = max(MIN_SALTS, shuffle_partitions(rows.sparkSession))
     value = F.col(key)
-    own = F.when(value.isin(*spread) | value.isNull(), F.pmod(scatter(rows), F.lit(salts))).otherwise(0)
-    every = F.when(value.isin(*repeated), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array("_salt"))
-    return rows.withColumn("_salt", own.cast("int")).withColumn("_salt", F.explode(every))
+    spread = value.isin(*hot) | (value.isNull() & F.lit(spread_nulls))
+    numbered = with_scatter(rows, "_salt") if hot or spread_nulls else rows.withColumn("_salt", F.lit(0))
+    salt = F.when(spread, F.pmod("_salt", F.lit(salt_count(rows.sparkSession)))).otherwise(0)
+    return numbered.withColumn("_salt", F.explode(F.array(salt.cast("int"))))
+
+
+def with_every_salt(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
+    """The other side of ``with_salt``: the rows of a ``hot`` key are copied for every salt."""
+    last = F.when(F.col(key).isin(*hot), salt_count(rows.sparkSession) - 1).otherwise(0)
+    return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
+
+
+def _byte_count(setting: str) -> int:
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

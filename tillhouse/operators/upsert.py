@@ -10,8 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, possible_matches
 from tillhouse.operators.reshape import repeat_rows
+from tillhouse.operators.skew import hot_keys
 
 
 def plan_upsert(target: DataFrame, source: DataFrame, key: str, sequence: str) -> DataFrame:
@@ -19,9 +20,10 @@ def plan_upsert(target: DataFrame, source: DataFrame, key: str, sequence: str) -
 
     Any number of batches takes one pass: a key keeps as many rows as it had at first, and ends with the
     values of the last batch that has exactly one row for it. Returns the source rows that matter, with
-    ``copies``: how often the row is stored in the end, or 0 if it is an ambiguous update.
+    ``copies``: how often the row is stored in the end, or 0 if it is an ambiguous update. Stored keys that
+    the source lacks are not shuffled.
     """
-    stored = target.select(key, F.lit(None).alias(sequence))
+    stored = possible_matches(target, source, [key]).select(key, F.lit(None).alias(sequence))
     sizes = source.select(key, sequence).unionByName(stored).dropna(subset=[key]).groupBy(key, sequence).count()
 
     in_order = Window.partitionBy(key).orderBy(F.asc_nulls_first(sequence))
@@ -36,7 +38,7 @@ def plan_upsert(target: DataFrame, source: DataFrame, key: str, sequence: str) -
     decisions = sizes.select(key, sequence, copies.alias("copies")).dropna()
 
     keyless = source.where(F.isnull(key)).withColumn("copies", F.lit(1).cast("bigint"))
-    return lookup(source, decisions, [key, sequence], "inner").unionByName(keyless)
+    return lookup(source, decisions, [key, sequence], "inner", hot=hot_keys(source, key)).unionByName(keyless)
 
 
 def ambiguous_rows(plan: DataFrame) -> DataFrame:

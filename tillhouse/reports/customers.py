@@ -17,7 +17,6 @@ from tillhouse.operators.joins import lookup, many_to_many_join
 from tillhouse.operators.reshape import distinct_dates, union_all
 from tillhouse.operators.similarity import one_edit_pairs
 from tillhouse.scratch import stage
-from tillhouse.session import shuffle_partitions
 
 
 def change_feed(extracts: DataFrame) -> DataFrame:
@@ -115,7 +114,6 @@ def similar_names(consumers: DataFrame) -> DataFrame:
     matching = stage(shared.unionByName(mistyped))
 
     firsts = many_to_many_join(matching, people.toDF("one", "age", "text_a"), ["text_a", "age"])
-    firsts = firsts.repartition(shuffle_partitions(consumers.sparkSession), "one")
     matches = many_to_many_join(firsts, people.toDF("other", "age", "text_b"), ["text_b", "age"])
     matches = matches.where("one < other OR (one > other AND distance = 1)")
     pair = [F.least("one", "other").alias("custno_a"), F.greatest("one", "other").alias("custno_b")]

@@ -10,6 +10,7 @@ import atexit
 import contextlib
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,8 @@ from tillhouse.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
-# Small row groups let several tasks share one working file.
-PARQUET_OPTIONS = {"parquet.block.size": str(4 * 2**20)}
+# On one machine working files are few, and only small row groups let all cores share them.
+SINGLE_MACHINE_PARQUET = {"parquet.block.size": str(4 * 2**20)}
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,13 +28,19 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
     if not folder:
-        if context.master != "local" and not context.master.startswith("local["):
+        if not _is_single_machine(spark):
             raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that every executor can reach.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
         folder = context.getCheckpointDir()
     return folder.rstrip("/")
 
 
+def write_working_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write ``rows`` as Parquet to a new folder. A cluster keeps its own size of row groups."""
+    options = SINGLE_MACHINE_PARQUET if _is_single_machine(rows.sparkSession) else {}
+    rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
+
+
 class Scratch:
     """A new, uniquely named folder inside the shared folder.
 
@@ -46,6 +53,7 @@ class Scratch:
         shared = shared_folder(spark)
         self._files = FileSystem(spark, shared)
         self._root = self._files.qualified(f"{shared}/tillhouse-{uuid.uuid4().hex}")
+        self._published: dict[str, str] = {}
         atexit.register(self._remove_at_exit)
 
     def __enter__(self) -> Scratch:
@@ -69,12 +77,23 @@ class Scratch:
         """Let a finished ``folder`` appear in ``inbox`` all at once. Both must lie inside this scratch folder."""
         if not (folder.startswith(self._root) and inbox.startswith(self._root)):
             raise ValueError(f"{folder} and {inbox} must both lie in {self._root}.")
-        self._files.move(folder, f"{inbox}/{uuid.uuid4().hex}")
+        self._published[folder] = f"{inbox}/{uuid.uuid4().hex}"
+        self._files.move(folder, self._published[folder])
+
+    def withdraw(self, folder: str) -> None:
+        """Remove from its inbox what ``publish`` has made of ``folder``."""
+        self._files.hadoop.delete(self._files.path(self._published.pop(folder)), True)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, once, and return a scan of the stored result."""
         path = self.new_path("stage")
-        rows.write.options(**PARQUET_OPTIONS).parquet(path)
+        write_working_files(rows, path)
+        return self._spark.read.schema(rows.schema).parquet(path)
+
+    def stage_by(self, rows: DataFrame, column: str) -> DataFrame:
+        """Like ``stage``, with a folder for each value of ``column``, so that a filter on it reads no other rows."""
+        path = self.new_path("stage")
+        write_working_files(rows, path, [column])
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _remove(self) -> None:
@@ -88,3 +107,7 @@ class Scratch:
 def stage(rows: DataFrame) -> DataFrame:
     """Stage ``rows`` for the rest of the process, for use in a result that is returned lazily."""
     return Scratch(rows.sparkSession).stage(rows)
+
+
+def _is_single_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.partition("[")[0] == "local"

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import cache
+from threading import Lock
 from typing import TypeVar
 
 import pyarrow as pa
@@ -49,6 +51,17 @@ def run_together(spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     return [future.result() for future in futures]
 
 
+def once(action: Callable[[], T]) -> Callable[[], T]:
+    """Let concurrent callers share one run of ``action``, which starts when the first of them needs it."""
+    lock, remembered = Lock(), cache(action)
+
+    def shared() -> T:
+        with lock:
+            return remembered()
+
+    return shared
+
+
 def local_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few Python tuples, such as dates or counts, as a relation whose size the optimizer knows."""
     struct = StructType.fromDDL(schema)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, FloatType, NullType, StructType
@@ -46,3 +48,15 @@ def bind_columns(rows: DataFrame, schema: StructType, by_name: bool = True) -> D
         if found.dataType != wanted.dataType:
             casts[wanted.name] = F.col(wanted.name).cast(wanted.dataType)
     return bound.withColumns(casts)
+
+
+def into_columns(rows: DataFrame, columns: Sequence[str], schema: StructType) -> DataFrame:
+    """``rows`` under the names in ``columns``, by position, with the other columns of ``schema`` as nulls.
+
+    Raises ``BatchMismatch`` if the list has an unknown or repeated name, or not one name for each value.
+    """
+    if len(set(columns) & set(schema.names)) != len(columns):
+        raise BatchMismatch(f"{list(columns)} are not distinct columns of a table that has {schema.names}.")
+    if len(columns) != len(rows.columns):
+        raise BatchMismatch(f"The batch has {len(rows.columns)} columns for the list {list(columns)}.")
+    return rows.toDF(*columns).withColumns({name: F.lit(None) for name in schema.names if name not in columns})

@@ -2,6 +2,8 @@
 
 An update usually moves a row to another date. A merge therefore rewrites the dates that receive rows and the
 dates that hold one of the incoming keys, and drops those left empty. Of all other dates it reads only the keys.
+The stored keys that a batch matches are found first. They are usually few, however large the batch and the table
+are, and all other stored rows then pass from file to file without a shuffle.
 """
 
 from __future__ import annotations
@@ -10,8 +12,9 @@ from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import null_safe_join
+from tillhouse.operators.joins import null_safe_join, possible_matches
 from tillhouse.operators.reshape import distinct_dates
 from tillhouse.operators.skew import fits_broadcast
 from tillhouse.scratch import Scratch
@@ -36,21 +39,21 @@ def merge_rows(
         return
     with Scratch(table.spark) as scratch:
         incoming = scratch.stage(resolve(rows))
-        incoming_keys = incoming.select(*keys)
-        touched = incoming.select(table.date_column)
-        if table.date_column not in keys:
-            holders = null_safe_join(table.read(), incoming_keys, keys, "left_semi")
-            touched = touched.union(holders.select(table.date_column))
-        dates = distinct_dates(touched, table.date_column)
+        day = table.date_column
+        holders = table.read(distinct_dates(incoming, day) if day in keys else None).select(*dict.fromkeys([*keys, day]))
+        candidates = possible_matches(holders, incoming, keys)
+        matched = scratch.stage(null_safe_join(candidates, incoming.select(*keys), keys, "left_semi"))
+        dates = distinct_dates(incoming.select(day).union(matched.select(day)), day)
         if not dates:
             return
         if before_write:
             before_write(dates)
-        stored = table.read(dates)
-        untouched = null_safe_join(stored, incoming_keys, keys, "left_anti")
-        resolved = resolve(null_safe_join(stored, incoming_keys, keys, "left_semi").unionByName(incoming))
-        if fits_broadcast(incoming_keys):
-            # The untouched rows then pass from file to file without a shuffle.
+        stored, matched_keys = table.read(dates), matched.select(*keys)
+        if are_few := fits_broadcast(matched_keys):
+            matched_keys = F.broadcast(matched_keys)
+        untouched = null_safe_join(stored, matched_keys, keys, "left_anti")
+        resolved = resolve(null_safe_join(stored, matched_keys, keys, "left_semi").unionByName(incoming))
+        if are_few:
             table.replace_dates(untouched.unionByName(table.gathered(resolved)), dates)
         else:
             table.replace_dates(table.gathered(untouched.unionByName(resolved)), dates)

@@ -16,13 +16,12 @@ from pyspark.sql import functions as F
 from tillhouse.operators.reshape import union_all
 from tillhouse.scratch import Scratch
 from tillhouse.sources.layout import Feed
-from tillhouse.tables.definitions import register_stored_tables
 from tillhouse.tables.sql import quote_name, quote_text
 from tillhouse.tables.table import Table, TableSpec
 
 
 class Namespace:
-    """A catalog database, created if it is absent."""
+    """A catalog database, created if it is absent. Its tables outlast the process if the session has a metastore."""
 
     def __init__(self, spark: SparkSession, name: str, location: str | None = None):
         self.spark = spark
@@ -30,13 +29,6 @@ class Namespace:
         where = f" LOCATION {quote_text(location)}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote_name(name)}{where}")
 
-    @classmethod
-    def open(cls, spark: SparkSession, name: str, location: str | None = None) -> Namespace:
-        """A database with the tables that earlier processes left in it, even if the session has no metastore."""
-        namespace = cls(spark, name, location)
-        register_stored_tables(spark, name)
-        return namespace
-
     @classmethod
     def sandbox(cls, spark: SparkSession, label: str = "sandbox") -> Namespace:
         """A new, empty database in the shared scratch folder, which lasts until the process exits."""
@@ -90,7 +82,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, raw: str = "raw", curated: str = "curated") -> Warehouse:
         """The warehouse in the two named databases of the session's catalog."""
-        return cls(Namespace.open(spark, raw), Namespace.open(spark, curated))
+        return cls(Namespace(spark, raw), Namespace(spark, curated))
 
     @classmethod
     def sandbox(cls, spark: SparkSession) -> Warehouse:

@@ -10,23 +10,24 @@ Rows are removed only through the catalog, and only from tables that this class
 from __future__ import annotations
 
 import secrets
-from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
+from itertools import batched
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
-
-from tillhouse.errors import ForeignTable
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.reshape import distinct_dates
-from tillhouse.operators.skew import fits_broadcast, scatter
-from tillhouse.tables.binding import bind_columns
-from tillhouse.tables.definitions import create_table
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from tillhouse.errors import BatchMismatch, ForeignTable
+from tillhouse.operators.joins import lookup, possible_matches
+from tillhouse.operators.reshape import distinct_dates, partition_counts
+from tillhouse.operators.skew import fits_broadcast, with_scatter
+from tillhouse.tables.binding import bind_columns, into_columns
 from tillhouse.tables.sql import partition_clause, quote_name, quote_text
 
-OWNER_PROPERTY = "tillhouse.owned"
+OWNER_PROPERTY, MIGRATION_PROPERTY = "tillhouse.owned", "tillhouse.migrated"
 INCOMING_PREFIX = "incoming__"
 
 
@@ -36,7 +37,7 @@ class TableSpec:
 
     ``schema`` is DDL; without it the table takes the shape of the first rows written to it. The methods
     that speak of dates need a date that is never null as the first column of ``partition_by``.
-    ``cluster_by`` orders the rows inside each partition, across its files.
+    ``cluster_by`` orders the rows inside each partition, across its files. ``options`` are those of ``file_format``.
     """
 
     name: str
@@ -44,6 +45,8 @@ class TableSpec:
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     comment: str | None = None
+    file_format: str = "parquet"
+    options: tuple[tuple[str, str], ...] = ()
 
 
 class Table:
@@ -52,7 +55,6 @@ class Table:
     def __init__(self, spark: SparkSession, database: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.database = database
         self.name = quote_name(database, spec.name)
         self._incoming = quote_name(database, INCOMING_PREFIX + spec.name)
         self._known_as_own = False
@@ -74,7 +76,7 @@ class Table:
     def ensure(self, like: DataFrame | None = None) -> Table:
         """Create the table, empty, unless it exists. Without a declared schema it is shaped ``like`` a query."""
         if not self.exists():
-            create_table(self.spark, self.database, self.spec.name, self._definition(like))
+            self.spark.sql(f"CREATE TABLE {self.name} {self._definition(like)}")
             self._known_as_own = True
         return self
 
@@ -100,9 +102,14 @@ class Table:
         """The stored partition dates, ascending."""
         return sorted({date.fromisoformat(partition[self.date_column]) for partition in self.partitions()})
 
-    def file_counts(self) -> Counter[date]:
+    def file_counts(self) -> dict[date, int]:
         """The number of data files of each date."""
-        return Counter(map(self._date_of_file, self._files(self.dates())))
+        return dict(self.read().groupBy(self.date_column).agg(F.count_distinct("_metadata.file_path")).collect())
+
+    def location(self) -> str:
+        """The folder that holds the table's files."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
+        return {row.col_name: row.data_type for row in details}["Location"]
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each date's rows together for writing, splitting dates that are too large for one task.
@@ -118,6 +125,19 @@ class Table:
         """Add rows, binding columns by name or by position. Stored files are not touched."""
         self.ensure(rows)._insert(self.name, rows, by_name=by_name)
 
+    def append_into(self, columns: Sequence[str], rows: DataFrame) -> None:
+        """Add rows whose values bind to the listed ``columns`` by position. All other columns are null in them."""
+        self.append(into_columns(rows, columns, self.ensure().read().schema))
+
+    def add_columns(self, schema: str) -> None:
+        """Add those columns of a DDL ``schema`` that the table lacks. No file is rewritten; stored rows read as null."""
+        stored, wanted = dict(self.read().dtypes), StructType.fromDDL(schema)
+        for field in wanted:
+            if stored.get(field.name) not in (None, field.dataType.simpleString()):
+                raise BatchMismatch(f"{self.name} already has the column {field.name}, as {stored[field.name]}.")
+        if added := [field for field in wanted if field.name not in stored]:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD COLUMNS ({StructType(added).toDDL()})")
+
     def undo_append(self, appended: Column) -> None:
         """Delete the ``appended`` rows of a write that was cut off, even if the catalog never heard of their date."""
         if self.exists() and self.spec.partition_by:
@@ -134,11 +154,28 @@ class Table:
     def reload(self, rows: DataFrame) -> None:
         """Replace the rows and keep the stored definition, with its comments and properties."""
         if self.exists():
-            statement = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
-            self._swap_in(rows, statement[statement.index("(") :])
+            self._swap_in(rows, self._stored_definition())
         else:
             self.append(rows)
 
+    def migrate(self, label: str, change: Callable[[DataFrame], DataFrame], dates_per_write: int = 31) -> None:
+        """Pass every row through ``change`` exactly once, however often a migration of this ``label`` is started.
+
+        The changed rows fill a second table of the same definition, some dates at a time, and a later start
+        continues with the dates whose row counts do not agree yet. That table carries the label as a property, so
+        the new rows and the record of their migration take the old table's place in one step.
+        """
+        marker = f"{MIGRATION_PROPERTY}.{label}"
+        if not self.exists() or marker in self._properties(self.name):
+            return
+        if not (self.spark.catalog.tableExists(self._incoming) and marker in self._properties(self._incoming)):
+            self._open_incoming(self._stored_definition())
+            self.spark.sql(f"ALTER TABLE {self._incoming} SET TBLPROPERTIES ({quote_text(marker)} = 'true')")
+        stored, done = (partition_counts(self.spark.table(name), self.date_column) for name in (self.name, self._incoming))
+        for dates in batched(distinct_dates(stored.subtract(done), self.date_column), dates_per_write):
+            self._insert(self._incoming, change(self.read(dates)), overwrite=True)
+        self._adopt_incoming()
+
     def replace_dates(self, rows: DataFrame, dates: Collection[date] = ()) -> None:
         """Replace the partitions that ``rows`` fall into, and clear those of ``dates`` that get no row.
 
@@ -147,10 +184,11 @@ class Table:
         if not self.spec.partition_by:
             raise ValueError(f"{self.name} has no partitions to replace.")
         self.ensure(rows)._require_own()
-        old_files = self._files(dates)
+        stored = set(dates).intersection(self.dates()) if dates else set()
+        emptied = stored - self._dates_in(rows, stored)
         self._insert(self.name, rows, overwrite=True)
-        if old_files:
-            self.drop_dates({self._date_of_file(path) for path in old_files & self._files(dates)})
+        if stored:
+            self.drop_dates(emptied)
 
     def drop_dates(self, dates: Collection[date]) -> None:
         """Delete whole dates with their data, reading no row. Absent dates are no error."""
@@ -171,7 +209,10 @@ class Table:
         if not self.partitions():
             return []
         stored = self.read().select(*dict.fromkeys([*keys.columns, self.date_column]))
-        return distinct_dates(lookup(stored, keys, keys.columns, "left_semi"), self.date_column)
+        if fits_broadcast(keys):
+            return distinct_dates(stored.join(F.broadcast(keys), keys.columns, "left_semi"), self.date_column)
+        candidates = possible_matches(stored, keys, keys.columns).distinct()
+        return distinct_dates(candidates.join(keys, keys.columns), self.date_column)
 
     def delete_where(self, condition: Column) -> None:
         """Delete the rows for which ``condition`` is true, rewriting only the dates that hold one."""
@@ -202,31 +243,46 @@ class Table:
             self.replace_dates(kept(self.read(dates)), dates)
 
     def _definition(self, like: DataFrame | None) -> str:
-        clauses = [f"({self.spec.schema or like.schema.toNullable().toDDL()}) USING parquet"]
+        clauses = [f"({self.spec.schema or like.schema.toNullable().toDDL()}) USING {self.spec.file_format}"]
+        options = [("partitionOverwriteMode", "dynamic"), *self.spec.options]
+        clauses.append(f"OPTIONS ({', '.join(f'{name} {quote_text(value)}' for name, value in options)})")
         if self.spec.partition_by:
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
             clauses.append(f"PARTITIONED BY ({', '.join(map(quote_name, self.spec.partition_by))})")
         if self.spec.comment:
             clauses.append(f"COMMENT {quote_text(self.spec.comment)}")
         return " ".join([*clauses, f"TBLPROPERTIES ('{OWNER_PROPERTY}' = 'true')"])
 
+    def _stored_definition(self) -> str:
+        statement = self.spark.sql(f"SHOW CREATE TABLE {self.name}").first()[0]
+        return statement[statement.index("(") :]
+
+    def _properties(self, name: str) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+
     def _require_own(self) -> None:
         """Refuse a table made elsewhere: without the overwrite option, replacing one date would replace them all."""
         if self._known_as_own:
             return
-        if OWNER_PROPERTY not in dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()):
+        if OWNER_PROPERTY not in self._properties(self.name):
             raise ForeignTable(f"{self.name} was not created by tillhouse, so no row of it is removed.")
         self._known_as_own = True
 
     def _swap_in(self, rows: DataFrame, definition: str) -> None:
-        self._require_own()
-        self.spark.sql(f"DROP TABLE IF EXISTS {self._incoming}")
-        create_table(self.spark, self.database, INCOMING_PREFIX + self.spec.name, definition)
+        self._open_incoming(definition)
         try:
             self._insert(self._incoming, rows)
         except Exception:
             self.spark.sql(f"DROP TABLE {self._incoming}")
             raise
+        self._adopt_incoming()
+
+    def _open_incoming(self, definition: str) -> None:
+        self._require_own()
+        self.spark.sql(f"DROP TABLE IF EXISTS {self._incoming}")
+        self.spark.sql(f"CREATE TABLE {self._incoming} {definition}")
+
+    def _adopt_incoming(self) -> None:
+        self._require_own()
         self.spark.sql(f"DROP TABLE {self.name} PURGE")
         self.spark.sql(f"ALTER TABLE {self._incoming} RENAME TO {self.name}")
 
@@ -245,16 +301,16 @@ class Table:
         if not self.spec.cluster_by:
             return rows
         order = [*self.spec.partition_by, *self.spec.cluster_by]
-        ranged = rows.withColumn("_scatter", scatter(rows)).repartitionByRange(*order, "_scatter")
+        ranged = with_scatter(rows, "_scatter").repartitionByRange(*order, "_scatter")
         return ranged.drop("_scatter").sortWithinPartitions(*order)
 
     def _among(self, dates: Collection[date]) -> str:
         literals = ", ".join(f"DATE '{day}'" for day in dates)
         return f"{quote_name(self.date_column)} IN ({literals})" if dates else "false"
 
-    def _files(self, dates: Collection[date]) -> set[str]:
-        return set(self.read(dates).inputFiles()) if dates else set()
-
-    def _date_of_file(self, path: str) -> date:
-        folder = path.split("/")[-1 - len(self.spec.partition_by)]
-        return date.fromisoformat(folder.partition("=")[2])
+    def _dates_in(self, rows: DataFrame, dates: set[date]) -> set[date]:
+        """Those of ``dates`` that ``rows`` fall into. For a single date the first row settles it."""
+        among = rows.select(self.date_column).where(self._among(dates))
+        if len(dates) > 1:
+            return set(distinct_dates(among, self.date_column))
+        return dates if dates and not among.isEmpty() else set()

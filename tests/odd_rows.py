@@ -36,6 +36,8 @@ def archive(files: dict[str, list[str]]) -> list[tuple]:
 SALES = [
     *(sale(2, text) for text in ("6-2-2011", "02-30-2011", "2-29-2024", "01-01-0000", "1-1-0001", "12-31-9999")),
     *(sale(3, text) for text in (None, "", " 07-01-2023", "07-01-2023\n", "7-1-23", "٧-١-٢٠٢٣", "10-10-1582")),
+    *(sale(9, text) for text in ("7/1/2023", "13/1/2023", "2023-7-01", "2023-02-30", "0000-1-1", "7/1/2023\n")),
+    *(sale(9, f"07-01-2023 {time}", product=None) for time in ("9:5", "23:59:59", "24:00", "9", " 9:05", "9:05 ")),
     *(sale(4, amt=amount) for amount in (NAN, NAN, INF, -INF, None, 0.0, -0.0, -5.0)),
     sale(4, amt=NAN, arrived=TODAY),
     sale(),
@@ -76,6 +78,7 @@ EVENTS = [
     event(4, long=None, lat=91.0),
     *(event(4, town_name=name, provider=None, activity=None) for name in (None, "b", "B")),
     *[event(5, long=value, lat=0.0) for value in (179.99, -179.99, -179.98, -179.9)] * 5,
+    *(event(6, long=long, lat=lat, town_name=" ") for long, lat in ((-180.0, 0.0), (899.0, 89.9), (-102.5, -60.0))),
     (None,) * 10 + (TODAY,),
 ]
 
@@ -109,6 +112,8 @@ EXTRACTS = [
     (2, "Di", ",Oz", 30, "", TODAY, TODAY),
     (2, "Di", "Oz", 29, "", TODAY, TODAY),
     (3, "Ed", "Yu", 50, "Cook", date(2023, 9, 8), date(2023, 9, 8)),
+    (4, ' "Fay";', "#\\;\x00", -1, "a,b\\\u2028", date(2023, 9, 8), date(2023, 9, 8)),
+    (5, "Two\nlines", "Yu\r", 50, " ", date(2023, 9, 8), date(2023, 9, 8)),
     (None, "No", "Number", 1, None, date(2023, 9, 6), date(2023, 9, 6)),
     (None, None, None, None, None, TODAY, TODAY),
 ]
@@ -125,6 +130,9 @@ ODD_ROWS = {
         {
             "odd/a b+c%20=é.csv": ['+01.50,,-1,1e3,"a,""b""","",12" pipe, x ,', "", "  ", ',,"","",,,,,'],
             "odd/_blank": ["", " "],
+            "odd/marked": ["\ufeff1,x,1,1,,,,,", "\ufffe=2,x,1,1,,,,,", "3,x,1,1,,,,,"],
+            "odd/unfinished._COPYING_": ["4,x,1,1,,,,,"],
+            "deep/" * 900 + "name": ["5,x,1,1,,,,,"],
             "odd/bad": ["1,x,1,NaN,,,,,", '1,"x"y,1,1,,,,,', "\t", "1,x,9223372036854775808,1,,,,,"],
         }
     ),
@@ -146,6 +154,11 @@ ODD_ROWS = {
     "online_lines": archive(
         {
             "odd/sparse": ["{}", ' {"products": [null, {}], "CustomerID": "x", "a.b": {"c": [[1.5]]}} ', ""],
+            "odd/newer": [
+                '{"gift": 1, "coupon": {"code": 7, "rate": 12345678901234567890123}, "products": [{"qty": 2.0}, null]}',
+                '{"gift": false, "coupon": {"code": "", "rate": "0.5"}, "products": [{"qty": -3}, {"qty": "4"}]}',
+                '{"coupon": [{"rate": 1}], "products": [{"qty": 9223372036854775808, "Qty": 1}]}',
+            ],
             "odd/bad": ['{"customerid": 1} {}', "[]", '{"customerid": 1.0}', '{"products": [{"productid": 7}]}'],
         }
     ),

@@ -10,16 +10,17 @@ from datetime import date
 
 import pytest
 
-from tests.compare import assert_same_rows
-from tests.odd_rows import CUSTOMER_HEADER, archive
-from tillhouse.reports.files import json_members
+from tests.compare import assert_same_rows, rows_of
+from tests.odd_rows import CUSTOMER_HEADER, ODD_ROWS, archive
+from tillhouse.reports.files import bad_lines, file_audit, json_members
 from tillhouse.scratch import Scratch
 from tillhouse.session import local_rows
 from tillhouse.sources import feeds
 from tillhouse.sources.archive import judge_archive, restore_files
-from tillhouse.sources.csv import PositionalCsv
+from tillhouse.sources.csv import NamedCsv, PositionalCsv
 from tillhouse.sources.dataset import ARCHIVE_SCHEMA
-from tillhouse.sources.files import read_files
+from tillhouse.sources.files import read_files, register_files
+from tillhouse.sources.layout import Feed
 
 JSON_LINES = {
     '{"customerid": 1, "products": [{"productid": "a\\u00e9\\n"}, null]}': None,
@@ -157,41 +158,86 @@ def test_each_file_gets_its_own_verdict(check, tmp_path):
     assert_same_rows(checked.rows(), [(1, "A", "B", 1, "C"), (4, "A", "B", 1, "C")])
 
 
-def test_added_csv_fields_become_typed_columns(check, tmp_path):
-    (tmp_path / "second.csv.gz").write_bytes(gzip.compress(b"signal,txnno,TXNNO,seen at\n-7.5,2,x,03:04:05\n"))
-    rows = check(feeds.EVENTS, {"first": ["txnno,signal,since,zip", "1,-80,2022-05-01,00123"]}).rows()
-    added = {"TXNNO_": "string", "seen_at": "string", "signal": "double", "since": "date", "zip": "bigint"}
-    assert dict(rows.dtypes[10:]) == added
-    expected = [(1, None, None, -80.0, date(2022, 5, 1), 123), (2, "x", "03:04:05", -7.5, None, None)]
-    assert_same_rows(rows.select("txnno", *added), expected)
+def test_hidden_files_get_a_verdict_and_are_not_loaded(check, tmp_path):
+    (tmp_path / "below").mkdir()
+    names = ["_first", "below/.sec ond", "third._COPYING_"]
+    checked = check(feeds.CONSUMERS, dict.fromkeys([*names, "_SUCCESS", "plain"], [CUSTOMER_HEADER, "1,A,B,1,C"]))
+    verdicts = dict.fromkeys(names, "hidden") | {"plain": "accepted"}
+    assert_same_rows(checked.files().select("uri", "status"), [(f"file:{tmp_path}/{n}", verdicts[n]) for n in verdicts])
+    assert checked.rows().count() == 1
 
 
-def test_too_many_added_csv_fields_stay_in_a_map(check, monkeypatch):
-    monkeypatch.setattr("tillhouse.sources.csv.MAX_ADDED_COLUMNS", 1)
-    rows = check(feeds.EVENTS, {"wide": ["a,txnno,b", "x,1,y"]}).rows()
-    assert rows.select("txnno", "added_fields").collect() == [(1, {"a": "x", "b": "y"})]
+@pytest.mark.parametrize("delimiter", [";", "|", "\t", "]", "-"])
+def test_rows_are_written_and_read_with_any_delimiter(spark, check, delimiter):
+    layout = PositionalCsv("whole bigint, words string, day date", has_header=True, delimiter=delimiter)
+    rows = [(-1, f'a{delimiter}"b", c', date(1, 2, 3)), (None, "", None), (None, None, None), (2, " \\ ", None)]
+    lines = [line for (line,) in rows_of(local_rows(spark, rows, layout.ddl).select(layout.write_line()))]
+    files = {"written": [layout.header(), *lines]}
+    assert_same_rows(check(Feed("positional", layout), files).rows(), rows)
+    assert_same_rows(check(Feed("named", NamedCsv(layout.ddl, delimiter)), files).rows().drop("added_fields"), rows)
 
 
-def test_added_json_members_come_from_accepted_files_only(check):
+def test_added_csv_fields_keep_their_types_however_many_there_are(check, namespace, tmp_path):
+    (tmp_path / "second.csv.gz").write_bytes(gzip.compress(b"signal,txnno,TXNNO,seen at\n-7.5,2,x,03:04:05\n"))
+    wide = ["txnno," + ",".join(f"f{number}" for number in range(1001)), "3," + ",".join(map(str, range(1001)))]
+    table = namespace.table("events")
+    table.replace(check(feeds.EVENTS, {"first": ["txnno,signal,since,zip", "1,-80,2022-05-01,00123"], "wide": wide}).rows())
+    added = table.read().selectExpr("txnno", "explode(added_fields)")
+    expected = [
+        (1, "signal", "DOUBLE", "-80.0"),
+        (1, "since", "DATE", "2022-05-01"),
+        (1, "zip", "BIGINT", "123"),
+        (2, "signal", "DOUBLE", "-7.5"),
+        (2, "TXNNO", "STRING", "x"),
+        (2, "seen at", "STRING", "03:04:05"),
+        *((3, f"f{number}", "BIGINT", str(number)) for number in range(1001)),
+    ]
+    assert_same_rows(added.selectExpr("txnno", "key", "schema_of_variant(value)", "value::string"), expected)
+
+
+def test_added_json_members_are_stored_exactly_and_do_not_widen_the_table(check, namespace):
+    deep = "[" * 600 + "]" * 600
+    members = [("CustomerId", "true"), ("n", "9007199254740993"), ("n", "1" * 23), ("n", '["x"]'), ("deep", deep)]
+    members += [(f"key {number}", '{"rate":0.5}') for number in range(1500)]
     files = {
-        "accepted": [
-            '{"customerid": 1, "CustomerId": true, "coupon": {"rate": 1}, "mixed": 1, "products": [{"qty": 2}]}',
-            '{"coupon": {"rate": 0.5, "OBJECT<": {}}, "mixed": ["x"]}',
-        ],
-        "refused": ['{"unseen": 1, "products": [{"qty": 2.5}]}', "broken"],
+        "accepted": [*(f'{{"{name}": {value}}}' for name, value in members), '{"customerid": 1, "products": [{"qty": 2}, null]}'],
+        "refused": ['{"unseen": 1}', f'{{"customerid": {deep}}}'],
     }
-    rows = check(feeds.ORDERS, files).rows()
-    assert rows.columns == ["customerid", "products", "CustomerId_", "coupon", "mixed"]
-    added = rows.selectExpr("customerid", "CustomerId_", "products[0].qty", "coupon.rate", "coupon.OBJECT_", "mixed")
-    assert [kind for _, kind in added.dtypes] == ["bigint", "boolean", "bigint", "double", "string", "string"]
-    assert_same_rows(added, [(1, True, 2, 1.0, None, "1"), (None, None, None, 0.5, "{}", '["x"]')])
+    table = namespace.table("orders")
+    table.replace(check(feeds.ORDERS, files).rows())
+    rows = table.read()
+    assert rows.columns == ["customerid", "products", "added_members"]
+    assert_same_rows(rows.selectExpr("explode(added_members)").selectExpr("key", "to_json(value)"), members)
+    nested = rows.where("customerid = 1").selectExpr("products[0].added_members.qty::int", "products[1] IS NULL")
+    assert_same_rows(nested, [(2, True)])
+
+
+def test_a_view_reads_and_judges_the_files_themselves_whenever_it_is_queried(spark, tmp_path):
+    first, second = tmp_path / "c_20230901", tmp_path / "c_20230902"
+    first.write_text("1,A,B,1,C\n1,A,B,1,C\nbad\n")
+    register_files(spark, "inbox", str(tmp_path), feeds.DAILY_CUSTOMERS)
+    assert spark.table("inbox").inputFiles() == [first.as_uri()]
+    assert_same_rows(spark.sql("SELECT custno, datadt FROM inbox"), [(1, date(2023, 9, 1))])
+    first.write_text(first.read_text() + "bad\nbad\n")
+    second.write_text(f"{CUSTOMER_HEADER}\n2,A,B,1,C\n")
+    spark.sql("REFRESH TABLE inbox")
+    assert_same_rows(spark.sql("SELECT custno, datadt FROM inbox"), [(2, date(2023, 9, 2))])
+
+
+def test_audit_and_loader_agree_on_byte_order_marks_and_awkward_names(spark, tmp_path):
+    lines = local_rows(spark, ODD_ROWS["pos_lines"], ARCHIVE_SCHEMA)
+    with Scratch(spark) as scratch:
+        checked = read_files(spark, restore_files(lines, str(tmp_path)), feeds.SALES, scratch)
+        assert_same_rows(checked.files(), rows_of(file_audit(lines, feeds.SALES).drop("first_bad_line")))
+        assert_same_rows(checked.bad_lines(), rows_of(bad_lines(lines, feeds.SALES)))
+        assert ("odd/marked", 1, 2, "refused") in rows_of(checked.files())
 
 
 def test_a_file_restored_in_parts_reads_as_one(spark, configure, tmp_path):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     lines = ["", "dt,txnno", *(f"2022-05-01,{number}" for number in range(100)), "bad"]
     restore_files(local_rows(spark, reversed(archive({"a/b c": lines})), ARCHIVE_SCHEMA), str(tmp_path))
-    assert len(list(tmp_path.glob("*/part-*"))) > 1
+    assert len(list(tmp_path.glob("*/part-*"))) > 2
     with Scratch(spark) as scratch:
         checked = read_files(spark, str(tmp_path), feeds.EVENTS, scratch)
         assert_same_rows(checked.files(), [("a/b c", 100, 1, "refused")])

@@ -1,18 +1,26 @@
-"""What the waiting files hold, before anything is loaded. All reports take archives of lines."""
+"""What the waiting files hold, before anything is loaded. All reports but one take archives of lines."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.cleansing.customers import curated_extract
+from tillhouse.functions.values import inferred_type
 from tillhouse.operators.reshape import union_all, with_column_once
 from tillhouse.scratch import Scratch
 from tillhouse.sources.archive import file_headers, filled_lines, judge_archive, lines_below
-from tillhouse.sources.csv import inferred_type, split_fields, unquote
+from tillhouse.sources.csv import split_fields, unquote
 from tillhouse.sources.json import parse_objects
 from tillhouse.sources.layout import Feed
 
 
+def waiting_customers(waiting: DataFrame) -> DataFrame:
+    """Rows and customers per business date and profession, from a view that ``register_files`` put on an inbox."""
+    groups = curated_extract(waiting).groupBy("datadt", "profession")
+    return groups.agg(F.count("*").alias("row_count"), F.count_distinct("custno").alias("customer_count"))
+
+
 def file_audit(archive: DataFrame, feed: Feed) -> DataFrame:
     """Per file: its good and bad data lines, the first bad one, and whether a load would accept it."""
     judged = judge_archive(archive, feed.layout).select("uri", "line_no", "fault")

@@ -12,12 +12,15 @@ from tillhouse.functions.text import is_blank
 from tillhouse.operators.joins import lookup
 from tillhouse.scratch import stage
 from tillhouse.sources.layout import Layout
+from tillhouse.sources.parts import FOLDER, NAMES, escaped, file_digest, name_line
 
 
 def restore_files(archive: DataFrame, folder: str) -> str:
-    """Add the archived files to ``folder`` and return it. Several tasks write a large file, as ordered parts."""
-    ordered = archive.repartitionByRange("uri", "line_no").sortWithinPartitions("uri", "line_no")
-    ordered.select("uri", "line").write.mode("append").partitionBy("uri").text(folder)
+    """Add the archived files to ``folder``, in the form that ``parts`` describes, and return it."""
+    lines = archive.repartitionByRange("uri", "line_no").select(file_digest("uri"), "line_no", escaped("line"))
+    names = archive.select("uri").distinct().select(F.lit(NAMES), F.lit(0), name_line("uri"))
+    ordered = lines.union(names).toDF(FOLDER, "line_no", "line").sortWithinPartitions(FOLDER, "line_no")
+    ordered.drop("line_no").write.mode("append").partitionBy(FOLDER).text(folder)
     return folder
 
 
@@ -42,9 +45,9 @@ def lines_below(archive: DataFrame, headers: DataFrame) -> DataFrame:
 
 
 def judge_archive(archive: DataFrame, layout: Layout) -> DataFrame:
-    """``uri``, ``line_no``, ``line`` and ``fault`` of every data line."""
+    """``uri``, ``line_no``, ``line``, ``record`` and ``fault`` of every data line."""
     if layout.has_header:
         lines = lines_below(archive, file_headers(archive, layout.read_header(F.col("line"))))
     else:
         lines = filled_lines(archive)
-    return layout.judge(lines).select("uri", "line_no", "line", F.explode(F.array("fault")).alias("fault"))
+    return layout.judge(lines).select("uri", "line_no", "line", "record", F.explode(F.array("fault")).alias("fault"))

@@ -7,31 +7,30 @@ that, so files are read as text and their lines are split and typed by the expre
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StringType
 
-from tillhouse.functions.dates import is_time_of_day, parse_iso_date
-from tillhouse.functions.numbers import is_finite
 from tillhouse.functions.text import matches
+from tillhouse.functions.values import STORED_TYPES, first_type, fitting_types, parse_value
+from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import with_column_once
-from tillhouse.sources.layout import Layout, column_names
-
-# The quantifiers are possessive, so that a long field neither backtracks nor overflows the stack.
-FIELD = r'"[^"]*+(?:""[^"]*+)*+"|(?!")[^,]*+'
-
-# How the numeric types may be written.
-INTEGER = r"[+-]?[0-9]+"
-DECIMAL = r"[+-]?[0-9]{1,29}(?:\.[0-9]{1,9})?"
-FLOAT = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]+)?"
-
-INFERRED_TYPES = ("bigint", "double", "date", "time")
-MAX_ADDED_COLUMNS = 1000
+from tillhouse.scratch import stage
+from tillhouse.sources.layout import BROKEN_QUOTING, Layout
 
 
-def split_fields(line: Column) -> Column:
+def split_fields(line: Column, delimiter: str = ",") -> Column:
     """The fields of a line, still in their quotes; null if its quoting is broken."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(matches(line, f"(?:{FIELD})(?:,(?:{FIELD}))*+"), quoted)
+    if len(delimiter) != 1 or delimiter in '"\r\n':
+        raise ValueError(f"{delimiter!r} is not a single character that can separate fields.")
+    mark = delimiter if delimiter in ",;\t" else f"\\x{{{ord(delimiter):x}}}"
+    # The quantifiers are possessive, so that a long field neither backtracks nor overflows the stack.
+    field = f'"[^"]*+(?:""[^"]*+)*+"|(?!")[^{mark}]*+'
+    quoted = F.regexp_extract_all(F.concat(line, F.lit(delimiter)), F.lit(f"({field}){mark}"))
+    is_sound = matches(line, f"(?:{field})(?:{mark}(?:{field}))*+")
+    return F.when(~line.contains('"'), F.split(line, mark)).when(is_sound, quoted)
 
 
 def unquote(field: Column) -> Column:
@@ -40,57 +39,56 @@ def unquote(field: Column) -> Column:
     return F.when(field.startswith('"'), inner).when(field != "", field)
 
 
-def parse_value(text: Column, type_name: str) -> Column:
-    """``text`` as a value of the named type, or null if it does not fit. Nothing is trimmed."""
-    match type_name:
-        case "string":
-            return text
-        case "bigint":
-            return F.when(matches(text, INTEGER), text).try_cast(type_name)
-        case "decimal(38,9)":
-            return F.when(matches(text, DECIMAL), text).try_cast(type_name)
-        case "double":
-            number = F.when(matches(text, FLOAT), text).try_cast(type_name)
-            return F.when(is_finite(number), number)
-        case "date":
-            return parse_iso_date(text)
-        case "time":
-            return F.when(is_time_of_day(text), text)
-    raise ValueError(f"CSV fields cannot have the type {type_name}.")
-
-
-def inferred_type(text: Column) -> Column:
-    """Aggregate: the first of ``INFERRED_TYPES`` that all non-empty values fit; else, or without any, string."""
-    choices = [
-        F.when(F.bool_and(F.when(text != "", parse_value(text, name).isNotNull())), name) for name in INFERRED_TYPES
-    ]
-    return F.coalesce(*choices, F.lit("string"))
-
-
 class PositionalCsv(Layout):
-    """CSV whose fields bind to the schema by position. A header is skipped whatever it says."""
+    """CSV whose fields bind to the schema by position. A header is skipped whatever it says.
+
+    With ``keep_line`` each row also holds the ``line`` that it was read from.
+    """
 
-    def __init__(self, schema: str, has_header: bool = False):
+    def __init__(self, schema: str, has_header: bool = False, delimiter: str = ",", keep_line: bool = False):
         super().__init__(schema)
         self.has_header = has_header
+        self.delimiter = delimiter
+        self.keep_line = keep_line
 
     def judge(self, lines: DataFrame) -> DataFrame:
         places = {name: place for place, name in enumerate(self.schema.names)}
-        return _judge_fields(self, lines, len(places), places)
+        return _judge_fields(self, lines, len(places), places, *([F.col("line")] if self.keep_line else []))
 
-    def to_rows(self, records: DataFrame) -> DataFrame:
-        return records.select("record.*")
+    def header(self) -> str:
+        """The line that names the fields."""
+        return self.delimiter.join(self.schema.names)
+
+    def can_write(self) -> Column:
+        """Whether a line can hold a row: no text has a line break, and no date is outside the years 1 to 9999."""
+        texts = [F.col(field.name).rlike(r"[\r\n]") for field in self.schema if field.dataType == StringType()]
+        days = [~F.year(field.name).between(1, date.max.year) for field in self.schema if field.dataType == DateType()]
+        return ~F.array_contains(F.array(F.lit(False), *texts, *days), True).eqNullSafe(True)
+
+    def write_line(self) -> Column:
+        """The line that is read as this row. Text is quoted only if it is empty or has a quote or the delimiter."""
+
+        def quoted_if_needed(text: Column) -> Column:
+            quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+            return F.when((text == "") | text.contains('"') | text.contains(self.delimiter), quoted).otherwise(text)
+
+        fields = [quoted_if_needed(F.col(name).cast("string")) for name in self.schema.names]
+        return F.array_join(F.array(*fields), self.delimiter, "")
 
 
 class NamedCsv(Layout):
     """CSV whose fields bind by the exact names in each file's own header; of a repeated name the last counts.
 
-    A file may reorder or lack declared fields. Fields that it adds become columns too, with types inferred
-    from all their values. Times of day stay text.
+    A file may reorder or lack declared fields. Fields that it adds are stored by name in the map ``added_fields``,
+    however many there are. Each is a variant of the type that all values of that name fit. Times of day stay text.
     """
 
     has_header = True
 
+    def __init__(self, schema: str, delimiter: str = ","):
+        super().__init__(schema)
+        self.delimiter = delimiter
+
     def read_header(self, line: Column) -> Column:
         declared = self.schema.names
 
@@ -109,7 +107,7 @@ class NamedCsv(Layout):
         def name_of(field: Column, place: Column) -> Column:
             return F.coalesce(F.nullif(unquote(field), F.lit("")), F.format_string("column_%d", place + 1))
 
-        return F.transform(F.array(F.transform(split_fields(line), name_of)), describe)[0]
+        return F.transform(F.array(F.transform(split_fields(line, self.delimiter), name_of)), describe)[0]
 
     def judge(self, lines: DataFrame) -> DataFrame:
         places = {name: F.get("header.places", number) for number, name in enumerate(self.schema.names)}
@@ -118,30 +116,65 @@ class NamedCsv(Layout):
         return _judge_fields(self, lines, F.col("header.width"), places, added)
 
     def to_rows(self, records: DataFrame) -> DataFrame:
-        """More than ``MAX_ADDED_COLUMNS`` added fields stay together, as text, in the map ``added_fields``."""
-        rows = records.select("record.*")
-        types = rows.select(F.explode("added_fields")).groupBy("key").agg(inferred_type(F.col("value")))
-        added = dict(sorted(types.limit(MAX_ADDED_COLUMNS + 1).collect()))
-        if len(added) > MAX_ADDED_COLUMNS:
-            return rows
-        declared = self.schema.names
-        values = [parse_value(F.try_element_at("added_fields", F.lit(name)), added[name]) for name in added]
-        return rows.select(*declared, *values).toDF(*declared, *column_names(added, declared))
+        """The types are found in one pass, and joined to the rows once for each list of added names."""
+        rows = records.select("record.*").withColumn("_names", F.xxhash64(F.map_keys("added_fields")))
+        texts = rows.select("_names", F.posexplode("added_fields")).groupBy("_names", "pos", "key")
+        per_header = texts.agg(F.bit_and(fitting_types(F.col("value"), STORED_TYPES)).alias("fitting"))
+        overall = first_type(F.bit_and("fitting").over(Window.partitionBy("key")), STORED_TYPES)
+        in_order = F.sort_array(F.collect_list(F.struct("pos", "type")))["type"]
+        types = stage(per_header.withColumn("type", overall).groupBy("_names").agg(in_order.alias("_types")))
+
+        def typed(text: Column, type_name: Column) -> Column:
+            forms = {name: parse_value(text, name).cast("variant") for name in (*STORED_TYPES, "string")}
+            return F.coalesce(*(F.when(type_name == name, value) for name, value in forms.items()))
+
+        values = F.zip_with(F.map_values("added_fields"), F.coalesce("_types", F.array()), typed)
+        added = F.map_from_arrays(F.map_keys("added_fields"), values).alias("added_fields")
+        return lookup(rows, types, ["_names"]).select(*self.schema.names, added)
+
+
+class UndeclaredCsv(Layout):
+    """CSV of which nothing is known beforehand. A record is its ``fields`` as text, and its header's ``layout``."""
+
+    has_header = needs_header = True
+
+    def __init__(self, delimiter: str = ","):
+        super().__init__("fields array<string>, layout string")
+        self.delimiter = delimiter
+
+    def read_header(self, line: Column) -> Column:
+        layout = F.concat(F.lit("layout_"), F.left(F.sha2(line, 256), F.lit(24)))
+        width = F.array_size(split_fields(line, self.delimiter))
+        return F.struct(line.alias("text"), width.alias("width"), layout.alias("layout"))
+
+    def judge(self, lines: DataFrame) -> DataFrame:
+        split = with_column_once(lines, "_fields", split_fields(F.col("line"), self.delimiter))
+        fault = _shape_fault(F.col("header.width")).when(F.col("line") == F.col("header.text"), "repeated_header")
+        record = F.struct(F.transform("_fields", unquote).alias("fields"), "header.layout")
+        return split.select(*lines.columns, fault.alias("fault"), record.alias("record"))
+
+
+def _shape_fault(width: Column | int) -> Column:
+    right_count = F.array_size("_fields") == width
+    return F.when(right_count.isNull(), BROKEN_QUOTING).when(~right_count, "field_count")
 
 
 def _judge_fields(
-    layout: Layout, lines: DataFrame, width: Column | int, places: dict[str, Column | int], *extras: Column
+    layout: PositionalCsv | NamedCsv,
+    lines: DataFrame,
+    width: Column | int,
+    places: dict[str, Column | int],
+    *extras: Column,
 ) -> DataFrame:
     """Split, unquote and type the fields in three steps, so that each is computed once per line."""
     types = {field.name: field.dataType.simpleString() for field in layout.schema}
     texts = {name: F.col(f"_text_{name}") for name in types}
-    split = with_column_once(lines, "_fields", split_fields(F.col("line")))
+    split = with_column_once(lines, "_fields", split_fields(F.col("line"), layout.delimiter))
     unquoted = split.withColumns({f"_text_{name}": unquote(F.get("_fields", places[name])) for name in types})
     typed = unquoted.withColumns({f"_value_{name}": parse_value(texts[name], types[name]) for name in types})
 
     misfits = [F.isnull(f"_value_{name}") & (texts[name] != "") for name in types if types[name] != "string"]
-    right_count = F.array_size("_fields") == width
-    fault = F.when(right_count.isNull(), "quoting").when(~right_count, "field_count")
+    fault = _shape_fault(width)
     for misfit in misfits:
         fault = fault.when(misfit, "type")
     record = F.struct(*(F.col(f"_value_{name}").alias(name) for name in types), *extras)

@@ -3,27 +3,33 @@
 A large file is read in splits by many tasks. Whatever concerns a whole file, namely its header, its line
 numbers and its count of bad lines, is worked out from one summary row per split, so lines are never shuffled.
 
-A folder named ``uri=<name>`` stands for the one file ``<name>``, in parts that follow each other by name.
+A byte-order mark at the start of a delivered file is no part of its first line. A file may also come in ``parts``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.errors import DirtyInput
+from tillhouse.filesystem import FileSystem
+from tillhouse.functions.dates import file_business_date
 from tillhouse.functions.text import is_blank
 from tillhouse.operators.skew import broadcast_summary
 from tillhouse.scratch import Scratch
 from tillhouse.session import local_rows
-from tillhouse.sources.layout import ACCEPTED, Feed
+from tillhouse.sources.layout import ACCEPTED, BROKEN_QUOTING, HIDDEN, REFUSED, Feed
+from tillhouse.sources.parts import NAMES, file_digest, folder_digest, line_and_name
 
 Paths = str | Sequence[str]
 SPLIT = ["path", "offset"]
 
+# A stream's batch reads files of about this size in all, which keeps its tasks to a few thousand.
+BATCH_BYTES = 256 * 2**30
+
 
 @dataclass(frozen=True)
 class CheckedFiles:
@@ -32,6 +38,7 @@ class CheckedFiles:
     feed: Feed
     _lines: DataFrame
     _splits: DataFrame
+    _splits_to_join: DataFrame
 
     def files(self) -> DataFrame:
         """``uri``, ``good_lines``, ``bad_lines`` and ``status`` of every file."""
@@ -40,14 +47,19 @@ class CheckedFiles:
     def bad_lines(self) -> DataFrame:
         """``uri``, ``line_no``, ``reason`` and ``line`` of every bad line, also those of accepted files."""
         line_no = F.col("line_shift") + F.col("seq")
-        bad = self._data_lines(self._splits).where("fault IS NOT NULL")
+        bad = self._data_lines(self._splits_to_join).where("fault IS NOT NULL")
         return bad.select("uri", line_no.alias("line_no"), F.col("fault").alias("reason"), "line")
 
     def records(self, **from_uri: Column) -> DataFrame:
         """``uri`` and ``record`` of the good lines of accepted files, with columns that are computed once per file."""
-        accepted = self._splits.where(F.col("status") == ACCEPTED).withColumns(from_uri)
+        accepted = self._splits_to_join.where(F.col("status") == ACCEPTED).withColumns(from_uri)
         return self._data_lines(accepted).where("fault IS NULL").select("uri", "record", *from_uri)
 
+    def headers(self) -> DataFrame:
+        """``uri``, ``record`` and, if it would be a bad data line, the ``line`` of the header of each accepted file."""
+        accepted = self._splits_to_join.where(F.col("status") == ACCEPTED)
+        return self._lines.join(accepted, SPLIT).where("seq = header_seq").select("uri", "record", "line")
+
     def rows(self) -> DataFrame:
         """The rows to load."""
         return self.feed.layout.to_rows(self.records())
@@ -59,92 +71,132 @@ class CheckedFiles:
             raise DirtyInput(f"{count} file(s) of {self.feed.name} cannot be loaded, the first being {first}.")
 
     def _data_lines(self, splits: DataFrame) -> DataFrame:
-        return self._lines.where("filled").join(broadcast_summary(splits), SPLIT).where("NOT seq <=> header_seq")
+        return self._lines.where("filled").join(splits, SPLIT).where("NOT seq <=> header_seq")
 
 
 def read_files(spark: SparkSession, paths: Paths, feed: Feed, scratch: Scratch) -> CheckedFiles:
-    """Check all files at ``paths``, which may be files, folders or patterns on any storage Spark can open."""
-    text = spark.read.text([paths] if isinstance(paths, str) else list(paths), recursiveFileLookup=True)
-    return check_lines(located_lines(text), feed, scratch, text.inputFiles())
+    """Check all files at ``paths``, which may be files, folders or patterns on any storage Spark can open.
+
+    A file whose name starts with ``_`` or ``.``, or marks an unfinished upload, gets the verdict ``hidden``.
+    """
+    text = _scan(spark, paths)
+    hidden = [path for pattern in _listed(paths) for path in FileSystem(spark, pattern).hidden_files(pattern)]
+    listing = [*((path, False) for path in text.inputFiles()), *((path, True) for path in hidden)]
+    return check_lines(located_lines(text), feed, scratch, listing)
 
 
 def register_files(spark: SparkSession, name: str, paths: Paths, feed: Feed) -> None:
-    """Create or replace the temporary view ``name`` over the accepted rows that the files at ``paths`` hold now."""
-    read_files(spark, paths, feed, Scratch(spark)).rows().createOrReplaceTempView(name)
+    """Create or replace the temporary view ``name`` over the files of a CSV feed, without reading or copying them.
 
+    Each query reads the files and judges them anew, and sees the good rows of the accepted ones with their ``uri``
+    and, if the feed is dated, ``datadt``. After files have changed, ``REFRESH TABLE`` renews the list of them.
+    """
+    lines = _judged_lines(located_lines(_scan(spark, paths)), feed, lambda headers: headers)
+    splits = _summarize_splits(lines, feed, ())
+    dates = {"datadt": file_business_date("uri")} if feed.dated else {}
+    records = CheckedFiles(feed, lines, splits, splits).records(**dates)
+    records.select("record.*", "uri", *dates).createOrReplaceTempView(name)
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of the files that appear in ``folder``, as a stream whose batches suit ``check_lines``."""
-    return located_lines(spark.readStream.text(folder, recursiveFileLookup=True))
+
+def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:
+    """The lines of the files that appear in ``folder``, in batches of whole files that suit ``check_lines``."""
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return located_lines(spark.readStream.options(**limit).text(folder, recursiveFileLookup=True))
 
 
 def located_lines(text: DataFrame) -> DataFrame:
     """Each ``line`` of a text scan with the ``path`` and byte ``offset`` of its split."""
-    return text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS offset", "value AS line")
+    placed = text.selectExpr("_metadata.file_path AS path", "_metadata.file_block_start AS offset", "value")
+    return placed.select(*SPLIT, *line_and_name(F.col("value"), F.col("path")))
+
+
+def check_lines(
+    lines: DataFrame, feed: Feed, scratch: Scratch, listing: Sequence[tuple[str, bool]] = ()
+) -> CheckedFiles:
+    """Parse ``located_lines`` once into ``scratch`` and judge their files.
+
+    ``listing`` holds paths, each with whether it is hidden, so that files without lines get a verdict too.
+    """
+    staged = scratch.stage(_judged_lines(lines, feed, lambda headers: broadcast_summary(scratch.stage(headers))))
+    splits = scratch.stage(_summarize_splits(staged, feed, listing))
+    return CheckedFiles(feed, staged, splits, broadcast_summary(splits))
+
+
+def _listed(paths: Paths) -> list[str]:
+    return [paths] if isinstance(paths, str) else list(paths)
 
 
-def check_lines(lines: DataFrame, feed: Feed, scratch: Scratch, listed: Sequence[str] = ()) -> CheckedFiles:
-    """Parse ``located_lines`` once into ``scratch`` and judge their files. ``listed`` adds files of zero bytes."""
+def _scan(spark: SparkSession, paths: Paths) -> DataFrame:
+    return spark.read.text(_listed(paths), recursiveFileLookup=True)
+
+
+def _judged_lines(lines: DataFrame, feed: Feed, prepare_headers: Callable[[DataFrame], DataFrame]) -> DataFrame:
     lines = lines.withColumns({"seq": F.monotonically_increasing_id(), "filled": ~is_blank("line")})
     header = feed.layout.read_header(F.col("line"))
     if header is not None:
-        headers = scratch.stage(_first_lines(lines).select("path", header.alias("header")))
-        lines = lines.join(broadcast_summary(headers), "path", "left")
+        lines = lines.join(prepare_headers(_first_lines(lines).select("path", header.alias("header"))), "path", "left")
     judged = feed.layout.judge(lines).withColumn("fault", F.when(F.col("filled"), F.col("fault")))
     bad_text = F.when(F.isnotnull("fault"), F.col("line")).alias("line")
-    staged = scratch.stage(judged.select(*SPLIT, "seq", "filled", "fault", "record", bad_text))
-    return CheckedFiles(feed, staged, scratch.stage(_summarize_splits(staged, feed, listed)))
+    return judged.select(*SPLIT, "name", "seq", "filled", "fault", "record", bad_text)
 
 
 def _first_lines(lines: DataFrame) -> DataFrame:
     """For each ``path``, the first non-blank ``line`` of the file it belongs to."""
     firsts = lines.where("filled").groupBy(*SPLIT).agg(F.min_by("line", "seq").alias("line"))
-    located = firsts.withColumn("uri", _uri(F.col("path")))
-    return located.select("uri", "path", F.first("line").over(_in_file_order()).alias("line")).distinct()
+    located = firsts.withColumn("file", _file_of(F.col("path")))
+    return located.select("file", "path", F.first("line").over(_in_file_order()).alias("line")).distinct()
 
 
-def _summarize_splits(staged: DataFrame, feed: Feed, listed: Sequence[str]) -> DataFrame:
-    without_lines = local_rows(staged.sparkSession, [(path,) for path in listed], "path string")
+def _summarize_splits(judged: DataFrame, feed: Feed, listing: Sequence[tuple[str, bool]]) -> DataFrame:
     splits = (
-        staged.select(*SPLIT, "seq", "filled", "fault")
-        .unionByName(without_lines, allowMissingColumns=True)
-        .groupBy(*SPLIT)
+        judged.select(*SPLIT, "name", "seq", "filled", "fault")
+        .unionByName(local_rows(judged.sparkSession, listing, "path string, hidden boolean"), allowMissingColumns=True)
+        .groupBy(*SPLIT, "name", "hidden")
         .agg(
-            F.count("seq").alias("lines"),
+            F.expr("count(seq) FILTER (WHERE name IS NULL)").alias("lines"),
             F.count_if("filled").alias("filled"),
             F.count("fault").alias("faults"),
             F.min("seq").alias("first_seq"),
             F.expr("min(seq) FILTER (WHERE filled)").alias("first_filled"),
             F.expr("min(seq) FILTER (WHERE fault IS NOT NULL)").alias("first_fault"),
+            F.expr(f"min(seq) FILTER (WHERE fault = '{BROKEN_QUOTING}')").alias("first_broken"),
         )
-        .withColumn("uri", _uri(F.col("path")))
+        .withColumn("file", F.coalesce(file_digest("name"), _file_of(F.col("path"))))
     )
-    so_far, whole_file = _in_file_order(), Window.partitionBy("uri")
+    so_far, whole_file = _in_file_order(), Window.partitionBy("file")
     holds_header = F.lit(feed.layout.has_header) & (F.sum("filled").over(so_far) == F.col("filled"))
     placed = splits.withColumns(
         {
             "header_seq": F.when(holds_header, F.col("first_filled")),
             "line_shift": F.sum("lines").over(so_far) - F.expr("lines + first_seq - 1"),
-            "opens_file": F.row_number().over(so_far) == 1,
+            "opens_file": (F.row_number().over(so_far) == 1) & (F.col("file") != NAMES),
         }
     )
     data_lines = F.sum(F.expr("filled - int(header_seq IS NOT NULL)")).over(whole_file)
     bad_lines = F.sum(F.expr("faults - if(header_seq = first_fault, 1, 0)")).over(whole_file)
-    counted = placed.withColumns({"good_lines": data_lines - bad_lines, "bad_lines": bad_lines})
-    status = feed.status(F.col("uri"), F.col("bad_lines")).alias("status")
-    return counted.select(*SPLIT, "uri", "header_seq", "line_shift", "opens_file", "good_lines", "bad_lines", status)
+    counted = placed.withColumns(
+        {
+            "uri": F.coalesce(F.max("name").over(whole_file), "file"),
+            "good_lines": data_lines - bad_lines,
+            "bad_lines": bad_lines,
+            "headed": F.count(F.nullif("header_seq", "first_broken")).over(whole_file) > 0,
+        }
+    )
+    status = (
+        F.when(F.col("hidden"), HIDDEN)
+        .when(F.lit(feed.layout.needs_header) & ~F.col("headed"), REFUSED)
+        .otherwise(feed.status(F.col("uri"), F.col("bad_lines")))
+    )
+    facts = ("uri", "header_seq", "line_shift", "opens_file", "good_lines", "bad_lines")
+    return counted.select(*SPLIT, *facts, status.alias("status"))
 
 
 def _in_file_order() -> WindowSpec:
-    ordered = Window.partitionBy("uri").orderBy(F.length("path"), *SPLIT)
+    ordered = Window.partitionBy("file").orderBy(F.length("path"), *SPLIT)
     return ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def _uri(path: Column) -> Column:
-    """The name of the file that ``path`` is, or is a part of. Spark reports paths percent-encoded."""
-
-    def decoded(text: Column) -> Column:
-        return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-    folder = F.nullif(F.regexp_extract(path, "/uri=([^/]+)/[^/]+$", 1), F.lit(""))
-    return F.coalesce(decoded(decoded(folder)), decoded(F.regexp_replace(path, ":///", ":/")))
+def _file_of(path: Column) -> Column:
+    """The digest of the file that ``path`` is a part of, or else its own name. Spark reports paths percent-encoded."""
+    plain = F.regexp_replace(path, ":///", ":/")
+    return F.coalesce(folder_digest(path), F.try_url_decode(F.replace(plain, F.lit("+"), F.lit("%2B"))), plain)

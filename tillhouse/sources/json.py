@@ -6,27 +6,18 @@ turn a number into text where text is expected, and ignore whatever follows the
 
 from __future__ import annotations
 
-import re
 from functools import reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    BooleanType,
-    DataType,
-    DecimalType,
-    DoubleType,
-    LongType,
-    StringType,
-    StructField,
-    StructType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, StructField, StructType, VariantType
 
+from tillhouse.functions.numbers import is_finite
 from tillhouse.operators.reshape import with_column_once
-from tillhouse.sources.layout import Layout, column_names
+from tillhouse.sources.layout import Layout
+
+ADDED = "added_members"
 
 # Spark offers these only per session: let the last of a repeated member count, and store variants as they
 # are, since shredding them into typed Parquet columns turns some integers into decimals.
@@ -59,16 +50,39 @@ def has_type(value: Column, wanted: DataType) -> Column:
         members = value.try_cast(StructType([StructField(name, VariantType()) for name in wanted.names]))
         fits = F.forall(F.array(members), lambda found: _has_members(found, wanted))
     else:
-        fits = F.schema_of_variant(value) == wanted.simpleString().upper()
+        fits = _scalar_kind(value) == wanted.simpleString().upper()
     return fits.eqNullSafe(True) | value.isNull() | F.is_variant_null(value)
 
 
-def _has_members(found: Column, wanted: StructType) -> Column:
-    return reduce(and_, (has_type(found[field.name], field.dataType) for field in wanted), found.isNotNull())
+def scalar_of(value: Column, type_name: str) -> Column:
+    """A variant as the named type if it was sent as that kind of value, else null. Any finite number is a double."""
+    kind, converted = _scalar_kind(value), value.try_cast(type_name)
+    if type_name == "double":
+        return F.when(kind.rlike("BIGINT|DECIMAL|DOUBLE") & is_finite(converted), converted)
+    return F.when(kind == type_name.upper(), converted)
+
+
+def stored_form(value: Column, declared: DataType) -> Column:
+    """A variant that ``has_type`` as that type, with each object's other members in its map ``added_members``."""
+    if isinstance(declared, ArrayType):
+        return F.transform(value.cast("array<variant>"), lambda element: stored_form(element, declared.elementType))
+    if not isinstance(declared, StructType):
+        return value.cast(declared)
+
+    def record(members: Column) -> Column:
+        known = [stored_form(members[field.name], field.dataType).alias(field.name) for field in declared]
+        added = F.map_filter(members, lambda name, _: ~name.isin(declared.names))
+        return F.when(members.isNotNull(), F.struct(*known, added.alias(ADDED)))
+
+    return F.transform(F.array(value.cast("map<string, variant>")), record)[0]
 
 
 class JsonLines(Layout):
-    """JSON objects whose declared members must have their types. Members that a sender adds are stored too."""
+    """JSON objects whose declared members must have their types.
+
+    Members that a sender adds are stored by name as variants, each with the nesting and the types that it was sent
+    with. So the table's columns do not depend on how many such members there are, or on how deep they are.
+    """
 
     def judge(self, lines: DataFrame) -> DataFrame:
         record = F.col("record")
@@ -76,41 +90,14 @@ class JsonLines(Layout):
         return parse_objects(lines, "record").withColumn("fault", fault)
 
     def to_rows(self, records: DataFrame) -> DataFrame:
-        """The nested schema is inferred from all records. A member of mixed kinds is stored as text."""
-        described = records.select(F.schema_of_variant_agg("record")).first()[0]
-        ddl = re.sub(r"(`[^`]*`)|OBJECT<", lambda found: found[1] or "STRUCT<", described)
-        found = _stored_type(DataType.fromDDL(ddl), self.schema)
-        return records.select(F.col("record").cast(found).cast(_renamed(found, self.schema))).select("record.*")
-
-
-def _stored_type(found: DataType | None, declared: DataType | None) -> DataType:
-    """The declared type, extended by the members that were found beside the declared ones."""
-    leading = declared or found
-    if isinstance(leading, ArrayType):
-        return ArrayType(_stored_type(_element(found), _element(declared)))
-    if isinstance(leading, StructType) and leading.fields:
-        seen, known = _members(found), _members(declared)
-        return StructType([StructField(name, _stored_type(seen.get(name), known.get(name))) for name in known | seen])
-    if isinstance(leading, (DecimalType, DoubleType)):
-        return DoubleType()
-    return leading if isinstance(leading, (LongType, BooleanType)) else StringType()
-
-
-def _renamed(stored: DataType, declared: DataType | None) -> DataType:
-    """``stored`` with added members, which follow the declared ones, under names that a table accepts."""
-    if isinstance(stored, ArrayType):
-        return ArrayType(_renamed(stored.elementType, _element(declared)))
-    if not isinstance(stored, StructType):
-        return stored
-    known = _members(declared)
-    names = [*known, *column_names(stored.names[len(known) :], known)]
-    types = [_renamed(field.dataType, known.get(field.name)) for field in stored]
-    return StructType(list(map(StructField, names, types)))
-
-
-def _members(data_type: DataType | None) -> dict[str, DataType]:
-    return {field.name: field.dataType for field in data_type} if isinstance(data_type, StructType) else {}
-
-
-def _element(data_type: DataType | None) -> DataType | None:
-    return data_type.elementType if isinstance(data_type, ArrayType) else None
+        return records.select(F.inline(F.array(stored_form(F.col("record"), self.schema))))
+
+
+def _has_members(found: Column, wanted: StructType) -> Column:
+    return reduce(and_, (has_type(found[field.name], field.dataType) for field in wanted), found.isNotNull())
+
+
+def _scalar_kind(value: Column) -> Column:
+    """Null for an array or an object, whose schema could be of any size."""
+    is_scalar = value.try_cast("array<variant>").isNull() & value.try_cast("struct<>").isNull()
+    return F.when(is_scalar, F.schema_of_variant(value))

@@ -13,13 +13,15 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.dates import file_business_date
 
-ACCEPTED, REFUSED, BAD_NAME = "accepted", "refused", "bad_name"
+ACCEPTED, REFUSED, BAD_NAME, HIDDEN = "accepted", "refused", "bad_name", "hidden"
+BROKEN_QUOTING = "quoting"
 
 
 class Layout(ABC):
-    """A line format with a declared schema, given as DDL."""
+    """A line format with a declared schema, given as DDL. If it ``needs_header``, a file without one is refused."""
 
     has_header = False
+    needs_header = False
 
     def __init__(self, schema: str):
         self.ddl = schema
@@ -37,23 +39,26 @@ class Layout(ABC):
     def judge(self, lines: DataFrame) -> DataFrame:
         """Add ``fault``, the reason why ``line`` is bad or null, and ``record``, a good line's content."""
 
-    @abstractmethod
     def to_rows(self, records: DataFrame) -> DataFrame:
         """Turn the ``record`` column of all lines to be loaded into the rows of the raw table."""
+        return records.select("record.*")
 
 
 @dataclass(frozen=True)
 class Feed:
-    """A kind of file that is delivered regularly. A ``dated`` feed's file names end in their business date."""
+    """A kind of file that is delivered regularly. A ``dated`` feed's file names end in their business date.
+
+    A file with more than ``max_bad_lines`` is refused; None sets no limit.
+    """
 
     name: str
     layout: Layout
-    max_bad_lines: int = 0
+    max_bad_lines: int | None = 0
     dated: bool = False
 
     def status(self, uri: Column, bad_lines: Column) -> Column:
         """Whether a file is accepted, refused for its bad lines, or lacks the date in its name."""
-        by_content = F.when(bad_lines > self.max_bad_lines, REFUSED).otherwise(ACCEPTED)
+        by_content = F.when(bad_lines > F.lit(self.max_bad_lines), REFUSED).otherwise(ACCEPTED)
         return F.when(file_business_date(uri).isNull(), BAD_NAME).otherwise(by_content) if self.dated else by_content
 
 

@@ -5,11 +5,9 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.odd_rows import TODAY
 from tillhouse.cleansing.customers import master_rows
-from tillhouse.cleansing.events import events_of_year
 from tillhouse.operators.joins import lookup
-from tillhouse.queries import customers, maintenance, mobile, products, quality, sales
+from tillhouse.queries import customers, maintenance, mobile, products, quality, sales, transforms
 from tillhouse.sources.dataset import Dataset
 
 REPORTS = [
@@ -49,8 +47,8 @@ def test_deduplication_thins_out_keys_before_the_shuffle(spark, mixed_dir):
     assert re.search(r"Exchange.*WindowGroupLimit[^\n]*Partial", plan, re.DOTALL)
 
 
-def test_year_routing_pushes_its_range_into_the_scan_and_does_not_shuffle(spark, mixed_dir):
-    plan = plan_of(events_of_year(Dataset(spark, mixed_dir).events, 2022, TODAY))
+def test_a_year_filter_reaches_the_scan(spark, mixed_dir):
+    plan = plan_of(transforms.filter_year(spark, mixed_dir))
     assert "GreaterThanOrEqual(dt,2022-01-01), LessThanOrEqual(dt,2022-12-31)" in plan and "Exchange" not in plan
 
 

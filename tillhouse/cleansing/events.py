@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import clamp_future_date, combine_date_time, in_year, is_time_of_day
+from tillhouse.functions.dates import clamp_future_date, combine_date_time, is_time_of_day
 from tillhouse.functions.geo import geo_point, on_globe
 
 DETAIL_COLUMNS = ("net", "provider", "activity", "postal_code", "town_name")
@@ -15,6 +15,7 @@ FEED_COLUMNS = ("txnno", "dt", "hour", "long", "lat", *DETAIL_COLUMNS)
 
 # The first year that has a table of events.
 FIRST_YEAR = 2021
+NO_ROUTE = 0
 
 REJECTED, NO_DATE, CLAMPED, TOO_OLD, ROUTED = "rejected", "no_date", "clamped", "too_old", "routed"
 
@@ -39,7 +40,7 @@ def is_rejected() -> Column:
     return has_invalid_coordinates() | has_invalid_hour()
 
 
-def routing_outcome(today: date) -> Column:
+def routing_outcome(today: date | Column) -> Column:
     """What routing does with an event. Only ``clamped`` and ``routed`` events reach a year table."""
     day = F.col("dt")
     return (
@@ -51,25 +52,30 @@ def routing_outcome(today: date) -> Column:
     )
 
 
-def events_of_year(events: DataFrame, year: int, today: date, *carried: Column | str) -> DataFrame:
-    """The curated rows of one year's table. Future dates become ``today``, and so belong to its year.
+def with_route(events: DataFrame, today: date | Column, *carried: Column | str) -> DataFrame:
+    """Classify each event once: its ``reason``, and as ``route`` the year of its table or else ``NO_ROUTE``.
 
-    The year is chosen on the uncorrected ``dt``, so that the scan can skip the other years' row groups.
+    The future date of a routed event becomes ``today``, and so belongs to its year. Other events stay as sent.
     """
-    sent = F.col("dt")
-    day = clamp_future_date(sent, today)
-    belongs = sent >= date(year, 1, 1) if year == today.year else in_year(sent, year)
-    return events.where(belongs & ~is_rejected()).select(
+    day = clamp_future_date(F.col("dt"), today)
+    routed = F.col("reason").isin(CLAMPED, ROUTED)
+    decided = {"route": F.when(routed, F.year(day)).otherwise(NO_ROUTE), "dt": F.when(routed, day).otherwise(F.col("dt"))}
+    explained = events.withColumn("reason", routing_outcome(today))
+    return explained.withColumns(decided).select(*FEED_COLUMNS, "reason", *carried, "route")
+
+
+def events_of_year(classified: DataFrame, year: int, *carried: Column | str) -> DataFrame:
+    """The curated rows of one year's table, from the result of ``with_route``."""
+    return classified.where(F.col("route") == year).select(
         F.col("txnno").cast("decimal(38,9)"),
-        day.alias("dt"),
-        combine_date_time(day, "hour").alias("ts"),
+        "dt",
+        combine_date_time("dt", "hour").alias("ts"),
         geo_point(F.col("long"), F.col("lat")).alias("geo_coordinate"),
         *DETAIL_COLUMNS,
         *carried,
     )
 
 
-def unrouted_events(events: DataFrame, today: date, *carried: Column | str) -> DataFrame:
-    """The events that reach no year table, as they were sent, with the ``reason``."""
-    explained = events.select(*FEED_COLUMNS, routing_outcome(today).alias("reason"), *carried)
-    return explained.where(F.col("reason").isin(REJECTED, NO_DATE, TOO_OLD))
+def unrouted_events(classified: DataFrame, *carried: Column | str) -> DataFrame:
+    """The events that reach no year table, with the ``reason``, from the result of ``with_route``."""
+    return classified.where(F.col("route") == NO_ROUTE).select(*FEED_COLUMNS, "reason", *carried)

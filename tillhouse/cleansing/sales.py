@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import parse_month_day_year
-from tillhouse.functions.text import fill_default
-from tillhouse.operators.reshape import with_column_once
+from tillhouse.functions.dates import HOUR_AND_MINUTE, MONTH_DAY_YEAR, SECOND, parse_month_day_year
+from tillhouse.functions.text import fill_default, matches
+from tillhouse.operators.reshape import select_except, with_column_once
 
 FEED_COLUMNS = ("txnno", "txndt", "custno", "amt", "category", "product", "city", "state", "spendby")
 
@@ -17,6 +17,13 @@ NO_PRODUCT = "NA"
 # A row is late if it arrives more than this many days after it happened.
 LATE_AFTER_DAYS = 31
 
+# Other ways in which tills write a date, and how each becomes month-day-year. Day-first is never guessed.
+OTHER_DATE_FORMATS = {
+    "([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})": "$1-$2-$3",
+    "([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})": "$2-$3-$1",
+    f"({MONTH_DAY_YEAR}) {HOUR_AND_MINUTE}(?:{SECOND})?": "$1",
+}
+
 
 def sale_date() -> Column:
     """The date in ``txndt``; null if that is null or invalid."""
@@ -28,6 +35,12 @@ def has_invalid_date() -> Column:
     return F.isnotnull("txndt") & sale_date().isNull()
 
 
+def repaired_date_text() -> Column:
+    """``txndt`` as month-day-year if all of it is in one of ``OTHER_DATE_FORMATS``, else null."""
+    formats = OTHER_DATE_FORMATS.items()
+    return F.coalesce(*(F.when(matches("txndt", old), F.regexp_replace("txndt", rf"{old}\z", new)) for old, new in formats))
+
+
 def with_sale_date(sales: DataFrame) -> DataFrame:
     """Turn ``txndt`` into a date, and keep the text in ``bad_txndt`` where it is invalid."""
     parsed = with_column_once(sales, "_date", sale_date())
@@ -49,3 +62,9 @@ def typed_sales(sales: DataFrame) -> DataFrame:
 def curated_sales(sales: DataFrame) -> DataFrame:
     """The sales that may be loaded, in their curated form. A missing date is no reason to reject one."""
     return typed_sales(sales).where("bad_txndt IS NULL").drop("bad_txndt")
+
+
+def in_legacy_order(curated: DataFrame) -> DataFrame:
+    """Curated sales with the converted columns first, so that ``product`` comes before ``category``."""
+    converted = ["txnno", "txndt", "custno", "amount", "product"]
+    return select_except(curated, converted, converted)

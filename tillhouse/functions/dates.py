@@ -18,7 +18,8 @@ YEAR = "(?!0000)[0-9]{4}"
 MONTH_DAY_YEAR = "[0-9]{1,2}-[0-9]{1,2}-" + YEAR
 ISO_DATE = YEAR + "-[0-9]{2}-[0-9]{2}"
 COMPACT_DATE = YEAR + "[0-9]{4}"
-TIME_OF_DAY = "(?:2[0-3]|[01]?[0-9]):[0-5]?[0-9]:[0-5]?[0-9]"
+HOUR_AND_MINUTE, SECOND = "(?:2[0-3]|[01]?[0-9]):[0-5]?[0-9]", ":[0-5]?[0-9]"
+TIME_OF_DAY = HOUR_AND_MINUTE + SECOND
 
 PARTITIONED_MONTHS = (date(2000, 1, 1), date(2100, 1, 1))
 
@@ -62,7 +63,7 @@ def utc_date(instant: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86400).cast("int"))
 
 
-def clamp_future_date(day: Column, today: date) -> Column:
+def clamp_future_date(day: Column, today: date | Column) -> Column:
     """``today`` in place of any later date. Null stays null, which ``least`` would not do."""
     return F.when(day > today, F.lit(today)).otherwise(day)
 
@@ -105,3 +106,8 @@ def load_date(clock: datetime) -> date:
 def audit_columns(clock: datetime) -> dict[str, Column]:
     """``loadts`` and ``loaddt``, for ``withColumns``. Being literals, they agree across all tables of a run."""
     return {"loadts": F.lit(as_utc(clock)), "loaddt": F.lit(load_date(clock))}
+
+
+def loaded_at(clock: datetime) -> Column:
+    """Whether a row carries the ``audit_columns`` of ``clock``."""
+    return (F.col("loaddt") == load_date(clock)) & (F.col("loadts") == as_utc(clock))

@@ -1,4 +1,4 @@
-"""Surrogate keys: whole numbers from 0 to 2^63 - 1 for rows that have no key of their own."""
+"""Surrogate keys: whole numbers, never negative, for rows that have no key of their own."""
 
 from __future__ import annotations
 
@@ -15,7 +15,7 @@ _SPARK_ROW_BITS = 33
 
 
 def surrogate_key(series: Column, series_bits: int) -> Column:
-    """A key made of a load's number, the task and the row's place in the task.
+    """A 63-bit key made of a load's number, the task and the row's place in the task.
 
     Random 63-bit keys start to collide at a few billion rows. These cannot, as long as no two loads of a
     table share a ``series`` number, and they need neither a shuffle nor a look at the stored keys. Assign
@@ -41,10 +41,17 @@ def key_within_batch(batch_id: int) -> Column:
     return surrogate_key(F.lit(batch_id), BATCH_BITS)
 
 
+def keys_after(highest: int) -> Column:
+    """Positive surrogate keys for the next load of a table whose keys reach up to ``highest``."""
+    return key_within_batch((highest >> (KEY_BITS - BATCH_BITS)) + 1)
+
+
 def stable_key(*columns: str) -> Column:
-    """A key that depends only on the values of ``columns``. It is a hash, so check it for repeats.
+    """A key below 2^96 that depends only on the values of ``columns``: the start of their SHA-256.
 
-    Spark's hash skips nulls; hashing a flag beside each value tells (null, 'a') from ('a', null).
+    Among 10^11 rows two collide with a chance of less than 10^-7. Null and empty text give different keys.
     """
-    flagged = [part for column in columns for part in (F.isnull(column), column)]
-    return F.xxhash64(*flagged).bitwiseAND(2**KEY_BITS - 1)
+    values = F.struct(*(F.col(column).alias(str(place)) for place, column in enumerate(columns)))
+    digest = F.sha2(F.to_json(values, {"timeZone": "UTC"}), 256)
+    high, low = (F.conv(F.substring(digest, start, 12), 16, 10).cast("decimal(15,0)") for start in (1, 13))
+    return (high * 2**48 + low).cast("decimal(38,9)")

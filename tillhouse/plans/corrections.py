@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleansing.sales import curated_sales, dated_sales, has_invalid_date
 from tillhouse.functions.dates import partition_month
-from tillhouse.functions.numbers import is_finite
+from tillhouse.functions.numbers import exact_sum, is_finite
 from tillhouse.operators.ranking import dedup_top_row
+from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.tables.merge import merge_rows
 from tillhouse.tables.namespace import Namespace
 from tillhouse.tables.runlog import RunLog
-from tillhouse.tables.table import TableSpec
+from tillhouse.tables.table import Table, TableSpec
 
 CORRECTED = TableSpec(
     "sales_corrected",
@@ -25,7 +26,9 @@ CORRECTED = TableSpec(
     ("arrived",),
     comment="The latest version of each transaction",
 )
-UNUSABLE = TableSpec("sales_unusable", partition_by=("arrived",), comment="Sales without a number or a usable date")
+UNUSABLE = TableSpec(
+    "sales_unusable", partition_by=("arrived", "delivery"), comment="Sales without a number or a usable date"
+)
 COUNTED = TableSpec(
     "sales_counted",
     "txnno bigint, txndt date, amt double, arrived date, sale_month date",
@@ -36,17 +39,20 @@ DAILY_TOTALS = TableSpec("sales_daily_totals", "txndt date, txn_count bigint, am
 
 
 def merge_corrections(curated: Namespace, deliveries: DataFrame) -> None:
-    """Upsert whole deliveries of sales by ``txnno``, and quarantine their unusable rows. Safe to repeat."""
+    """Upsert deliveries of sales by ``txnno``, and quarantine their unusable rows. Safe to repeat.
+
+    A day may have several deliveries. The quarantine keeps each under a digest of its unusable rows, so a
+    repeated delivery replaces its own rows and no others.
+    """
     ties = ("txndt", "custno", "category", "product", "city", "state", "spendby")
     order = [F.desc("arrived"), F.desc_nulls_last("amount"), *map(F.asc_nulls_last, ties)]
     usable = curated_sales(deliveries.where("txnno IS NOT NULL"))
     unusable = deliveries.where(F.isnull("txnno") | has_invalid_date())
     latest = partial(dedup_top_row, keys=["txnno"], order=order)
-    quarantine = curated.table(UNUSABLE)
     run_together(
         curated.spark,
         lambda: merge_rows(curated.table(CORRECTED), usable, ["txnno"], latest),
-        lambda: quarantine.replace_dates(quarantine.gathered(unusable)),
+        lambda: _quarantine(curated.table(UNUSABLE), unusable),
     )
 
 
@@ -69,3 +75,11 @@ def update_daily_totals(curated: Namespace, deliveries: DataFrame) -> None:
         recounted = days.agg(F.count("*").alias("txn_count"), F.sum("amt").alias("amount"))
         totals.reload(totals.read().where(~month.isin(stale)).unionByName(recounted))
         log.forget("stale", stale)
+
+
+def _quarantine(table: Table, unusable: DataFrame) -> None:
+    with Scratch(table.spark) as scratch:
+        rows = scratch.stage(unusable)
+        digest = F.md5(exact_sum(F.xxhash64(F.to_json(F.struct("*")))).cast("string"))
+        one_per_day = F.broadcast(rows.groupBy("arrived").agg(digest.alias("delivery")))
+        table.replace_dates(table.gathered(rows.join(one_per_day, "arrived")))

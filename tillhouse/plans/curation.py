@@ -18,14 +18,15 @@ from pyspark.sql import functions as F
 
 from tillhouse.cleansing import sales as sale_rules
 from tillhouse.cleansing.customers import curated_consumers
-from tillhouse.cleansing.events import events_of_year, is_rejected, table_years, unrouted_events
+from tillhouse.cleansing.events import events_of_year, is_rejected, table_years, unrouted_events, with_route
 from tillhouse.cleansing.orders import FURNITURE, curated_items, invalid_items, order_items
 from tillhouse.errors import DirtyInput
-from tillhouse.functions.dates import as_utc, audit_columns, load_date
+from tillhouse.functions.dates import as_utc, audit_columns, load_date, loaded_at
 from tillhouse.functions.keys import key_within_day
-from tillhouse.operators.reshape import select_except, union_all
+from tillhouse.operators.reshape import union_all
 from tillhouse.plans.landing import land_feeds
-from tillhouse.session import run_together
+from tillhouse.scratch import Scratch
+from tillhouse.session import once, run_together
 from tillhouse.sources import feeds
 from tillhouse.sources.files import Paths
 from tillhouse.sources.layout import Feed
@@ -140,18 +141,28 @@ def sale_steps(sales: DataFrame, clock: datetime, legacy_layout: bool = False) -
     stamped = sales.select(*sale_rules.FEED_COLUMNS).withColumns(audit_columns(clock))
     rows = sale_rules.curated_sales(stamped)
     if legacy_layout:
-        converted = ["txnno", "txndt", "custno", "amount", "product"]
-        rows = select_except(rows, converted, converted)
+        rows = sale_rules.in_legacy_order(rows)
     rejected = stamped.where(sale_rules.has_invalid_date())
     return [_append_step(SALES, rows, by_name=not legacy_layout), _append_step(SALES_QUARANTINE, rejected)]
 
 
-def event_steps(events: DataFrame, clock: datetime) -> list[Step]:
-    """Append app events to the table of their year, up to the clock's, and all others to a side table."""
+def event_steps(events: DataFrame, clock: datetime, scratch: Scratch) -> list[Step]:
+    """Append app events to the table of their year, up to the clock's, and all others to a side table.
+
+    The events are read once, however many years there are: the first step to run sorts them into a folder per
+    table in ``scratch``, and each step appends from its own.
+    """
     today, stamp = load_date(clock), audit_columns(clock)
-    routed = {year_table(year): events_of_year(events, year, today) for year in table_years(today)}
-    routed[UNROUTED] = unrouted_events(events, today)
-    return [_append_step(target, rows.withColumns(stamp)) for target, rows in routed.items()]
+    classified = once(lambda: scratch.stage_by(with_route(events, today), "route"))
+
+    def step(target: TableSpec, choose: Callable[[DataFrame], DataFrame]) -> Step:
+        def write(curated: Namespace) -> None:
+            curated.table(target).append(choose(classified()).withColumns(stamp))
+
+        return Step(target, write, appends=True)
+
+    years = [step(year_table(year), partial(events_of_year, year=year)) for year in table_years(today)]
+    return [*years, step(UNROUTED, unrouted_events)]
 
 
 def _append_step(target: TableSpec, rows: DataFrame, by_name: bool = True) -> Step:
@@ -180,24 +191,24 @@ def curate(
     clock = datetime.fromisoformat(min(earlier_clocks)) if earlier_clocks else as_utc(clock)
     log.record("started", [clock.isoformat()])
 
-    steps = [
-        *consumer_steps(raw(feeds.CONSUMERS), clock),
-        *order_steps(raw(feeds.ORDERS), clock),
-        *sale_steps(raw(feeds.SALES), clock),
-        *event_steps(raw(feeds.EVENTS), clock),
-    ]
-    if stop_before:
-        steps = steps[: [step.target.name for step in steps].index(stop_before)]
-
     def run(step: Step) -> None:
         if step.appends and earlier_clocks:
-            curated.table(step.target).undo_append(_loaded_at(clock))
+            curated.table(step.target).undo_append(loaded_at(clock))
         step.write(curated)
         log.record("finished", [step.target.name])
         logger.info("Stored %s", step.target.name)
 
-    finished = log.subjects("finished")
-    run_together(curated.spark, *(partial(run, step) for step in steps if step.target.name not in finished))
+    with Scratch(curated.spark) as scratch:
+        steps = [
+            *consumer_steps(raw(feeds.CONSUMERS), clock),
+            *order_steps(raw(feeds.ORDERS), clock),
+            *sale_steps(raw(feeds.SALES), clock),
+            *event_steps(raw(feeds.EVENTS), clock, scratch),
+        ]
+        if stop_before:
+            steps = steps[: [step.target.name for step in steps].index(stop_before)]
+        finished = log.subjects("finished")
+        run_together(curated.spark, *(partial(run, step) for step in steps if step.target.name not in finished))
     return clock
 
 
@@ -217,7 +228,7 @@ def read_year_tables(curated: Namespace, keep_suffix: Callable[[str], bool] = st
 
 def report_unrouted(curated: Namespace, clock: datetime) -> dict[str, int]:
     """Log and return how many events of the run at ``clock`` reached no year table, for each of the three reasons."""
-    counts = dict(curated.table(UNROUTED).read().where(_loaded_at(clock)).groupBy("reason").count().collect())
+    counts = dict(curated.table(UNROUTED).read().where(loaded_at(clock)).groupBy("reason").count().collect())
     logger.info("App events kept in %s instead of a year table: %s", UNROUTED.name, counts or "none")
     return counts
 
@@ -239,7 +250,3 @@ def _require_valid(raw: RawTables) -> None:
     }
     if found := [kind for kind, rows in invalid.items() if not rows.isEmpty()]:
         raise DirtyInput(f"The raw tables hold {' and '.join(found)}.")
-
-
-def _loaded_at(clock: datetime) -> Column:
-    return (F.col("loaddt") == load_date(clock)) & (F.col("loadts") == as_utc(clock))

@@ -1,23 +1,28 @@
-"""Streams of app events."""
+"""Streams of app events.
+
+Both jobs correct dates after ``today``. Left out, that is the UTC date on which each batch begins: Spark records
+the time with the batch and repeats it on a retry. A replay fixes it to a date, or takes it from a column.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillhouse.cleansing.events import events_of_year, table_years, unrouted_events
+from tillhouse.cleansing.events import FIRST_YEAR, NO_ROUTE, events_of_year, table_years, unrouted_events, with_route
 from tillhouse.cleansing.sales import LATE_AFTER_DAYS
 from tillhouse.functions.dates import clamp_future_date, combine_date_time, is_time_of_day, start_of_hour, utc_date
 from tillhouse.operators.ranking import dedup_top_row
+from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.streaming.sinks import append_batch, batch_table
 from tillhouse.tables.merge import merge_rows
 from tillhouse.tables.namespace import Namespace
-from tillhouse.tables.table import TableSpec
+from tillhouse.tables.table import Table, TableSpec
 
 YEAR_TABLE_PREFIX, UNROUTED = "stream_mobile_year_", "stream_mobile_unrouted"
 HOURLY = TableSpec(
@@ -27,30 +32,41 @@ HOURLY = TableSpec(
 )
 
 
-def route_events(curated: Namespace, events: DataFrame, today: date) -> DataStreamWriter:
-    """Append each event once: to the table of its year, with dates after ``today`` corrected, or to a side table."""
+def route_events(curated: Namespace, events: DataFrame, today: date | Column | None = None) -> DataStreamWriter:
+    """Append each event once: to the table of its year, with dates after ``today`` corrected, or to a side table.
 
-    def routes(rows: DataFrame) -> dict[str, DataFrame]:
-        loaddt = F.col("arrived").alias("loaddt")
-        years = {f"{YEAR_TABLE_PREFIX}{year}": events_of_year(rows, year, today, loaddt) for year in table_years(today)}
-        return years | {UNROUTED: unrouted_events(rows, today, loaddt)}
+    A batch is read once, and a year's table is opened by the first batch that has events for it.
+    """
+    classified = with_route(events, _clock(today), F.col("arrived").alias("loaddt"))
 
-    tables = {name: batch_table(curated, name, rows, "loaddt") for name, rows in routes(events).items()}
+    def destination(route: int, rows: DataFrame) -> tuple[Table, DataFrame]:
+        if route == NO_ROUTE:
+            name, rows = UNROUTED, unrouted_events(rows, "loaddt")
+        else:
+            name, rows = f"{YEAR_TABLE_PREFIX}{route}", events_of_year(rows, route, "loaddt")
+        return batch_table(curated, name, rows, "loaddt"), rows
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        writes = [partial(append_batch, tables[name], rows, batch_id) for name, rows in routes(batch).items()]
-        run_together(batch.sparkSession, *writes)
+        with Scratch(curated.spark) as scratch:
+            staged = scratch.stage_by(batch, "route")
+            routes = [route for (route,) in staged.select("route").distinct().collect()]
+            writes = [partial(append_batch, *destination(route, staged), batch_id) for route in routes]
+            run_together(curated.spark, *writes)
 
-    return events.writeStream.foreachBatch(store)
+    for route in (NO_ROUTE, *(table_years(today) if isinstance(today, date) else [FIRST_YEAR])):
+        destination(route, classified)
+    return classified.writeStream.foreachBatch(store)
 
 
-def count_hourly_activity(curated: Namespace, events: DataFrame, today: date) -> DataStreamWriter:
+def count_hourly_activity(
+    curated: Namespace, events: DataFrame, today: date | Column | None = None
+) -> DataStreamWriter:
     """Keep a table of events, and late events, per hour of event time and provider.
 
     There is no watermark, so any past hour can be revised. The state is one pair of counters per hour and
     provider, and each batch merges only the hours it changed.
     """
-    day = clamp_future_date(F.col("dt"), today)
+    day = clamp_future_date(F.col("dt"), _clock(today))
     counts = (
         events.where(F.isnotnull("dt") & is_time_of_day("hour"))
         .groupBy(start_of_hour(combine_date_time(day, "hour")).alias("window_start"), "provider")
@@ -64,3 +80,7 @@ def count_hourly_activity(curated: Namespace, events: DataFrame, today: date) ->
     highest = partial(dedup_top_row, keys=keys, order=[F.desc("event_count")])
     changes = counts.writeStream.outputMode("update")
     return changes.foreachBatch(lambda batch, _: merge_rows(table, batch, keys, highest))
+
+
+def _clock(today: date | Column | None) -> Column:
+    return utc_date(F.current_timestamp()) if today is None else F.lit(today)

@@ -11,10 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.functions.dates import file_business_date
 from tillhouse.operators.reshape import distinct_dates
-from tillhouse.scratch import PARQUET_OPTIONS, Scratch
+from tillhouse.scratch import Scratch, write_working_files
 from tillhouse.session import run_together
 from tillhouse.sources.archive import restore_files
-from tillhouse.sources.files import stream_lines
+from tillhouse.sources.files import BATCH_BYTES, stream_lines
 
 WAVES = 3
 
@@ -34,23 +34,32 @@ def in_waves(rows: DataFrame, position: Column, marks: Sequence, waves: int) ->
     return [*parts, rows]
 
 
-def replay_tables(job: Callable[..., DataStreamWriter], *tables: DataFrame, waves: int = WAVES) -> None:
-    """Feed ``tables`` to ``job`` as one stream each, in order of arrival, restarting it for every wave."""
+def replay_tables(
+    job: Callable[..., DataStreamWriter], *tables: DataFrame, waves: int = WAVES, batch_bytes: int = BATCH_BYTES
+) -> None:
+    """Feed ``tables`` to ``job`` as one stream each, in order of arrival, restarting it for every wave.
+
+    A wave takes as many batches as it needs, each with up to ``batch_bytes`` of files from every table.
+    """
     spark = tables[0].sparkSession
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
 
     def watch(*inboxes: str) -> DataStreamWriter:
-        readers = (spark.readStream.schema(rows.schema).option("recursiveFileLookup", True) for rows in tables)
+        readers = (spark.readStream.schema(rows.schema).options(**options) for rows in tables)
         return job(*(reader.parquet(inbox) for reader, inbox in zip(readers, inboxes, strict=True)))
 
     sources = [in_waves(rows, F.col("arrived"), distinct_dates(rows, "arrived"), waves) for rows in tables]
-    _replay(watch, sources, lambda rows, folder: rows.write.options(**PARQUET_OPTIONS).parquet(folder))
+    _replay(watch, sources, write_working_files)
 
 
 def replay_files(job: Callable[[DataFrame], DataStreamWriter], archive: DataFrame, waves: int = WAVES) -> None:
-    """Let the dated files of ``archive`` appear in a folder that ``job`` watches, restarting it for every wave."""
+    """Let the dated files of ``archive`` appear in a folder that ``job`` watches, restarting it for every wave.
+
+    A wave is one batch, so that the parts of a restored file stay together. More ``waves`` make smaller batches.
+    """
     dates = distinct_dates(archive.select("uri").distinct(), file_business_date("uri"))
     source = in_waves(archive, F.right("uri", F.lit(8)), [f"{day:%Y%m%d}" for day in dates], waves)
-    _replay(lambda inbox: job(stream_lines(archive.sparkSession, inbox)), [source], restore_files)
+    _replay(lambda inbox: job(stream_lines(archive.sparkSession, inbox, batch_bytes=None)), [source], restore_files)
 
 
 def _replay(

@@ -2,7 +2,7 @@
 
 A resent sale or a matching event may come after any delay, so no watermark could ever expire what these jobs
 remember. They keep it in tables partitioned by month instead of in a state store, and a batch reads only the
-months that it touches.
+months that it touches. Of those it shuffles only the rows that may share a key with it.
 """
 
 from __future__ import annotations
@@ -15,8 +15,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillhouse.cleansing.sales import FEED_COLUMNS, dated_sales, sale_date, typed_sales
 from tillhouse.functions.dates import combine_date_time, is_time_of_day, partition_month
-from tillhouse.operators.joins import many_to_many_join
+from tillhouse.operators.joins import many_to_many_join, possible_matches
 from tillhouse.operators.reshape import distinct_dates, union_all
+from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.streaming.sinks import append_batch, batch_table
 from tillhouse.tables.namespace import Namespace
@@ -50,7 +51,7 @@ def drop_resent_sales(curated: Namespace, sales: DataFrame) -> DataStreamWriter:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         seen = table.read(distinct_dates(batch, "sale_month")).where(F.col("batch_id") < batch_id)
-        sightings = seen.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
+        sightings = possible_matches(seen, batch, FEED_COLUMNS).unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
         firsts = sightings.groupBy(*batch.columns).agg(F.min("batch_id").alias("batch_id"))
         append_batch(table, table.gathered(firsts.where(F.col("batch_id") == batch_id)), batch_id)
 
@@ -80,13 +81,16 @@ def match_sales_with_events(curated: Namespace, sales: DataFrame, events: DataFr
 
     def store(batch: DataFrame, batch_id: int) -> None:
         append_batch(sides, batch, batch_id)
-        known = sides.read([date.fromisoformat(found["sale_month"]) for found in sides.partitions(batch_id=batch_id)])
+        months = [date.fromisoformat(found["sale_month"]) for found in sides.partitions(batch_id=batch_id)]
+        new, old = (sides.read(months).where(f"batch_id {relation} {batch_id}") for relation in ("=", "<"))
+        with Scratch(curated.spark) as scratch:
+            known = new.unionByName(scratch.stage(possible_matches(old, new, keys)))
 
-        def pairs(sale_batches: str, event_batches: str) -> DataFrame:
-            sold = known.where(f"is_sale AND batch_id {sale_batches} {batch_id}").select(*keys, *sale_fields)
-            seen = known.where(f"NOT is_sale AND batch_id {event_batches} {batch_id}").select(*keys, *event_fields)
-            return many_to_many_join(sold, seen, keys)
+            def pairs(sale_batches: str, event_batches: str) -> DataFrame:
+                sold = known.where(f"is_sale AND batch_id {sale_batches} {batch_id}").select(*keys, *sale_fields)
+                seen = known.where(f"NOT is_sale AND batch_id {event_batches} {batch_id}").select(*keys, *event_fields)
+                return many_to_many_join(sold, seen, keys, scratch)
 
-        append_batch(matches, pairs("=", "<=").unionByName(pairs("<", "=")), batch_id)
+            append_batch(matches, pairs("=", "<=").unionByName(pairs("<", "=")), batch_id)
 
     return both.writeStream.foreachBatch(store)

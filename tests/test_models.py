@@ -10,15 +10,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.odd_rows import CONSUMERS, EXTRACTS, TODAY, sale
-from tillhouse.models.anomalies import score_deliveries
-from tillhouse.models.classifiers import decision_list, naive_bayes
+from tillhouse.models.anomalies import delivery_anomalies, score_deliveries
+from tillhouse.models.classifiers import SMOOTHING, decision_list, naive_bayes
 from tillhouse.models.linkage import link_customers
 from tillhouse.models.recommendations import PRIOR_PURCHASES
 from tillhouse.models.segments import segment_customers
 from tillhouse.queries import common_sql, models
 from tillhouse.session import local_rows
 from tillhouse.sources import feeds
-from tillhouse.sources.dataset import LANDED_SCHEMAS
+from tillhouse.sources.dataset import LANDED_SCHEMAS, Dataset
 
 EXAMPLES = "number int, label string, split string, tokens array<string>"
 PURCHASES = f"""
@@ -82,6 +82,19 @@ def test_held_out_labels_teach_nothing(spark, classify):
     assert_same_rows(classify(examples.where("split != 'train'")).select("predicted"), [(None,)] * 10)
 
 
+def test_each_of_four_hundred_labels_can_be_predicted_with_the_exact_posterior(spark):
+    tokens = {f"label {number}": [f"own {number}", f"own {number}", f"shared {number % 7}"] for number in range(400)}
+    rows = [(number, label, "train", tokens[label]) for number, label in enumerate([*tokens, "label 0"])]
+    overall = Counter(token for *_, own in rows for token in own)
+
+    def joint(label, seen):
+        chances = [((1 - SMOOTHING) * tokens[label].count(one) / 3 + SMOOTHING * overall[one] / overall.total()) for one in seen]
+        return np.prod(chances) * (2 if label == "label 0" else 1)
+
+    expected = [(label, joint(label, own) / sum(joint(other, own) for other in tokens)) for _, label, _, own in rows]
+    assert_same_rows(naive_bayes(local_rows(spark, rows, EXAMPLES)).select("predicted", "confidence"), expected)
+
+
 def test_one_telling_word_outweighs_a_long_description(spark):
     filler = [f"word{number}" for number in range(300)]
     rows = [*[("red", "train", ["a"])] * 3, ("blue", "train", ["b", *filler]), ("red", "test", [*filler, "a"])]
@@ -179,6 +192,29 @@ def test_linkage_recovers_planted_identities(spark):
     assert sum(record in links for record in strangers) <= 3
 
 
+def test_the_better_candidate_of_a_block_wins_whatever_its_number(spark):
+    others = [(custno, f"first{custno}x{custno}", f"last{custno}x{custno}", custno - 80, f"job{custno}") for custno in range(100, 160)]
+    wanted = [(None, "Ann", "Jones", 40, "Cook"), (None, "Bea", "Kahn", 40, "Cook")]
+    rivals = [(1, "Ann", "Smith"), (2, "Ann", None), (3, "Bea", None), (4, "Bea", "Smith")]
+    daily = [(*row, TODAY, TODAY) for row in [*others, *((*rival, 40, "Cook") for rival in rivals)]]
+    consumers = local_rows(spark, others + wanted, LANDED_SCHEMAS[feeds.CONSUMERS])
+    links = link_customers(consumers, local_rows(spark, daily, LANDED_SCHEMAS[feeds.DAILY_CUSTOMERS]), TODAY)
+    ann, bea = links.where("custno IS NULL").orderBy("firstname").collect()
+    assert (ann.daily_custno, bea.daily_custno) == (2, 3)
+    assert ann.match_probability == pytest.approx(bea.match_probability)
+
+
+def test_a_shift_between_two_values_and_nulls_inside_products_are_flagged(spark, large_dir):
+    data, today = Dataset(spark, large_dir), F.col("arrived") == TODAY
+    relabelled = F.when(today & (F.col("category") == "Clothing"), "Furniture").otherwise(F.col("category"))
+    unpriced = F.transform("products", lambda one: one.withField("productprice", F.when(~today, one["productprice"])))
+    sales, orders = data.sales.withColumn("category", relabelled), data.orders.withColumn("products", unpriced)
+    flagged = delivery_anomalies(sales, orders, data.events, data.extracts).where(F.col("flagged") & today)
+    expected = [("trans_pos", "mix_shift", "category")]
+    expected += [("trans_online.products", measure, "productprice") for measure in ("null_rate", "mix_shift")]
+    assert_same_rows(flagged.select("feed", "measure", "column_name"), expected)
+
+
 def test_planted_anomalies_are_flagged_and_nothing_else(spark):
     rng = random.Random(6)
     days = [date(2023, 1, 1) + timedelta(days=number) for number in range(20)]
@@ -198,5 +234,6 @@ def test_every_delivery_is_scored(spark, mixed_dir):
     sql = " UNION ALL ".join(
         f"SELECT '{name}', {day}, arrived, count(*)::DOUBLE FROM {name} GROUP BY ALL" for name, day in dated_by.items()
     )
-    volumes = models.delivery_anomaly_detection(spark, mixed_dir).where("measure = 'volume'")
+    volumes = models.delivery_anomaly_detection(spark, mixed_dir).where(F.col("feed").isin(*dated_by))
+    volumes = volumes.where("measure = 'volume'")
     assert_same_rows(volumes.select("feed", "datadt", "arrived", "observed"), run_sql(sql, mixed_dir)[1])

@@ -1,6 +1,6 @@
 """Deliveries that depart from their feed's past in volume, null rates or mix of values.
 
-The feeds are first reduced to a few hundred counts per delivery. All windows run over those counts.
+The feeds are first reduced to counts per delivery and value. No window holds more than one row per delivery.
 """
 
 from __future__ import annotations
@@ -9,11 +9,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DateType, NumericType
 
+from tillhouse.cleansing.orders import order_items
+from tillhouse.cleansing.sales import sale_date
 from tillhouse.operators.reshape import union_all
+from tillhouse.scratch import stage
 
 DELIVERY = ("feed", "datadt", "arrived")
-MIX_BUCKETS = 64
+
+# Numbers that are given out one after another. Their mix drifts by design, so only their null rate is watched.
+IDENTIFIERS = ("txnno", "custno", "customerid")
 
 # A delivery is judged once it has MIN_HISTORY predecessors.
 # The last RECENT give the level, the last HISTORY the spread.
@@ -29,21 +35,32 @@ MAD_SCALE = 1.4826
 def delivery_anomalies(
     sales: DataFrame, orders: DataFrame, events: DataFrame, extracts: DataFrame, threshold: float = 5.0
 ) -> DataFrame:
-    """``score_deliveries`` for the four delivered feeds, watching the mix of their most telling columns."""
+    """``score_deliveries`` for every field of the four delivered feeds, those of an order's products included."""
+    items = order_items(orders, "arrived").drop("customerid")
+    hour_of_day = F.substring_index("hour", ":", 1)
+    watched = {
+        "trans_pos": (sales, watched_values(sales) | {"txndt": _months_old(sale_date())}),
+        "trans_online": (orders, watched_values(orders)),
+        "trans_online.products": (items, watched_values(items)),
+        "trans_mobile_channel": (events, watched_values(events, "postal_code") | {"hour": hour_of_day} | _degrees()),
+        "cust_ext": (extracts, watched_values(extracts, "age")),
+    }
+    return score_deliveries(watched, threshold)
+
+
+def watched_values(rows: DataFrame, *exact: str) -> dict[str, Column]:
+    """What makes up each column's mix: texts and ``exact`` columns as they are, the others by their size or age."""
 
     def magnitude(value: Column) -> Column:
         return F.signum(value) * F.rint(F.log2(F.abs(value.cast("double")) + 1))
 
-    def columns(*names: str) -> dict[str, Column]:
-        return {name: F.col(name) for name in names}
-
-    watched = {
-        "trans_pos": (sales, columns("category", "state", "spendby") | {"amt": magnitude(F.col("amt"))}),
-        "trans_online": (orders, {"products": magnitude(F.array_size("products"))}),
-        "trans_mobile_channel": (events, columns("net", "provider", "activity")),
-        "cust_ext": (extracts, columns("profession") | {"age": F.floor(F.col("age") / 10)}),
-    }
-    return score_deliveries(watched, threshold)
+    summaries = {NumericType: magnitude, ArrayType: lambda items: magnitude(F.array_size(items)), DateType: _months_old}
+    watched = {name: F.col(name) for name in rows.columns if name not in (*DELIVERY, *IDENTIFIERS)}
+    for name in watched.keys() - exact:
+        for kind, summarise in summaries.items():
+            if isinstance(rows.schema[name].dataType, kind):
+                watched[name] = summarise(watched[name])
+    return watched
 
 
 def score_deliveries(feeds: Mapping[str, tuple[DataFrame, Mapping[str, Column]]], threshold: float) -> DataFrame:
@@ -60,8 +77,8 @@ def score_deliveries(feeds: Mapping[str, tuple[DataFrame, Mapping[str, Column]]]
         delivery = [F.lit(feed).alias("feed"), business_date, "arrived"]
         given = [part for name in rows.columns if name not in DELIVERY for part in (F.lit(name), F.count(name))]
         counts.append(rows.groupBy(*delivery).agg(F.count("*").alias("rows"), F.create_map(*given).alias("given")))
-        buckets = [F.pmod(F.hash(value), F.lit(MIX_BUCKETS)).alias(name) for name, value in watched.items()]
-        mixes.append(rows.select(*delivery, *buckets).unpivot(list(DELIVERY), list(watched), "column_name", "bucket"))
+        values = [value.cast("string").alias(name) for name, value in watched.items()]
+        mixes.append(rows.select(*delivery, *values).unpivot(list(DELIVERY), list(watched), "column_name", "value"))
     series = union_all([_volume_and_nulls(union_all(counts)), _mix_shifts(union_all(mixes))])
 
     in_order = Window.partitionBy("feed", "measure", "column_name").orderBy("datadt", "arrived")
@@ -106,18 +123,19 @@ def _volume_and_nulls(counts: DataFrame) -> DataFrame:
 
 def _mix_shifts(mixes: DataFrame) -> DataFrame:
     """The total variation distance between a delivery's values and those of the deliveries before it."""
-    column = Window.partitionBy("feed", "column_name")
-    histogram = mixes.groupBy(*DELIVERY, "column_name", "bucket").count()
-    numbered = histogram.withColumn("number", F.dense_rank().over(column.orderBy("datadt", "arrived")))
-    bucket = Window.partitionBy("feed", "column_name", "bucket").orderBy("number")
-    rows = F.sum("count").over(column.orderBy("number").rangeBetween(0, 0))
-    past_rows = F.sum("count").over(column.orderBy("number").rangeBetween(-HISTORY, -1))
-    shares = numbered.select(
+    histogram = stage(mixes.groupBy(*DELIVERY, "column_name", "value").count())
+    in_order = Window.partitionBy("feed", "column_name").orderBy("datadt", "arrived")
+    totals = histogram.groupBy(*DELIVERY, "column_name").agg(F.sum("count").alias("rows"))
+    past_rows = F.sum("rows").over(in_order.rowsBetween(-HISTORY, -1))
+    # One row per delivery and column: the calendar bounds it, not the data.
+    totals = F.broadcast(totals.withColumns({"number": F.row_number().over(in_order), "past_rows": past_rows}))
+    past = Window.partitionBy("feed", "column_name", "value").orderBy("number").rangeBetween(-HISTORY, -1)
+    shares = histogram.join(totals, [*DELIVERY, "column_name"]).select(
         *DELIVERY,
         "column_name",
-        rows.alias("rows"),
-        (F.col("count") / rows).alias("share"),
-        (F.zeroifnull(F.sum("count").over(bucket.rangeBetween(-HISTORY, -1))) / past_rows).alias("past_share"),
+        "rows",
+        (F.col("count") / F.col("rows")).alias("share"),
+        (F.zeroifnull(F.sum("count").over(past)) / F.col("past_rows")).alias("past_share"),
     )
     return (
         shares.dropna()
@@ -131,3 +149,11 @@ def _mix_shifts(mixes: DataFrame) -> DataFrame:
 
 def _median(values: str) -> Column:
     return F.get(F.sort_array(values), F.shiftright(F.size(values), 1))
+
+
+def _months_old(day: Column) -> Column:
+    return F.floor(F.months_between("arrived", day))
+
+
+def _degrees() -> dict[str, Column]:
+    return {name: F.rint(name) for name in ("long", "lat")}

@@ -2,46 +2,58 @@
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import commonest
 from tillhouse.scratch import stage
 
-# Labels are free text. Naive Bayes knows this many of the commonest, which bounds the model's size on any input.
-MAX_LABELS = 256
-FEATURES = 2**12
-
-# Most hashed features never occur, so full Laplace smoothing would drown the ones that do.
-SMOOTHING = 0.02
+# The share of a label's tokens that is taken to come from all labels' tokens, so that no token is impossible.
+SMOOTHING = 0.1
 
 # A rule of the decision list is judged as if this many further examples had contradicted it.
 DOUBT = 3
 
 
 def naive_bayes(examples: DataFrame) -> DataFrame:
-    """Replace ``tokens`` by a ``predicted`` label and its ``confidence``. For many tokens that each say a little."""
-    examples = stage(examples)
+    """Replace ``tokens`` by a ``predicted`` label and its ``confidence``. For many tokens that each say a little.
+
+    Rows that agree in all other columns are one example. The model is a table with a row for each token and label
+    that were seen together, so there can be any number of labels. Under this smoothing a token says the same about
+    all labels that never had it. An example therefore meets only the labels of its tokens and the commonest one,
+    and the others enter its confidence by their priors.
+    """
     kept = examples.drop("tokens").columns
+    examples = stage(examples)
     training = examples.where("split = 'train'")
-    ranked = training.groupBy("label").count().orderBy(F.desc("count"), "label").limit(MAX_LABELS)
-    labels = [row.label for row in ranked.collect()]
-    if not labels:
-        return examples.selectExpr(*kept, "string(NULL) AS predicted", "double(NULL) AS confidence")
-
-    known = F.lit(labels)
-    vectorize = HashingTF(inputCol="tokens", outputCol="features", numFeatures=FEATURES).transform
-    numbered = training.withColumn("target", F.array_position(known, F.col("label")) - 1).where("target >= 0")
-    model = NaiveBayes(labelCol="target", smoothing=SMOOTHING).fit(vectorize(numbered))
-    return model.transform(vectorize(examples)).select(
-        *kept,
-        F.get(known, F.col("prediction").cast("int")).alias("predicted"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+    per_example = training.groupBy(*kept).agg(F.sum(F.size("tokens")).alias("tokens"))
+    labels = stage(per_example.groupBy("label").agg(F.count("*").alias("examples"), F.sum("tokens").alias("tokens")))
+    all_examples, all_tokens, usual, usual_examples = labels.agg(
+        F.sum("examples"), F.sum("tokens"), commonest(F.col("label"), "examples"), F.max("examples")
+    ).first()
+    everyone = examples.select(*kept).distinct()
+    if not all_examples:
+        return everyone.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
+
+    seen = stage(training.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count())
+    overall = seen.groupBy("token").agg((F.sum("count") / all_tokens).alias("overall"))
+    lift = F.col("count") / F.col("tokens") / F.col("overall")
+    model = lookup(lookup(seen, labels, ["label"], "inner"), overall, ["token"], "inner").select(
+        "token",
+        F.col("label").alias("predicted"),
+        (F.col("examples") / all_examples).alias("prior"),
+        F.log1p(lift * (1 - SMOOTHING) / SMOOTHING).alias("weight"),
     )
+    votes = lookup(examples.select(*kept, F.explode("tokens").alias("token")), stage(model), ["token"], "inner")
+    default = everyone.select("*", F.lit(usual), F.lit(usual_examples / all_examples), F.lit(0.0))
+    options = votes.drop("token").union(default).groupBy(*kept, "predicted", "prior")
+    scored = options.agg((F.log("prior") + F.sum("weight")).alias("score"))
+    compared = scored.withColumn("best", F.max("score").over(Window.partitionBy(*kept)))
+    unmet = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("best"))
+    confidence = 1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + unmet)
+    predicted = commonest(F.col("predicted"), "score")
+    return compared.groupBy(*kept).agg(predicted.alias("predicted"), confidence.alias("confidence"))
 
 
 def decision_list(examples: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from tillhouse.models.classifiers import decision_list, naive_bayes
 from tillhouse.operators.ranking import commonest
 
 HOLD_OUT = 5
-CATEGORY_BUCKETS = 1024
 AGE_BAND_YEARS = 5
 
 
@@ -24,7 +23,7 @@ def suggest_professions(consumers: DataFrame, sales: DataFrame) -> DataFrame:
     """A ``predicted`` profession and its ``confidence`` for every customer, from age and the categories bought.
 
     A customer's ``label`` is its profession if its master rows agree on one. A category counts by the
-    logarithm of its purchases, so that a busy account is described by a short list too.
+    logarithm of its purchases, so that one habit cannot drown all else.
     """
     profession = normalized("profession")
     customers = (
@@ -35,15 +34,13 @@ def suggest_professions(consumers: DataFrame, sales: DataFrame) -> DataFrame:
             F.max(plausible_age()).alias("age"),
         )
     )
-    bucket = F.pmod(F.hash(normalized("category")), F.lit(CATEGORY_BUCKETS)).alias("bucket")
-    bought = sales.dropna(subset=["custno", "category"]).groupBy("custno", bucket).count()
-    mentions = F.array_repeat(F.col("bucket").cast("string"), F.ceil(F.log2(F.col("count") + 1)).cast("int"))
-    baskets = bought.groupBy("custno").agg(F.flatten(F.collect_list(mentions)).alias("mentions"))
-
-    age_band = F.concat_ws(" ", F.lit("age"), F.floor(F.col("age") / AGE_BAND_YEARS))
-    tokens = F.array_append(F.coalesce("mentions", F.array()), age_band).alias("tokens")
-    examples = customers.join(baskets, "custno", "left").select("custno", "label", _split(F.col("custno")), tokens)
-    return naive_bayes(examples)
+    category = F.concat(F.lit("bought "), normalized("category")).alias("token")
+    bought = sales.groupBy("custno", category).count().dropna()
+    mentions = bought.select("custno", F.array_repeat("token", F.ceil(F.log2(F.col("count") + 1)).cast("int")))
+    age_band = F.array(F.concat_ws(" ", F.lit("age"), F.floor(F.col("age") / AGE_BAND_YEARS)))
+    ages = customers.select("custno", "label", age_band.alias("tokens"))
+    examples = ages.union(customers.select("custno", "label").join(mentions, "custno"))
+    return naive_bayes(examples.select("custno", "label", _split(F.col("custno")), "tokens"))
 
 
 def suggest_categories(orders: DataFrame) -> DataFrame:

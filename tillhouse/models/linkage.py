@@ -31,6 +31,12 @@ STALE_YEARS = 4
 EM_ITERATIONS = 50
 PSEUDO_COUNT = 0.5
 
+# The ways of finding a record: the fields that must agree, and the one that is then left open.
+BLOCKS = {("name", "job"): None, ("name",): "job", ("first", "job"): "last", ("last", "job"): "first"}
+
+# Stands for any value of an open field. No name or profession resembles it, as those are compared in lower case.
+ANY_OTHER = "ANY OTHER"
+
 
 @dataclass(frozen=True)
 class LinkageModel:
@@ -50,8 +56,8 @@ def link_customers(consumers: DataFrame, extracts: DataFrame, today: date) -> Da
 
     A record is compared with every version of the customer of the same number, and with customers of a
     fitting age who share its name, up to a typing fault, or one part of it and the profession. Customers
-    who look alike in this are compared once, and share the probability, so a common name cannot multiply
-    the work.
+    who would give the very same pattern of agreement are compared once and share the probability, so a common
+    name cannot multiply the work. The lowest number stands for them.
     """
     spark = consumers.sparkSession
     kept = Scratch(spark)
@@ -67,8 +73,9 @@ def link_customers(consumers: DataFrame, extracts: DataFrame, today: date) -> Da
     model = fit_model(_pattern_counts(pairs.dropna(subset=["custno"])), by_chance, master_count * daily_count)
 
     odds = F.when(F.isnotnull("custno"), model.odds("pattern")).otherwise(0.0)
-    options = pairs.groupBy("record", "custno").agg(F.max(odds).alias("odds"), F.min("holders").alias("holders"))
-    probability = F.max("odds") / (1 + F.sum(F.col("odds") * F.col("holders")))
+    represented = F.sum(odds * (F.col("holders") - 1)).alias("represented")
+    options = pairs.groupBy("record", "custno").agg(F.max(odds).alias("odds"), represented)
+    probability = F.max("odds") / (1 + F.sum(F.col("odds") + F.col("represented")))
     best = options.groupBy("record").agg(
         F.min(F.struct(-F.col("odds"), "custno"))["custno"].alias("daily_custno"),
         probability.alias("match_probability"),
@@ -146,21 +153,34 @@ def _candidates(master: DataFrame, daily: DataFrame, scratch: Scratch) -> DataFr
     names = named_master.select("name").union(named_daily.select("name")).dropna().distinct()
     both_ways = one_edit_pairs(names, "name").selectExpr("stack(2, text_a, text_b, text_b, text_a) AS (name, other)")
     respelt = lookup(named_master, scratch.stage(both_ways), ["name"], "inner")
-    probes = _with_blocks(named_master.unionByName(respelt.selectExpr("record", "master", "other AS name")), "master")
-
-    holders = _with_blocks(named_daily, "daily").groupBy("block", "daily.born", "daily.custno")
-    alike = holders.agg(F.min("daily").alias("daily")).groupBy("block", "born")
-    index = alike.agg(F.min("daily").alias("daily"), F.count("*").alias("holders")).drop("born")
+    spellings = named_master.unionByName(respelt.selectExpr("record", "master", "other AS name"))
+    blocks = F.array(*(_block("master", fields) for fields in BLOCKS))
+    probes = spellings.select("record", "master", F.explode(blocks).alias("block")).dropna().distinct()
+
+    entries = [F.struct(_block("daily", fields).alias("block"), _as_seen(BLOCKS[fields])) for fields in BLOCKS]
+    listed = named_daily.select("daily.custno", F.inline(F.array(*entries))).dropna()
+    alike = listed.groupBy("block", "seen").agg(F.min("custno").alias("custno"), F.count_distinct("custno").alias("holders"))
+    index = scratch.stage(alike.select("block", F.struct("custno", "seen.*").alias("daily"), "holders"))
     fitting_age = F.expr(f"coalesce(master.born - daily.born BETWEEN -1 AND {STALE_YEARS}, true)")
     similar = lookup(probes, index, ["block"], "inner", fitting_age).drop("block")
     return similar.unionByName(same_number.drop("custno").withColumn("holders", F.lit(1)))
 
 
-def _with_blocks(records: DataFrame, side: str) -> DataFrame:
-    """One row per way of finding the record. A way that needs a missing field is left out."""
-    ways = [["name"], ["name", f"{side}.job"], [f"{side}.first", f"{side}.job"], [f"{side}.last", f"{side}.job"]]
-    blocks = [F.when(F.concat(*way).isNotNull(), F.xxhash64(F.lit(number), *way)) for number, way in enumerate(ways)]
-    return records.withColumn("block", F.explode(F.array(*blocks))).dropna(subset=["block"]).drop("name")
+def _block(side: str, fields: tuple[str, ...]) -> Column:
+    """The block in which a record is found by ``fields``; null if it lacks one of them."""
+    values = [field if field == "name" else f"{side}.{field}" for field in fields]
+    return F.when(F.concat(*values).isNotNull(), F.xxhash64(F.lit(" ".join(fields)), *values))
+
+
+def _as_seen(open_field: str | None) -> Column:
+    """A daily record as a block shows it: its open field is either missing or different.
+
+    Where that field does agree with a master record's, the block of name and job shows the record in full.
+    """
+    fields = {name: F.col(f"daily.{name}") for name in ("first", "last", "job", "born")}
+    if open_field:
+        fields[open_field] = F.when(fields[open_field].isNotNull(), ANY_OTHER)
+    return F.struct(*(value.alias(name) for name, value in fields.items())).alias("seen")
 
 
 def _chance_pairs(master: DataFrame, daily: DataFrame, slots: int) -> DataFrame:

@@ -15,15 +15,19 @@ from tillhouse.sources.dataset import ARCHIVE_NAMES
 
 TABLE_NAMES = [*(feed.name for feed in ARCHIVE_NAMES), *ARCHIVE_NAMES.values()]
 
+# DuckDB sums whole numbers in 128 bits.
+SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint"}
 
-def run_sql(sql: str, data_dir: str) -> tuple[list[str], list[tuple]]:
-    """The column names and rows of ``sql`` in DuckDB, with the folder's tables as views."""
+
+def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
+    """The columns, with their types as Spark names them, and the rows of ``sql`` in DuckDB, with the folder's tables as views."""
     with duckdb.connect() as connection:
         for name in TABLE_NAMES:
             path = Path(data_dir, f"{name}.parquet")
             connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(sql)
-        return list(result.columns), result.fetchall()
+        types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in result.types]
+        return list(zip(result.columns, types, strict=True)), result.fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -41,9 +45,9 @@ def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[
 
 
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
-    """``frame`` has the columns and rows that ``sql`` gives on the same tables."""
+    """``frame`` has the columns, types and rows that ``sql`` gives on the same tables."""
     columns, rows = run_sql(sql, data_dir)
-    assert frame.columns == columns
+    assert frame.dtypes == columns, f"found {frame.dtypes}, expected {columns}"
     assert_same_rows(frame, rows)
 
 

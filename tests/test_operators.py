@@ -5,17 +5,20 @@ from collections import Counter
 from datetime import date, timedelta
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tillhouse.operators.casts import cast_columns, misfit_columns
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_sets
-from tillhouse.operators.joins import as_of_join, lookup, many_to_many_join
+from tillhouse.operators.joins import as_of_join, lookup, many_to_many_join, possible_matches
+from tillhouse.operators.nearest import nearest_sites
 from tillhouse.operators.ranking import stratified_sample
 from tillhouse.operators.reshape import repeat_rows, require_unique
 from tillhouse.operators.similarity import one_edit_pairs
-from tillhouse.operators.skew import hot_keys, scatter
+from tillhouse.operators.skew import fits_broadcast, hot_keys, with_scatter
 from tillhouse.operators.upsert import ambiguous_rows, apply_upsert, plan_upsert
 from tillhouse.scratch import stage
 from tillhouse.session import local_rows
@@ -65,10 +68,67 @@ def test_many_to_many_join_spreads_the_hot_keys_of_both_sides(spark, configure):
     assert largest_task_share(joined) < 0.2
 
 
-def test_rows_are_scattered_by_position_only_where_a_retry_repeats_it(spark):
-    scanned = spark.range(10).where("id > 2")
-    assert "monotonically_increasing_id" in str(scatter(scanned))
-    assert "monotonically_increasing_id" not in str(scatter(scanned.groupBy("id").count()))
+def test_a_key_that_is_hot_on_two_small_sides_is_spread(spark):
+    left, right = (spark.range(size, numPartitions=1).selectExpr("id DIV 2000 AS key", f"id AS of_{size}") for size in (2100, 60))
+    joined = many_to_many_join(left, right, ["key"])
+    assert_same_rows(joined, [(0, one, other) for one in range(2000) for other in range(60)])
+    assert largest_task_share(joined) < 0.3
+
+
+def test_a_retry_that_meets_its_rows_in_another_order_scatters_them_alike(spark):
+    def attempt(values):
+        return rows_of(with_scatter(local_rows(spark, zip(values), "value int").coalesce(1), "place"))
+
+    assert_same_rows(attempt([3, 1, 1, None, 2]), attempt([1, 2, None, 3, 1]))
+    assert len({place for _, place in attempt([1, 1, 1])}) == 3
+
+
+def test_a_broadcast_is_judged_by_the_measured_size(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    few = spark.range(10)
+    assert fits_broadcast(few) and not fits_broadcast(spark.range(1000))
+    assert not fits_broadcast(few.withColumn("text", F.array(F.repeat(F.lit("x"), 2000))))
+
+
+def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
+    history = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "if(id = 1, double('nan'), -0.0d) AS amount")
+    keys = [(None, 0.0), (1, float("nan")), *((key, 0.0) for key in range(2, 5000))]
+    kept = rows_of(possible_matches(history, local_rows(spark, keys, "key int, amount double"), ["key", "amount"]))
+    assert dict(keys).keys() <= dict(kept).keys() and len(kept) < 5050
+
+
+def test_text_is_cast_to_dates_and_numbers_and_a_misfit_fails_or_is_named(spark, configure):
+    configure({"spark.sql.ansi.enabled": "false"})
+    texts = [("2022-05-01", "00123", 1), ("", None, None), ("2022-02-30", "41.5", 2**40)]
+    rows, types = local_rows(spark, texts, "day string, code string, wide long"), {"wide": "int", "day": "date", "code": "bigint"}
+    expected = [(date(2022, 5, 1), 123, 1), (None, None, None)]
+    assert_same_rows(cast_columns(rows.limit(2), types), expected)
+    assert_same_rows(cast_columns(rows, types, strict=False), [*expected, expected[1]])
+    assert_same_rows(rows.select(misfit_columns(rows, types)), [(None,), (None,), ("day,code,wide",)])
+    with pytest.raises(Exception, match="day cannot be cast to date: 2022-02-30"):
+        cast_columns(rows, types).collect()
+
+
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_nearest_sites_equal_comparing_all_even_beside_a_crowded_town(spark, configure, settings):
+    configure(settings)
+    rng = np.random.default_rng(0)
+    sites, probes = (
+        np.vstack([rng.normal([180, 40], 0.01, (crowd, 2)), rng.uniform([-400, lowest], [400, 90], (60, 2))])
+        for crowd, lowest in ((3000, 70), (60, -90))
+    )
+    found = nearest_sites(
+        local_rows(spark, probes.tolist() * 2, "lon double, lat double"),
+        local_rows(spark, [(*site, label) for label, site in enumerate(sites.tolist())], "lon double, lat double, label int"),
+        tolerance=0.0,
+        radius=1.0,
+    )
+    expected = []
+    for probe in probes:
+        (across, along), lats = np.sin(np.radians(sites - probe).T / 2) ** 2, np.radians(sites[:, 1])
+        angles = 2 * np.arcsin(np.sqrt(along + np.cos(lats) * np.cos(np.radians(probe[1])) * across))
+        expected.append((*probe.tolist(), int(angles.argmin()), float(angles.min())))
+    assert_same_rows(found, expected)
 
 
 def test_as_of_join_takes_the_latest_version_not_after_the_fact(spark):
@@ -140,9 +200,9 @@ def test_one_edit_pairs_are_all_found(spark):
     assert_same_rows(one_edit_pairs(local_rows(spark, texts, "age int, name string"), "name", ["age"]), expected)
 
 
-@pytest.mark.parametrize("listed_items", [1000, 2])
-def test_frequent_sets_equal_counting_all_subsets(spark, monkeypatch, listed_items):
-    monkeypatch.setattr("tillhouse.operators.itemsets.MAX_LISTED_ITEMS", listed_items)
+@pytest.mark.parametrize("settings", [{}, NO_BROADCAST])
+def test_frequent_sets_equal_counting_all_subsets(spark, configure, settings):
+    configure(settings)
     rng = random.Random(4)
     baskets = [sorted({*rng.sample("abcdefgh", rng.randrange(7)), f"rare{number}"}) for number in range(60)] + [[]]
     counts = Counter(members for items in baskets for size in (1, 2, 3, 4) for members in combinations(items, size))

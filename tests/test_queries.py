@@ -11,6 +11,8 @@ from tillhouse.queries import (
     customers_sql,
     landing,
     landing_sql,
+    loads,
+    loads_sql,
     maintenance,
     maintenance_sql,
     mobile,
@@ -40,6 +42,13 @@ EXACT = {
     landing.feed_bad_lines: landing_sql.BAD_LINES,
     landing.infer_csv_schema: landing_sql.CSV_COLUMNS,
     landing.infer_json_schema: landing_sql.JSON_MEMBERS,
+    landing.land_unknown_layouts: landing_sql.UNDECLARED_COLUMNS,
+    landing.mobile_text_to_typed: landing_sql.TYPED_EVENT_TEXTS,
+    landing.online_schema_evolution: landing_sql.WIDENED_ORDER_ITEMS,
+    loads.pos_quarantine_release: loads_sql.SALES_AFTER_RELEASE,
+    loads.pos_legacy_layout_migration: loads_sql.MIGRATED_SALES,
+    loads.sales_ledger_load: loads_sql.LEDGER,
+    loads.customer_archive_transfer: loads_sql.TRANSFERRED_EXTRACTS,
     curation.curate_all_feeds: curation_sql.CONTROL_TOTALS,
     curation.curation_restart: curation_sql.ROWS_PER_TABLE_AND_MONTH,
     curation.curate_consumers: curation_sql.CURATED_CONSUMERS,
@@ -53,6 +62,7 @@ EXACT = {
     mobile.mobile_year_rollover: mobile_sql.ROWS_PER_YEAR_AND_LOAD,
     mobile.mobile_map_grid: mobile_sql.MAP_GRID,
     mobile.mobile_hotspots: mobile_sql.HOTSPOTS,
+    mobile.mobile_nearest_town: mobile_sql.NEAREST_TOWNS,
     customers.daily_customer_load: customers_sql.ROWS_PER_DATE,
     customers.customer_snapshots: customers_sql.SNAPSHOTS,
     customers.customer_current_merge: customers_sql.CURRENT_FROM_FILES,
@@ -104,7 +114,7 @@ EXACT = {
     transforms.fill_default: transforms_sql.PRODUCTS_WITH_DEFAULT,
     transforms.parse_date: transforms_sql.SALE_DATES,
     transforms.select_except: transforms_sql.SALES_DATE_FIRST,
-    transforms.cast_columns: transforms_sql.WIDENED_SALES,
+    transforms.cast_columns: transforms_sql.CAST_EVENT_FIELDS,
     transforms.filter_year: transforms_sql.EVENTS_OF_2022,
     transforms.case_when: transforms_sql.EVENT_OUTCOMES,
     transforms.clamp_future_date: transforms_sql.CORRECTED_DATES,
@@ -133,6 +143,10 @@ KEYED = {
 # One query for each way in which a job could trip over having nothing to do.
 ON_EMPTY_TABLES = [
     landing.files_to_curated,
+    landing.land_unknown_layouts,
+    loads.pos_legacy_layout_migration,
+    loads.customer_archive_transfer,
+    mobile.mobile_nearest_town,
     curation.online_backfill_rerun,
     customers.daily_customer_load,
     customers.customer_identity_groups,
@@ -160,7 +174,15 @@ def test_keyed_query_matches_its_sql_and_has_unique_keys(spark, mixed_dir, query
     assert_matches_sql(result.drop("transsk"), KEYED[query], mixed_dir)
     keys = [row.transsk for row in result.select("transsk").collect()]
     assert len(set(keys)) == len(keys)
-    assert all(key == int(key) and 0 <= key < 2**63 for key in keys)
+    assert all(key == int(key) and 0 <= key < (10**29 if query is curation.online_stable_keys else 2**63) for key in keys)
+
+
+def test_star_schema_matches_its_sql_and_has_one_key_per_customer(spark, mixed_dir):
+    result = loads.pos_star_schema_load(spark, mixed_dir)
+    assert_matches_sql(result.drop("customer_key"), loads_sql.SALES_WITH_DIMENSION, mixed_dir)
+    pairs = result.select("custno", "customer_key").distinct().collect()
+    assert len(pairs) == len(dict(pairs)) == len(set(dict(pairs).values()))
+    assert all(key == 0 if custno is None else key > 0 for custno, key in pairs)
 
 
 def test_compaction_keeps_all_rows_in_fewer_files(spark, mixed_dir):

@@ -107,3 +107,16 @@ online_lines_judged AS (
     FROM (SELECT *, CASE WHEN json_valid(line) THEN line END::JSON AS doc
           FROM online_lines WHERE trim(line, ' ') <> '')),
 {_verdicts("online_lines")}"""
+
+EVENT_TYPES = dict(column.split() for column in EVENT_SCHEMA.split(", "))
+_EVENT_TEXTS = [f"fields[len(header) + 1 - list_position(list_reverse(header), '{name}')] AS {name}" for name in EVENT_TYPES]
+EVENT_TEXTS = f"""{split_lines("mobile_lines")},
+event_texts AS (
+    SELECT uri, line_no, {", ".join(_EVENT_TEXTS)}
+    FROM mobile_lines_split WHERE NOT is_first AND len(fields) = len(header))"""
+
+
+def event_value(name: str) -> str:
+    """A column of ``event_texts`` in its type, or null where it does not fit."""
+    kind = EVENT_TYPES[name]
+    return f"if({fits(name, kind)}, TRY_CAST({name} AS {kind}), NULL) AS {name}" if kind in SHAPES else name

@@ -9,8 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.operators.casts import cast_columns
 from tillhouse.operators.reshape import union_all
 from tillhouse.plans import curation
+from tillhouse.plans.conversion import TwoStepLoad
+from tillhouse.plans.discovery import describe_layouts, land_undeclared
+from tillhouse.plans.evolution import load_order_files
 from tillhouse.plans.landing import LANDED_FEEDS, land_feed, land_feeds, landing_report
 from tillhouse.queries.common import CLOCK, inbox, sandbox
 from tillhouse.reports import files
@@ -73,6 +77,33 @@ def files_to_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def land_unknown_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load app event and customer files as if their schemas were unknown, and profile every column found."""
+    data, raw = sandbox(spark, data_dir)
+    with Scratch(spark) as scratch:
+        locations = {ARCHIVE_NAMES[feed]: inbox(data, feed, scratch) for feed in (feeds.EVENTS, feeds.CONSUMERS)}
+        land_undeclared(raw, locations, CLOCK)
+    return union_all(describe_layouts(raw, name).select(F.lit(name).alias("feed"), "*") for name in locations)
+
+
+def mobile_text_to_typed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """App events staged as text and then typed, together with the rows whose ``bad_columns`` did not fit."""
+    data, raw = sandbox(spark, data_dir)
+    types = {field.name: field.dataType.simpleString() for field in feeds.EVENTS.layout.schema}
+    load = TwoStepLoad(raw, feeds.EVENTS.name)
+    load.stage(data.archive(feeds.EVENTS), list(types))
+    load.convert(types)
+    rows = union_all([load.typed.read(), cast_columns(load.misfits.read(), types, strict=False)])
+    return rows.select("uri", "line_no", "bad_columns", *types)
+
+
+def online_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Web items of older and newer files, read through one table that gained four columns between them."""
+    data, raw = sandbox(spark, data_dir)
+    with Scratch(spark) as scratch:
+        return load_order_files(raw, inbox(data, feeds.ORDERS, scratch), CLOCK).read()
+
+
 def feed_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every waiting file of the five feeds: its good and bad lines, and whether it would be accepted."""
     return _for_all_feeds(Dataset(spark, data_dir), files.file_audit)

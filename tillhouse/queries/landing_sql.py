@@ -4,9 +4,13 @@ from tillhouse.queries.common_sql import events, items, sales
 from tillhouse.queries.files_sql import (
     CONSUMER_LINES,
     CUST_DAILY_LINES,
+    EVENT_TEXTS,
+    EVENT_TYPES,
     MOBILE_LINES,
     ONLINE_LINES,
     POS_LINES,
+    SHAPES,
+    event_value,
     fits,
     split_lines,
 )
@@ -110,3 +114,52 @@ SELECT path,
            ELSE if(TRY_CAST(value::VARCHAR AS BIGINT) IS NULL, 'float', 'integer') END AS kind,
        count(*) AS value_count, count(DISTINCT uri) AS file_count
 FROM nodes WHERE path IS NOT NULL GROUP BY ALL"""
+
+_MISFITS = [f"if({name} <> '' AND NOT {fits(name, kind)}, '{name}', NULL)" for name, kind in EVENT_TYPES.items() if kind in SHAPES]
+
+TYPED_EVENT_TEXTS = f"""
+WITH {EVENT_TEXTS}
+SELECT uri, line_no, nullif(concat_ws(',', {", ".join(_MISFITS)}), '') AS bad_columns,
+       {", ".join(map(event_value, EVENT_TYPES))}
+FROM event_texts"""
+
+UNDECLARED_COLUMNS = f"""
+WITH {split_lines("mobile_lines")}, {split_lines("consumer_lines")},
+lines AS (
+    SELECT *, first_value(line) OVER (PARTITION BY feed, uri ORDER BY line_no) AS heading
+    FROM (SELECT 'mobile_lines' AS feed, * FROM mobile_lines_split
+          UNION ALL SELECT 'consumer_lines', * FROM consumer_lines_split)),
+cells AS (
+    SELECT feed, heading, line <> heading AS stored, generate_subscripts(header, 1)::INT AS column_no,
+           unnest(header) AS name, unnest(fields) AS text
+    FROM lines WHERE len(fields) = len(header)),
+types AS (
+    SELECT feed, heading, column_no,
+           CASE WHEN bool_and({fits("text", "BIGINT")}) FILTER (stored AND text <> '') THEN 'bigint'
+                WHEN bool_and({fits("text", "DOUBLE")}) FILTER (stored AND text <> '') THEN 'double'
+                WHEN bool_and({fits("text", "DATE")}) FILTER (stored AND text <> '') THEN 'date'
+                ELSE 'string' END AS stored_type
+    FROM cells GROUP BY ALL),
+typed AS (
+    SELECT *, if(stored AND stored_type = 'bigint', TRY_CAST(text AS BIGINT), NULL) AS whole,
+           if(stored AND stored_type = 'double', TRY_CAST(text AS DOUBLE) + 0, NULL) AS fraction,
+           if(stored AND stored_type = 'date', TRY_CAST(text AS DATE), NULL) AS day,
+           if(stored AND stored_type = 'string', text, NULL) AS words,
+           coalesce(whole::VARCHAR, fraction::VARCHAR, day::VARCHAR, words) AS value
+    FROM cells JOIN types USING (feed, heading, column_no))
+SELECT feed, heading AS header, column_no, nullif(name, '') AS column_name, stored_type,
+       count(*) FILTER (stored) AS row_count, count(value) AS value_count, count(DISTINCT value) AS distinct_count,
+       max(whole) AS max_bigint, max(fraction) AS max_double, max(day) AS max_date, max(words) AS max_string
+FROM typed GROUP BY ALL"""
+
+WIDENED_ORDER_ITEMS = f"""
+WITH {ONLINE_LINES}
+SELECT uri, customerid, p.productname, p.productcategory, p.productprice, p.productid,
+       if(json_type(element->'qty') IN ('BIGINT', 'UBIGINT'), TRY_CAST(element->>'qty' AS BIGINT), NULL) AS qty,
+       if(json_type(doc->'gift') = 'BOOLEAN', TRY_CAST(doc->>'gift' AS BOOLEAN), NULL) AS gift,
+       if(json_type(doc->'$.coupon.code') = 'VARCHAR', doc->>'$.coupon.code', NULL) AS coupon_code,
+       if(json_type(doc->'$.coupon.rate') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(rate), rate, NULL) AS coupon_rate
+FROM (
+    SELECT uri, customerid, line::JSON AS doc, TRY_CAST(line->>'$.coupon.rate' AS DOUBLE) AS rate,
+           unnest(products) AS p, unnest(json_extract(line, '$.products[*]')) AS element
+    FROM online_lines_rows)"""

@@ -11,6 +11,7 @@ from tillhouse.cleansing.events import DETAIL_COLUMNS
 from tillhouse.plans.curation import event_steps, read_year_tables, report_unrouted, run_steps
 from tillhouse.queries.common import CLOCK, sandbox
 from tillhouse.reports import maps
+from tillhouse.scratch import Scratch
 from tillhouse.sources.dataset import Dataset
 from tillhouse.tables.namespace import Namespace
 
@@ -62,8 +63,14 @@ def mobile_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     return maps.hotspots(Dataset(spark, data_dir).events)
 
 
+def mobile_nearest_town(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each app event without a town, with the town of the nearest event on the globe that names one."""
+    return maps.nearest_towns(Dataset(spark, data_dir).events)
+
+
 def _routed(spark: SparkSession, data_dir: str, *clocks: datetime) -> Namespace:
     data, curated = sandbox(spark, data_dir)
-    for clock in clocks:
-        run_steps(curated, event_steps(data.events, clock))
+    with Scratch(spark) as scratch:
+        for clock in clocks:
+            run_steps(curated, event_steps(data.events, clock, scratch))
     return curated

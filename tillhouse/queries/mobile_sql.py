@@ -51,3 +51,17 @@ reached(cell_x, cell_y, row_count, x, y, n) AS (
 SELECT cell_x, cell_y, row_count, min(x) AS hotspot_x, first(y ORDER BY x, y) AS hotspot_y,
        count(*) AS hotspot_cells, sum(n)::BIGINT AS hotspot_rows
 FROM reached GROUP BY ALL"""
+
+NEAREST_TOWNS = f"""
+WITH {events()},
+located AS (SELECT *, coalesce(trim(town_name, ' ') <> '', false) AS named FROM events WHERE good_place),
+pairs AS (
+    SELECT probe.long, probe.lat, site.town_name,
+           sin(radians(site.lat - probe.lat) / 2) ** 2 + cos(radians(site.lat)) * cos(radians(probe.lat))
+               * sin(radians(site.wrapped - probe.wrapped) / 2) ** 2 AS haversine,
+           2 * 6371008.8 * asin(sqrt(least(haversine, 1))) AS metres
+    FROM (SELECT DISTINCT long, lat, wrapped FROM located WHERE NOT named) AS probe, (FROM located WHERE named) AS site
+    QUALIFY metres <= min(metres) OVER (PARTITION BY probe.long, probe.lat) + 0.001),
+nearest AS (SELECT long, lat, min(town_name) AS nearest_town, min(metres) AS metres FROM pairs GROUP BY ALL)
+SELECT txnno, dt, hour, long, lat, nearest_town, if(metres < 0.001, 0, metres) AS distance_m
+FROM located LEFT JOIN nearest USING (long, lat) WHERE NOT named"""

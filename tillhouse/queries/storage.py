@@ -17,10 +17,9 @@ EVENTS_BY_ARRIVAL = TableSpec(feeds.EVENTS.name, partition_by=("arrived",))
 
 
 def external_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the dated customer files, read through a name that SQL can use, without loading a table."""
-    with Scratch(spark) as scratch:
-        folder = inbox(Dataset(spark, data_dir), feeds.DAILY_CUSTOMERS, scratch)
-        register_files(spark, "waiting_customers", folder, feeds.DAILY_CUSTOMERS)
+    """The rows of the dated customer files, read from the files themselves through a name that SQL can use."""
+    folder = inbox(Dataset(spark, data_dir), feeds.DAILY_CUSTOMERS, Scratch(spark))
+    register_files(spark, "waiting_customers", folder, feeds.DAILY_CUSTOMERS)
     return spark.sql("SELECT * FROM waiting_customers")
 
 

@@ -4,7 +4,7 @@ from tillhouse.queries.files_sql import BUSINESS_DATE, CUST_DAILY_LINES
 
 WAITING_CUSTOMERS = f"""
 WITH {CUST_DAILY_LINES}
-SELECT custno, firstname, lastname, age, profession FROM cust_daily_lines_rows"""
+SELECT custno, firstname, lastname, age, profession, uri, {BUSINESS_DATE} AS datadt FROM cust_daily_lines_rows"""
 
 FILE_VERDICTS = f"WITH {CUST_DAILY_LINES} SELECT uri, good_lines, bad_lines, status FROM cust_daily_lines_files"
 FILE_DATES = f"SELECT DISTINCT uri, {BUSINESS_DATE} AS datadt FROM cust_daily_lines"

@@ -10,11 +10,12 @@ from tillhouse.cleansing import events as event_rules
 from tillhouse.cleansing import orders as order_rules
 from tillhouse.cleansing import sales as sale_rules
 from tillhouse.functions import dates, geo, keys, text
-from tillhouse.operators import reshape
+from tillhouse.operators import casts, reshape
 from tillhouse.queries.common import CLOCK, TODAY
 from tillhouse.sources import feeds
+from tillhouse.sources.archive import judge_archive
+from tillhouse.sources.csv import NamedCsv
 from tillhouse.sources.dataset import Dataset
-from tillhouse.tables.binding import bind_columns
 
 REPORTED_DATES = 10
 
@@ -88,8 +89,11 @@ def select_except(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cast_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed sales, widened without loss to the types that the feed declares."""
-    return bind_columns(Dataset(spark, data_dir).sales.drop("arrived"), feeds.SALES.layout.schema)
+    """Text fields of the waiting app events, cast to whole numbers and dates; null where the text does not fit."""
+    types = {"txnno": "bigint", "dt": "date", "postal_code": "bigint"}
+    as_text = NamedCsv(", ".join(f"{name} string" for name in types))
+    lines = judge_archive(Dataset(spark, data_dir).archive(feeds.EVENTS), as_text).where("fault IS NULL")
+    return casts.cast_columns(lines.select("record.*").select(*types), types, strict=False)
 
 
 def filter_year(spark: SparkSession, data_dir: str) -> DataFrame:

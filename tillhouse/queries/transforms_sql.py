@@ -1,6 +1,7 @@
 """What the queries of ``transforms`` return, in DuckDB's SQL."""
 
 from tillhouse.queries.common_sql import AUDIT, MASTER, OUTCOME, events, items, sales
+from tillhouse.queries.files_sql import EVENT_TEXTS, event_value
 
 ITEMS = f"WITH {items()} SELECT arrived, customerid, productname, productcategory, productprice, productid FROM items"
 FURNITURE_ITEMS = f"{ITEMS} WHERE productcategory = 'Furniture'"
@@ -15,8 +16,10 @@ STAMPED_CONSUMERS = f"SELECT *, {AUDIT} FROM consumer"
 PRODUCTS_WITH_DEFAULT = "SELECT txnno, coalesce(product, 'NA') AS product FROM trans_pos"
 SALE_DATES = f"WITH {sales()} SELECT txnno, txndt, day AS sale_date FROM sales"
 SALES_DATE_FIRST = f"WITH {sales()} SELECT day AS txndt, * EXCLUDE (txndt, arrived, day, invalid) FROM sales"
-WIDENED_SALES = "SELECT * EXCLUDE (arrived) REPLACE (txnno::DECIMAL(38,9) AS txnno) FROM trans_pos"
 
+CAST_EVENT_FIELDS = f"""
+WITH {EVENT_TEXTS}
+SELECT {event_value("txnno")}, {event_value("dt")}, {event_value("postal_code")} FROM event_texts"""
 EVENTS_OF_2022 = "SELECT * FROM trans_mobile_channel WHERE year(dt) = 2022"
 EVENT_OUTCOMES = f"WITH {events()} SELECT txnno, dt, {OUTCOME} AS outcome FROM events"
 CORRECTED_DATES = f"WITH {events()} SELECT txnno, dt, day AS corrected_dt FROM events"

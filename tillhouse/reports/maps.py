@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.geo import grid_cell, on_globe
+from tillhouse.functions.text import is_blank
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.nearest import nearest_sites
 from tillhouse.operators.ranking import commonest
 from tillhouse.scratch import stage
 
 # Half of a cell's eight neighbours; the other half find the cell from their side.
 FORWARD_NEIGHBOURS = ((0, 1), (1, -1), (1, 0), (1, 1))
 
+MILLIMETRE = 0.001
+
 
 def map_grid(events: DataFrame, zooms: Sequence[int] = (1, 8, 64)) -> DataFrame:
     """Per map cell at each number of cells per degree: events, distinct transactions and the commonest activity."""
@@ -55,6 +59,20 @@ def hotspots(events: DataFrame, cells_per_degree: int = 64, min_rows: int = 5) -
     return lookup(labelled, spots, ["component"]).select(x, y, "row_count", "corner.*", "hotspot_cells", "hotspot_rows")
 
 
+def nearest_towns(events: DataFrame) -> DataFrame:
+    """Each located event without a town, with the town of the nearest event that names one, and how far that is.
+
+    Distances are in metres, along the globe, and count as equal within a millimetre; the lowest name then wins.
+    """
+    located = events.where(on_globe("long", "lat")).withColumn("lon", F.col("long"))
+    is_named = is_blank("town_name").eqNullSafe(False)
+    unnamed = located.where(~is_named).select("txnno", "dt", "hour", "long", "lat", "lon")
+    found = nearest_sites(unnamed, located.where(is_named).withColumnRenamed("town_name", "label"), MILLIMETRE)
+    distance = F.when(F.col("distance") < MILLIMETRE, 0.0).otherwise(F.col("distance"))
+    placed = lookup(unnamed, found, ["lon", "lat"])
+    return placed.select(*unnamed.columns[:-1], F.col("label").alias("nearest_town"), distance.alias("distance_m"))
+
+
 def _touching_blocks(dense: DataFrame, around: int) -> DataFrame:
     """The blocks ``a`` and ``b`` of neighbouring cells, on a grid that closes after ``around`` columns."""
 

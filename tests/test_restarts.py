@@ -3,7 +3,6 @@
 The files and their bad lines are made up for the tests.
 """
 
-import shutil
 from datetime import date, timedelta
 from functools import partial
 
@@ -13,18 +12,19 @@ from tests import odd_rows
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_rows import CUSTOMER_HEADER, TODAY
 from tillhouse.errors import DirtyInput
-from tillhouse.plans import corrections, curation, customer_history, daily_customers, landing
+from tillhouse.plans import corrections, curation, customer_history, daily_customers, landing, repairs
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.queries.common import CLOCK, past_and_today
 from tillhouse.queries.maintenance import STORED_FEEDS
 from tillhouse.session import local_rows
 from tillhouse.sources import feeds
 from tillhouse.sources.dataset import LANDED_SCHEMAS, Dataset
+from tillhouse.sources.files import stream_lines
 from tillhouse.streaming import customers, events, orders, sales
 from tillhouse.streaming.replay import drain
 from tillhouse.tables.namespace import Namespace, Warehouse
 from tillhouse.tables.runlog import RunLog
-from tillhouse.tables.table import Table
+from tillhouse.tables.table import Table, TableSpec
 
 UNCOMPARED = ("transsk", "batch_id")
 
@@ -79,21 +79,60 @@ def test_curation_killed_between_an_append_and_its_record(spark, data, namespace
     assert_same_tables(namespace, uninterrupted)
 
 
-def test_paused_curation_is_resumed_from_nothing_but_its_files(spark, data, tmp_path):
-    namespace = Namespace.open(spark, "paused", str(tmp_path / "paused"))
+def test_paused_curation_is_resumed_from_nothing_but_its_tables(spark, data, tmp_path):
+    namespace = Namespace(spark, "paused", str(tmp_path / "paused"))
     curation.curate(namespace, data.landed, CLOCK, "nightly", stop_before=curation.year_table(2022).name)
     stored = [namespace.table(spec).exists() for spec in curation.curated_tables(CLOCK)]
     assert stored == [True] * 5 + [False] * 2
 
-    # The catalog knows nothing of a copy, just as it would know nothing in a new process.
-    resumed = Namespace.open(spark, "resumed", str(shutil.copytree(tmp_path / "paused", tmp_path / "a copy")))
-    assert curation.curate(resumed, data.landed, CLOCK + timedelta(days=1), "nightly") == CLOCK
+    # Another session shares only the catalog, as another process would share only the metastore.
+    resumed = Namespace(spark.newSession(), "paused")
+    landed = Dataset(resumed.spark, data.folder).landed
+    assert curation.curate(resumed, landed, CLOCK + timedelta(days=1), "nightly") == CLOCK
     uninterrupted = Namespace.sandbox(spark)
     curation.curate(uninterrupted, data.landed, CLOCK, "nightly")
     assert_same_tables(resumed, uninterrupted)
 
     resumed.drop_tables(resumed.table_names())
-    assert not any((tmp_path / "a copy").iterdir())
+    assert not any((tmp_path / "paused").iterdir())
+
+
+@pytest.mark.parametrize("after", [False, True], ids=["before_the_append_is_recorded", "before_the_quarantine_is_cleared"])
+def test_a_release_killed_midway_moves_each_sale_once(spark, data, namespace, crash_once, after):
+    uninterrupted, tomorrow = Namespace.sandbox(spark), CLOCK + timedelta(days=1)
+    for curated in (uninterrupted, namespace):
+        curation.run_steps(curated, curation.sale_steps(data.sales, CLOCK))
+    loaded_files = set(namespace.table(curation.SALES).read().inputFiles())
+    repairs.release_quarantined_sales(uninterrupted, tomorrow)
+
+    crash_once(RunLog, "record", lambda log, event, subjects: event == "appended", after)
+    with pytest.raises(Crash):
+        repairs.release_quarantined_sales(namespace, tomorrow)
+    repairs.release_quarantined_sales(namespace, tomorrow + timedelta(days=1))
+    assert_same_tables(namespace, uninterrupted)
+    assert loaded_files < set(namespace.table(curation.SALES).read().inputFiles())
+
+
+def test_a_migration_killed_midway_continues_and_changes_each_row_once(spark, namespace):
+    table = namespace.table(TableSpec("counted", "number int, day date", ("day",), ("number",), "Kept comment"))
+    days = [TODAY + timedelta(days=number) for number in range(3)]
+    table.append(local_rows(spark, [(0, day) for day in days], table.spec.schema))
+    changed = []
+
+    def add_one(rows):
+        changed.append(rows.first().day)
+        if len(changed) == 2:
+            raise Crash("killed")
+        return rows.withColumn("number", rows["number"] + 1)
+
+    with pytest.raises(Crash):
+        table.migrate("add_one", add_one, dates_per_write=1)
+    assert_same_rows(table.read(), [(0, day) for day in days])
+    for _ in range(2):
+        table.migrate("add_one", add_one, dates_per_write=1)
+    assert_same_rows(table.read(), [(1, day) for day in days])
+    assert changed == [days[0], days[1], days[1], days[2]] and table.dates() == days
+    assert namespace.table_names() == ["counted"] and spark.catalog.getTable(table.name).description == "Kept comment"
 
 
 @pytest.mark.parametrize(
@@ -224,3 +263,25 @@ def test_stream_fed_newest_first_and_killed_after_a_write(spark, data, namespace
     in_one_batch = Namespace.sandbox(spark)
     resume(in_one_batch)
     assert_same_tables(namespace, in_one_batch)
+
+
+def test_a_file_stream_killed_after_a_write_adds_each_file_once(spark, namespace, crash_once, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+
+    def deliver_and_resume(**bodies):
+        for name, body in bodies.items():
+            (inbox / name).write_text(f"{CUSTOMER_HEADER}\n{body}")
+        job = customers.add_customer_files(namespace, stream_lines(spark, str(inbox), batch_bytes=1))
+        drain(job, str(tmp_path / "checkpoint"))
+
+    deliver_and_resume(c_20230901="1,A,B,30,")
+    crash_once(Table, "replace_dates", lambda table, rows: table.spec == customers.HISTORY, after=True)
+    with pytest.raises(Exception, match="killed"):
+        deliver_and_resume(d_20230901="2,C,D,40,\nbad", c_20230902="3,E,F,50,")
+    deliver_and_resume(c_20230903="4,G,H,60,\nbad\nbad\nbad")
+
+    assert_same_rows(namespace.table(customers.HISTORY).read().select("custno"), [(1,), (2,), (3,)])
+    verdicts = namespace.table(customers.FILES).read().select("batch_id", "status")
+    assert_same_rows(verdicts, enumerate(["accepted", "accepted", "accepted", "refused"]))
+    assert namespace.table(customers.BAD_LINES).read().count() == 4

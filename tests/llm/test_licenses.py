@@ -81,7 +81,8 @@ def test_odd_rows_have_no_licence(spark, model):
 def test_an_empty_corpus_gives_a_model_of_the_templates(spark):
     model = fit_licenses(documents(spark, []))
     assert scan_licenses(documents(spark, []), model).collect() == []
-    assert_same_rows(scan_licenses(documents(spark, SAMPLE_LINES), model).select("text", "license"), SAMPLE_LINES.items())
+    scanned = scan_licenses(documents(spark, SAMPLE_LINES), model)
+    assert_same_rows(scanned.select("text", "license"), SAMPLE_LINES.items())
 
 
 def test_the_notices_of_the_sample_documents_are_found_and_no_others(spark, large_dir):

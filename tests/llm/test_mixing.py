@@ -99,4 +99,5 @@ def test_sample_sources_come_out_evener_than_they_went_in(spark, small_dir):
     def spread(rows):
         return np.std([tokens for _, tokens in rows_of(rows.groupBy("source").agg(F.sum(word_tokens("text"))))])
 
-    assert spread(queries.source_mixture(spark, small_dir)) < 0.6 * spread(queries.read_table(spark, small_dir, "documents"))
+    before = spread(queries.read_table(spark, small_dir, "documents"))
+    assert spread(queries.source_mixture(spark, small_dir)) < 0.6 * before

@@ -48,11 +48,15 @@ def count_sound_sequences(rows, capacity):
     return len(sequences)
 
 
+def checksum(ids):
+    return zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))
+
+
 def plain_pieces(tokenizer, doc_id, text, capacity):
     ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 2]
     ends = range(len(ids) % capacity or capacity, len(ids) + 1, capacity)
     for number, (start, end) in enumerate(zip([0, *ends], ends)):
-        yield doc_id, number, start, end - start, zlib.crc32(struct.pack(f"<{end - start}I", *ids[start:end]))
+        yield doc_id, number, start, end - start, checksum(ids[start:end])
 
 
 @pytest.fixture(scope="module")
@@ -102,7 +106,7 @@ def test_odd_documents_come_back_from_their_sequences(spark, tokenizer_file):
         sequence = sequences[row["sequence_id"]]
         ids = sequence["ids"][row["offset"] :][: row["length"]]
         assert row["offset"] in sequence["offsets"] and len(sequence["ids"]) <= 64
-        found.append((row["doc_id"], row["piece"], row["start"], len(ids), zlib.crc32(struct.pack(f"<{len(ids)}I", *ids))))
+        found.append((row["doc_id"], row["piece"], row["start"], len(ids), checksum(ids)))
     texts = rows_of(docs.select("doc_id", "text"))
     assert_same_rows(found, [piece for doc in texts for piece in plain_pieces(tokenizer, *doc, 64)])
 
@@ -117,4 +121,5 @@ def test_sample_documents_are_cut_exactly_and_packed_tightly(spark, small_dir, t
     texts = rows_of(queries.read_table(spark, small_dir, "documents").select("doc_id", "text"))
     expected = [piece for doc in texts for piece in plain_pieces(tokenizer, *doc, 1024)]
     assert_same_rows(result.select("doc_id", "piece", "start", "length", "ids_crc32"), expected)
-    assert count_sound_sequences(records_of(result), 1024) <= sequential_best_fit([row[3] for row in expected], 1024) + 1
+    sequential = sequential_best_fit([piece[3] for piece in expected], 1024)
+    assert count_sound_sequences(records_of(result), 1024) <= sequential + 1

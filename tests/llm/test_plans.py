@@ -22,7 +22,8 @@ def test_native_operators_use_no_python_no_cross_join_and_no_single_task(spark,
     monkeypatch.setattr(Scratch, "stage", lambda scratch, rows: rows.explain() or store(scratch, rows))
     query(spark, small_dir).explain()
     plans = capsys.readouterr().out
-    assert plans.count("Physical Plan") > 1 and not re.findall("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plans)
+    assert plans.count("Physical Plan") > 1
+    assert not re.findall("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plans)
 
 
 @pytest.mark.parametrize("query", [queries.word_piece_counts, queries.license_findings, queries.quality_grades])

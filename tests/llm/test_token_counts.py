@@ -59,7 +59,7 @@ def test_odd_rows_are_counted_whole(spark, vocabulary):
 def test_sample_documents_count_like_the_tokenizers_library(spark, small_dir, vocabulary):
     numbered = {piece: number for number, piece in enumerate(["[UNK]", *vocabulary])}
     model = WordPiece(numbered, unk_token="[UNK]", max_input_chars_per_word=10**6)
-    counted = queries.word_piece_counts(spark, small_dir).join(queries.read_table(spark, small_dir, "documents"), "doc_id")
-    rows = records_of(counted)
+    docs = queries.read_table(spark, small_dir, "documents")
+    rows = records_of(queries.word_piece_counts(spark, small_dir).join(docs, "doc_id"))
     assert len(rows) == 1000
     assert all(row["n_tokens"] == sum(len(model.tokenize(word)) for word in row["text"].split()) for row in rows)

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.license_templates import FAMILIES, PHRASES, VERSIONS, Family
 from tillhouse.llm.sparse import Vectors
-from tillhouse.llm.training import minimise
+from tillhouse.llm.training import lowest_draws, minimise
 from tillhouse.llm.words import Words, places_in, plain_words
 from tillhouse.llm.workers import lists_by_row, records, with_text_results
 
 UNKNOWN = "unknown"
-FINDINGS = "findings array<struct<paragraph: int, family: string, probability: double, match: double, confirmed: boolean>>"
+FINDING = "struct<paragraph: int, family: string, probability: double, match: double, confirmed: boolean>"
 
 # Part of a passage, such as one line of a wrapped notice, counts as the passage from this many words on.
 FRAGMENT_WORDS = 10
@@ -115,10 +115,10 @@ def fit_licenses(
     paragraph = F.col("paragraph")
     paragraphs = docs.select(F.explode(F.split(whole_text(text_column), rf"\Q{separator}\E")).alias("paragraph"))
     drawable = paragraphs.where(F.length(paragraph).between(1, max_background_chars))
-    drawn = drawable.orderBy(F.xxhash64(paragraph, F.lit(seed))).limit(max_background).toArrow()["paragraph"].unique()
+    drawn = lowest_draws(drawable, F.xxhash64(paragraph, F.lit(seed)), max_background, population=docs.count())
     templates = Templates(families)
     chance = random.Random(seed)
-    prose = _without_notices(drawn.to_pylist(), templates, len(families))
+    prose = _without_notices(drawn.toArrow()["paragraph"].unique().to_pylist(), templates, len(families))
     filler = " ".join(prose).split() or ["text"]
 
     classes = [[_notice(family, filler, chance) for _ in range(examples_per_family)] for family in families.values()]
@@ -148,7 +148,8 @@ def scan_licenses(
     mention, and ``license`` is the first of them, or ``unknown``. A null or empty text has no findings. Only the
     text is read, so repeated rows get equal results.
     """
-    scanned = with_text_results(docs, text_column, partial(model.scan, separator=separator, min_match=min_match), FINDINGS)
+    scan = partial(model.scan, separator=separator, min_match=min_match)
+    scanned = with_text_results(docs, text_column, scan, f"findings array<{FINDING}>")
     confirmed = F.array_distinct(F.filter("findings", lambda finding: finding["confirmed"])["family"])
     return scanned.withColumns({"licenses": confirmed, "license": F.coalesce(F.get(confirmed, 0), F.lit(UNKNOWN))})
 

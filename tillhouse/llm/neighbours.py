@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.codebooks import Codebooks
 from tillhouse.llm.sparse import spans
+from tillhouse.llm.training import lowest_draws
 from tillhouse.llm.workers import lists_by_row, share
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import dedup_top_row, top_rows
@@ -92,7 +93,7 @@ def build_index(
         dimensions, count = lengths.orderBy(F.desc("count"), "length").first() or (1, 0)
         vectors = usable.where(F.size("vector") == dimensions)
         draws = vectors.groupBy(F.xxhash64("vector").alias("draw")).agg(F.min("id").alias("id"))
-        draws = draws.orderBy("draw").limit(max(1, max_sample_values // dimensions))
+        draws = lowest_draws(draws, F.col("draw"), max(1, max_sample_values // dimensions), population=draws.count())
         drawn = vectors.join(F.broadcast(draws), "id").toArrow().sort_by("draw")
         sample = _matrix(drawn["vector"], dimensions)
         centroids = min(max_centroids, math.isqrt(count // ROWS_PER_CELL) + 1)
@@ -123,7 +124,8 @@ def depth_for_recall(index: MultiIndex, k: int, recall: float, max_trials: int =
     """
     ids, trials = index.sample_ids[:max_trials], index.sample[:max_trials]
     shared = share(index.entries.sparkSession, (ids, trials))
-    found = index.entries.select("id", "vector", "cell").mapInArrow(partial(_compare_all, shared, k), f"{FOUND}, cell long")
+    entries = index.entries.select("id", "vector", "cell")
+    found = entries.mapInArrow(partial(_compare_all, shared, k), f"{FOUND}, cell long")
     true_cells = defaultdict(list)
     for row in _best(found, k).collect():
         true_cells[row.query_id].append(row.cell)
@@ -197,7 +199,8 @@ def _closest(query_id: int, query: np.ndarray, ids: np.ndarray, vectors: np.ndar
 def _compare_all(trials: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     trial_ids, queries = trials.value
     for batch in batches:
-        ids, cells, vectors = batch["id"].to_numpy(), batch["cell"].to_numpy(), _matrix(batch["vector"], queries.shape[1])
+        ids, cells = batch["id"].to_numpy(), batch["cell"].to_numpy()
+        vectors = _matrix(batch["vector"], queries.shape[1])
         for query_id, query in zip(trial_ids, queries, strict=True):
             best, scores = _closest(query_id, query, ids, vectors, k)
             yield _found(query_id, ids[best], scores).append_column("cell", pa.array(cells[best]))

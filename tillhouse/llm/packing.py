@@ -69,7 +69,10 @@ def sequences_needed(pieces: np.ndarray, gaps: np.ndarray) -> int:
 
 
 def _place(waiting: DataFrame, gaps: DataFrame, capacity: int) -> DataFrame:
-    """``id``, ``sequence_id`` and ``offset`` of all waiting pieces. Pieces and gaps have an ``id`` and a ``size``."""
+    """``id``, ``sequence_id`` and ``offset`` of all waiting pieces. Pieces and gaps have an ``id`` and a ``size``.
+
+    A superstep opens only as many empty sequences as it is sure to need. Their ids are odd, and the given ones even.
+    """
     spark = waiting.sparkSession
     size = F.col("size")
     places = [local_rows(spark, [], "id long, sequence_id long, offset long")]
@@ -82,9 +85,8 @@ def _place(waiting: DataFrame, gaps: DataFrame, capacity: int) -> DataFrame:
             empty_kind = 2 * capacity + 1
             by_kind = np.array([counts[kind] for kind in range(empty_kind + 1)])
             fresh = sequences_needed(by_kind[0::2], by_kind[1::2])
-            number = F.col("id")
-            empties = spark.range(fresh).select(2 * (number + opened) + 1, F.lit(empty_kind), number + counts[empty_kind])
-            ranked = ranked.union(empties)
+            odd_id, rank = 2 * (F.col("id") + opened) + 1, F.col("id") + counts[empty_kind]
+            ranked = ranked.union(spark.range(fresh).select(odd_id, F.lit(empty_kind), rank))
             counts[empty_kind] += fresh
             opened += fresh
 

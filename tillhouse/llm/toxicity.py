@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.block_max import BlockMaxIndex
 from tillhouse.llm.columns import whole_text
 from tillhouse.llm.sparse import VECTOR_TYPE, Vectors
-from tillhouse.llm.toxicity_terms import FOLDS, TermSpace, choose_terms, count_terms, inverse_frequencies
+from tillhouse.llm.toxicity_terms import FOLDS, TermSpace, choose_terms, count_terms, inverse_frequencies, readable
 from tillhouse.llm.training import collect_examples, labelled_sample, minimise, sigmoid
 from tillhouse.llm.workers import lists_by_row, records, with_text_results
 from tillhouse.scratch import Scratch
@@ -33,11 +33,12 @@ class Electorate:
 
     def __init__(self, space: TermSpace, counts: Vectors, labels: np.ndarray, ids: np.ndarray, voters: int):
         vectors = space.vectors(counts)
-        features, values = vectors.features.astype(">i4"), vectors.values
-        keys = [features[start:end].tobytes() + values[start:end].tobytes() for start, end in pairwise(vectors.starts())]
+        # Sorting by these keys also puts points with the same terms in one block, which keeps its maxima tight.
+        features, values, starts = vectors.features.astype(">i4"), vectors.values, vectors.starts()
+        keys = [features[start:end].tobytes() + values[start:end].tobytes() for start, end in pairwise(starts)]
         _, first, points = np.unique(np.array(keys, dtype=object), return_index=True, return_inverse=True)
         sizes = np.bincount(points, minlength=len(first))
-        self._space, self._voters = space, voters
+        self.space, self._voters = space, voters
         self._index = BlockMaxIndex(vectors.take(first), len(space.idf))
         # The last entry of each is what a missing neighbour, numbered -1, gets.
         self.ids = np.append(ids[first], 0)
@@ -46,7 +47,7 @@ class Electorate:
 
     def vote(self, counts: Vectors) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Each text's toxic share of the vote, the points that voted (filled up with -1), and their cosines."""
-        points, cosines = self._index.search(self._space.vectors(counts), self._voters)
+        points, cosines = self._index.search(self.space.vectors(counts), self._voters)
         seats = np.diff(np.minimum(np.cumsum(self.sizes[points], axis=1), self._voters), axis=1, prepend=0)
         weights = seats / (1 - cosines + DISTANCE_FLOOR)
         total = weights.sum(axis=1)
@@ -67,7 +68,8 @@ class ToxicityModel:
         counts = count_terms(texts, self.vocabulary)
         votes, points, cosines = self.electorate.vote(counts)
         scores = votes if self.calibration is None else sigmoid(np.polyval(self.calibration, votes))
-        named = counts.features < len(self.vocabulary)
+        named = np.append(self.electorate.space.chosen, False)[counts.features]
+        terms = readable(self.vocabulary.take(counts.features[named]))
         voted = points >= 0
         neighbours = records(
             doc_id=self.electorate.ids[points[voted]],
@@ -79,7 +81,7 @@ class ToxicityModel:
             "score": scores,
             "predicted": (scores >= threshold).astype(np.int32),
             "vote": votes,
-            "terms": lists_by_row(counts.rows[named], self.vocabulary.take(counts.features[named]), len(texts)),
+            "terms": lists_by_row(counts.rows[named], terms, len(texts)),
             "neighbours": lists_by_row(np.nonzero(voted)[0], neighbours, len(texts)),
         }
 

@@ -93,6 +93,11 @@ def inverse_frequencies(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
     return 1 + np.log((1 + frequencies[-1]) / (1 + frequencies))
 
 
+def readable(terms: pa.Array) -> pa.Array:
+    """Terms as they are shown: a word as it is, and a stem with a star."""
+    return pc.replace_substring(pc.binary_join_element_wise(terms, "", "*"), " *", "")
+
+
 def _term_forms(words: Words) -> Iterator[pa.Array]:
     """The distinct words, each closed by a space, then their stems of each length: null where a word is shorter."""
     distinct = words.distinct.cast(pa.string())

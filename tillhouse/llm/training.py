@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.columns import whole_text
@@ -17,6 +17,16 @@ from tillhouse.scratch import Scratch
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
+def lowest_draws(rows: DataFrame, draw: Column, count: int, population: int) -> DataFrame:
+    """The ``count`` rows with the lowest ``draw``, a uniform 64-bit hash, among at least ``population`` rows.
+
+    A plain top-k would send ``count`` rows of every task to a single one. Here only a few times ``count`` rows in
+    all have a draw low enough to travel.
+    """
+    share = min(1.0, (2 * count + 100) / max(population, 1))
+    return rows.where(draw <= min(int(share * 2**64), 2**64 - 1) - 2**63).orderBy(draw).limit(count)
+
+
 def labelled_sample(
     docs: DataFrame, labels: DataFrame, label_column: str, max_examples: int, id_column: str, text_column: str
 ) -> DataFrame:
@@ -29,7 +39,7 @@ def labelled_sample(
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
     stated = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label"))
     known = stated.dropna().groupBy("id").agg(F.max("label").alias("label")).join(texts, "id", "left_semi")
-    drawn = known.orderBy(F.xxhash64("id")).limit(max_examples)
+    drawn = lowest_draws(known, F.xxhash64("id"), max_examples, population=known.count())
     examples = dedup_top_row(texts.join(F.broadcast(drawn), "id"), ["id"], [F.col("text")])
     examples = examples.withColumn("digest", F.xxhash64("text"))
     return dedup_top_row(examples, ["digest", "label"], [F.col("id")]).select("id", "label", "text")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterable, Sequence
 from datetime import datetime
+from itertools import repeat
 from pathlib import Path
 
 import duckdb
@@ -14,13 +15,17 @@ from tillhouse.functions.dates import as_utc
 from tillhouse.sources.dataset import ARCHIVE_NAMES
 
 TABLE_NAMES = [*(feed.name for feed in ARCHIVE_NAMES), *ARCHIVE_NAMES.values()]
+TOLERANCE = 1e-9
+
+# Two formulas for a distance in metres on the Earth agree only to some nanometres.
+MICROMETRE = 1e-6
 
 # DuckDB sums whole numbers in 128 bits.
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "HUGEINT": "bigint"}
 
 
 def run_sql(sql: str, data_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
-    """The columns, with their types as Spark names them, and the rows of ``sql`` in DuckDB, with the folder's tables as views."""
+    """The columns with Spark's names for their types, and the rows, of ``sql`` in DuckDB on the folder's tables."""
     with duckdb.connect() as connection:
         for name in TABLE_NAMES:
             path = Path(data_dir, f"{name}.parquet")
@@ -35,20 +40,23 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
+def assert_same_rows(
+    actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence], tolerance: float = TOLERANCE
+) -> None:
     """Both sides hold the same rows equally often. Floating-point sums may differ in their last digits."""
     found = sorted(map(_plain, rows_of(actual) if isinstance(actual, DataFrame) else actual), key=_order)
     wanted = sorted(map(_plain, expected), key=_order)
     for left, right in zip(found, wanted):
-        assert len(left) == len(right) and all(map(_same, left, right)), f"found {left}, expected {right}"
+        same = all(map(_same, left, right, repeat(tolerance)))
+        assert len(left) == len(right) and same, f"found {left}, expected {right}"
     assert len(found) == len(wanted), f"found {len(found)} rows, expected {len(wanted)}"
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
+def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, tolerance: float = TOLERANCE) -> None:
     """``frame`` has the columns, types and rows that ``sql`` gives on the same tables."""
     columns, rows = run_sql(sql, data_dir)
     assert frame.dtypes == columns, f"found {frame.dtypes}, expected {columns}"
-    assert_same_rows(frame, rows)
+    assert_same_rows(frame, rows, tolerance)
 
 
 def _plain(row: Sequence) -> tuple:
@@ -63,7 +71,7 @@ def _order(row: tuple) -> tuple:
     return [value is None for value in row], exact, rounded
 
 
-def _same(left: object, right: object) -> bool:
+def _same(left: object, right: object, tolerance: float) -> bool:
     if isinstance(left, float) and isinstance(right, float):
-        return math.isclose(left, right, rel_tol=1e-11, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
+        return math.isclose(left, right, rel_tol=1e-11, abs_tol=tolerance) or (math.isnan(left) and math.isnan(right))
     return left == right

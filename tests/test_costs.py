@@ -41,7 +41,8 @@ def made_up_rows(spark, feed, start, end, arrived):
     """Sales or events of one day, with consecutive transaction numbers."""
     values = {"txnno": "id", "txndt": "'7-1-2023'", "dt": "'2023-07-01'", "hour": "'1:2:3'", "arrived": f"'{arrived}'"}
     fields = local_rows(spark, [], LANDED_SCHEMAS[feed]).dtypes
-    return spark.range(start, end).selectExpr(*(f"{values.get(name, 'xxhash64(id)')}::{kind} AS {name}" for name, kind in fields))
+    columns = [f"{values.get(name, 'xxhash64(id)')}::{kind} AS {name}" for name, kind in fields]
+    return spark.range(start, end).selectExpr(*columns)
 
 
 def history_and_batch(spark, feed, history_rows):

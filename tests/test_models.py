@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.odd_rows import CONSUMERS, EXTRACTS, TODAY, sale
+from tests.odd_rows import AUGUST, CONSUMERS, EXTRACTS, TODAY, sale
 from tillhouse.models.anomalies import delivery_anomalies, score_deliveries
 from tillhouse.models.classifiers import SMOOTHING, decision_list, naive_bayes
 from tillhouse.models.linkage import link_customers
@@ -88,8 +88,8 @@ def test_each_of_four_hundred_labels_can_be_predicted_with_the_exact_posterior(s
     overall = Counter(token for *_, own in rows for token in own)
 
     def joint(label, seen):
-        chances = [((1 - SMOOTHING) * tokens[label].count(one) / 3 + SMOOTHING * overall[one] / overall.total()) for one in seen]
-        return np.prod(chances) * (2 if label == "label 0" else 1)
+        shares = np.array([(tokens[label].count(one) / 3, overall[one] / overall.total()) for one in seen])
+        return np.prod(shares @ [1 - SMOOTHING, SMOOTHING]) * (2 if label == "label 0" else 1)
 
     expected = [(label, joint(label, own) / sum(joint(other, own) for other in tokens)) for _, label, _, own in rows]
     assert_same_rows(naive_bayes(local_rows(spark, rows, EXAMPLES)).select("predicted", "confidence"), expected)
@@ -193,7 +193,7 @@ def test_linkage_recovers_planted_identities(spark):
 
 
 def test_the_better_candidate_of_a_block_wins_whatever_its_number(spark):
-    others = [(custno, f"first{custno}x{custno}", f"last{custno}x{custno}", custno - 80, f"job{custno}") for custno in range(100, 160)]
+    others = [(n, f"first{n}x{n}", f"last{n}x{n}", n - 80, f"job{n}") for n in range(100, 160)]
     wanted = [(None, "Ann", "Jones", 40, "Cook"), (None, "Bea", "Kahn", 40, "Cook")]
     rivals = [(1, "Ann", "Smith"), (2, "Ann", None), (3, "Bea", None), (4, "Bea", "Smith")]
     daily = [(*row, TODAY, TODAY) for row in [*others, *((*rival, 40, "Cook") for rival in rivals)]]
@@ -205,11 +205,11 @@ def test_the_better_candidate_of_a_block_wins_whatever_its_number(spark):
 
 
 def test_a_shift_between_two_values_and_nulls_inside_products_are_flagged(spark, large_dir):
-    data, today = Dataset(spark, large_dir), F.col("arrived") == TODAY
-    relabelled = F.when(today & (F.col("category") == "Clothing"), "Furniture").otherwise(F.col("category"))
-    unpriced = F.transform("products", lambda one: one.withField("productprice", F.when(~today, one["productprice"])))
+    data, august = Dataset(spark, large_dir), F.col("arrived") == AUGUST
+    relabelled = F.when(august & (F.col("category") == "Clothing"), "Furniture").otherwise(F.col("category"))
+    unpriced = F.transform("products", lambda one: one.withField("productprice", F.when(~august, one["productprice"])))
     sales, orders = data.sales.withColumn("category", relabelled), data.orders.withColumn("products", unpriced)
-    flagged = delivery_anomalies(sales, orders, data.events, data.extracts).where(F.col("flagged") & today)
+    flagged = delivery_anomalies(sales, orders, data.events, data.extracts).where(F.col("flagged") & august)
     expected = [("trans_pos", "mix_shift", "category")]
     expected += [("trans_online.products", measure, "productprice") for measure in ("null_rate", "mix_shift")]
     assert_same_rows(flagged.select("feed", "measure", "column_name"), expected)

@@ -69,7 +69,8 @@ def test_many_to_many_join_spreads_the_hot_keys_of_both_sides(spark, configure):
 
 
 def test_a_key_that_is_hot_on_two_small_sides_is_spread(spark):
-    left, right = (spark.range(size, numPartitions=1).selectExpr("id DIV 2000 AS key", f"id AS of_{size}") for size in (2100, 60))
+    left = spark.range(2100, numPartitions=1).selectExpr("id DIV 2000 AS key", "id AS one")
+    right = spark.range(60, numPartitions=1).selectExpr("0L AS key", "id AS other")
     joined = many_to_many_join(left, right, ["key"])
     assert_same_rows(joined, [(0, one, other) for one in range(2000) for other in range(60)])
     assert largest_task_share(joined) < 0.3
@@ -100,7 +101,8 @@ def test_the_bloom_filter_keeps_every_match_and_little_else(spark):
 def test_text_is_cast_to_dates_and_numbers_and_a_misfit_fails_or_is_named(spark, configure):
     configure({"spark.sql.ansi.enabled": "false"})
     texts = [("2022-05-01", "00123", 1), ("", None, None), ("2022-02-30", "41.5", 2**40)]
-    rows, types = local_rows(spark, texts, "day string, code string, wide long"), {"wide": "int", "day": "date", "code": "bigint"}
+    rows = local_rows(spark, texts, "day string, code string, wide long")
+    types = {"wide": "int", "day": "date", "code": "bigint"}
     expected = [(date(2022, 5, 1), 123, 1), (None, None, None)]
     assert_same_rows(cast_columns(rows.limit(2), types), expected)
     assert_same_rows(cast_columns(rows, types, strict=False), [*expected, expected[1]])
@@ -119,7 +121,7 @@ def test_nearest_sites_equal_comparing_all_even_beside_a_crowded_town(spark, con
     )
     found = nearest_sites(
         local_rows(spark, probes.tolist() * 2, "lon double, lat double"),
-        local_rows(spark, [(*site, label) for label, site in enumerate(sites.tolist())], "lon double, lat double, label int"),
+        local_rows(spark, zip(*sites.T.tolist(), range(len(sites))), "lon double, lat double, label int"),
         tolerance=0.0,
         radius=1.0,
     )

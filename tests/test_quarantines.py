@@ -71,7 +71,8 @@ def test_every_event_is_routed_or_kept_as_sent_with_its_reason(spark, namespace,
         curation.run_steps(namespace, curation.event_steps(events, CLOCK, scratch))
     expected = [(*row[:-1], reason, *STAMP) for row, reason in UNROUTED_EVENTS.items()]
     assert_same_rows(namespace.table(curation.UNROUTED).read(), expected)
-    assert_same_rows(curation.read_year_tables(namespace).select("txnno", "table_year"), [(1, 2021), (2, 2023), (3, 2023)])
+    routed = curation.read_year_tables(namespace).select("txnno", "table_year")
+    assert_same_rows(routed, [(1, 2021), (2, 2023), (3, 2023)])
     assert curation.report_unrouted(namespace, CLOCK) == {"rejected": 2, "no_date": 1, "too_old": 1}
 
 

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_matches_sql
+from tests.compare import MICROMETRE, assert_matches_sql
 from tillhouse.queries import (
     curation,
     curation_sql,
@@ -62,7 +62,6 @@ EXACT = {
     mobile.mobile_year_rollover: mobile_sql.ROWS_PER_YEAR_AND_LOAD,
     mobile.mobile_map_grid: mobile_sql.MAP_GRID,
     mobile.mobile_hotspots: mobile_sql.HOTSPOTS,
-    mobile.mobile_nearest_town: mobile_sql.NEAREST_TOWNS,
     customers.daily_customer_load: customers_sql.ROWS_PER_DATE,
     customers.customer_snapshots: customers_sql.SNAPSHOTS,
     customers.customer_current_merge: customers_sql.CURRENT_FROM_FILES,
@@ -146,7 +145,6 @@ ON_EMPTY_TABLES = [
     landing.land_unknown_layouts,
     loads.pos_legacy_layout_migration,
     loads.customer_archive_transfer,
-    mobile.mobile_nearest_town,
     curation.online_backfill_rerun,
     customers.daily_customer_load,
     customers.customer_identity_groups,
@@ -174,7 +172,13 @@ def test_keyed_query_matches_its_sql_and_has_unique_keys(spark, mixed_dir, query
     assert_matches_sql(result.drop("transsk"), KEYED[query], mixed_dir)
     keys = [row.transsk for row in result.select("transsk").collect()]
     assert len(set(keys)) == len(keys)
-    assert all(key == int(key) and 0 <= key < (10**29 if query is curation.online_stable_keys else 2**63) for key in keys)
+    limit = 10**29 if query is curation.online_stable_keys else 2**63
+    assert all(key == int(key) and 0 <= key < limit for key in keys)
+
+
+def test_nearest_towns_match_comparing_all_pairs(spark, mixed_dir, empty_dir):
+    for folder in (mixed_dir, empty_dir):
+        assert_matches_sql(mobile.mobile_nearest_town(spark, folder), mobile_sql.NEAREST_TOWNS, folder, MICROMETRE)
 
 
 def test_star_schema_matches_its_sql_and_has_one_key_per_customer(spark, mixed_dir):

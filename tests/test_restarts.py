@@ -97,7 +97,7 @@ def test_paused_curation_is_resumed_from_nothing_but_its_tables(spark, data, tmp
     assert not any((tmp_path / "paused").iterdir())
 
 
-@pytest.mark.parametrize("after", [False, True], ids=["before_the_append_is_recorded", "before_the_quarantine_is_cleared"])
+@pytest.mark.parametrize("after", [False, True], ids=["before_the_append_is_recorded", "after_it"])
 def test_a_release_killed_midway_moves_each_sale_once(spark, data, namespace, crash_once, after):
     uninterrupted, tomorrow = Namespace.sandbox(spark), CLOCK + timedelta(days=1)
     for curated in (uninterrupted, namespace):

@@ -181,7 +181,8 @@ def test_added_csv_fields_keep_their_types_however_many_there_are(check, namespa
     (tmp_path / "second.csv.gz").write_bytes(gzip.compress(b"signal,txnno,TXNNO,seen at\n-7.5,2,x,03:04:05\n"))
     wide = ["txnno," + ",".join(f"f{number}" for number in range(1001)), "3," + ",".join(map(str, range(1001)))]
     table = namespace.table("events")
-    table.replace(check(feeds.EVENTS, {"first": ["txnno,signal,since,zip", "1,-80,2022-05-01,00123"], "wide": wide}).rows())
+    files = {"first": ["txnno,signal,since,zip", "1,-80,2022-05-01,00123"], "wide": wide}
+    table.replace(check(feeds.EVENTS, files).rows())
     added = table.read().selectExpr("txnno", "explode(added_fields)")
     expected = [
         (1, "signal", "DOUBLE", "-80.0"),
@@ -199,8 +200,9 @@ def test_added_json_members_are_stored_exactly_and_do_not_widen_the_table(check,
     deep = "[" * 600 + "]" * 600
     members = [("CustomerId", "true"), ("n", "9007199254740993"), ("n", "1" * 23), ("n", '["x"]'), ("deep", deep)]
     members += [(f"key {number}", '{"rate":0.5}') for number in range(1500)]
+    lines = [f'{{"{name}": {value}}}' for name, value in members]
     files = {
-        "accepted": [*(f'{{"{name}": {value}}}' for name, value in members), '{"customerid": 1, "products": [{"qty": 2}, null]}'],
+        "accepted": [*lines, '{"customerid": 1, "products": [{"qty": 2}, null]}'],
         "refused": ['{"unseen": 1}', f'{{"customerid": {deep}}}'],
     }
     table = namespace.table("orders")

@@ -59,7 +59,10 @@ def with_route(events: DataFrame, today: date | Column, *carried: Column | str)
     """
     day = clamp_future_date(F.col("dt"), today)
     routed = F.col("reason").isin(CLAMPED, ROUTED)
-    decided = {"route": F.when(routed, F.year(day)).otherwise(NO_ROUTE), "dt": F.when(routed, day).otherwise(F.col("dt"))}
+    decided = {
+        "route": F.when(routed, F.year(day)).otherwise(NO_ROUTE),
+        "dt": F.when(routed, day).otherwise(F.col("dt")),
+    }
     explained = events.withColumn("reason", routing_outcome(today))
     return explained.withColumns(decided).select(*FEED_COLUMNS, "reason", *carried, "route")
 

@@ -37,8 +37,11 @@ def has_invalid_date() -> Column:
 
 def repaired_date_text() -> Column:
     """``txndt`` as month-day-year if all of it is in one of ``OTHER_DATE_FORMATS``, else null."""
-    formats = OTHER_DATE_FORMATS.items()
-    return F.coalesce(*(F.when(matches("txndt", old), F.regexp_replace("txndt", rf"{old}\z", new)) for old, new in formats))
+    rewritten = (
+        F.when(matches("txndt", pattern), F.regexp_replace("txndt", rf"{pattern}\z", replacement))
+        for pattern, replacement in OTHER_DATE_FORMATS.items()
+    )
+    return F.coalesce(*rewritten)
 
 
 def with_sale_date(sales: DataFrame) -> DataFrame:

@@ -159,7 +159,8 @@ def _candidates(master: DataFrame, daily: DataFrame, scratch: Scratch) -> DataFr
 
     entries = [F.struct(_block("daily", fields).alias("block"), _as_seen(BLOCKS[fields])) for fields in BLOCKS]
     listed = named_daily.select("daily.custno", F.inline(F.array(*entries))).dropna()
-    alike = listed.groupBy("block", "seen").agg(F.min("custno").alias("custno"), F.count_distinct("custno").alias("holders"))
+    holders = F.count_distinct("custno").alias("holders")
+    alike = listed.groupBy("block", "seen").agg(F.min("custno").alias("custno"), holders)
     index = scratch.stage(alike.select("block", F.struct("custno", "seen.*").alias("daily"), "holders"))
     fitting_age = F.expr(f"coalesce(master.born - daily.born BETWEEN -1 AND {STALE_YEARS}, true)")
     similar = lookup(probes, index, ["block"], "inner", fitting_age).drop("block")

@@ -67,7 +67,9 @@ def possible_matches(history: DataFrame, batch: DataFrame, on: Sequence[str]) ->
     return history.join(F.broadcast(words), passes, "left_semi")
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], scratch: Scratch | None = None) -> DataFrame:
+def many_to_many_join(
+    left: DataFrame, right: DataFrame, on: Sequence[str], scratch: Scratch | None = None
+) -> DataFrame:
     """An inner join in which a key may be hot on either side, or on both.
 
     The pairs of a hot key form a rectangle, which is cut into tiles for different tasks. That is done however small

@@ -60,7 +60,8 @@ def with_scatter(rows: DataFrame, name: str) -> DataFrame:
 
     After a shuffle a retried task meets its rows in another order, so they are sorted before they are numbered.
     """
-    values = [F.col(column).cast("string") if re.search("map<|variant", kind) else column for column, kind in rows.dtypes]
+    unhashable = {column for column, kind in rows.dtypes if re.search("map<|variant", kind)}
+    values = [F.col(column).cast("string") if column in unhashable else column for column in rows.columns]
     return rows.sortWithinPartitions(F.xxhash64(*values)).withColumn(name, F.monotonically_increasing_id())
 
 

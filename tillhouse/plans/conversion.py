@@ -24,7 +24,7 @@ class TwoStepLoad:
         self.typed, self.misfits = raw.table(f"{name}_typed"), raw.table(f"{name}_misfits")
 
     def stage(self, archive: DataFrame, fields: Sequence[str]) -> None:
-        """Replace the text table with the named ``fields`` of archived CSV files, and keep the lines that do not split."""
+        """Replace the text table with the named ``fields`` of archived CSV files. Lines that do not split are kept."""
         lines = judge_archive(archive, NamedCsv(", ".join(f"{name} string" for name in fields)))
         texts = lines.where("fault IS NULL").select("uri", "line_no", *(f"record.{name}" for name in fields))
         broken = lines.where("fault IS NOT NULL").select("uri", "line_no", F.col("fault").alias("reason"), "line")

@@ -36,7 +36,7 @@ SALES = TableSpec("fact_sales", partition_by=("loaddt",), comment="Every sale as
 
 
 def load_star(curated: Namespace, sales: DataFrame, extracts: DataFrame, today: date) -> None:
-    """Bring the dimension up to date, store the sales as the load of ``today``, and check their keys. Safe to repeat."""
+    """Update the dimension, store the sales as the load of ``today``, and check their keys. Safe to repeat."""
     dimension, facts = curated.table(CUSTOMERS).ensure(), curated.table(SALES)
     _update_customers(dimension, union_all([extracts, sales.select("custno").distinct()]), today)
     keyed = lookup(sales, dimension.read().select("custno", "customer_key"), ["custno"])

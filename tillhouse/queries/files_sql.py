@@ -109,7 +109,9 @@ online_lines_judged AS (
 {_verdicts("online_lines")}"""
 
 EVENT_TYPES = dict(column.split() for column in EVENT_SCHEMA.split(", "))
-_EVENT_TEXTS = [f"fields[len(header) + 1 - list_position(list_reverse(header), '{name}')] AS {name}" for name in EVENT_TYPES]
+_EVENT_TEXTS = [
+    f"fields[len(header) + 1 - list_position(list_reverse(header), '{name}')] AS {name}" for name in EVENT_TYPES
+]
 EVENT_TEXTS = f"""{split_lines("mobile_lines")},
 event_texts AS (
     SELECT uri, line_no, {", ".join(_EVENT_TEXTS)}

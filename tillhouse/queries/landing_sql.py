@@ -115,7 +115,11 @@ SELECT path,
        count(*) AS value_count, count(DISTINCT uri) AS file_count
 FROM nodes WHERE path IS NOT NULL GROUP BY ALL"""
 
-_MISFITS = [f"if({name} <> '' AND NOT {fits(name, kind)}, '{name}', NULL)" for name, kind in EVENT_TYPES.items() if kind in SHAPES]
+_MISFITS = [
+    f"if({name} <> '' AND NOT {fits(name, kind)}, '{name}', NULL)"
+    for name, kind in EVENT_TYPES.items()
+    if kind in SHAPES
+]
 
 TYPED_EVENT_TEXTS = f"""
 WITH {EVENT_TEXTS}
@@ -158,7 +162,8 @@ SELECT uri, customerid, p.productname, p.productcategory, p.productprice, p.prod
        if(json_type(element->'qty') IN ('BIGINT', 'UBIGINT'), TRY_CAST(element->>'qty' AS BIGINT), NULL) AS qty,
        if(json_type(doc->'gift') = 'BOOLEAN', TRY_CAST(doc->>'gift' AS BOOLEAN), NULL) AS gift,
        if(json_type(doc->'$.coupon.code') = 'VARCHAR', doc->>'$.coupon.code', NULL) AS coupon_code,
-       if(json_type(doc->'$.coupon.rate') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(rate), rate, NULL) AS coupon_rate
+       if(json_type(doc->'$.coupon.rate') IN ('BIGINT', 'UBIGINT', 'DOUBLE') AND isfinite(rate), rate, NULL)
+           AS coupon_rate
 FROM (
     SELECT uri, customerid, line::JSON AS doc, TRY_CAST(line->>'$.coupon.rate' AS DOUBLE) AS rate,
            unnest(products) AS p, unnest(json_extract(line, '$.products[*]')) AS element

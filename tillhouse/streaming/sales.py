@@ -51,7 +51,8 @@ def drop_resent_sales(curated: Namespace, sales: DataFrame) -> DataStreamWriter:
 
     def store(batch: DataFrame, batch_id: int) -> None:
         seen = table.read(distinct_dates(batch, "sale_month")).where(F.col("batch_id") < batch_id)
-        sightings = possible_matches(seen, batch, FEED_COLUMNS).unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
+        seen = possible_matches(seen, batch, FEED_COLUMNS)
+        sightings = seen.unionByName(batch.withColumn("batch_id", F.lit(batch_id)))
         firsts = sightings.groupBy(*batch.columns).agg(F.min("batch_id").alias("batch_id"))
         append_batch(table, table.gathered(firsts.where(F.col("batch_id") == batch_id)), batch_id)
 

@@ -40,8 +40,8 @@ def merge_rows(
     with Scratch(table.spark) as scratch:
         incoming = scratch.stage(resolve(rows))
         day = table.date_column
-        holders = table.read(distinct_dates(incoming, day) if day in keys else None).select(*dict.fromkeys([*keys, day]))
-        candidates = possible_matches(holders, incoming, keys)
+        holders = table.read(distinct_dates(incoming, day) if day in keys else None)
+        candidates = possible_matches(holders.select(*dict.fromkeys([*keys, day])), incoming, keys)
         matched = scratch.stage(null_safe_join(candidates, incoming.select(*keys), keys, "left_semi"))
         dates = distinct_dates(incoming.select(day).union(matched.select(day)), day)
         if not dates:

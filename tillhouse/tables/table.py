@@ -130,7 +130,7 @@ class Table:
         self.append(into_columns(rows, columns, self.ensure().read().schema))
 
     def add_columns(self, schema: str) -> None:
-        """Add those columns of a DDL ``schema`` that the table lacks. No file is rewritten; stored rows read as null."""
+        """Add those columns of a DDL ``schema`` that the table lacks. Stored rows stay, and have null in them."""
         stored, wanted = dict(self.read().dtypes), StructType.fromDDL(schema)
         for field in wanted:
             if stored.get(field.name) not in (None, field.dataType.simpleString()):
@@ -171,7 +171,8 @@ class Table:
         if not (self.spark.catalog.tableExists(self._incoming) and marker in self._properties(self._incoming)):
             self._open_incoming(self._stored_definition())
             self.spark.sql(f"ALTER TABLE {self._incoming} SET TBLPROPERTIES ({quote_text(marker)} = 'true')")
-        stored, done = (partition_counts(self.spark.table(name), self.date_column) for name in (self.name, self._incoming))
+        stored = partition_counts(self.read(), self.date_column)
+        done = partition_counts(self.spark.table(self._incoming), self.date_column)
         for dates in batched(distinct_dates(stored.subtract(done), self.date_column), dates_per_write):
             self._insert(self._incoming, change(self.read(dates)), overwrite=True)
         self._adopt_incoming()

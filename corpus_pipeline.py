@@ -15,7 +15,7 @@ from tillhouse.llm.quality import fit_quality, score_quality
 from tillhouse.llm.queries import GOOD_GRADE, mix_documents, pack_documents, read_table
 from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.toxicity import fit_toxicity, score_toxicity
-from tillhouse.scratch import stage
+from tillhouse.scratch import Scratch
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +55,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is written as Parquet and read by the next stage."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to the folder's documents.
+
+    Each result is written as Parquet to shared storage, read by the next stage, and removed once that is written.
+    """
+    docs, holder = read_table(spark, sf_dir, "documents"), Scratch(spark)
     for _, function in STAGES:
-        docs = stage(function(spark, docs, sf_dir))
+        with holder:
+            holder = Scratch(spark)
+            docs = holder.stage(function(spark, docs, sf_dir))
     return docs

@@ -88,7 +88,6 @@ def stream_cost(job, inputs, spark, folder, history_rows):
 def test_a_batch_too_large_to_broadcast_shuffles_the_same_after_ten_times_the_history(spark, configure, tmp_path, cost):
     configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
     small, large = (cost(spark, tmp_path / uuid.uuid4().hex, rows) for rows in (30_000, 300_000))
-    print(f"shuffled bytes: {small} and {large}")
     assert 0 < large < 1.1 * small
 
 

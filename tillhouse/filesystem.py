@@ -34,6 +34,10 @@ class FileSystem:
         if not self.hadoop.rename(self.path(source), self.path(target)):
             raise OSError(f"{source} could not be moved to {target}.")
 
+    def size(self, path: str) -> int:
+        """The bytes of all files at or below ``path``."""
+        return self.hadoop.getContentSummary(self.path(path)).getLength()
+
     def hidden_files(self, pattern: str) -> list[str]:
         """The files at or below a glob pattern that Spark's readers pass over because of their names."""
         found = [path for path in self._files(pattern) if re.search(HIDDEN_PATH, path)]

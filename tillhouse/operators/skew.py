@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
+from tillhouse.scratch import Scratch
 from tillhouse.session import shuffle_partitions
 
 HOT_KEY_ROWS = 10_000
@@ -21,9 +22,9 @@ WORD_BYTES = 8
 FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
-def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
-    """Whether ``rows`` take at most ``allowance`` times the session's broadcast threshold. They are measured now."""
-    limit = allowance * _byte_count(rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold"))
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether ``rows`` stay within the session's broadcast threshold. They are measured now, by a job."""
+    limit = _broadcast_limit(rows.sparkSession)
     if limit < 0:
         return False
     varying = [field.name for field in rows.schema if not isinstance(field.dataType, FIXED_WIDTH)]
@@ -32,12 +33,14 @@ def fits_broadcast(rows: DataFrame, allowance: int = 1) -> bool:
     return (rows.select(F.sum(size)).first()[0] or 0) <= limit
 
 
-def broadcast_summary(summary: DataFrame) -> DataFrame:
-    """Mark a staged table of one row per file or split for broadcast, if its size allows.
+def stage_summary(summary: DataFrame, scratch: Scratch) -> DataFrame:
+    """Stage a table of one row per file or split, and mark it for broadcast if its stored size allows.
 
     The alternative is to shuffle every line of a feed, so it may be larger than Spark would broadcast unasked.
     """
-    return F.broadcast(summary) if fits_broadcast(summary, SUMMARY_ALLOWANCE) else summary
+    staged, size = scratch.stage_with_size(summary)
+    limit = _broadcast_limit(summary.sparkSession)
+    return F.broadcast(staged) if limit < size <= SUMMARY_ALLOWANCE * limit else staged
 
 
 def salt_count(spark: SparkSession) -> int:
@@ -84,6 +87,7 @@ def with_every_salt(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
     return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
 
-def _byte_count(setting: str) -> int:
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
     return int(number) * 1024 ** "bkmgtp".index(unit or "b")

@@ -86,14 +86,19 @@ class Scratch:
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute ``rows`` now, once, and return a scan of the stored result."""
-        path = self.new_path("stage")
-        write_working_files(rows, path)
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self._stored(rows, self.new_path("stage"))
 
     def stage_by(self, rows: DataFrame, column: str) -> DataFrame:
         """Like ``stage``, with a folder for each value of ``column``, so that a filter on it reads no other rows."""
+        return self._stored(rows, self.new_path("stage"), [column])
+
+    def stage_with_size(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """Like ``stage``, and also return how many bytes were stored."""
         path = self.new_path("stage")
-        write_working_files(rows, path, [column])
+        return self._stored(rows, path), self._files.size(path)
+
+    def _stored(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+        write_working_files(rows, path, partition_by)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _remove(self) -> None:

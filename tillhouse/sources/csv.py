@@ -15,9 +15,9 @@ from pyspark.sql.types import DateType, StringType
 
 from tillhouse.functions.text import matches
 from tillhouse.functions.values import STORED_TYPES, first_type, fitting_types, parse_value
-from tillhouse.operators.joins import lookup
 from tillhouse.operators.reshape import with_column_once
-from tillhouse.scratch import stage
+from tillhouse.operators.skew import stage_summary
+from tillhouse.scratch import Scratch
 from tillhouse.sources.layout import BROKEN_QUOTING, Layout
 
 
@@ -122,7 +122,8 @@ class NamedCsv(Layout):
         per_header = texts.agg(F.bit_and(fitting_types(F.col("value"), STORED_TYPES)).alias("fitting"))
         overall = first_type(F.bit_and("fitting").over(Window.partitionBy("key")), STORED_TYPES)
         in_order = F.sort_array(F.collect_list(F.struct("pos", "type")))["type"]
-        types = stage(per_header.withColumn("type", overall).groupBy("_names").agg(in_order.alias("_types")))
+        types = per_header.withColumn("type", overall).groupBy("_names").agg(in_order.alias("_types"))
+        types = stage_summary(types, Scratch(records.sparkSession))
 
         def typed(text: Column, type_name: Column) -> Column:
             forms = {name: parse_value(text, name).cast("variant") for name in (*STORED_TYPES, "string")}
@@ -130,7 +131,7 @@ class NamedCsv(Layout):
 
         values = F.zip_with(F.map_values("added_fields"), F.coalesce("_types", F.array()), typed)
         added = F.map_from_arrays(F.map_keys("added_fields"), values).alias("added_fields")
-        return lookup(rows, types, ["_names"]).select(*self.schema.names, added)
+        return rows.join(types, "_names", "left").select(*self.schema.names, added)
 
 
 class UndeclaredCsv(Layout):

@@ -18,7 +18,7 @@ from tillhouse.errors import DirtyInput
 from tillhouse.filesystem import FileSystem
 from tillhouse.functions.dates import file_business_date
 from tillhouse.functions.text import is_blank
-from tillhouse.operators.skew import broadcast_summary
+from tillhouse.operators.skew import stage_summary
 from tillhouse.scratch import Scratch
 from tillhouse.session import local_rows
 from tillhouse.sources.layout import ACCEPTED, BROKEN_QUOTING, HIDDEN, REFUSED, Feed
@@ -38,7 +38,6 @@ class CheckedFiles:
     feed: Feed
     _lines: DataFrame
     _splits: DataFrame
-    _splits_to_join: DataFrame
 
     def files(self) -> DataFrame:
         """``uri``, ``good_lines``, ``bad_lines`` and ``status`` of every file."""
@@ -47,17 +46,17 @@ class CheckedFiles:
     def bad_lines(self) -> DataFrame:
         """``uri``, ``line_no``, ``reason`` and ``line`` of every bad line, also those of accepted files."""
         line_no = F.col("line_shift") + F.col("seq")
-        bad = self._data_lines(self._splits_to_join).where("fault IS NOT NULL")
+        bad = self._data_lines(self._splits).where("fault IS NOT NULL")
         return bad.select("uri", line_no.alias("line_no"), F.col("fault").alias("reason"), "line")
 
     def records(self, **from_uri: Column) -> DataFrame:
         """``uri`` and ``record`` of the good lines of accepted files, with columns that are computed once per file."""
-        accepted = self._splits_to_join.where(F.col("status") == ACCEPTED).withColumns(from_uri)
+        accepted = self._splits.where(F.col("status") == ACCEPTED).withColumns(from_uri)
         return self._data_lines(accepted).where("fault IS NULL").select("uri", "record", *from_uri)
 
     def headers(self) -> DataFrame:
         """``uri``, ``record`` and, if it would be a bad data line, the ``line`` of the header of each accepted file."""
-        accepted = self._splits_to_join.where(F.col("status") == ACCEPTED)
+        accepted = self._splits.where(F.col("status") == ACCEPTED)
         return self._lines.join(accepted, SPLIT).where("seq = header_seq").select("uri", "record", "line")
 
     def rows(self) -> DataFrame:
@@ -94,7 +93,7 @@ def register_files(spark: SparkSession, name: str, paths: Paths, feed: Feed) ->
     lines = _judged_lines(located_lines(_scan(spark, paths)), feed, lambda headers: headers)
     splits = _summarize_splits(lines, feed, ())
     dates = {"datadt": file_business_date("uri")} if feed.dated else {}
-    records = CheckedFiles(feed, lines, splits, splits).records(**dates)
+    records = CheckedFiles(feed, lines, splits).records(**dates)
     records.select("record.*", "uri", *dates).createOrReplaceTempView(name)
 
 
@@ -117,9 +116,8 @@ def check_lines(
 
     ``listing`` holds paths, each with whether it is hidden, so that files without lines get a verdict too.
     """
-    staged = scratch.stage(_judged_lines(lines, feed, lambda headers: broadcast_summary(scratch.stage(headers))))
-    splits = scratch.stage(_summarize_splits(staged, feed, listing))
-    return CheckedFiles(feed, staged, splits, broadcast_summary(splits))
+    staged = scratch.stage(_judged_lines(lines, feed, lambda headers: stage_summary(headers, scratch)))
+    return CheckedFiles(feed, staged, stage_summary(_summarize_splits(staged, feed, listing), scratch))
 
 
 def _listed(paths: Paths) -> list[str]:

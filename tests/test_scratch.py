@@ -19,6 +19,17 @@ def test_a_scratch_folder_removes_itself_and_nothing_beside_it(spark):
     assert not staged.exists() and neighbour.exists()
 
 
+def test_only_what_a_scratch_has_published_can_be_withdrawn(spark):
+    with Scratch(spark) as scratch:
+        inbox, first, second = map(scratch.new_folder, ("inbox", "first", "second"))
+        for folder in (first, second):
+            scratch.publish(folder, inbox)
+        scratch.withdraw(first)
+        with pytest.raises(KeyError):
+            scratch.withdraw(inbox)
+        assert len(list(Path(urlparse(inbox).path).iterdir())) == 1
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

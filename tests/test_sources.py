@@ -12,7 +12,7 @@ import pytest
 
 from tests.compare import assert_same_rows, rows_of
 from tests.odd_rows import CUSTOMER_HEADER, ODD_ROWS, archive
-from tillhouse.reports.files import bad_lines, file_audit, json_members
+from tillhouse.reports.files import bad_lines, file_audit, json_members, waiting_customers
 from tillhouse.scratch import Scratch
 from tillhouse.session import local_rows
 from tillhouse.sources import feeds
@@ -224,6 +224,14 @@ def test_a_view_reads_and_judges_the_files_themselves_whenever_it_is_queried(spa
     second.write_text(f"{CUSTOMER_HEADER}\n2,A,B,1,C\n")
     spark.sql("REFRESH TABLE inbox")
     assert_same_rows(spark.sql("SELECT custno, datadt FROM inbox"), [(2, date(2023, 9, 2))])
+    assert_same_rows(waiting_customers(spark.table("inbox")), [(date(2023, 9, 2), "C", 1, 1)])
+
+
+@pytest.mark.parametrize(("feed", "content"), [(feeds.EVENTS, "net,txnno\n4G,7"), (feeds.ORDERS, '{"customerid": 7}')])
+def test_a_view_can_have_any_layout(spark, tmp_path, feed, content):
+    (tmp_path / "file").write_text(content)
+    register_files(spark, "inbox", str(tmp_path), feed)
+    assert [row[0] for row in spark.table("inbox").collect()] == [7]
 
 
 def test_audit_and_loader_agree_on_byte_order_marks_and_awkward_names(spark, tmp_path):

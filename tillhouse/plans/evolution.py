@@ -13,7 +13,7 @@ from tillhouse.plans.landing import record_check
 from tillhouse.scratch import Scratch
 from tillhouse.sources.feeds import ORDERS
 from tillhouse.sources.files import Paths, read_files
-from tillhouse.sources.json import ADDED, scalar_of, stored_form
+from tillhouse.sources.json import ADDED, scalar_of
 from tillhouse.tables.namespace import Namespace
 from tillhouse.tables.table import Table, TableSpec
 
@@ -32,7 +32,7 @@ def load_order_files(raw: Namespace, paths: Paths, clock: datetime) -> Table:
     table = raw.table(ITEMS).ensure()
     with Scratch(raw.spark) as scratch:
         checked = read_files(raw.spark, paths, ORDERS, scratch)
-        orders = checked.records().select("uri", F.inline(F.array(stored_form(F.col("record"), ORDERS.layout.schema))))
+        orders = ORDERS.layout.unpacked(checked.records(), "uri")
         newer_files = scratch.stage(orders.where(_has_newer_member()).select("uri").distinct())
         _append_items(table, lookup(orders, newer_files, ["uri"], "left_anti"))
         table.add_columns(NEW_COLUMNS)

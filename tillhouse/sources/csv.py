@@ -117,7 +117,7 @@ class NamedCsv(Layout):
 
     def to_rows(self, records: DataFrame) -> DataFrame:
         """The types are found in one pass, and joined to the rows once for each list of added names."""
-        rows = records.select("record.*").withColumn("_names", F.xxhash64(F.map_keys("added_fields")))
+        rows = self.unpacked(records).withColumn("_names", F.xxhash64(F.map_keys("added_fields")))
         texts = rows.select("_names", F.posexplode("added_fields")).groupBy("_names", "pos", "key")
         per_header = texts.agg(F.bit_and(fitting_types(F.col("value"), STORED_TYPES)).alias("fitting"))
         overall = first_type(F.bit_and("fitting").over(Window.partitionBy("key")), STORED_TYPES)

@@ -85,7 +85,7 @@ def read_files(spark: SparkSession, paths: Paths, feed: Feed, scratch: Scratch)
 
 
 def register_files(spark: SparkSession, name: str, paths: Paths, feed: Feed) -> None:
-    """Create or replace the temporary view ``name`` over the files of a CSV feed, without reading or copying them.
+    """Create or replace the temporary view ``name`` over the files at ``paths``, without reading or copying them.
 
     Each query reads the files and judges them anew, and sees the good rows of the accepted ones with their ``uri``
     and, if the feed is dated, ``datadt``. After files have changed, ``REFRESH TABLE`` renews the list of them.
@@ -94,7 +94,7 @@ def register_files(spark: SparkSession, name: str, paths: Paths, feed: Feed) ->
     splits = _summarize_splits(lines, feed, ())
     dates = {"datadt": file_business_date("uri")} if feed.dated else {}
     records = CheckedFiles(feed, lines, splits).records(**dates)
-    records.select("record.*", "uri", *dates).createOrReplaceTempView(name)
+    feed.layout.unpacked(records, "uri", *dates).createOrReplaceTempView(name)
 
 
 def stream_lines(spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES) -> DataFrame:

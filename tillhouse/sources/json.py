@@ -89,8 +89,8 @@ class JsonLines(Layout):
         fault = F.when(record.isNull(), "syntax").when(~has_type(record, self.schema), "type")
         return parse_objects(lines, "record").withColumn("fault", fault)
 
-    def to_rows(self, records: DataFrame) -> DataFrame:
-        return records.select(F.inline(F.array(stored_form(F.col("record"), self.schema))))
+    def unpacked(self, records: DataFrame, *carried: str) -> DataFrame:
+        return records.select(F.inline(F.array(stored_form(F.col("record"), self.schema))), *carried)
 
 
 def _has_members(found: Column, wanted: StructType) -> Column:

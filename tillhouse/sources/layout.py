@@ -39,9 +39,13 @@ class Layout(ABC):
     def judge(self, lines: DataFrame) -> DataFrame:
         """Add ``fault``, the reason why ``line`` is bad or null, and ``record``, a good line's content."""
 
+    def unpacked(self, records: DataFrame, *carried: str) -> DataFrame:
+        """The fields of each ``record`` as columns, followed by the ``carried`` ones."""
+        return records.select("record.*", *carried)
+
     def to_rows(self, records: DataFrame) -> DataFrame:
         """Turn the ``record`` column of all lines to be loaded into the rows of the raw table."""
-        return records.select("record.*")
+        return self.unpacked(records)
 
 
 @dataclass(frozen=True)

@@ -54,7 +54,7 @@ def test_blocks_that_cannot_win_are_not_scored(monkeypatch):
 
 
 def test_unlabelled_texts_are_told_apart_and_the_evidence_is_their_true_cosine(spark, model):
-    vocabulary = model.vocabulary.to_pylist()
+    vocabulary = model.vocabulary.filter(model.electorate.space.chosen).to_pylist()
 
     def count(text):
         words = regex.findall(r"[\pL\pM\pN]+", text.lower())
@@ -80,6 +80,13 @@ def test_unlabelled_texts_are_told_apart_and_the_evidence_is_their_true_cosine(s
         assert all(near["cosine"] == pytest.approx(cosines[near["doc_id"]]) for near in row["neighbours"])
 
 
+def test_a_dozen_examples_are_enough_to_learn_one_insult(spark):
+    texts = [f"you {'dunce' if number % 2 else 'there'}, this is note {number}" for number in range(16)]
+    docs, labels = documents(spark, texts), local_rows(spark, [(number, number % 2) for number in range(12)], LABELS)
+    scored = score_toxicity(docs, fit_toxicity(docs, labels, "toxic"))
+    assert all(row["predicted"] == row["doc_id"] % 2 for row in records_of(scored))
+
+
 def test_insults_at_the_end_of_a_very_long_text_are_found(spark, model):
     ending = " ".join(corpus.INSULTS * 2)
     scored = score_toxicity(documents(spark, [f"{corpus.ODD_TEXTS[-1]} {ending}"]), model)

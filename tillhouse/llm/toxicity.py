@@ -95,7 +95,7 @@ def fit_toxicity(
     max_examples: int = 30_000,
     max_entries: int = 1_000_000,
     max_terms: int = 50_000,
-    min_evidence: float = 15.0,
+    min_evidence: float | None = None,
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> ToxicityModel:

@@ -7,6 +7,7 @@ are therefore chosen by their association with the label. All other words count
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -53,16 +54,20 @@ def count_terms(texts: pa.Array, vocabulary: pa.Array) -> Vectors:
     return Vectors.tally(np.concatenate(rows), np.concatenate(features), len(texts))
 
 
-def choose_terms(examples: DataFrame, min_evidence: float, max_terms: int) -> tuple[pa.Array, np.ndarray]:
+def choose_terms(examples: DataFrame, min_evidence: float | None, max_terms: int) -> tuple[pa.Array, np.ndarray]:
     """The candidate terms, and a row of choices among them for each fold left out, then one for none left out.
 
     ``examples`` has ``text``, ``label`` and ``fold``. A term is chosen if the share of toxic examples among those
     that have it lies nearer to one than to the share among all, and its G statistic is at least ``min_evidence``.
+    The default is twice the logarithm of the number of examples, as more examples bring more terms that could
+    pass by chance.
     """
     ship_library(examples.sparkSession)
     cells = [f"cell_{cell}" for cell in range(2 * FOLDS)]
     examples = examples.select("text", (F.col("label") * FOLDS + F.col("fold")).alias("cell"))
     sizes = dict(examples.groupBy("cell").count().collect())
+    if min_evidence is None:
+        min_evidence = 2 * math.log(2 + sum(sizes.values()))
     totals = [F.lit(sizes.get(cell, 0)) for cell in range(len(cells))]
     schema = ", ".join(["term string", *(f"{cell} long" for cell in cells)])
     tallies = examples.mapInArrow(partial(_tally_examples, cells), schema)

@@ -33,8 +33,8 @@ def labelled_sample(
     """``id``, ``label`` and ``text`` of at most ``max_examples`` labelled documents, drawn by a hash of the id.
 
     Only ids are shuffled to draw them, and ``max_examples`` bounds what is broadcast to fetch their texts.
-    Null ids and labels are left out. Of an id's labels the highest counts, and of its texts the first in order.
-    Copies of a text that have the same label count once.
+    Ids are whole numbers. Null ids and labels are left out. Of an id's labels the highest counts, and of its texts
+    the first in order. Copies of a text that have the same label count once.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("id"), whole_text(text_column).alias("text"))
     stated = labels.select(F.col(id_column).cast("long").alias("id"), F.col(label_column).cast("int").alias("label"))

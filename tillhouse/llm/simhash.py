@@ -17,6 +17,7 @@ from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import dedup_top_row
 from tillhouse.scratch import Scratch, stage
+from tillhouse.session import shuffle_partitions
 
 HASH_SEED = 42
 SHINGLES_AT_ONCE = 2**15
@@ -47,7 +48,9 @@ def ball_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
     radius = (max_distance + 1) // 2
     bits = [1 << place for place in range(63)] + [-(1 << 63)]
     flips = [sum(chosen) for count in range(radius + 1) for chosen in combinations(bits, count)]
-    balls = fingerprints.select("fingerprint", F.explode(array_literal(flips, "long")).alias("flip"))
+    # A task of the scan would hold far too many variants, so the fingerprints are dealt out first.
+    dealt = fingerprints.repartition(shuffle_partitions(fingerprints.sparkSession), "fingerprint")
+    balls = dealt.select("fingerprint", F.explode(array_literal(flips, "long")).alias("flip"))
     variant = F.col("variant")
     meetings = balls.select(F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("variant"), "flip")
     nearest_first = Window.partitionBy(variant).orderBy(F.bit_count("flip"), variant.bitwiseXOR(F.col("flip")))

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tests.measure import shuffled_bytes
 from tests.odd_rows import JULY, TODAY, event
 from tillhouse.operators.ranking import dedup_top_row
 from tillhouse.operators.upsert import plan_upsert
@@ -26,17 +27,6 @@ from tillhouse.tables.table import TableSpec
 BATCH_ROWS, RESENT_ROWS = 20_000, 100
 
 
-def shuffled_bytes(spark, action):
-    """What the stages that ``action`` runs write to shuffle files."""
-    context = spark.sparkContext._jsc.sc()
-    first_stage = context.dagScheduler().nextStageId()
-    action()
-    context.listenerBus().waitUntilEmpty()
-    stages = range(first_stage, context.dagScheduler().nextStageId())
-    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
-
-
 def made_up_rows(spark, feed, start, end, arrived):
     """Sales or events of one day, with consecutive transaction numbers."""
     values = {"txnno": "id", "txndt": "'7-1-2023'", "dt": "'2023-07-01'", "hour": "'1:2:3'", "arrived": f"'{arrived}'"}

@@ -1,4 +1,4 @@
-"""One managed Parquet table and its write modes.
+"""One managed table, Parquet unless stated otherwise, and its write modes.
 
 No write removes old rows before the new ones are complete. A partitioned table relies on Spark's dynamic
 partition overwrite, which touches the table only when the job commits. A whole table is replaced by filling
@@ -210,8 +210,6 @@ class Table:
         if not self.partitions():
             return []
         stored = self.read().select(*dict.fromkeys([*keys.columns, self.date_column]))
-        if fits_broadcast(keys):
-            return distinct_dates(stored.join(F.broadcast(keys), keys.columns, "left_semi"), self.date_column)
         candidates = possible_matches(stored, keys, keys.columns).distinct()
         return distinct_dates(candidates.join(keys, keys.columns), self.date_column)
 

@@ -47,7 +47,7 @@ def test_the_gradient_matches_finite_differences():
     point = np.random.default_rng(0).normal(size=12)
 
     def loss(at):
-        return ordinal_loss(vectors, levels, 8, 0.3, at)
+        return ordinal_loss(vectors, levels, 8, at)
 
     slopes = [(loss(point + step)[0] - loss(point - step)[0]) / 2e-6 for step in np.eye(12) * 1e-6]
     assert loss(point)[1] == pytest.approx(slopes, abs=1e-5)

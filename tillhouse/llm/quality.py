@@ -23,6 +23,9 @@ from tillhouse.llm.workers import with_text_results
 # Character classes, and the symbol that stands for a run of each in a word's shape.
 SHAPE_SYMBOLS = {r"[\p{Ll}\p{Lo}\p{Lm}\pM]+": "a", r"[\p{Lu}\p{Lt}]+": "A", r"\pN+": "0"}
 
+# The sample stays in its compact Arrow form while it is fitted, but for this many examples.
+EXAMPLES_AT_ONCE = 1000
+
 
 @dataclass(frozen=True)
 class QualityModel:
@@ -69,7 +72,16 @@ def fit_quality(
     grades, levels = np.unique(examples["label"].to_numpy(), return_inverse=True)
     if len(grades) < 2:
         return QualityModel(grades, np.zeros(0), np.zeros(buckets))
-    objective = partial(ordinal_loss, Vectors.from_arrow(examples["vector"]), levels, buckets, penalty)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        gradient = np.concatenate([penalty * point[:buckets], np.zeros(len(grades) - 1)])
+        value = gradient @ point / 2
+        for start in range(0, len(levels), EXAMPLES_AT_ONCE):
+            part = slice(start, start + EXAMPLES_AT_ONCE)
+            loss, slopes = ordinal_loss(Vectors.from_arrow(examples["vector"][part]), levels[part], buckets, point)
+            value, gradient = value + loss, gradient + slopes
+        return value, gradient
+
     fitted = minimise(objective, np.zeros(buckets + len(grades) - 1), tolerance=1e-4)
     return QualityModel(grades, _ascending(fitted[buckets:]), fitted[:buckets])
 
@@ -108,10 +120,8 @@ def hashed_features(texts: pa.Array, buckets: int) -> Vectors:
     return replace(counts, values=np.sqrt(counts.values)).normalised()
 
 
-def ordinal_loss(
-    vectors: Vectors, levels: np.ndarray, buckets: int, penalty: float, point: np.ndarray
-) -> tuple[float, np.ndarray]:
-    """The penalised negative log likelihood and its gradient.
+def ordinal_loss(vectors: Vectors, levels: np.ndarray, buckets: int, point: np.ndarray) -> tuple[float, np.ndarray]:
+    """The negative log likelihood and its gradient.
 
     ``point`` holds the weights, the lowest threshold, and the logarithms of the steps to the further ones.
     """
@@ -126,8 +136,7 @@ def ordinal_loss(
     by_lower, by_upper = sigmoid(-over_lower) + squeeze, -sigmoid(over_upper) - squeeze
     by_bound = np.bincount(levels, by_lower, len(bounds)) + np.bincount(levels + 1, by_upper, len(bounds))
     by_free = np.cumsum(by_bound[-2:0:-1])[::-1] * np.concatenate([[1.0], np.exp(free[1:])])
-    by_weight = penalty * weights - vectors.weighted_sum(by_lower + by_upper, buckets)
-    return loss + penalty * (weights @ weights) / 2, np.concatenate([by_weight, by_free])
+    return loss, np.concatenate([-vectors.weighted_sum(by_lower + by_upper, buckets), by_free])
 
 
 def _ascending(free: np.ndarray) -> np.ndarray:

@@ -5,10 +5,12 @@ import re
 import pyarrow as pa
 import pytest
 
+from tests.measure import shuffled_bytes
 from tillhouse.llm import queries
 from tillhouse.llm.imatch import build_lexicon, imatch_signatures
+from tillhouse.llm.simhash import drop_near_duplicates
 from tillhouse.llm.workers import ROW_OVERHEAD_BYTES, slices
-from tillhouse.scratch import Scratch
+from tillhouse.scratch import Scratch, stage
 
 
 def signatures(spark, data_dir):
@@ -33,6 +35,14 @@ def test_texts_are_scored_once_and_never_shuffled(spark, small_dir, capsys, quer
     assert plan.count("text_results(") == 1 and "Exchange" not in plan
 
 
+def test_dropping_near_duplicates_shuffles_the_texts_once(spark, small_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = queries.read_table(spark, small_dir, "documents")
+    kept = drop_near_duplicates(docs)
+    once = shuffled_bytes(spark, lambda: stage(docs.repartition("doc_id")))
+    assert shuffled_bytes(spark, lambda: stage(kept)) < 1.2 * once
+
+
 def test_slices_cover_all_texts_and_stay_near_their_size():
     texts = pa.array(["x" * 100] * 50 + ["x" * 10_000] + [""] * 50)
     parts = [texts[part] for part in slices(texts, 4 * ROW_OVERHEAD_BYTES)]

@@ -92,8 +92,10 @@ def drop_near_duplicates(
     """
     keyed = wrap(docs, key=_document_key(id_column, text_column))
     texts = keyed.select("key", F.col("row")[text_column].alias("text"))
-    firsts = _grouped(texts, shingle_words, max_distance).where(F.col("key") == F.col("first")).select("key")
-    return unwrap(dedup_top_row(keyed, ["key"], [F.col("key")]).join(firsts, "key", "left_semi"))
+    firsts = _grouped(texts, shingle_words, max_distance).select(F.col("first").alias("key")).distinct()
+    # With the very type of the stored keys, whose fields are nullable, one shuffle serves both window and join.
+    keyed = keyed.withColumn("key", F.col("key").cast(firsts.schema["key"].dataType))
+    return unwrap(dedup_top_row(keyed, ["key"], [F.col("key")]).join(firsts, "key"))
 
 
 def _document_key(id_column: str, text_column: str) -> Column:

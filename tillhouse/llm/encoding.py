@@ -21,6 +21,8 @@ MEMO_BYTES = 48 * 2**20
 WORDS_PER_CALL = 4096
 PIECE_FIELDS = "piece: int, start: long, length: long, ids_crc32: long"
 
+SPACES, STOPS = b" \n", b".,"
+
 # U+3000 is the last character that counts as white space.
 WHITE_SPACE = [character.encode() for character in map(chr, range(0x3001)) if character.isspace()]
 
@@ -28,14 +30,14 @@ WHITE_SPACE = [character.encode() for character in map(chr, range(0x3001)) if ch
 class Encoder:
     """The ids that a ``tokenizers`` file gives, without added special tokens.
 
-    Byte-level BPE never joins a space to the visible character before it. For such a tokenizer texts are cut
-    there, and each worker encodes a word only once, up to ``MEMO_BYTES`` of remembered words and ids. Any other
-    tokenizer is given whole texts.
+    Byte-level BPE never joins white space to the visible character before it, nor a stop to the letter before it.
+    For such a tokenizer texts are cut there, and each worker encodes a word only once, up to ``MEMO_BYTES`` of
+    remembered words and ids. Any other tokenizer is given whole texts.
     """
 
     def __init__(self, tokenizer_file: str):
         self._definition = Path(tokenizer_file).read_text(encoding="utf-8")
-        self._by_word = _stops_at_spaces(json.loads(self._definition))
+        self._by_word = _encodes_by_word(json.loads(self._definition))
         self._known_words = pa.array([], pa.large_string())
         self._known_ids = pa.array([], pa.list_(pa.int32()))
 
@@ -68,9 +70,10 @@ class Encoder:
         _, offsets, content = texts.buffers()
         bounds = np.frombuffer(offsets, np.int64)[texts.offset : texts.offset + len(texts) + 1]
         octets = np.frombuffer(content, np.uint8)[bounds[0] : bounds[-1]]
-        spaces = np.flatnonzero(octets[2:] == ord(" ")) + 2
+        spaces, stops = _places_of(SPACES, octets[2:]) + 2, _places_of(STOPS, octets[1:]) + 1
         is_cut = np.zeros(len(octets) + 1, bool)
         is_cut[spaces] = ~self._may_end_white_space[octets[spaces - 2], octets[spaces - 1]]
+        is_cut[stops] = np.char.isalpha(octets[stops - 1].view("S1"))
         is_cut[bounds - bounds[0]] = True
         cuts = np.flatnonzero(is_cut) + bounds[0]
         words = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
@@ -137,8 +140,15 @@ def _piece_column(
     return {"pieces": lists_by_row(rows, records(**fields), len(texts))}
 
 
-def _stops_at_spaces(definition: dict) -> bool:
+def _places_of(marks: bytes, octets: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.flatnonzero(octets == mark) for mark in marks])
+
+
+def _encodes_by_word(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter["add_prefix_space"]
-    spaced = any(" " in token["content"] or token["lstrip"] or token["rstrip"] for token in definition["added_tokens"])
-    return plain and not spaced and not definition.get("normalizer")
+    spans_a_cut = any(
+        token["lstrip"] or token["rstrip"] or set(token["content"].encode()) & set(SPACES + STOPS)
+        for token in definition["added_tokens"]
+    )
+    return plain and not spans_a_cut and not definition.get("normalizer")

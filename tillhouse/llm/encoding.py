@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import os
 import zlib
 from functools import cached_property, partial
 from pathlib import Path
@@ -50,6 +51,8 @@ class Encoder:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        # A task has one core. A pool of threads in each task would only add their memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -118,7 +121,7 @@ def cut_into_pieces(
     cut = partial(_piece_column, Encoder(tokenizer_file), max_tokens, end_id, keep_ids)
     schema = f"pieces array<struct<{PIECE_FIELDS}{', ids: array<int>' if keep_ids else ''}>>"
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    pieces = with_text_results(texts, "text", cut, schema, slice_bytes=6 * 2**20)
+    pieces = with_text_results(texts, "text", cut, schema, slice_bytes=4 * 2**20)
     return pieces.select(F.col("id").alias(id_column), F.inline_outer("pieces"))
 
 

@@ -70,8 +70,11 @@ def with_text_results(
 
     @F.arrow_udf(fields)
     def text_results(texts: pa.Array) -> pa.Array:
-        parts = (shared.value(texts[part]) for part in slices(texts, slice_bytes))
-        return pa.concat_arrays([records(**part).cast(arrow_type) for part in parts])
+        parts = []
+        for part in slices(texts, slice_bytes):
+            parts.append(records(**shared.value(texts[part])).cast(arrow_type))
+            pa.default_memory_pool().release_unused()
+        return pa.concat_arrays(parts)
 
     results = text_results(whole_text(text))
     return docs.withColumns({name: results[name] for name in fields.names})

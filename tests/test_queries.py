@@ -46,6 +46,7 @@ EXACT = {
     landing.mobile_text_to_typed: landing_sql.TYPED_EVENT_TEXTS,
     landing.online_schema_evolution: landing_sql.WIDENED_ORDER_ITEMS,
     loads.pos_quarantine_release: loads_sql.SALES_AFTER_RELEASE,
+    loads.mobile_quarantine_release: loads_sql.EVENTS_AFTER_RELEASE,
     loads.pos_legacy_layout_migration: loads_sql.MIGRATED_SALES,
     loads.sales_ledger_load: loads_sql.LEDGER,
     loads.customer_archive_transfer: loads_sql.TRANSFERRED_EXTRACTS,

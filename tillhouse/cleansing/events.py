@@ -52,6 +52,12 @@ def routing_outcome(today: date | Column) -> Column:
     )
 
 
+def is_routed_once_swapped(today: date | Column) -> Column:
+    """Whether ``lat`` can only be a longitude, ``long`` can be a latitude, and nothing else keeps the event out."""
+    swapped = (F.abs("lat") > 90) & (F.abs("lat") <= 180) & on_globe("lat", "long")
+    return swapped & ~has_invalid_hour() & (clamp_future_date(F.col("dt"), today) >= date(FIRST_YEAR, 1, 1))
+
+
 def with_route(events: DataFrame, today: date | Column, *carried: Column | str) -> DataFrame:
     """Classify each event once: its ``reason``, and as ``route`` the year of its table or else ``NO_ROUTE``.
 

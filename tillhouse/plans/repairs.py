@@ -1,33 +1,50 @@
-"""Repairs of the curated sales table. Each can be started again at any point, and takes effect once."""
+"""Repairs of the curated tables. Each can be started again at any point, and takes effect once.
+
+A release moves the quarantined rows that a rule can mend to where they belong, stamped with its own clock. One that
+was cut off is finished first, under the clock that it began with. Give every release a clock of its own.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.cleansing.sales import curated_sales, repaired_date_text
-from tillhouse.functions.dates import as_utc, audit_columns, loaded_at, parse_month_day_year
-from tillhouse.plans.curation import SALES, SALES_QUARANTINE
+from tillhouse.cleansing.events import is_routed_once_swapped
+from tillhouse.cleansing.sales import repaired_date_text
+from tillhouse.functions.dates import as_utc, clamp_future_date, loaded_at, parse_month_day_year
+from tillhouse.plans.curation import SALES, SALES_QUARANTINE, UNROUTED, Step, event_steps, run_steps, sale_steps
+from tillhouse.scratch import Scratch
 from tillhouse.tables.namespace import Namespace
 from tillhouse.tables.runlog import RunLog
+from tillhouse.tables.table import TableSpec
 
-RELEASE_RUN = "quarantine-release"
+MendAndLoad = Callable[[DataFrame, datetime, Scratch], list[Step]]
 
 
 def release_quarantined_sales(curated: Namespace, clock: datetime) -> None:
-    """Move the sales that were quarantined before ``clock`` and whose date can be repaired to the curated table.
+    """Move the sales that were quarantined before ``clock`` and whose date can be repaired to the curated table."""
+
+    def load(sales: DataFrame, stamp: datetime, _: Scratch) -> list[Step]:
+        return sale_steps(sales.withColumn("txndt", repaired_date_text()), stamp)
+
+    _release(curated, SALES_QUARANTINE, parse_month_day_year(repaired_date_text()).isNotNull(), load, clock)
 
-    A release that was cut off is finished first, under its own clock. Give every release a clock of its own.
+
+def release_swapped_events(curated: Namespace, clock: datetime) -> None:
+    """Move the app events that were set aside before ``clock`` only for swapped coordinates to their year tables.
+
+    A future date becomes the day on which the event was first loaded, as it would have without the fault.
     """
-    log = RunLog(curated, RELEASE_RUN)
-    for unfinished in map(datetime.fromisoformat, log.subjects("started")):
-        if unfinished.isoformat() not in log.subjects("appended"):
-            curated.table(SALES).undo_append(loaded_at(unfinished))
-        _release(curated, log, unfinished)
-    if curated.table(SALES_QUARANTINE).exists():
-        log.forget("appended", log.subjects("appended"))
-        _release(curated, log, as_utc(clock))
+    first_load = F.col("loaddt")
+    mended = {"long": F.col("lat"), "lat": F.col("long"), "dt": clamp_future_date(F.col("dt"), first_load)}
+
+    def load(events: DataFrame, stamp: datetime, scratch: Scratch) -> list[Step]:
+        return event_steps(events.withColumns(mended), stamp, scratch)
+
+    _release(curated, UNROUTED, is_routed_once_swapped(first_load), load, clock)
 
 
 def migrate_legacy_sales(curated: Namespace, dates_per_write: int = 31) -> None:
@@ -36,13 +53,25 @@ def migrate_legacy_sales(curated: Namespace, dates_per_write: int = 31) -> None:
     curated.table(SALES).migrate("bound_by_name", lambda rows: rows.withColumns(exchange), dates_per_write)
 
 
-def _release(curated: Namespace, log: RunLog, clock: datetime) -> None:
-    quarantine, run = curated.table(SALES_QUARANTINE), clock.isoformat()
-    due = parse_month_day_year(repaired_date_text()).isNotNull() & (F.col("loadts") < clock)
-    log.record("started", [run])
-    if run not in log.subjects("appended"):
-        repaired = quarantine.read().where(due).withColumn("txndt", repaired_date_text())
-        curated.table(SALES).append(curated_sales(repaired).withColumns(audit_columns(clock)))
-        log.record("appended", [run])
-    quarantine.delete_where(due)
-    log.forget("started", [run])
+def _release(curated: Namespace, source: TableSpec, mendable: Column, load: MendAndLoad, clock: datetime) -> None:
+    quarantine, log = curated.table(source), RunLog(curated, f"release-{source.name}")
+
+    def move(stamp: datetime, resumed: bool) -> None:
+        run, due = stamp.isoformat(), mendable & (F.col("loadts") < stamp)
+        log.record("started", [run])
+        if run not in log.subjects("appended"):
+            with Scratch(curated.spark) as scratch:
+                steps = [step for step in load(quarantine.read().where(due), stamp, scratch) if step.target != source]
+                if resumed:
+                    for step in steps:
+                        curated.table(step.target).undo_append(loaded_at(stamp))
+                run_steps(curated, steps)
+            log.record("appended", [run])
+        quarantine.delete_where(due)
+        log.forget("started", [run])
+
+    for unfinished in log.subjects("started"):
+        move(datetime.fromisoformat(unfinished), resumed=True)
+    if quarantine.exists():
+        log.forget("appended", log.subjects("appended"))
+        move(as_utc(clock), resumed=False)

@@ -1,4 +1,4 @@
-"""Loads beside the curation: repairs of the sales table, a ledger, a star schema, and a transfer as text."""
+"""Loads beside the curation: repairs of curated tables, a ledger, a star schema, and a transfer as text."""
 
 from __future__ import annotations
 
@@ -7,11 +7,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.cleansing.events import DETAIL_COLUMNS
 from tillhouse.cleansing.sales import FEED_COLUMNS, curated_sales, in_legacy_order, typed_sales
 from tillhouse.functions.dates import combine_date_time
 from tillhouse.operators.reshape import union_all
 from tillhouse.plans import curation, ledger, repairs, star, transfer
 from tillhouse.queries.common import CLOCK, TODAY, sandbox
+from tillhouse.scratch import Scratch
 
 
 def pos_quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,6 +31,21 @@ def pos_quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("sink", "txnno", "txndt", "bad_txndt", *details, "loaddt")
 
 
+def mobile_quarantine_release(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every app event after those with swapped coordinates have been released to their year tables, twice.
+
+    An event has its ``table_year`` and its point, or else the ``reason`` why it stays aside and its values as sent.
+    """
+    data, curated = sandbox(spark, data_dir)
+    with Scratch(spark) as scratch:
+        curation.run_steps(curated, curation.event_steps(data.events, CLOCK, scratch))
+    for hours_later in (24, 25):
+        repairs.release_swapped_events(curated, CLOCK + timedelta(hours=hours_later))
+    aside = curated.table(curation.UNROUTED).read().withColumnRenamed("long", "lon")
+    rows = union_all([curation.read_year_tables(curated), aside])
+    return rows.select("table_year", "reason", "txnno", "dt", "lon", "lat", *DETAIL_COLUMNS, "loaddt")
+
+
 def pos_legacy_layout_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """A sales table that was filled by position, after the migration of its two exchanged columns was started twice."""
     data, curated = sandbox(spark, data_dir)

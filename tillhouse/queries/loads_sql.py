@@ -1,6 +1,6 @@
 """What the queries of ``loads`` return, in DuckDB's SQL. Surrogate keys are left out, as any unique ones will do."""
 
-from tillhouse.queries.common_sql import DAILY, TODAY, items, sales
+from tillhouse.queries.common_sql import DAILY, OUTCOME, TODAY, events, items, sales
 
 _SALE_DETAILS = "custno, amt AS amount, category, coalesce(product, 'NA') AS product, city, state, spendby"
 _NUMBER, _YEAR = "[0-9][0-9]?", "[0-9]{4}"
@@ -20,6 +20,20 @@ SELECT if(invalid AND NOT released, 'quarantine', 'curated') AS sink, txnno::DEC
        {_SALE_DETAILS}, {TODAY} + released::INT AS loaddt
 FROM reread"""
 
+EVENTS_AFTER_RELEASE = f"""
+WITH {events()},
+judged AS (
+    SELECT *, coalesce(NOT invalid AND year(day) >= 2021, false) AS loaded,
+           coalesce(abs(lat) > 90 AND abs(lat) <= 180 AND abs(long) <= 90 AND NOT bad_hour AND year(day) >= 2021,
+                    false) AS released
+    FROM events)
+SELECT if(loaded OR released, year(day), NULL)::INT AS table_year, if(loaded OR released, NULL, {OUTCOME}) AS reason,
+       txnno::DECIMAL(38,9) AS txnno, if(loaded OR released, day, dt) AS dt,
+       CASE WHEN loaded THEN point_lon WHEN released THEN lat ELSE long END AS lon,
+       CASE WHEN loaded THEN point_lat WHEN released THEN long ELSE lat END AS lat,
+       net, provider, activity, postal_code, town_name, {TODAY} + released::INT AS loaddt
+FROM judged"""
+
 MIGRATED_SALES = f"""
 WITH {sales()}
 SELECT txnno::DECIMAL(38,9) AS txnno, day AS txndt, {_SALE_DETAILS}, arrived + TIME '10:23:10' AS loadts,

@@ -16,12 +16,13 @@ from tillhouse.plans import corrections, curation, customer_history, daily_custo
 from tillhouse.plans.erasure import erase_customers
 from tillhouse.queries.common import CLOCK, past_and_today
 from tillhouse.queries.maintenance import STORED_FEEDS
+from tillhouse.scratch import Scratch
 from tillhouse.session import local_rows
 from tillhouse.sources import feeds
 from tillhouse.sources.dataset import LANDED_SCHEMAS, Dataset
 from tillhouse.sources.files import stream_lines
-from tillhouse.streaming import customers, events, orders, sales
-from tillhouse.streaming.replay import drain
+from tillhouse.streaming import customers, events, orders, sales, sinks
+from tillhouse.streaming.replay import drain, replay_tables
 from tillhouse.tables.namespace import Namespace, Warehouse
 from tillhouse.tables.runlog import RunLog
 from tillhouse.tables.table import Table, TableSpec
@@ -113,6 +114,32 @@ def test_a_release_killed_midway_moves_each_sale_once(spark, data, namespace, cr
     assert loaded_files < set(namespace.table(curation.SALES).read().inputFiles())
 
 
+def test_a_release_killed_between_two_year_tables_moves_each_swapped_event_once(spark, namespace, crash_once):
+    last_year, tomorrow = date(2022, 5, 1), CLOCK + timedelta(days=1)
+    sent = [
+        *[(1, last_year, "1:2:3", 40.0, -100.0)] * 2,
+        (2, date(2030, 1, 1), None, -90.0, 180.0),
+        (3, last_year, "1:2:3", 40.0, -80.0),
+        (4, last_year, "1:2:3", 0.0, -999.0),
+        (5, last_year, "25:0:0", 40.0, -100.0),
+        (6, date(2020, 1, 1), "1:2:3", 40.0, -100.0),
+        (7, None, "1:2:3", 40.0, -100.0),
+        (8, last_year, "1:2:3", None, -100.0),
+    ]
+    landed = local_rows(spark, [(*event, *[None] * 5, TODAY) for event in sent], LANDED_SCHEMAS[feeds.EVENTS])
+    curation.run_steps(namespace, curation.event_steps(landed, CLOCK, Scratch(spark)))
+
+    crash_once(Table, "append", lambda table, rows: table.spec == curation.year_table(2023))
+    with pytest.raises(Crash):
+        repairs.release_swapped_events(namespace, tomorrow)
+    repairs.release_swapped_events(namespace, tomorrow + timedelta(days=1))
+
+    routed = curation.read_year_tables(namespace).select("table_year", "txnno", "dt", "lon", "lat", "loadts")
+    released = [*[(2022, 1, last_year, -100.0, 40.0, tomorrow)] * 2, (2023, 2, TODAY, 180.0, -90.0, tomorrow)]
+    assert_same_rows(routed, [*released, (2022, 3, last_year, 40.0, -80.0, CLOCK)])
+    assert_same_rows(namespace.table(curation.UNROUTED).read().select("txnno", "dt", "hour", "long", "lat"), sent[4:])
+
+
 def test_a_migration_killed_midway_continues_and_changes_each_row_once(spark, namespace):
     table = namespace.table(TableSpec("counted", "number int, day date", ("day",), ("number",), "Kept comment"))
     days = [TODAY + timedelta(days=number) for number in range(3)]
@@ -285,3 +312,70 @@ def test_a_file_stream_killed_after_a_write_adds_each_file_once(spark, namespace
     verdicts = namespace.table(customers.FILES).read().select("batch_id", "status")
     assert_same_rows(verdicts, enumerate(["accepted", "accepted", "accepted", "refused"]))
     assert namespace.table(customers.BAD_LINES).read().count() == 4
+
+
+def numbered_batch(spark, number):
+    """A row that names its batch, on each of two days."""
+    return local_rows(spark, [(number, TODAY), (number, TODAY + timedelta(days=1))], "number long, day date")
+
+
+def stored_batches(table):
+    return sorted({int(partition["batch_id"]) for partition in table.partitions()})
+
+
+@pytest.mark.parametrize("date_column", ["day", None])
+def test_old_batches_are_folded_in_ever_wider_tiers(spark, namespace, monkeypatch, date_column):
+    monkeypatch.setattr(sinks, "FOLD_WIDTH", 2)
+    table = sinks.batch_table(namespace, "numbers", numbered_batch(spark, 0), date_column)
+    for number in (0, 1, 2, 3, 4, 4, 5, 6):
+        sinks.append_batch(table, numbered_batch(spark, number), number)
+    assert stored_batches(table) == [-6, -4, 6]
+    assert len(table.read().inputFiles()) <= 6
+    assert_same_rows(table.read().select("number", "batch_id"), list(enumerate([-4, -4, -4, -4, -6, -6, 6])) * 2)
+
+
+def test_a_fold_leaves_large_partitions_alone(spark, namespace, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_WIDTH", 2)
+    monkeypatch.setattr(sinks, "SMALL_PARTITION_BYTES", 20_000)
+    large = spark.range(10_000).selectExpr("xxhash64(id) AS number", f"DATE '{TODAY}' AS day")
+    table = sinks.batch_table(namespace, "numbers", large, "day")
+    sinks.append_batch(table, large.union(numbered_batch(spark, 0)), 0)
+    large_files = {row.file_path for row in table.read([TODAY]).select("_metadata.file_path").distinct().collect()}
+    for number in (1, 2):
+        sinks.append_batch(table, numbered_batch(spark, number), number)
+    assert_same_rows(table.read().groupBy("batch_id").count(), [(0, 10_001), (-2, 3), (2, 2)])
+    assert large_files < {row.file_path for row in table.read().select("_metadata.file_path").distinct().collect()}
+
+
+@pytest.mark.parametrize("method", ["set_property", "drop_partitions"])
+def test_a_fold_killed_midway_keeps_each_row_once(spark, namespace, monkeypatch, crash_once, method):
+    monkeypatch.setattr(sinks, "FOLD_WIDTH", 2)
+    table = sinks.batch_table(namespace, "numbers", numbered_batch(spark, 0), "day")
+    for number in (0, 1):
+        sinks.append_batch(table, numbered_batch(spark, number), number)
+    crash_once(Table, method, lambda *arguments: True)
+    with pytest.raises(Crash):
+        sinks.append_batch(table, numbered_batch(spark, 2), 2)
+    if method == "drop_partitions":
+        # A catalog drops partitions one by one, so the first of them may be gone.
+        table.drop_partitions([{"day": TODAY, "batch_id": 0}])
+    sinks.append_batch(table, numbered_batch(spark, 2), 2)
+    assert_same_rows(table.read().select("number", "batch_id"), [(0, -2), (1, -2), (2, 2)] * 2)
+
+
+@pytest.mark.parametrize(
+    ("job", "inputs", "memory"),
+    [
+        (sales.drop_resent_sales, [feeds.SALES], sales.DISTINCT),
+        (sales.match_sales_with_events, [feeds.SALES, feeds.EVENTS], sales.MATCH_SIDES),
+    ],
+)
+def test_streams_remember_what_has_been_folded(spark, data, namespace, monkeypatch, job, inputs, memory):
+    monkeypatch.setattr(sinks, "FOLD_WIDTH", 2)
+    each_day = f"explode(sequence(DATE '{TODAY}' - 2, DATE '{TODAY}')) AS arrived"
+    sent_thrice = [data.landed(feed).drop("arrived").selectExpr("*", each_day) for feed in inputs]
+    in_one_batch = Namespace.sandbox(spark)
+    replay_tables(partial(job, in_one_batch), *sent_thrice, waves=1)
+    replay_tables(partial(job, namespace), *sent_thrice, waves=3)
+    assert stored_batches(namespace.table(memory))[0] == -2
+    assert_same_tables(namespace, in_one_batch)

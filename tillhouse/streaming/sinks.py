@@ -2,6 +2,9 @@
 
 After a failure Spark hands a batch over again under the same number. Every batch therefore has partitions of
 its own, below the date, and writing it again replaces them.
+
+Earlier batches can no longer come again, so now and then a batch first folds their small partitions into one per
+date. A fold takes the negative of that batch's number, and so still counts as earlier than every batch to come.
 """
 
 from __future__ import annotations
@@ -9,9 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.session import local_rows
 from tillhouse.tables.namespace import Namespace
 from tillhouse.tables.table import Table, TableSpec
 
+# So many batches make a fold, so many folds a larger one, and so on. Both the small partitions of a date and the
+# times that a row is rewritten grow with the logarithm of the number of batches.
+FOLD_WIDTH = 16
+SMALL_PARTITION_BYTES = 2**30
+FOLD_PROPERTY = "tillhouse.folded.before"
+
 
 def batch_table(namespace: Namespace, name: str, like: DataFrame, date_column: str | None = None) -> Table:
     """Create, if absent, a table for the rows of the stream ``like``, partitioned by ``date_column`` and batch."""
@@ -21,8 +31,44 @@ def batch_table(namespace: Namespace, name: str, like: DataFrame, date_column: s
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Store the rows of one batch, in place of any earlier attempt at it."""
+    span = 1
+    while batch_id and batch_id % (span * FOLD_WIDTH) == 0:
+        span *= FOLD_WIDTH
+    if span > 1 and table.exists():
+        _fold(table, range(batch_id - span, batch_id))
     table.replace_dates(_numbered(rows, batch_id))
 
 
+def _fold(table: Table, batches: range) -> None:
+    """Copy the small partitions of ``batches`` into one per date, note that the copy is whole, and drop them.
+
+    An attempt that finds the note only drops what is left, as a new copy would lack what has been dropped already.
+    """
+    small = _small_partitions(table, batches)
+    if not small:
+        return
+    if table.get_property(FOLD_PROPERTY) != str(batches.stop):
+        stored, keys = _rows_of(table, batches), list(table.spec.partition_by)
+        chosen = local_rows(table.spark, map(dict.values, small), stored.select(keys).schema.toDDL())
+        folded = _numbered(stored.join(chosen, keys, "left_semi"), -batches.stop)
+        table.replace_dates(table.gathered(folded))
+        table.set_property(FOLD_PROPERTY, str(batches.stop))
+    table.drop_partitions(small)
+
+
+def _small_partitions(table: Table, batches: range) -> list[dict[str, object]]:
+    """The column values of the partitions of ``batches`` that are worth rewriting. No stored column is read."""
+    keys = table.spec.partition_by
+    files = _rows_of(table, batches).select(*keys, "_metadata.file_path", "_metadata.file_size").distinct()
+    sizes = files.groupBy(*keys).agg(F.sum("file_size").alias("bytes"))
+    return [row.asDict() for row in sizes.where(F.col("bytes") < SMALL_PARTITION_BYTES).drop("bytes").collect()]
+
+
+def _rows_of(table: Table, batches: range) -> DataFrame:
+    """What ``batches`` have stored, in partitions of their own or in narrower folds."""
+    number, last = F.col("batch_id"), batches.stop - 1
+    return table.read().where(number.between(batches.start, last) | number.between(-last, -batches.start - 1))
+
+
 def _numbered(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))

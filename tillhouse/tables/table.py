@@ -10,7 +10,7 @@ Rows are removed only through the catalog, and only from tables that this class
 from __future__ import annotations
 
 import secrets
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from itertools import batched
@@ -111,6 +111,14 @@ class Table:
         details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name}").collect()
         return {row.col_name: row.data_type for row in details}["Location"]
 
+    def get_property(self, name: str) -> str | None:
+        """The value that the catalog keeps for the table under ``name``, if any."""
+        return self._properties(self.name).get(name)
+
+    def set_property(self, name: str, value: str) -> None:
+        """Keep ``value`` with the table's definition, in one catalog call."""
+        self.spark.sql(f"ALTER TABLE {self.name} SET TBLPROPERTIES ({quote_text(name)} = {quote_text(value)})")
+
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Bring each date's rows together for writing, splitting dates that are too large for one task.
 
@@ -194,9 +202,13 @@ class Table:
     def drop_dates(self, dates: Collection[date]) -> None:
         """Delete whole dates with their data, reading no row. Absent dates are no error."""
         present = sorted(set(dates).intersection(self.dates())) if dates else []
-        if present:
+        self.drop_partitions([{self.date_column: day} for day in present])
+
+    def drop_partitions(self, partitions: Collection[Mapping[str, object]]) -> None:
+        """Delete the partitions that have the given column values, with their data."""
+        if partitions:
             self._require_own()
-            clauses = ", ".join(partition_clause({self.date_column: day}) for day in present)
+            clauses = ", ".join(map(partition_clause, partitions))
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {clauses} PURGE")
 
     def expire_before(self, first_kept: date) -> list[date]:

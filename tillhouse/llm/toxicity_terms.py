@@ -22,8 +22,8 @@ from tillhouse.llm.sparse import Vectors
 from tillhouse.llm.words import Words, places_in, plain_words
 from tillhouse.llm.workers import share, ship_library, slices
 
-# A word's beginnings of these lengths are terms too, so that its inflected forms support each other.
-STEM_LENGTHS = (3, 4, 5, 6, 7)
+# A word's beginnings of these lengths are terms too, so that its inflected forms and compounds support each other.
+STEM_LENGTHS = range(3, 11)
 FOLDS = 5
 
 

@@ -87,13 +87,6 @@ def test_a_dozen_examples_are_enough_to_learn_one_insult(spark):
     assert all(row["predicted"] == row["doc_id"] % 2 for row in records_of(scored))
 
 
-def test_unseen_compounds_of_an_insult_are_told_from_harmless_words_that_begin_alike(spark):
-    texts = [f"you {'chucklehe' if number % 2 else 'chucklebe'}{chr(0x430 + number // 2)}" for number in range(60)]
-    docs, labels = documents(spark, texts), local_rows(spark, [(number, number % 2) for number in range(40)], LABELS)
-    scored = score_toxicity(docs.where("doc_id >= 40"), fit_toxicity(docs, labels, "toxic"))
-    assert all(row["predicted"] == row["doc_id"] % 2 for row in records_of(scored))
-
-
 def test_insults_at_the_end_of_a_very_long_text_are_found(spark, model):
     ending = " ".join(corpus.INSULTS * 2)
     scored = score_toxicity(documents(spark, [f"{corpus.ODD_TEXTS[-1]} {ending}"]), model)

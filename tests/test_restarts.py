@@ -379,3 +379,19 @@ def test_streams_remember_what_has_been_folded(spark, data, namespace, monkeypat
     replay_tables(partial(job, namespace), *sent_thrice, waves=3)
     assert stored_batches(namespace.table(memory))[0] == -2
     assert_same_tables(namespace, in_one_batch)
+
+
+def test_year_tables_are_folded_by_a_batch_that_has_no_events_for_them(spark, namespace, monkeypatch):
+    monkeypatch.setattr(sinks, "FOLD_WIDTH", 2)
+    years_by_batch = [(2019, 2022, 2023), (2019, 2022, 2023), (2023,)]
+    sent = [
+        odd_rows.event(txnno=batch, dt=date(year, 7, 1), arrived=TODAY + timedelta(days=batch - 2))
+        for batch, years in enumerate(years_by_batch)
+        for year in years
+    ]
+    job = partial(events.route_events, namespace, today=TODAY)
+    replay_tables(job, local_rows(spark, sent, LANDED_SCHEMAS[feeds.EVENTS]), waves=3)
+    folded = [(0, -2), (1, -2)]
+    past, present = (f"{events.YEAR_TABLE_PREFIX}{year}" for year in (2022, 2023))
+    for name, expected in {events.UNROUTED: folded, past: folded, present: [*folded, (2, 2)]}.items():
+        assert_same_rows(namespace.table(name).read().selectExpr("bigint(txnno)", "batch_id"), expected)

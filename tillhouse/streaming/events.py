@@ -6,6 +6,7 @@ the time with the batch and repeats it on a retry. A replay fixes it to a date,
 
 from __future__ import annotations
 
+import re
 from datetime import date
 from functools import partial
 
@@ -19,7 +20,7 @@ from tillhouse.functions.dates import clamp_future_date, combine_date_time, is_t
 from tillhouse.operators.ranking import dedup_top_row
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
-from tillhouse.streaming.sinks import append_batch, batch_table
+from tillhouse.streaming.sinks import append_batch, batch_table, folded_by
 from tillhouse.tables.merge import merge_rows
 from tillhouse.tables.namespace import Namespace
 from tillhouse.tables.table import Table, TableSpec
@@ -35,7 +36,8 @@ HOURLY = TableSpec(
 def route_events(curated: Namespace, events: DataFrame, today: date | Column | None = None) -> DataStreamWriter:
     """Append each event once: to the table of its year, with dates after ``today`` corrected, or to a side table.
 
-    A batch is read once, and a year's table is opened by the first batch that has events for it.
+    A batch is read once, and a year's table is opened by the first batch that has events for it. A batch that folds
+    earlier ones visits every table, since those of past years get events only now and then.
     """
     classified = with_route(events, _clock(today), F.col("arrived").alias("loaddt"))
 
@@ -49,7 +51,9 @@ def route_events(curated: Namespace, events: DataFrame, today: date | Column | N
     def store(batch: DataFrame, batch_id: int) -> None:
         with Scratch(curated.spark) as scratch:
             staged = scratch.stage_by(batch, "route")
-            routes = [route for (route,) in staged.select("route").distinct().collect()]
+            routes = {route for (route,) in staged.select("route").distinct().collect()}
+            if folded_by(batch_id):
+                routes |= _opened_routes(curated)
             writes = [partial(append_batch, *destination(route, staged), batch_id) for route in routes]
             run_together(curated.spark, *writes)
 
@@ -82,5 +86,10 @@ def count_hourly_activity(
     return changes.foreachBatch(lambda batch, _: merge_rows(table, batch, keys, highest))
 
 
+def _opened_routes(curated: Namespace) -> set[int]:
+    found = (re.fullmatch(rf"{YEAR_TABLE_PREFIX}(\d+)", name) for name in curated.table_names())
+    return {NO_ROUTE, *(int(year[1]) for year in found if year)}
+
+
 def _clock(today: date | Column | None) -> Column:
     return utc_date(F.current_timestamp()) if today is None else F.lit(today)

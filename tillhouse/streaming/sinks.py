@@ -31,12 +31,17 @@ def batch_table(namespace: Namespace, name: str, like: DataFrame, date_column: s
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> None:
     """Store the rows of one batch, in place of any earlier attempt at it."""
+    if (batches := folded_by(batch_id)) and table.exists():
+        _fold(table, batches)
+    table.replace_dates(_numbered(rows, batch_id))
+
+
+def folded_by(batch_id: int) -> range:
+    """The earlier batches that a batch folds in every table that it is appended to. Most batches fold none."""
     span = 1
     while batch_id and batch_id % (span * FOLD_WIDTH) == 0:
         span *= FOLD_WIDTH
-    if span > 1 and table.exists():
-        _fold(table, range(batch_id - span, batch_id))
-    table.replace_dates(_numbered(rows, batch_id))
+    return range(batch_id - span, batch_id) if span > 1 else range(0)
 
 
 def _fold(table: Table, batches: range) -> None:

@@ -3,12 +3,15 @@
 import random
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from fractions import Fraction
+from math import prod
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.measure import shuffled_bytes
 from tests.odd_rows import AUGUST, CONSUMERS, EXTRACTS, TODAY, sale
 from tillhouse.models.anomalies import delivery_anomalies, score_deliveries
 from tillhouse.models.classifiers import SMOOTHING, decision_list, naive_bayes
@@ -95,6 +98,42 @@ def test_each_of_four_hundred_labels_can_be_predicted_with_the_exact_posterior(s
     assert_same_rows(naive_bayes(local_rows(spark, rows, EXAMPLES)).select("predicted", "confidence"), expected)
 
 
+def test_many_long_labels_that_share_all_tokens_add_little_to_the_shuffle(spark):
+    def cost(labels):
+        examples = spark.range(5000).selectExpr(
+            "id AS number",
+            f"if(id < {labels}, repeat(sha2(string(id), 256), 4), 'usual') AS label",
+            "'train' AS split",
+            "array('shared', string(id % 3)) AS tokens",
+        )
+        return shuffled_bytes(spark, lambda: rows_of(naive_bayes(examples)))
+
+    assert 0 < cost(100) < 2 * cost(5)
+
+
+def test_posteriors_stay_exact_for_long_bags_unseen_tokens_and_tied_labels(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    rng = random.Random(0)
+    bags = {label: [f"word {rng.randrange(1500)}" for _ in range(700)] for label in "dcb"}
+    bags["a"] = bags["c"]
+    rows = [(label, "train", bag) for label, bag in bags.items()]
+    rows += [(None, "unlabelled", [f"word {rng.randrange(2000)}" for _ in range(size % 6)]) for size in range(1200)]
+    counts = {label: Counter(bag) for label, bag in sorted(bags.items())}
+    overall = sum(counts.values(), Counter())
+
+    def posterior(bag):
+        known, share = [token for token in bag if token in overall], Fraction(str(SMOOTHING))
+        joint = {
+            label: prod((1 - share) * own[token] / 700 + share * overall[token] / 2800 for token in known)
+            for label, own in counts.items()
+        }
+        return max(joint, key=joint.get), float(max(joint.values()) / sum(joint.values()))
+
+    found = naive_bayes(local_rows(spark, [(number, *row) for number, row in enumerate(rows)], EXAMPLES))
+    expected = [(number, *posterior(bag)) for number, (*_, bag) in enumerate(rows)]
+    assert_same_rows(found.select("number", "predicted", "confidence"), expected)
+
+
 def test_one_telling_word_outweighs_a_long_description(spark):
     filler = [f"word{number}" for number in range(300)]
     rows = [*[("red", "train", ["a"])] * 3, ("blue", "train", ["b", *filler]), ("red", "test", [*filler, "a"])]

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.models.posteriors import likeliest_labels
 from tillhouse.operators.joins import lookup
 from tillhouse.operators.ranking import commonest
 from tillhouse.scratch import stage
+from tillhouse.session import shuffle_partitions
 
 # The share of a label's tokens that is taken to come from all labels' tokens, so that no token is impossible.
 SMOOTHING = 0.1
@@ -15,6 +17,9 @@ SMOOTHING = 0.1
 # A rule of the decision list is judged as if this many further examples had contradicted it.
 DOUBT = 3
 
+# Naive Bayes deals its examples into groups of about this many tokens at most, and a task scores one at a time.
+GROUP_TOKENS = 500_000
+
 
 def naive_bayes(examples: DataFrame) -> DataFrame:
     """Replace ``tokens`` by a ``predicted`` label and its ``confidence``. For many tokens that each say a little.
@@ -23,37 +28,33 @@ def naive_bayes(examples: DataFrame) -> DataFrame:
     that were seen together, so there can be any number of labels. Under this smoothing a token says the same about
     all labels that never had it. An example therefore meets only the labels of its tokens and the commonest one,
     and the others enter its confidence by their priors.
+
+    Pairs of an example and a label are never shuffled: each group of examples is sent the model's rows for its
+    tokens, in which a number stands for the label, and only each example's likeliest label leaves the task.
     """
     kept = examples.drop("tokens").columns
-    examples = stage(examples)
+    examples = stage(examples.groupBy(*kept).agg(F.flatten(F.collect_list("tokens")).alias("tokens")))
     training = examples.where("split = 'train'")
-    per_example = training.groupBy(*kept).agg(F.sum(F.size("tokens")).alias("tokens"))
-    labels = stage(per_example.groupBy("label").agg(F.count("*").alias("examples"), F.sum("tokens").alias("tokens")))
+    labels = training.groupBy("label").agg(F.count("*").alias("examples"), F.sum(F.size("tokens")).alias("tokens"))
+    labels = stage(labels.orderBy("label").withColumn("_code", F.monotonically_increasing_id()))
     all_examples, all_tokens, usual, usual_examples = labels.agg(
-        F.sum("examples"), F.sum("tokens"), commonest(F.col("label"), "examples"), F.max("examples")
+        F.sum("examples"), F.sum("tokens"), commonest(F.col("_code"), "examples"), F.max("examples")
     ).first()
-    everyone = examples.select(*kept).distinct()
     if not all_examples:
-        return everyone.selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
+        return examples.select(*kept).selectExpr("*", "string(NULL) AS predicted", "double(NULL) AS confidence")
 
     seen = stage(training.select("label", F.explode("tokens").alias("token")).groupBy("token", "label").count())
     overall = seen.groupBy("token").agg((F.sum("count") / all_tokens).alias("overall"))
     lift = F.col("count") / F.col("tokens") / F.col("overall")
     model = lookup(lookup(seen, labels, ["label"], "inner"), overall, ["token"], "inner").select(
         "token",
-        F.col("label").alias("predicted"),
+        F.col("_code").alias("code"),
         (F.col("examples") / all_examples).alias("prior"),
         F.log1p(lift * (1 - SMOOTHING) / SMOOTHING).alias("weight"),
     )
-    votes = lookup(examples.select(*kept, F.explode("tokens").alias("token")), stage(model), ["token"], "inner")
-    default = everyone.select("*", F.lit(usual), F.lit(usual_examples / all_examples), F.lit(0.0))
-    options = votes.drop("token").union(default).groupBy(*kept, "predicted", "prior")
-    scored = options.agg((F.log("prior") + F.sum("weight")).alias("score"))
-    compared = scored.withColumn("best", F.max("score").over(Window.partitionBy(*kept)))
-    unmet = F.greatest(1 - F.sum("prior"), F.lit(0.0)) * F.exp(-F.max("best"))
-    confidence = 1 / (F.sum(F.exp(F.col("score") - F.col("best"))) + unmet)
-    predicted = commonest(F.col("predicted"), "score")
-    return compared.groupBy(*kept).agg(predicted.alias("predicted"), confidence.alias("confidence"))
+    scored = stage(_scored(examples, stage(model), usual, usual_examples / all_examples))
+    names = labels.select("_code", F.col("label").alias("predicted"))
+    return lookup(scored, names, ["_code"], "inner").select(*kept, "predicted", "confidence")
 
 
 def decision_list(examples: DataFrame) -> DataFrame:
@@ -69,3 +70,17 @@ def decision_list(examples: DataFrame) -> DataFrame:
     rule = F.struct(strength, commonest(F.col("label"), "count").alias("label")).alias("rule")
     applicable = lookup(tokens, votes.groupBy("token").agg(rule), ["token"])
     return applicable.groupBy(*kept).agg(F.max("rule")["label"].alias("predicted"))
+
+
+def _scored(examples: DataFrame, model: DataFrame, usual: int, usual_prior: float) -> DataFrame:
+    """Replace ``tokens`` by the ``_code`` of the likeliest label and its ``confidence``."""
+    size = examples.select(F.sum(F.size("tokens") + 1)).first()[0]
+    groups = max(shuffle_partitions(examples.sparkSession), size // GROUP_TOKENS + 1)
+    kept = examples.drop("tokens")
+    dealt = examples.withColumn("_group", F.pmod(F.xxhash64(*kept.columns), F.lit(groups)))
+    needed = dealt.select(F.col("_group").alias("group"), F.explode("tokens").alias("token")).distinct()
+    together = dealt.groupBy("_group").cogroup(needed.join(model, "token").groupBy("group"))
+    return together.applyInArrow(
+        lambda some, weights: likeliest_labels(some.drop_columns("_group"), weights, usual, usual_prior),
+        kept.selectExpr("*", "bigint(NULL) AS _code", "double(NULL) AS confidence").schema,
+    )

@@ -3,10 +3,23 @@
 
 def shuffled_bytes(spark, action):
     """What the stages that ``action`` runs write to shuffle files."""
+    store, stages = _run(spark, action)
+    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
+
+
+def peak_task_bytes(spark, action):
+    """The most memory that one task of ``action`` takes for sorting, grouping and joining."""
+    store, stages = _run(spark, action)
+    lists = [store.taskList(stage, 0, 10_000) for stage in stages]
+    metrics = [tasks.apply(place).taskMetrics() for tasks in lists for place in range(tasks.size())]
+    return max(task.get().peakExecutionMemory() for task in metrics if task.isDefined())
+
+
+def _run(spark, action):
     context = spark.sparkContext._jsc.sc()
     first_stage = context.dagScheduler().nextStageId()
     action()
     context.listenerBus().waitUntilEmpty()
     stages = range(first_stage, context.dagScheduler().nextStageId())
-    tracker, store = spark.sparkContext.statusTracker(), context.statusStore()
-    return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages if tracker.getStageInfo(stage))
+    tracker = spark.sparkContext.statusTracker()
+    return context.statusStore(), [stage for stage in stages if tracker.getStageInfo(stage)]

@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.measure import peak_task_bytes
 from tillhouse.errors import BatchMismatch, ForeignTable
 from tillhouse.operators.ranking import dedup_top_row
 from tillhouse.reports.storage import file_layout
@@ -199,6 +200,25 @@ def test_clustering_sorts_across_files_and_splits_identical_rows(spark, namespac
     assert_same_rows(file_layout(table, "id"), [(ONE, len(ids), 0)])
 
 
+@pytest.mark.parametrize("key", ["id", "if(id % 5 = 0, 0, id)"], ids=["distinct_rows", "a_fifth_identical"])
+def test_compaction_never_holds_a_whole_stored_file_in_memory(spark, namespace, configure, key):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    count, width = 100_000, 4000
+    rows = spark.range(count, numPartitions=1).selectExpr(f"{key} AS id", f"repeat('x', {width}) AS note")
+    namespace.table(DATED).append(rows.withColumn("day", F.lit(ONE)))
+    table = namespace.table(replace(DATED, cluster_by=("id",)))
+    assert 0 < peak_task_bytes(spark, table.compact) < count * width / 2
+    assert table.read().count() == count
+
+
+def test_a_large_clustered_write_takes_more_tasks_than_the_session_asks_for(spark, namespace, configure):
+    configure({"spark.sql.shuffle.partitions": "1"})
+    table = namespace.table(replace(PLAIN, cluster_by=("id",)))
+    table.append(spark.range(1_200_000))
+    sizes = [pq.ParquetFile(path).metadata.num_rows for path in files(table)]
+    assert sum(sizes) == 1_200_000 and max(sizes) < 1_000_000
+
+
 def test_overlaps_are_counted_like_all_pairs_and_compacted_away(namespace, frame):
     ranges = [(1, 5), (1, 5), (5, 9), (3, 3), (5, 5), (0, 20), (None, None)]
     for ends in ranges:

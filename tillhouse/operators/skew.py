@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
 
@@ -17,6 +17,9 @@ PROBE_FRACTION = 0.01
 MIN_SALTS = 64
 SUMMARY_ALLOWANCE = 10
 
+# A task sorts a range of about so many rows at most. A key with fewer rows than the second number is never split.
+RANGE_ROWS, MIN_SPLIT_ROWS = 1_000_000, 1_000
+
 # In memory a row has one word for each column and one more. Values of other types than these take their own space.
 WORD_BYTES = 8
 FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
@@ -63,9 +66,25 @@ def with_scatter(rows: DataFrame, name: str) -> DataFrame:
 
     After a shuffle a retried task meets its rows in another order, so they are sorted before they are numbered.
     """
-    unhashable = {column for column, kind in rows.dtypes if re.search("map<|variant", kind)}
-    values = [F.col(column).cast("string") if column in unhashable else column for column in rows.columns]
-    return rows.sortWithinPartitions(F.xxhash64(*values)).withColumn(name, F.monotonically_increasing_id())
+    return rows.sortWithinPartitions(_row_digest(rows)).withColumn(name, F.monotonically_increasing_id())
+
+
+def in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Deal ``rows`` into ranges of ``order``, more of them as the rows grow. Their keys are probed now, by a job.
+
+    Rows stream into the shuffle unsorted, unless one key would fill half a range. To split that key they are
+    numbered, which takes a sort, so they are first dealt out evenly: a task of a scan may hold far more than a range.
+    """
+    probe = rows.select(F.xxhash64(*order).alias("key")).sample(PROBE_FRACTION, seed=0).groupBy("key").count()
+    total, commonest = ((seen or 0) / PROBE_FRACTION for seen in probe.agg(F.sum("count"), F.max("count")).first())
+    usual = shuffle_partitions(rows.sparkSession)
+    ranges = max(usual, int(total // RANGE_ROWS) + 1)
+    # Only without a stated number may Spark merge small ranges.
+    stated = [ranges] if ranges > usual else []
+    if commonest < max(MIN_SPLIT_ROWS, total / ranges / 2):
+        return rows.repartitionByRange(*stated, *order)
+    dealt = rows.repartition(ranges, _row_digest(rows), F.spark_partition_id())
+    return with_scatter(dealt, "_scatter").repartitionByRange(*stated, *order, "_scatter").drop("_scatter")
 
 
 def with_salt(rows: DataFrame, key: str, hot: Sequence, spread_nulls: bool) -> DataFrame:
@@ -87,6 +106,11 @@ def with_every_salt(rows: DataFrame, key: str, hot: Sequence) -> DataFrame:
     return rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last)))
 
 
+def _row_digest(rows: DataFrame) -> Column:
+    unhashable = {column for column, kind in rows.dtypes if re.search("map<|variant", kind)}
+    return F.xxhash64(*(F.col(column).cast("string") if column in unhashable else column for column in rows.columns))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()

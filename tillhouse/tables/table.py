@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from tillhouse.errors import BatchMismatch, ForeignTable
 from tillhouse.operators.joins import lookup, possible_matches
 from tillhouse.operators.reshape import distinct_dates, partition_counts
-from tillhouse.operators.skew import fits_broadcast, with_scatter
+from tillhouse.operators.skew import fits_broadcast, in_ranges
 from tillhouse.tables.binding import bind_columns, into_columns
 from tillhouse.tables.sql import partition_clause, quote_name, quote_text
 
@@ -308,12 +308,11 @@ class Table:
             self.spark.catalog.refreshTable(name)
 
     def _clustered(self, rows: DataFrame) -> DataFrame:
-        """Sort across files. The last part of the range key lets even a mass of identical rows be split."""
+        """Sort across files, a range of bounded size in each task. Even a mass of identical rows is split."""
         if not self.spec.cluster_by:
             return rows
         order = [*self.spec.partition_by, *self.spec.cluster_by]
-        ranged = with_scatter(rows, "_scatter").repartitionByRange(*order, "_scatter")
-        return ranged.drop("_scatter").sortWithinPartitions(*order)
+        return in_ranges(rows, order).sortWithinPartitions(*order)
 
     def _among(self, dates: Collection[date]) -> str:
         literals = ", ".join(f"DATE '{day}'" for day in dates)

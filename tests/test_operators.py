@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
+from tests.measure import shuffled_bytes
 from tillhouse.operators.casts import cast_columns, misfit_columns
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_sets
@@ -133,6 +134,24 @@ def test_nearest_sites_equal_comparing_all_even_beside_a_crowded_town(spark, con
     assert_same_rows(found, expected)
 
 
+def test_probes_in_a_crowded_town_do_not_shuffle_what_they_pass_over(spark, configure):
+    configure(NO_BROADCAST)
+    town = spark.range(22_000).selectExpr("10 + randn(1) / 50 AS lon", "50 + randn(2) / 50 AS lat", "id AS label")
+    probes, sites = town.where("label < 2000"), town.where("label >= 2000")
+    assert 0 < shuffled_bytes(spark, lambda: nearest_sites(probes, sites, tolerance=0.001)) < 22_000 * 300
+
+
+def test_nearest_sites_tie_between_a_lone_site_and_a_crowd_that_no_cube_divides(spark):
+    sites = [*((number / 2, 90.0, number + 1) for number in range(600)), (0.0, 0.0, 0)]
+    found = nearest_sites(
+        local_rows(spark, [(0.0, 45.0), (0.0, 46.0), (7.0, 90.0)], "lon double, lat double"),
+        local_rows(spark, sites, "lon double, lat double, label int"),
+        tolerance=1e-9,
+        radius=180 / np.pi,
+    )
+    assert_same_rows(found, [(0.0, 45.0, 0, 45.0), (0.0, 46.0, 1, 44.0), (7.0, 90.0, 1, 0.0)])
+
+
 def test_as_of_join_takes_the_latest_version_not_after_the_fact(spark):
     rng = random.Random(1)
     versions = {(rng.randrange(5), day(rng.randrange(20))) for _ in range(15)}

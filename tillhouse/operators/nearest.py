@@ -2,6 +2,7 @@
 
 Unit vectors know neither a date line nor poles. Every probe descends through ever finer cubes, keeping only those
 that could still hold its nearest site, so it never meets all sites of a crowded town, however far away that is.
+What a probe meets and does not keep is dropped in the task that joins them, and never shuffled or stored.
 """
 
 from __future__ import annotations
@@ -10,15 +11,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.geo import wrap_longitude
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, possible_matches
+from tillhouse.operators.reshape import union_all
+from tillhouse.operators.skew import fits_broadcast, hot_keys
 from tillhouse.scratch import Scratch, stage
 
 EARTH_RADIUS_M = 6_371_008.8
 AXES = ("x", "y", "z")
+POSITION = ("lon", "lat")
 
 # Each level cuts a cube's edge in eight. The last level's cubes are under a millimetre wide on the Earth.
 SPLITS, LEVELS = 8, 11
-LEAF_SITES = 64
+
+# A cube is cut only if it has more sites than it can have parts.
+LEAF_SITES = SPLITS ** len(AXES)
+
+# Straight lines between unit vectors may differ by this much through rounding alone.
+ROUNDING = 1e-14
 
 
 def nearest_sites(probes: DataFrame, sites: DataFrame, tolerance: float, radius: float = EARTH_RADIUS_M) -> DataFrame:
@@ -27,27 +36,49 @@ def nearest_sites(probes: DataFrame, sites: DataFrame, tolerance: float, radius:
     Of the sites that are at most ``tolerance`` farther than the nearest, the lowest label wins. Positions must be
     on the globe. Without sites there are no rows.
     """
-    position, each_probe = ["lon", "lat"], Window.partitionBy("lon", "lat")
+    margin = 2 * tolerance / radius + ROUNDING
     with Scratch(probes.sparkSession) as scratch:
-        distinct_sites = sites.groupBy(*position).agg(F.min("label").alias("label"))
+        distinct_sites = sites.groupBy(*POSITION).agg(F.min("label").alias("label"))
         points = scratch.stage(distinct_sites.select(_unit_vector().alias("site"), "label"))
-        frontier = probes.select(*position).distinct().withColumns({"probe": _unit_vector(), "cube": _cube(0)})
+        frontier, leaves = scratch.stage(probes.select(*POSITION).distinct().withColumn("cube", _cube(0))), []
         for level in range(1, LEVELS + 1):
-            reach = lookup(frontier, scratch.stage(_boxes(points, level)), ["cube"], "inner")
-            bounded = reach.select(*position, "probe", F.col("part").alias("cube"), "sites", *_bounds())
-            promising = F.col("least") <= F.min("most").over(each_probe) + 2 * tolerance / radius
-            kept = scratch.stage(bounded.withColumn("promising", promising).where("promising"))
-            frontier = kept.select(*frontier.columns)
-            if kept.where(F.col("sites") > LEAF_SITES).isEmpty():
+            boxes = scratch.stage(_boxes(_visited(points, _cube(level - 1), frontier), level))
+            parts = _promising(frontier, boxes, _to_box(), margin)
+            kept = scratch.stage(parts.select(*POSITION, F.col("part").alias("cube"), "sites"))
+            crowded = (F.col("sites") > LEAF_SITES) & F.lit(level < LEVELS)
+            leaves.append(kept.where(~crowded).drop("sites"))
+            frontier = kept.where(crowded).drop("sites")
+            if frontier.isEmpty():
                 break
-        candidates = lookup(frontier, points.withColumn("cube", _cube(level)), ["cube"], "inner")
-        apart, together = (_length([F.col("probe")[a] + sign * F.col("site")[a] for a in AXES]) for sign in (-1, 1))
-        measured = candidates.select(*position, "label", (2 * radius * F.atan2(apart, together)).alias("distance"))
-        tied = measured.withColumn("tied", F.col("distance") <= F.min("distance").over(each_probe) + tolerance)
-        best = tied.where("tied").groupBy(*position)
+        reached, any_cube = union_all(leaves), F.explode(F.array(*map(_cube, range(1, level + 1))))
+        apart, together = _to_site(-1), _to_site(1)
+        candidates = _promising(reached, scratch.stage(_visited(points, any_cube, reached)), apart, margin)
+        measured = candidates.select(*POSITION, "label", (2 * radius * F.atan2(apart, together)).alias("distance"))
+        least = F.min("distance").over(Window.partitionBy(*POSITION))
+        best = measured.withColumn("tied", F.col("distance") <= least + tolerance).where("tied").groupBy(*POSITION)
         return stage(best.agg(F.min("label").alias("label"), F.min("distance").alias("distance")))
 
 
+def _promising(visits: DataFrame, contents: DataFrame, least: Column, margin: float) -> DataFrame:
+    """Each probe with those ``contents`` of the cubes it ``visits`` that may be, or hold, its nearest site.
+
+    Every row of ``contents`` names a ``site``, and nothing in it is nearer than ``least``. A first join keeps only each
+    probe's distance to the nearest site named, and a second one only the rows within ``margin`` of that.
+    """
+    hot = None if fits_broadcast(contents) else hot_keys(visits, "cube")
+
+    def met(probes: DataFrame) -> DataFrame:
+        return lookup(probes.withColumn("probe", _unit_vector()), contents, ["cube"], "inner", hot=hot)
+
+    limits = met(visits).groupBy(*POSITION).agg((F.min(_to_site(-1)) + margin).alias("limit"))
+    return met(visits.join(limits, list(POSITION))).where(least <= F.col("limit"))
+
+
+def _visited(points: DataFrame, cube: Column, visits: DataFrame) -> DataFrame:
+    """The points whose ``cube`` some probe visits, and a few others."""
+    return possible_matches(points.withColumn("cube", cube), visits, ["cube"])
+
+
 def _unit_vector() -> Column:
     lon, lat = F.radians(wrap_longitude(F.col("lon"))), F.radians("lat")
     return F.struct((F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"))
@@ -59,19 +90,23 @@ def _cube(level: int) -> Column:
 
 
 def _boxes(points: DataFrame, level: int) -> DataFrame:
-    """For each ``part`` of each ``cube`` of the level above, how many sites it has and the box around them."""
-    low, high = (F.struct(*(end(F.col("site")[axis]).alias(axis) for axis in AXES)) for end in (F.min, F.max))
-    parts = points.groupBy(_cube(level - 1).alias("cube"), _cube(level).alias("part"))
-    return parts.agg(F.count("*").alias("sites"), low.alias("low"), high.alias("high"))
+    """For each ``part`` of each ``cube``, how many sites it has, the box around them, and any one ``site`` of them."""
+    low, high, one = (
+        F.struct(*(pick(F.col("site")[axis]).alias(axis) for axis in AXES)) for pick in (F.min, F.max, F.first)
+    )
+    parts = points.groupBy("cube", _cube(level).alias("part"))
+    return parts.agg(F.count("*").alias("sites"), low.alias("low"), high.alias("high"), one.alias("site"))
 
 
-def _bounds() -> list[Column]:
-    """The ``least`` and the ``most`` straight-line distance from a probe to any point of a box."""
+def _to_box() -> Column:
+    """The straight-line distance from a probe to the nearest point of a box."""
     sides = [(F.col("low")[axis] - F.col("probe")[axis], F.col("probe")[axis] - F.col("high")[axis]) for axis in AXES]
-    return [
-        _length([F.greatest(below, above, F.lit(0.0)) for below, above in sides]).alias("least"),
-        _length([F.least(below, above) for below, above in sides]).alias("most"),
-    ]
+    return _length([F.greatest(below, above, F.lit(0.0)) for below, above in sides])
+
+
+def _to_site(sign: int) -> Column:
+    """The straight-line distance from a probe to a site (-1), or to the point opposite it (1)."""
+    return _length([F.col("probe")[axis] + sign * F.col("site")[axis] for axis in AXES])
 
 
 def _length(components: list[Column]) -> Column:

@@ -12,7 +12,9 @@ from xxhash import xxh64_intdigest
 from tests.compare import assert_same_rows, rows_of
 from tests.llm import corpus
 from tests.llm.corpus import documents
+from tests.measure import shuffled_bytes
 from tillhouse.llm.imatch import HALVINGS, build_lexicon, fingerprint_text, imatch_signatures, lexicon_masks, likeness
+from tillhouse.scratch import stage
 from tillhouse.session import local_rows
 
 _rng = random.Random(6)
@@ -57,6 +59,30 @@ def test_signatures_of_plain_and_odd_rows_follow_their_definition(spark, configu
     assert sorted(map(str, found)) == sorted(map(str, expected))
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_grouping_by_a_part_of_the_key_keeps_null_keys_copies_and_repeated_ids(spark, configure, lexicon, broadcast):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    docs = corpus.odd_documents(spark).union(documents(spark, [*TEXTS[:5], None, ""] * 2))
+    keys = ["doc_id", "source"]
+    found = imatch_signatures(
+        docs, lexicon, key_columns=keys, group_columns=["source"], max_broadcast_terms=10**6 * broadcast
+    )
+    known = {term for (term,) in rows_of(lexicon)}
+    expected = [(key, source, *plain_signatures(text, known)) for key, text, source in set(rows_of(docs))]
+    assert found.columns == [*keys, "n_terms", "signatures"]
+    assert sorted(map(str, rows_of(found))) == sorted(map(str, expected))
+
+
+def test_a_word_is_looked_up_once_however_often_a_text_repeats_it(spark, configure, lexicon):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+
+    def cost(repeats):
+        docs = stage(documents(spark, [f"{text} " * repeats for text in TEXTS[:50]]))
+        return shuffled_bytes(spark, imatch_signatures(docs, lexicon, max_broadcast_terms=0).collect)
+
+    assert cost(20) < 1.1 * cost(1)
+
+
 def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     words = TEXTS[0].split()
     trivial = " ".join([*reversed(words), "LO lo", "misspeltword"])

@@ -48,6 +48,7 @@ def imatch_signatures(
     halvings: Sequence[int] = HALVINGS,
     seed: int = 0,
     key_columns: Sequence[str] = ("doc_id",),
+    group_columns: Sequence[str] | None = None,
     text_column: str = "text",
     max_broadcast_terms: int = MAX_BROADCAST_TERMS,
 ) -> DataFrame:
@@ -57,20 +58,29 @@ def imatch_signatures(
     it is the hash of the text itself, so that such texts match only their copies. One signature follows for each
     of ``halvings``: null if the text has no term of that part. Null keys are keys like any other. Rows that agree
     in keys and text give one row, and a key with several texts gives one for each.
+
+    To gather the texts' terms a task sorts one row per term, which holds the ``group_columns``: by default all keys.
+    Of a wide key, name only a part that few rows share. The rest of it is then held once per text.
     """
     keys = [f"key_{place}" for place in range(len(key_columns))]
+    grouped = [keys[key_columns.index(name)] for name in group_columns] if group_columns else keys
+    carried = [key for key in keys if key not in grouped]
     texts = docs.select(*key_columns, whole_text(text_column)).toDF(*keys, "text")
     # The digest leads each text's words, so that a text without terms still has a row.
-    words = F.array_prepend(_words("text"), F.concat(F.lit(" "), F.col("digest").cast("string")))
+    words = F.array_prepend(F.array_distinct(_words("text")), F.concat(F.lit(" "), F.col("digest").cast("string")))
     held = texts.withColumn("digest", F.xxhash64("text")).select(*keys, "digest", F.posexplode(words))
-    held = held.select(*keys, "digest", (F.col("pos") == 0).alias("leads"), F.xxhash64("col").alias("term"))
+    lead = F.when(F.col("pos") == 0, F.struct(*carried))
+    held = held.select(*grouped, "digest", lead.alias("lead"), F.xxhash64("col").alias("term"))
     known = lexicon.select("term", F.col("term").alias("known"))
     if lexicon.count() <= max_broadcast_terms:
         matched = held.join(F.broadcast(known), "term", "left")
     else:
         matched = lookup(held, known, ["term"])
-    kept = matched.where(F.col("leads") | F.col("known").isNotNull())
-    sorted_terms = kept.groupBy(*keys, "digest").agg(F.sort_array(F.collect_set("known")).alias("terms"))
+    per_text = matched.where(F.isnotnull("lead") | F.isnotnull("known")).groupBy(*grouped, "digest")
+    terms = F.sort_array(F.collect_set("known"))
+    sorted_terms = per_text.agg(terms.alias("terms"), F.collect_set("lead").alias("leads"))
+    if carried:
+        sorted_terms = sorted_terms.select("*", F.inline("leads"))
 
     masks = array_literal(lexicon_masks(halvings, seed), "long")
     parts = F.transform(masks, lambda mask: F.filter("terms", lambda term: term.bitwiseAND(mask) == 0))

Shuffle only the customer history that a delivery can change

Symptom: customer_validity_history wrote and read 367 MB of shuffle for 13 MB of extracts, and every update shuffled its customers' whole history.
Evidence: Extract rows were shuffled to pick each day's row and again to be written, and in an update once more against stored rows, even for dates that were not stored. Folding carried the details twice, and the update refolded all 1.5 million daily rows.
Fix: One shuffle by range of date and customer serves both picking and writing, with hot customers reduced first, and merge_rows no longer matches the rows of new dates. Versions are refolded only from the delivery's earliest date on, starting from the version then in force; those that ended earlier are copied unshuffled.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 583 -> 523 s, shuffle 3.68 -> 1.88 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 0.97 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 587 -> 268 MB; at 6 GB of input CPU 1830 -> 1510 s, shuffle 23.09 -> 12.32 GB, spill 0.00 -> 0.00 GB, read 5.13 -> 5.73 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 604 -> 512 MB; with hot keys, at 1 GB of input CPU 513 -> 494 s, shuffle 3.21 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 0.88 -> 1.20 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 544 -> 268 MB.

@@ -82,6 +82,11 @@ def partition_month(day: Column | str) -> Column:
     return F.least(F.greatest(F.trunc(day, "month"), first), last)
 
 
+def date_literal(day: date) -> Column:
+    """A constant date of any year. ``lit`` fails on those before the year 1000."""
+    return F.expr(f"DATE '{day}'")
+
+
 def mapped_date(day: Column | str, mapping: Mapping[date, date]) -> Column:
     """The date that ``mapping`` gives for ``day``, or null. The mapping goes into the plan, so no join is needed."""
     days, targets = (F.lit(list(side)).cast("array<date>") for side in (mapping, mapping.values()))

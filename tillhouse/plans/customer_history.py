@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.cleansing.customers import (
@@ -15,13 +15,15 @@ from tillhouse.cleansing.customers import (
     newest_rows,
     rows_delivered,
 )
+from tillhouse.functions.dates import date_literal
 from tillhouse.operators.reshape import distinct_dates
+from tillhouse.operators.skew import hot_keys
 from tillhouse.scratch import Scratch
 from tillhouse.session import run_together
 from tillhouse.sources.feeds import CUSTOMER_FIELDS
 from tillhouse.tables.merge import merge_rows
 from tillhouse.tables.namespace import Namespace
-from tillhouse.tables.table import TableSpec
+from tillhouse.tables.table import Table, TableSpec
 
 # These two keep the fields as they were sent, because ties between rows are broken on those.
 AS_SENT = f"{CUSTOMER_FIELDS}, arrived date, datadt date"
@@ -42,6 +44,9 @@ VERSIONS = TableSpec(
     comment="Customer details with the range of dates in which they held; valid_to is exclusive",
 )
 
+# While the versions are being updated, this property of their table holds the first date that may be out of date.
+UNFINISHED_PROPERTY = "tillhouse.unfinished_since"
+
 
 def store_deliveries(curated: Namespace, extracts: DataFrame) -> None:
     """Let each business date's last delivery replace that date, unless the stored one arrived later."""
@@ -65,41 +70,79 @@ def restore_newest(curated: Namespace, history: DataFrame, known_on: date) -> No
 
 def versions(daily: DataFrame) -> DataFrame:
     """Fold one row per customer and date into versions, starting one wherever the details change."""
-    in_order = Window.partitionBy("custno").orderBy("datadt")
-    details = F.struct(*DETAILS)
-    compared = curated_extract(daily).withColumn("changed", ~details.eqNullSafe(F.lag(details).over(in_order)))
-    valid_to = F.lead("datadt").over(in_order)
-    return compared.where("changed").select(
-        "custno",
-        F.row_number().over(in_order).alias("version_no"),
-        *DETAILS,
-        F.col("datadt").alias("valid_from"),
-        valid_to.alias("valid_to"),
-        valid_to.isNull().alias("is_current"),
-    )
+    return _folded(curated_extract(daily), F.lit(1))
 
 
 def update_versions(curated: Namespace, extracts: DataFrame) -> None:
     """Bring the version history up to date with more extract rows, however late they are.
 
     A late row can split an old version, and only the daily rows show where the second half starts again.
-    So those are kept, and the versions of just the customers in ``extracts`` are derived anew from them.
+    So those are kept, and the versions of just the customers in ``extracts`` are derived anew from them. Nothing
+    changes before the earliest date in ``extracts``: the version that held until then stands for all older rows.
     """
     daily, table = curated.table(DAILY), curated.table(VERSIONS).ensure()
 
     def merge_daily() -> None:
-        merge_rows(daily, extracts, ["custno", "datadt"], daily_rows)
+        merge_rows(daily, _in_date_ranges(extracts), ["custno", "datadt"], daily_rows, are_gathered=True)
 
     if not table.partitions():
         merge_daily()
         table.replace_dates(table.gathered(versions(daily.read())))
         return
     with Scratch(curated.spark) as scratch:
-        customers, _ = run_together(
-            curated.spark, lambda: scratch.stage(extracts.select("custno").distinct()), merge_daily
-        )
-        fresh = scratch.stage(versions(daily.read().join(customers, "custno", "left_semi")))
-        outdated = table.read().join(customers, "custno", "left_semi")
-        dates = distinct_dates(fresh.unionByName(outdated), "valid_from")
-        others = table.read(dates).join(customers, "custno", "left_anti")
-        table.replace_dates(table.gathered(others.unionByName(fresh)), dates)
+        customers = scratch.stage(extracts.groupBy("custno").agg(F.min("datadt").alias("datadt")))
+        since = customers.agg(F.min("datadt")).first()[0]
+        if since is None:
+            return
+        # An update that was cut off may have stored daily rows that the versions do not show yet.
+        if unfinished := table.get_property(UNFINISHED_PROPERTY):
+            since = min(since, date.fromisoformat(unfinished))
+        table.set_property(UNFINISHED_PROPERTY, since.isoformat())
+        merge_daily()
+        _renew_versions(table, daily.read(), customers.select("custno"), date_literal(since), scratch)
+        table.set_property(UNFINISHED_PROPERTY, "")
+
+
+def _renew_versions(table: Table, daily: DataFrame, customers: DataFrame, since: Column, scratch: Scratch) -> None:
+    """Derive the versions of the distinct ``customers`` anew from ``since`` on. Older versions are not shuffled."""
+    began_earlier, ended_earlier = F.col("valid_from") < since, F.isnotnull("valid_to") & (F.col("valid_to") < since)
+    recent = curated_extract(daily.where(F.col("datadt") >= since), F.lit(1).alias("version_no"))
+    in_force = table.read().where(began_earlier & ~ended_earlier).withColumnRenamed("valid_from", "datadt")
+    details = recent.unionByName(in_force.select(*recent.columns)).join(customers, "custno")
+    fresh = scratch.stage(_folded(details, F.col("version_no")))
+    outdated = table.read().where(~began_earlier).join(customers, "custno", "left_semi")
+    gaining, losing = run_together(
+        table.spark, lambda: distinct_dates(fresh, "valid_from"), lambda: distinct_dates(outdated, "valid_from")
+    )
+    stored = table.read({*gaining, *losing})
+    others = stored.where(~ended_earlier).join(customers, "custno", "left_anti")
+    rows = stored.where(ended_earlier).unionByName(table.gathered(others.unionByName(fresh)))
+    table.replace_dates(rows, set(losing).difference(gaining))
+
+
+def _folded(details: DataFrame, first_number: Column) -> DataFrame:
+    """The versions of dated ``details``, counted on from the ``first_number`` of each customer's earliest row."""
+    in_order = Window.partitionBy("custno").orderBy("datadt")
+    # The lag of one struct would shuffle the details twice. A first row differs, as its profession is never null.
+    previous = F.struct(*(F.lag(name).over(in_order).alias(name) for name in DETAILS))
+    compared = details.withColumn("changed", ~F.struct(*DETAILS).eqNullSafe(previous))
+    valid_to = F.lead("datadt").over(in_order)
+    return compared.where("changed").select(
+        "custno",
+        (F.first(first_number).over(in_order) + F.row_number().over(in_order) - 1).alias("version_no"),
+        *DETAILS,
+        F.col("datadt").alias("valid_from"),
+        valid_to.alias("valid_to"),
+        valid_to.isNull().alias("is_current"),
+    )
+
+
+def _in_date_ranges(extracts: DataFrame) -> DataFrame:
+    """One shuffle that brings together both a customer's rows of a date, and the rows of each file to be written.
+
+    A range cannot split a key, so the customers with very many rows are reduced to their daily rows beforehand.
+    """
+    if hot := hot_keys(extracts, "custno"):
+        is_hot = F.col("custno").isin(hot)
+        extracts = extracts.where(~is_hot).unionByName(daily_rows(extracts.where(is_hot)))
+    return extracts.repartitionByRange("datadt", "custno")

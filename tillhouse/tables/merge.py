@@ -14,6 +14,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import date_literal
 from tillhouse.operators.joins import null_safe_join, possible_matches
 from tillhouse.operators.reshape import distinct_dates
 from tillhouse.operators.skew import fits_broadcast
@@ -27,23 +28,36 @@ def merge_rows(
     keys: Sequence[str],
     resolve: Callable[[DataFrame], DataFrame],
     before_write: Callable[[list[date]], None] | None = None,
+    are_gathered: bool = False,
 ) -> None:
     """Merge ``rows`` into a table that holds one row per key.
 
     ``resolve`` reduces any rows to one per key, for instance the newest. It sees the stored row of a key
     beside the incoming one, so the outcome does not depend on the order of batches, and merging a batch
     again changes nothing. ``before_write`` is told which dates are about to change.
+
+    Rows that ``are_gathered`` lie in ranges of date and key already, so new dates are written without a shuffle.
     """
+
+    def gathered(new_rows: DataFrame) -> DataFrame:
+        return new_rows if are_gathered else table.gathered(new_rows)
+
     if not table.ensure(rows).partitions() and before_write is None:
-        table.replace_dates(table.gathered(resolve(rows)))
+        table.replace_dates(gathered(resolve(rows)))
         return
     with Scratch(table.spark) as scratch:
         incoming = scratch.stage(resolve(rows))
         day = table.date_column
-        holders = table.read(distinct_dates(incoming, day) if day in keys else None)
-        candidates = possible_matches(holders.select(*dict.fromkeys([*keys, day])), incoming, keys)
-        matched = scratch.stage(null_safe_join(candidates, incoming.select(*keys), keys, "left_semi"))
-        dates = distinct_dates(incoming.select(day).union(matched.select(day)), day)
+        if day in keys:
+            # Such a key never moves: the rows of a new date match nothing, and no date is left empty.
+            dates = distinct_dates(incoming, day)
+            is_new = F.col(day).isin([date_literal(new) for new in sorted(set(dates).difference(table.dates()))])
+            rivals = incoming.where(~is_new | F.isnull(day))
+            matched = scratch.stage(_matched(table.read(dates), rivals, keys, day))
+        else:
+            rivals = incoming
+            matched = scratch.stage(_matched(table.read(), rivals, keys, day))
+            dates = distinct_dates(incoming.select(day).union(matched.select(day)), day)
         if not dates:
             return
         if before_write:
@@ -52,8 +66,18 @@ def merge_rows(
         if are_few := fits_broadcast(matched_keys):
             matched_keys = F.broadcast(matched_keys)
         untouched = null_safe_join(stored, matched_keys, keys, "left_anti")
-        resolved = resolve(null_safe_join(stored, matched_keys, keys, "left_semi").unionByName(incoming))
+        resolved = resolve(null_safe_join(stored, matched_keys, keys, "left_semi").unionByName(rivals))
         if are_few:
-            table.replace_dates(untouched.unionByName(table.gathered(resolved)), dates)
+            merged = untouched.unionByName(table.gathered(resolved))
         else:
-            table.replace_dates(table.gathered(untouched.unionByName(resolved)), dates)
+            merged = table.gathered(untouched.unionByName(resolved))
+        if day in keys:
+            table.replace_dates(merged.unionByName(gathered(incoming.where(is_new))))
+        else:
+            table.replace_dates(merged, dates)
+
+
+def _matched(stored: DataFrame, batch: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """The key and date of the ``stored`` rows whose key is in the ``batch``."""
+    candidates = possible_matches(stored.select(*dict.fromkeys([*keys, day])), batch, keys)
+    return null_safe_join(candidates, batch.select(*keys), keys, "left_semi")

@@ -7,6 +7,12 @@ def shuffled_bytes(spark, action):
     return sum(store.lastStageAttempt(stage).shuffleWriteBytes() for stage in stages)
 
 
+def rows_read(spark, action):
+    """How many rows the stages that ``action`` runs read from files."""
+    store, stages = _run(spark, action)
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def peak_task_bytes(spark, action):
     """The most memory that one task of ``action`` takes for sorting, grouping and joining."""
     store, stages = _run(spark, action)

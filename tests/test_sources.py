@@ -11,6 +11,7 @@ from datetime import date
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
+from tests.measure import rows_read
 from tests.odd_rows import CUSTOMER_HEADER, ODD_ROWS, archive
 from tillhouse.reports.files import bad_lines, file_audit, json_members, waiting_customers
 from tillhouse.scratch import Scratch
@@ -196,6 +197,32 @@ def test_added_csv_fields_keep_their_types_however_many_there_are(check, namespa
     assert_same_rows(added.selectExpr("txnno", "key", "schema_of_variant(value)", "value::string"), expected)
 
 
+def test_added_csv_fields_are_typed_without_reading_the_rows_that_have_none(spark, check):
+    files = {
+        "plain": ["txnno,net", *(f"{number},4G" for number in range(10, 20_010))],
+        "adding": ["", "txnno,signal", "1,-80", "1,-80", "  ", ",7", "2,", '3,""'],
+        "refused": ["txnno,signal", "4,weak", "x,1"],
+        "broken header": ['"txnno,signal', "5,weak"],
+        "only header": ["txnno,unused"],
+        "empty": [],
+    }
+    checked = check(feeds.EVENTS, files)
+    assert rows_read(spark, checked.rows) < 5_000
+    signal = "added_fields.signal"
+    found = checked.rows().selectExpr("txnno", "size(added_fields)", f"schema_of_variant({signal})", f"{signal}::int")
+    added = [*[(1, 1, "BIGINT", -80)] * 2, (None, 1, "BIGINT", 7), (2, 1, None, None), (3, 1, None, None)]
+    assert_same_rows(found, [*added, *((number, 0, None, None) for number in range(10, 20_010))])
+    columns = [*feeds.EVENTS.layout.schema.names, "added_fields"]
+    assert checked.rows().columns == feeds.EVENTS.layout.unpacked(checked.records()).columns == columns
+
+
+def test_a_few_bad_lines_are_listed_without_reading_most_good_ones(spark, check):
+    data = ["bad" if number in (7_000, 31_000) else f"{number},A,B,1,C" for number in range(40_000)]
+    bad = check(feeds.CONSUMERS, {"master": [CUSTOMER_HEADER, *data]}).bad_lines().drop("uri")
+    expected = [(7_002, "field_count", "bad"), (31_002, "field_count", "bad")]
+    assert rows_read(spark, lambda: assert_same_rows(bad, expected)) < len(data) / 4
+
+
 def test_added_json_members_are_stored_exactly_and_do_not_widen_the_table(check, namespace):
     deep = "[" * 600 + "]" * 600
     members = [("CustomerId", "true"), ("n", "9007199254740993"), ("n", "1" * 23), ("n", '["x"]'), ("deep", deep)]

@@ -22,6 +22,9 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # On one machine working files are few, and only small row groups let all cores share them.
 SINGLE_MACHINE_PARQUET = {"parquet.block.size": str(4 * 2**20)}
 
+# A filter skips the Parquet pages that hold no match. These are a tenth of the usual length.
+SHORT_PAGES = {"parquet.page.row.count.limit": "2000"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
@@ -35,9 +38,9 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def write_working_files(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+def write_working_files(rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> None:
     """Write ``rows`` as Parquet to a new folder. A cluster keeps its own size of row groups."""
-    options = SINGLE_MACHINE_PARQUET if _is_single_machine(rows.sparkSession) else {}
+    options |= SINGLE_MACHINE_PARQUET if _is_single_machine(rows.sparkSession) else {}
     rows.write.options(**options).parquet(path, partitionBy=list(partition_by) or None)
 
 
@@ -84,9 +87,12 @@ class Scratch:
         """Remove from its inbox what ``publish`` has made of ``folder``."""
         self._files.hadoop.delete(self._files.path(self._published.pop(folder)), True)
 
-    def stage(self, rows: DataFrame) -> DataFrame:
-        """Compute ``rows`` now, once, and return a scan of the stored result."""
-        return self._stored(rows, self.new_path("stage"))
+    def stage(self, rows: DataFrame, short_pages: bool = False) -> DataFrame:
+        """Compute ``rows`` now, once, and return a scan of the stored result.
+
+        With ``short_pages`` a filter that few rows pass reads few others, at the price of slightly larger files.
+        """
+        return self._stored(rows, self.new_path("stage"), **(SHORT_PAGES if short_pages else {}))
 
     def stage_by(self, rows: DataFrame, column: str) -> DataFrame:
         """Like ``stage``, with a folder for each value of ``column``, so that a filter on it reads no other rows."""
@@ -97,8 +103,8 @@ class Scratch:
         path = self.new_path("stage")
         return self._stored(rows, path), self._files.size(path)
 
-    def _stored(self, rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-        write_working_files(rows, path, partition_by)
+    def _stored(self, rows: DataFrame, path: str, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
+        write_working_files(rows, path, partition_by, **options)
         return self._spark.read.schema(rows.schema).parquet(path)
 
     def _remove(self) -> None:

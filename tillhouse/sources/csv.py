@@ -113,12 +113,18 @@ class NamedCsv(Layout):
         places = {name: F.get("header.places", number) for number, name in enumerate(self.schema.names)}
         added_texts = F.transform("header.added_places", lambda place: unquote(F.get("_fields", place)))
         added = F.map_from_arrays("header.added_names", added_texts).alias("added_fields")
-        return _judge_fields(self, lines, F.col("header.width"), places, added)
+        # Parquet can skip rows by a number, as it cannot by the size of a map.
+        names = F.when(F.size("header.added_names") > 0, F.xxhash64("header.added_names")).alias("_names")
+        return _judge_fields(self, lines, F.col("header.width"), places, added, names)
+
+    def unpacked(self, records: DataFrame, *carried: str) -> DataFrame:
+        return super().unpacked(records, *carried).drop("_names")
 
     def to_rows(self, records: DataFrame) -> DataFrame:
-        """The types are found in one pass, and joined to the rows once for each list of added names."""
-        rows = self.unpacked(records).withColumn("_names", F.xxhash64(F.map_keys("added_fields")))
-        texts = rows.select("_names", F.posexplode("added_fields")).groupBy("_names", "pos", "key")
+        """The types are found from just the rows with added fields, and joined once for each list of added names."""
+        rows = super().unpacked(records)
+        adding = rows.where(F.isnotnull("_names"))
+        texts = adding.select("_names", F.posexplode("added_fields")).groupBy("_names", "pos", "key")
         per_header = texts.agg(F.bit_and(fitting_types(F.col("value"), STORED_TYPES)).alias("fitting"))
         overall = first_type(F.bit_and("fitting").over(Window.partitionBy("key")), STORED_TYPES)
         in_order = F.sort_array(F.collect_list(F.struct("pos", "type")))["type"]
